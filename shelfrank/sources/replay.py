@@ -1,0 +1,37 @@
+"""Cutting archived rows back into the loads in which they arrived."""
+
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.functions.time import instant
+
+
+def arrival_cuts(clocks: Sequence[DataFrame], loads: int) -> list[int]:
+    """The epoch microseconds that divide one-column frames of arrival times into even loads."""
+    if loads < 1:
+        raise ValueError("loads must be at least 1")
+    shares = [number / loads for number in range(1, loads)]
+    if not shares:
+        return []
+    arrivals = reduce(DataFrame.union, clocks).toDF("at")
+    cuts = arrivals.agg(F.percentile_approx(F.unix_micros("at"), shares, 100)).first()[0]
+    return cuts or [0] * len(shares)
+
+
+def split_at(rows: DataFrame, clock: str, cuts: Sequence[int]) -> list[DataFrame]:
+    """The rows up to the first cut, between each two cuts and after the last."""
+    reached = [F.col(clock) > F.timestamp_micros(F.lit(cut)) for cut in cuts]
+    starts, ends = [F.lit(True), *reached], [*reached, F.lit(False)]
+    return [rows.where(start & ~end) for start, end in zip(starts, ends, strict=True)]
+
+
+def loads_from(rows: DataFrame, first_load_until: datetime, later_loads: int) -> list[DataFrame]:
+    """The rows that arrived before `first_load_until`, then the rest in order of arrival."""
+    is_first = F.col("arrived_at") < instant(first_load_until)
+    rest = rows.where(~is_first)
+    cuts = arrival_cuts([rest.select("arrived_at")], later_loads)
+    return [rows.where(is_first), *split_at(rest, "arrived_at", cuts)]
