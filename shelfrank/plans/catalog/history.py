@@ -8,7 +8,7 @@ from shelfrank.operators.changelog import live_periods, snapshot_diff, with_vali
 from shelfrank.session import materialize, work_folder
 from shelfrank.sources.feeds import PRODUCT_CHANGES, Feed
 from shelfrank.sources.readers import read_product_changes
-from shelfrank.sources.replay import loads_from
+from shelfrank.sources.loads import loads_from
 from shelfrank.sources.tables import KeyedTable
 
 FIRST_LOAD_UNTIL = datetime(2024, 1, 15, tzinfo=UTC)

@@ -13,7 +13,7 @@ from shelfrank.operators.sessions import SESSION, chain_spans, first_products, w
 from shelfrank.session import materialize, work_folder
 from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
 from shelfrank.sources.readers import read_clickstream
-from shelfrank.sources.replay import loads_from
+from shelfrank.sources.loads import loads_from
 from shelfrank.sources.tables import KeyedTable
 
 _PAIR = ["product_a", "product_b"]
@@ -60,7 +60,7 @@ class PairCounts:
         merged = self._summarize(parts.select(*SESSION, F.inline("basket")), parts)
         self.sessions.merge(merged, batch, clear=stored)
 
-        corrections = materialize(
+        corrections = (
             self._votes(merged, 1)
             .union(self._votes(stored, -1))
             .groupBy(*_PAIR)
@@ -71,8 +71,7 @@ class PairCounts:
         corrected = corrections.join(current, _PAIR, "left").withColumn(
             "shared_sessions", F.coalesce("shared_sessions", F.lit(0)) + F.col("correction")
         )
-        fallen = corrections.where(F.col("correction") < 0)
-        self.pairs.merge(corrected.where(F.col("shared_sessions") > 0), batch, clear=fallen)
+        self.pairs.merge(corrected, batch, clear=F.col("shared_sessions") == 0)
 
     def _summarize(self, touches: DataFrame, spans: DataFrame) -> DataFrame:
         entry = F.struct(*EVENT_ORDER, "product_id")

@@ -1,8 +1,8 @@
 """The batch recommender: from events, catalog and promotions to a priced list per shopper."""
 
-from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,7 @@ LIST_COLUMNS = (*RANKED_COLUMNS, *PRICE_COLUMNS)
 REPLAY_AS_OF = datetime(2024, 2, 4, tzinfo=UTC)
 
 
-@dataclass(frozen=True)
-class Inputs:
+class Inputs(NamedTuple):
     """Where the recommender's three feeds come from."""
 
     events: Source

@@ -111,13 +111,16 @@ PROMO_RULES = Feed(
     identity=("rule_id", "ts", "version"),
 )
 
+# One row of a shopper's list.
+LIST_SCHEMA = (
+    "user_id bigint, as_of timestamp, rank int, product_id bigint, score bigint, reason string,"
+    " price_cents bigint, rule_id bigint, final_price_cents bigint"
+)
+
 RECOMMENDATIONS = Feed(
     topic="recommendation",
     table="recommendation_log",
-    payload_schema=(
-        "user_id bigint, as_of timestamp, rank int, product_id bigint, score bigint, reason string,"
-        " price_cents bigint, rule_id bigint, final_price_cents bigint, batch_id bigint"
-    ),
+    payload_schema=f"{LIST_SCHEMA}, batch_id bigint",
     required=("user_id", "as_of", "rank", "product_id", "score", "reason", "batch_id"),
     key="user_id",
     identity=("user_id", "batch_id", "rank"),

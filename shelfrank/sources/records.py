@@ -11,6 +11,7 @@ MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 UNKNOWN_OP = "unknown_op"
 
+POSITION = ["partition_no", "log_offset"]
 POSITION_SCHEMA = "partition_no int, log_offset bigint"
 REJECT_SCHEMA = (
     f"topic string, {POSITION_SCHEMA}, arrived_at timestamp, payload string, reason string"

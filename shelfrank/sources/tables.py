@@ -8,7 +8,7 @@ see half a write, and writing a batch again replaces it. Nothing is overwritten
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,6 +74,11 @@ class BatchLog:
         last = sorted(self._complete(None, before).items())[-1:]
         return self._scan(dict(last)).drop(BATCH)
 
+    def stream(self) -> DataFrame:
+        """The log as a stream. A batch that is written twice is also read twice."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self.path)
+
     def _folder(self, batch: int, attempt: int) -> str:
         return f"{self.path}/{BATCH}={batch}/attempt={attempt}"
 
@@ -121,15 +126,24 @@ class KeyedTable:
         self.changes = BatchLog(spark, f"{path}/changes", f"{schema}, {self._CLEARED} boolean")
         self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
 
-    def merge(self, rows: DataFrame, batch: int, clear: DataFrame | None = None) -> None:
-        """Replace the rows of the keys in `rows`, and remove those of other keys in `clear`."""
-        changes = rows.select(*self.snapshots.schema.names, F.lit(False).alias(self._CLEARED))
-        if clear is not None:
+    def merge(
+        self, rows: DataFrame, batch: int, clear: Column | DataFrame | None = None
+    ) -> DataFrame:
+        """Replace the rows of the keys in `rows`, and return the new rows as stored.
+
+        `clear` names keys that are to have no rows unless the batch gives them some. It is either
+        a condition that picks them from `rows`, or a table of keys.
+        """
+        names = self.snapshots.schema.names
+        flag = clear if isinstance(clear, Column) else F.lit(False)
+        changes = rows.select(*names, flag.alias(self._CLEARED))
+        if isinstance(clear, DataFrame):
             cleared = clear.select(*self.key, F.lit(True).alias(self._CLEARED))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        self.changes.write(changes, batch)
+        stored = self.changes.write(changes, batch)
         if batch > 0 and batch % self.snapshot_every == 0:
             self.snapshots.write(self._resolve(batch, batch + 1, None), batch)
+        return stored.where(~F.col(self._CLEARED)).select(*names)
 
     def next_batch(self) -> int:
         """The number after that of the last merged batch."""
@@ -147,7 +161,9 @@ class KeyedTable:
         self, snapshot_before: int | None, before: int | None, matching: DataFrame | None
     ) -> DataFrame:
         def narrow(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            if matching is None:
+                return rows
+            return rows.join(matching.distinct(), matching.columns, "left_semi")
 
         base = max(self.snapshots.batches(snapshot_before), default=None)
         changes = narrow(self.changes.read_numbered(None if base is None else base + 1, before))
