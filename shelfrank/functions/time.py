@@ -25,11 +25,15 @@ def duration(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def as_utc(moment: datetime) -> datetime:
+    """`moment` in UTC, which it is taken to be in already if it has no zone."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(at: Instant) -> Column:
-    """A timestamp column from a column, its name or a datetime (UTC if it has no zone)."""
+    """A timestamp column from a column, its name or a datetime."""
     if isinstance(at, datetime):
-        aware = at if at.tzinfo else at.replace(tzinfo=UTC)
-        return F.timestamp_micros(F.lit(micros(aware - EPOCH)))
+        return F.timestamp_micros(F.lit(micros(as_utc(at) - EPOCH)))
     return F.col(at) if isinstance(at, str) else at
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.time import Instant, shift, within
 from shelfrank.operators.changelog import enrich_asof
 from shelfrank.operators.events import USER_PRODUCT, first_purchases
+from shelfrank.operators.graph import both_directions
 from shelfrank.operators.joins import join_summary
 from shelfrank.operators.ordering import top_overall, top_per_group
 from shelfrank.operators.sessions import SESSION, first_products, with_session
@@ -62,13 +63,6 @@ def pair_counts(interactions: DataFrame, gap: timedelta, basket_size: int) -> Da
     return pairs.agg(F.count("*").alias("shared_sessions"))
 
 
-def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    """Every row twice: as it is, and with the columns `first` and `second` exchanged."""
-    swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
-    others = [name for name in pairs.columns if name not in (first, second)]
-    return pairs.select(F.inline(F.array(F.struct(first, second), swapped)), *others)
-
-
 def product_neighbours(
     interactions: DataFrame, gap: timedelta, basket_size: int, n: int
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.cooccurrence import frequent_pairs, frequent_sets, frequent_successions
 from shelfrank.operators.events import interactions, is_type
+from shelfrank.operators.graph import both_directions
 from shelfrank.operators.joins import join_summary
 from shelfrank.operators.ordering import top_per_group
-from shelfrank.operators.ranking import both_directions
 from shelfrank.operators.sessions import SESSION, with_session
 from shelfrank.session import materialize
 from shelfrank.settings import SESSION_GAP

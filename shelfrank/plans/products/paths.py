@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.events import EVENT_ORDER, distinct_interactions
+from shelfrank.operators.graph import step_probabilities
 from shelfrank.operators.joins import join_summary
 from shelfrank.operators.ordering import with_next, with_previous
 from shelfrank.operators.sessions import SESSION, transition_counts, with_session
@@ -20,10 +21,8 @@ def next_product_transitions(
     """Give the probability of moving from each product to each next product within a session."""
     touches = distinct_interactions(read_clickstream(spark, data_dir))
     moves = materialize(transition_counts(touches, gap), "transitions")
-    leaving = moves.groupBy("from_product").agg(F.sum("transitions").alias("leaving"))
-    return join_summary(moves, leaving, ["from_product"]).select(
-        *moves.columns, (F.col("transitions") / F.col("leaving")).alias("probability")
-    )
+    chances = step_probabilities(moves.toDF("source", "target", "weight"))
+    return chances.toDF(*moves.columns, "probability")
 
 
 def route_steps(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
