@@ -1,6 +1,7 @@
 """The shop's feeds and their declared schemas. Nothing is ever inferred from the data."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql.types import StructType
 
@@ -63,7 +64,7 @@ class Feed:
         """The column names of the archive."""
         return StructType.fromDDL(self.schema).names
 
-    @property
+    @cached_property
     def payload_type(self) -> StructType:
         """The members of a payload."""
         return StructType.fromDDL(self.payload_schema)

@@ -71,9 +71,14 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows that a statement gives."""
+    return _tuples(run_sql(data_dir, statement))
+
+
 def defined_rows(name: str, data_dir: str, columns: str = "*") -> list[tuple]:
     """The rows that the SQL definition of `name` gives."""
-    return _tuples(run_sql(data_dir, f"SELECT {columns} FROM ({definition(name)})"))
+    return sql_rows(data_dir, f"SELECT {columns} FROM ({definition(name)})")
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
