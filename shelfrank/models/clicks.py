@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.time import instant, shift
 from shelfrank.models.logistic import fit_logistic, with_probability
 from shelfrank.operators.events import USER_PRODUCT, interactions
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ranking import COOCCURRENCE
 from shelfrank.plans.feedback.responses import SHOWING, click_events, with_clicks
 from shelfrank.session import materialize, work_folder
@@ -42,7 +42,7 @@ def click_examples(showings: DataFrame, events: DataFrame, window: timedelta) ->
     """Distinct showings with their features, `familiar` among them, and whether `clicked`."""
     first_touches = interactions(events).groupBy(*USER_PRODUCT).agg(F.min("ts").alias("met_at"))
     labelled = with_clicks(showings.distinct(), click_events(events), window)
-    return join_summary(labelled, first_touches, USER_PRODUCT, "left").withColumns(
+    return lookup_join(labelled, first_touches, USER_PRODUCT, "left").withColumns(
         {
             **showing_features(),
             "familiar": (F.col("met_at") < F.col("as_of")).eqNullSafe(True).cast("double"),
@@ -60,12 +60,11 @@ def click_ranker(
     folder: str | None = None,
 ) -> DataFrame:
     """Learn from the showings settled by `as_of`, store the model, and score the later ones."""
-    examples = materialize(
-        click_examples(read_recommendations(spark, data_dir), read_clickstream(spark, data_dir), window),
-        "click-examples",
-    )
+    showings, events = read_recommendations(spark, data_dir), read_clickstream(spark, data_dir)
+    examples = materialize(click_examples(showings, events, window), "click-examples")
     settled = examples.where(shift("as_of", window) <= instant(as_of))
-    path = f"{work_folder(spark, 'click-ranker', folder)}/model-{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = f"{work_folder(spark, 'click-ranker', folder)}/click_models/{version}"
     fit_logistic(settled, [*showing_features(), "familiar"], "clicked").save(path)
 
     later = examples.where(F.col("as_of") >= instant(as_of))

@@ -35,7 +35,9 @@ def _directions(vectors: DataFrame, dimensions: int) -> DataFrame:
         vectors.withColumn("vector", centred)
         .withColumn("vector", usable.otherwise(_random_direction("node", dimensions)))
         .withColumn("length", F.array_repeat(norm("vector"), dimensions))
-        .select("node", F.zip_with("vector", "length", lambda x, length: x / length).alias("vector"))
+        .select(
+            "node", F.zip_with("vector", "length", lambda x, length: x / length).alias("vector")
+        )
     )
 
 

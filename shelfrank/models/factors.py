@@ -19,8 +19,11 @@ from shelfrank.settings import AS_OF
 from shelfrank.sources.readers import read_clickstream
 from shelfrank.sources.tables import write_version
 
-# One task multiplies about this many shoppers by this many products at a time.
-BLOCK_SIZE = 2048
+# A task scores up to about this many shoppers against this many products at a time.
+BLOCK_SIZE = 16_384
+
+# The matrix of scores is built for this many shoppers at a time, so that it fits a CPU cache.
+_SHOPPERS_PER_STEP = 32
 
 
 def _numbered(ratings: DataFrame, key: str) -> DataFrame:
@@ -32,7 +35,7 @@ def _numbered(ratings: DataFrame, key: str) -> DataFrame:
     return materialize(keys.withColumn("id", (place.cast("bigint") * buckets + bucket).cast("int")))
 
 
-def learn_factors(ratings: DataFrame, rank: int = 32, **kw) -> tuple[DataFrame, DataFrame]:
+def learn_factors(ratings: DataFrame, rank: int = 32) -> tuple[DataFrame, DataFrame]:
     """`features` per shopper and per product, from their summed interaction `weight`."""
     users, products = _numbered(ratings, "user_id"), _numbered(ratings, "product_id")
     if users.isEmpty():
@@ -50,7 +53,9 @@ def learn_factors(ratings: DataFrame, rank: int = 32, **kw) -> tuple[DataFrame,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=7,
-        **{**dict(alpha=10.0, regParam=0.1, maxIter=8), **kw},
+        alpha=10.0,
+        regParam=0.1,
+        maxIter=8,
     ).fit(numbered)
     return (
         users.join(model.userFactors, "id").drop("id"),
@@ -63,26 +68,32 @@ def _best_in_blocks(
 ) -> DataFrame:
     """For each visit of a shopper to a `block`, their `count` best untouched products in it."""
 
-    def multiply(shoppers: pa.Table, block: pa.Table) -> pa.Table:
-        def matrix(table: pa.Table) -> np.ndarray:
-            values = table["features"].combine_chunks().flatten().to_numpy()
-            return values.astype(np.float64).reshape(table.num_rows, -1)
+    def matrix(table: pa.Table) -> np.ndarray:
+        return table["features"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+
+    def leaders(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # The least of the maxima of `count` stretches is a cheap floor for the best `count`.
+        stretches = np.array_split(scores, min(count, scores.shape[1]), axis=1)
+        floor = np.min([stretch.max(axis=1) for stretch in stretches], axis=0)
+        passing = np.flatnonzero(scores >= np.maximum(floor, np.finfo(scores.dtype).min)[:, None])
+        row, column = np.divmod(passing, scores.shape[1])
+        order = np.lexsort((-scores[row, column], row))
+        best = order[np.arange(len(row)) - np.searchsorted(row, row) < count]
+        return row[best], column[best]
 
+    def multiply(shoppers: pa.Table, block: pa.Table) -> pa.Table:
         block = block.sort_by("product_id")
-        ids = block["product_id"].to_numpy()
-        scores = matrix(shoppers) @ matrix(block).T
-        seen = shoppers["touched"].combine_chunks()
-        scores[seen.value_parent_indices(), np.searchsorted(ids, seen.flatten())] = -np.inf
-        last = min(count, len(ids))
-        bar = np.partition(scores, -last, axis=1)[:, [-last]]
-        row, column = np.nonzero(scores >= np.maximum(bar, np.finfo(np.float64).min))
-        return pa.table(
-            {
-                "user_id": shoppers["user_id"].to_numpy()[row],
-                "product_id": ids[column],
-                "score": scores[row, column],
-            }
-        )
+        ids, vectors, found = block["product_id"].to_numpy(), matrix(block), []
+        for start in range(0, shoppers.num_rows, _SHOPPERS_PER_STEP):
+            some = shoppers.slice(start, _SHOPPERS_PER_STEP)
+            tastes, seen = matrix(some), some["touched"].combine_chunks()
+            scores = tastes @ vectors.T
+            scores[seen.value_parent_indices(), np.searchsorted(ids, seen.flatten())] = -np.inf
+            row, column = leaders(scores)
+            score = np.einsum("ij,ij->i", tastes[row], vectors[column], dtype=np.float64)
+            found.append((some["user_id"].to_numpy()[row], ids[column], score))
+        columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+        return pa.table(columns, names=["user_id", "product_id", "score"])
 
     tile, width = ["block", "shard"], shuffle_width(visits.sparkSession)
     shoppers = visits.join(touched, ["user_id", "block"], "left").select(
@@ -113,7 +124,7 @@ def top_untouched(
         products.count() // block_size + 1, F.desc("length"), "product_id"
     )
     products = materialize(by_length.withColumn("block", F.spark_partition_id()), "product-blocks")
-    shards = users.count() // block_size + 1
+    shards = max(users.count() // block_size, shuffle_width(users.sparkSession))
     users = users.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)))
     touched = materialize(
         touches.join(products, "product_id")
@@ -127,7 +138,9 @@ def top_untouched(
 
     first = _best_in_blocks(users.withColumn("block", F.lit(0)), products, touched, count)
     first = materialize(best(first), "first-block")
-    reaches = products.where(F.col("block") > 0).groupBy("block").agg(F.max("length").alias("reach"))
+    reaches = products.where(F.col("block") > 0).groupBy("block").agg(
+        F.max("length").alias("reach")
+    )
     bars = first.where(F.col("rank") == count).select("user_id", F.col("score").alias("bar"))
 
     def may_win(block: Column) -> Column:

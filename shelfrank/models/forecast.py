@@ -50,10 +50,15 @@ def demand_forecast(
     past = daily.where(F.col("day") < first_day)
     age = F.least(F.datediff(F.lit(first_day), "day"), F.lit(_MEMORY_DAYS + 1))
     totals = dict(past.groupBy(F.date_sub(F.lit(first_day), age)).sum("count").collect())
-    faded_total = sum(count * fading ** (first_day - day).days for day, count in sorted(totals.items()))
+    faded_total = sum(
+        count * fading ** (first_day - day).days for day, count in sorted(totals.items())
+    )
     share = F.try_divide(F.sum(F.col("count") * F.pow(F.lit(fading), age)), F.lit(faded_total))
     volumes = [
-        F.struct(F.lit(day).alias("day"), F.lit(shop_volume(totals, first_day, day, fading)).alias("volume"))
+        F.struct(
+            F.lit(day).alias("day"),
+            F.lit(shop_volume(totals, first_day, day, fading)).alias("volume"),
+        )
         for day in horizon
     ]
     return (

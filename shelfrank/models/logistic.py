@@ -35,7 +35,9 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Pi
 
 def never_certain(probability: Column) -> Column:
     """A probability moved strictly between 0 and 1."""
-    return F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+    return F.least(
+        F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY)
+    )
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

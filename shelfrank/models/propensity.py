@@ -53,5 +53,7 @@ def purchase_propensity(
     events = read_clickstream(spark, data_dir)
     training = materialize(shopper_examples(events, as_of - horizon, horizon), "shopper-examples")
     model = fit_logistic(training, _FEATURES, "purchased")
-    scored = with_probability(shopper_examples(events, as_of, horizon), model, "purchase_probability")
+    scored = with_probability(
+        shopper_examples(events, as_of, horizon), model, "purchase_probability"
+    )
     return scored.select("user_id", "purchased", "purchase_probability")

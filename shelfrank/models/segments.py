@@ -25,7 +25,9 @@ _NOISE = 1e-13
 def _favourite_segments(shares: DataFrame, count: int) -> DataFrame:
     """A start: one segment for each of the most common favourite categories, one for the rest."""
     favourites = first_seen(shares, ["user_id"], [F.round("share", 9).desc(), "category"])
-    common = top_overall(favourites.groupBy("category").count(), [F.desc("count"), "category"], count - 1)
+    common = top_overall(
+        favourites.groupBy("category").count(), [F.desc("count"), "category"], count - 1
+    )
     return favourites.join(common, "category", "left").select(
         "user_id", F.coalesce("rank", F.lit(0)).alias("segment")
     )
@@ -33,7 +35,9 @@ def _favourite_segments(shares: DataFrame, count: int) -> DataFrame:
 
 def _centres(shares: DataFrame, members: DataFrame) -> DataFrame:
     sizes = members.groupBy("segment").agg(F.count("*").alias("members"))
-    sums = shares.join(members, "user_id").groupBy("segment", "category").agg(F.sum("share").alias("sum"))
+    sums = shares.join(members, "user_id").groupBy("segment", "category").agg(
+        F.sum("share").alias("sum")
+    )
     return sums.join(sizes, "segment").select(
         "segment", "category", (F.col("sum") / F.col("members")).alias("share")
     )
@@ -43,9 +47,13 @@ def _distances(shares: DataFrame, members: DataFrame, centres: DataFrame, count:
     """Per shopper: the `squared` distance to their own centre, and the `nearest` segment."""
     squared_length = F.sum(F.col("share") ** 2)
     lengths = dict(centres.groupBy("segment").agg(squared_length).collect())
-    columns = centres.groupBy("category").pivot("segment", list(range(count))).sum("share").fillna(0)
+    columns = centres.groupBy("category").pivot("segment", list(range(count))).sum("share").fillna(
+        0
+    )
     to_centres = [
-        squared_length - 2 * F.sum(F.col("share") * F.col(str(segment))) + lengths.get(segment, math.inf)
+        squared_length - 2 * F.sum(F.col("share") * F.col(str(segment))) + lengths.get(
+            segment, math.inf
+        )
         for segment in range(count)
     ]
     own, least = F.get("to_centres", "segment"), F.array_min("to_centres")
@@ -83,7 +91,9 @@ def k_means(shares: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
             segment = F.col("nearest")
         elif used and len(used) < count and outlier.squared > 0:
             unused = min(set(range(count)) - set(used))
-            segment = F.when(F.col("user_id") == outlier.user_id, unused).otherwise(F.col("segment"))
+            segment = F.when(F.col("user_id") == outlier.user_id, unused).otherwise(
+                F.col("segment")
+            )
         else:
             break
         members = placed.select("user_id", segment.alias("segment"))

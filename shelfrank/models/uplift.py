@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.time import DAY, MICROSECOND, elapsed, shift, utc_date, utc_midnight
+from shelfrank.operators.changelog import join_periods
 from shelfrank.operators.events import dedup_events, on_products
-from shelfrank.operators.joins import asof_join, join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.promotions import price_timeline, rule_book
 from shelfrank.session import cached, materialize
 from shelfrank.sources.readers import read_clickstream, read_product_changes, read_promo_rules
@@ -36,30 +37,23 @@ def _priced_periods(product_changes: DataFrame, promo_rules: DataFrame) -> DataF
     timeline = materialize(timeline.where(F.col("price_cents") > 0), "timeline")
     usual = timeline.groupBy("product_id").agg(F.avg(F.log("price_cents")).alias("usual"))
     band = F.round((F.log("price_cents") - F.col("usual")) / _BAND_WIDTH).cast("int")
-    return join_summary(timeline, usual, ["product_id"]).withColumn("price_band", band)
+    return lookup_join(timeline, usual, ["product_id"]).select(
+        "product_id", "valid_from", "valid_to", "rule_id", band.alias("price_band")
+    )
 
 
 def sales_cells(events: DataFrame, periods: DataFrame) -> DataFrame:
     """`days_on_sale` and `purchases` per product, day with any purchase, price band and rule."""
     purchases = dedup_events(on_products(events, "purchase").select("event_id", "ts", "product_id"))
     start, end = F.col("valid_from"), F.col("valid_to")
-    sold = (
-        asof_join(
-            purchases,
-            periods,
-            ["product_id"],
-            at="ts",
-            mark_at=start,
-            value=F.struct(start, end, "price_band", "rule_id"),
-            name="period",
-        )
-        .select("product_id", "ts", "period.*")
-        .where(start.isNotNull() & (end.isNull() | (F.col("ts") < end)))
-        .withColumns({"day": utc_date("ts"), "days_on_sale": F.lit(0.0), "purchases": F.lit(1)})
+    sold = join_periods(purchases, periods, "product_id").withColumns(
+        {"day": utc_date("ts"), "days_on_sale": F.lit(0.0), "purchases": F.lit(1)}
     )
 
     def overlaps(day: Column) -> Column:
-        return (day >= utc_date(start)) & (end.isNull() | (day <= utc_date(shift(end, -MICROSECOND))))
+        return (day >= utc_date(start)) & (
+            end.isNull() | (day <= utc_date(shift(end, -MICROSECOND)))
+        )
 
     midnight = utc_midnight("day")
     days_on_sale = elapsed(F.greatest(start, midnight), F.least(end, shift(midnight, DAY)), DAY)
@@ -81,14 +75,18 @@ def _effect(effects: dict[str, pd.Series], factor: str) -> Column:
     """A factor's fitted effect on the row; 1 for a null or unknown level."""
     if factor not in effects or effects[factor].empty:
         return F.lit(1.0)
-    levels = F.map_from_arrays(F.lit(effects[factor].index.tolist()), F.lit(effects[factor].tolist()))
+    levels = F.map_from_arrays(
+        F.lit(effects[factor].index.tolist()), F.lit(effects[factor].tolist())
+    )
     return F.coalesce(F.try_element_at(levels, F.col(factor).cast("string")), F.lit(1.0))
 
 
 def _with_base(cells: DataFrame, effects: dict[str, pd.Series]) -> DataFrame:
     """Add `base`: the purchases that the product's own rate explains, given the other effects."""
     product = Window.partitionBy("product_id")
-    exposure = math.prod((_effect(effects, factor) for factor in _FACTORS), start=F.col("days_on_sale"))
+    exposure = math.prod(
+        (_effect(effects, factor) for factor in _FACTORS), start=F.col("days_on_sale")
+    )
     rate = F.sum("purchases").over(product) / F.sum(exposure).over(product)
     return cells.withColumn("base", rate * F.col("days_on_sale"))
 
@@ -116,7 +114,9 @@ def rule_effects(cells: DataFrame) -> DataFrame:
     with cached(cells.repartition("product_id").sortWithinPartitions("product_id")) as by_product:
         for _ in range(_MOST_PASSES):
             margins = _with_base(by_product, effects).groupBy(*levels)
-            margins = margins.agg(F.sum("purchases").alias("purchases"), F.sum("base").alias("base"))
+            margins = margins.agg(
+                F.sum("purchases").alias("purchases"), F.sum("base").alias("base")
+            )
             previous, effects = effects, _fit_margins(margins.toPandas())
             changes = effects["rule_id"] / previous.get("rule_id", 1.0) - 1
             if previous and (changes.abs() < _SETTLED_CHANGE).all():
@@ -149,5 +149,9 @@ def rule_effects(cells: DataFrame) -> DataFrame:
 
 def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each promotion's extra purchases, allowing for product, price and day."""
-    periods = _priced_periods(read_product_changes(spark, data_dir), read_promo_rules(spark, data_dir))
-    return rule_effects(materialize(sales_cells(read_clickstream(spark, data_dir), periods), "cells"))
+    periods = _priced_periods(
+        read_product_changes(spark, data_dir), read_promo_rules(spark, data_dir)
+    )
+    return rule_effects(
+        materialize(sales_cells(read_clickstream(spark, data_dir), periods), "cells")
+    )

@@ -22,6 +22,12 @@ def is_upsert() -> Column:
     return F.col("op") == UPSERT
 
 
+def is_valid_at(at: Instant) -> Column:
+    """Whether `at` lies in `[valid_from, valid_to)`, where a null end is open."""
+    moment, end = instant(at), F.col("valid_to")
+    return (F.col("valid_from") <= moment) & (end.isNull() | (moment < end))
+
+
 def last_changes(changes: DataFrame, *keys: str) -> DataFrame:
     """The last change of each key, be it an upsert or not."""
     return first_seen(changes, keys, [F.desc(name) for name in CHANGE_ORDER])
@@ -32,6 +38,12 @@ def latest_by_key(changes: DataFrame, key: str, as_of: Instant) -> DataFrame:
     return last_changes(changes.where(F.col("ts") <= instant(as_of)), key).where(is_upsert())
 
 
+def changes_during(changes: DataFrame, key: str, start: Instant, end: Instant) -> DataFrame:
+    """A shorter changelog that gives the same states at all times in `[start, end]`."""
+    later = changes.where((F.col("ts") > instant(start)) & (F.col("ts") <= instant(end)))
+    return latest_by_key(changes, key, start).unionByName(later)
+
+
 def with_valid_to(changes: DataFrame, key: str) -> DataFrame:
     """Every distinct change with `valid_to`, the `ts` of its key's next change or null."""
     return with_next(changes.distinct(), [key], CHANGE_ORDER, "ts", ["valid_to"])
@@ -51,12 +63,32 @@ def change_history(changes: DataFrame, key: str) -> DataFrame:
 def enrich_asof(
     rows: DataFrame, changes: DataFrame, key: str, columns: Sequence[str], at: Instant = "ts"
 ) -> DataFrame:
-    """Add `columns` from the state of each row's key at `at`. They are null if it is not live."""
+    """Add `columns` from the state of each row's key at `at`. They are null if it is not live.
+
+    A stream cannot be sorted, so its rows are held against all versions of their key instead. If
+    some keys have very many versions, call this inside `foreachBatch`.
+    """
+    if rows.isStreaming:
+        versions = change_history(changes, key).select(
+            F.col(key).alias("_key"), "valid_from", "valid_to", *columns
+        )
+        matched = rows.join(versions, (F.col(key) == F.col("_key")) & is_valid_at(at), "left")
+        return matched.select(*rows.columns, *columns)
     state = F.struct(*CHANGE_ORDER, F.when(is_upsert(), F.struct(*columns)).alias("live"))
     joined = asof_join(rows, changes, [key], at=at, mark_at="ts", value=state, name="_state")
     return joined.select(*rows.columns, "_state.live.*")
 
 
+def join_periods(rows: DataFrame, periods: DataFrame, key: str) -> DataFrame:
+    """The rows whose `ts` lies in one of their key's disjoint periods, with its columns."""
+    others = [name for name in periods.columns if name not in (key, "valid_from")]
+    period = F.struct("valid_from", *others)
+    joined = asof_join(
+        rows, periods, [key], at="ts", mark_at="valid_from", value=period, name="_period"
+    )
+    return joined.select(*rows.columns, "_period.*").where(is_valid_at("ts"))
+
+
 def missing_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The non-null keys of `facts` that `dimension` lacks, with their number of `rows`."""
     counts = facts.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("rows"))
@@ -88,5 +120,6 @@ def first_copies(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def unarchived(records: DataFrame, archive: DataFrame, feed: Feed) -> DataFrame:
     """The first copy of each decoded record that the archive lacks, in the archive's columns."""
-    unknown = first_copies(records, feed).join(archive, list(feed.identity), "left_anti")
+    known = archive.select(*feed.identity).distinct()
+    unknown = first_copies(records, feed).join(known, known.columns, "left_anti")
     return unknown.select(*feed.columns)

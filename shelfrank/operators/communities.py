@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.graph import connected_components, relabel, with_end_labels
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import first_seen
 from shelfrank.session import materialize
 
@@ -34,7 +34,7 @@ def _sweep(edges: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFr
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
     gain = F.col("weight") - (F.col("volume") - F.col("own")) / total * F.col("degree")
     best = first_seen(
-        join_summary(options, volumes, ["label"]), ["node"], [gain.desc(), F.desc("own"), "label"]
+        lookup_join(options, volumes, ["label"]), ["node"], [gain.desc(), F.desc("own"), "label"]
     )
     return materialize(best.select("node", "label", "degree"), "sweep")
 
@@ -48,7 +48,9 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def _modularity(edges: DataFrame, total: int) -> float:
     """The modularity of the division that leaves every node of `edges` on its own."""
     inside = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0))
-    terms = edges.groupBy("source").agg((inside / total - (F.sum("weight") / total) ** 2).alias("q"))
+    terms = edges.groupBy("source").agg(
+        (inside / total - (F.sum("weight") / total) ** 2).alias("q")
+    )
     # Decimals add up to the same value in any order.
     return float(terms.agg(F.sum(F.col("q").cast("decimal(20, 18)"))).first()[0])
 
@@ -69,8 +71,10 @@ def communities(edges: DataFrame) -> DataFrame:
     gain = _WORTHWHILE_GAIN
     while gain >= _WORTHWHILE_GAIN:
         degrees = graph.groupBy("source").agg(F.sum("weight").alias("degree"))
-        weighted = materialize(join_summary(graph, degrees, ["source"]), "level")
-        moved = degrees.select(F.col("source").alias("node"), F.col("source").alias("label"), "degree")
+        weighted = materialize(lookup_join(graph, degrees, ["source"]), "level")
+        moved = degrees.select(
+            F.col("source").alias("node"), F.col("source").alias("label"), "degree"
+        )
         for _ in range(_SWEEPS_PER_LEVEL):
             turn += 1
             moved = _sweep(weighted, moved, total, turn)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.session import materialize, shuffle_width
 
@@ -35,7 +35,7 @@ def join_in_strips(
     count = F.coalesce("_strips", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = join_summary(side, strips, keys, "left").withColumn("_strip", salt).drop("_strips")
+        sized = lookup_join(side, strips, keys, "left").withColumn("_strip", salt).drop("_strips")
         return sized.repartition(shuffle_width(side.sparkSession), *keys, "_strip")
 
     left_strips = salted(left, F.pmod(F.xxhash64(*left.columns), count))
@@ -62,8 +62,8 @@ def _frequent_members(members: DataFrame, min_support: int, small: int) -> DataF
     """The memberships of items that are frequent alone, with the `size` of baskets over `small`."""
     items = members.groupBy("item").count().where(F.col("count") >= min_support)
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > small)
-    frequent = join_summary(members, items, ["item"], "left_semi")
-    return join_summary(frequent, sizes, ["basket"], "left")
+    frequent = lookup_join(members, items, ["item"], "left_semi")
+    return lookup_join(frequent, sizes, ["basket"], "left")
 
 
 def _split(members: DataFrame, min_support: int, small: int) -> _Split:
@@ -94,7 +94,7 @@ def _supported(
     candidates = occurrences.groupBy(*items).agg(F.count("*").alias("counted"))
     choices = []
     for item in items:
-        candidates = join_summary(candidates, split.withheld.toDF(item, f"_{item}"), [item], "left")
+        candidates = lookup_join(candidates, split.withheld.toDF(item, f"_{item}"), [item], "left")
         baskets = F.coalesce(f"_{item}", F.array())
         choices.append(F.struct(F.size(baskets).alias("length"), baskets.alias("baskets")))
 
@@ -154,7 +154,7 @@ def frequent_sets(
     levels = []
     while len(items) < max_size:
         if levels:
-            occurrences = join_summary(occurrences, levels[-1], items, "left_semi")
+            occurrences = lookup_join(occurrences, levels[-1], items, "left_semi")
             occurrences = materialize(occurrences, "set-occurrences")
         items = [*items, f"item_{len(items) + 1}"]
         occurrences = _extend(occurrences, items)

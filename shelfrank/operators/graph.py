@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.session import materialize
 
 _PAGERANK_STEPS_PER_PASS = 6
@@ -26,26 +26,27 @@ def both_directions(pairs: DataFrame, first: str = "source", second: str = "targ
 def with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `source_label` and `target_label` from a table of `(node, label)`."""
     for end in ("source", "target"):
-        edges = edges.join(labels.select("node", "label").toDF(end, f"{end}_label"), end)
+        edges = lookup_join(edges, labels.select("node", "label").toDF(end, f"{end}_label"), [end])
     return edges
 
 
 def relabel(labels: DataFrame, coarser: DataFrame) -> DataFrame:
     """Replace each label by the one that `coarser` gives it as a node, if any."""
-    joined = labels.join(coarser.select("node", "label").toDF("label", "coarser"), "label", "left")
+    renames = coarser.select("node", "label").toDF("label", "coarser")
+    joined = lookup_join(labels, renames, ["label"], "left")
     return joined.select("node", F.coalesce("coarser", "label").alias("label"))
 
 
 def named_groups(labels: DataFrame) -> DataFrame:
     """Per `node`, the lowest node with the same label and the number of such nodes."""
     groups = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    return join_summary(labels, groups, ["label"]).select("node", "lowest", "size")
+    return lookup_join(labels, groups, ["label"]).select("node", "lowest", "size")
 
 
 def step_probabilities(edges: DataFrame) -> DataFrame:
     """Add the `probability` that a walker at the source takes the edge, by its share of weight."""
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    return join_summary(edges, leaving, ["source"]).select(
+    return lookup_join(edges, leaving, ["source"]).select(
         *edges.columns, (F.col("weight") / F.col("leaving")).alias("probability")
     )
 
@@ -103,9 +104,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: floa
     handling of their own. If one more step moves no rank by more than a fraction of `jump`, every
     rank is within that fraction of its true value.
     """
-    dead_ends = edges.select(F.col("source").alias("node"), F.lit(True).alias("leads_on")).distinct()
+    sources = edges.select(F.col("source").alias("node"), F.lit(True).alias("leads_on")).distinct()
     # A loop that is never taken keeps each node in the result and hands it its previous rank.
-    loops = nodes.join(dead_ends, "node", "left").select(
+    loops = nodes.join(sources, "node", "left").select(
         F.col("node").alias("source"),
         F.col("node").alias("target"),
         F.lit(0.0).alias("probability"),
@@ -118,7 +119,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: floa
     while True:
         for _ in range(_PAGERANK_STEPS_PER_PASS):
             ranks = (
-                join_summary(links, ranks.select("node", "rank").toDF("source", "rank"), ["source"])
+                lookup_join(links, ranks.select("node", "rank").toDF("source", "rank"), ["source"])
                 .groupBy(F.col("target").alias("node"))
                 .agg(
                     (jump + damping * F.sum(F.col("rank") * F.col("probability"))).alias("rank"),
@@ -138,8 +139,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: floa
         jump = next_jump
 
 
-def walk_endings(edges: DataFrame, stop: float, tolerance: float) -> DataFrame:
-    """The `share` of walks from each `start` that finish at each `finish`.
+def walk_endings(edges: DataFrame, stop: float, min_share: float, tolerance: float) -> DataFrame:
+    """The `share` of walks from `start` that end at `finish`, wherever it may reach `min_share`.
 
     A walk stops with probability `stop` before every move. Visits are pushed backwards from all
     finishes at once, wherever enough have gathered (Andersen et al., "Local computation of
@@ -153,15 +154,26 @@ def walk_endings(edges: DataFrame, stop: float, tolerance: float) -> DataFrame:
         .distinct()
         .withColumns({"visits": F.lit(1.0), "unpushed": F.lit(1.0)})
     )
+    passes = [visits]
     is_due = F.col("unpushed") > tolerance / (1 - stop)
     while not (due := visits.where(is_due)).isEmpty():
         amount = F.col("unpushed") * F.col("probability") * (1 - stop)
-        pushed = due.withColumnRenamed("start", "target").join(moves, "target")
+        pushed = lookup_join(moves, due.withColumnRenamed("start", "target"), ["target"])
+        # A finish with nothing due is final, and its rows stay behind in the last pass.
         visits = materialize(
-            visits.withColumn("unpushed", F.when(is_due, 0.0).otherwise(F.col("unpushed")))
+            lookup_join(visits, due.select("finish").distinct(), ["finish"], "left_semi")
+            .select(
+                "start", "finish", "visits", F.when(~is_due, F.col("unpushed")).alias("unpushed")
+            )
             .union(pushed.select("source", "finish", amount, amount))
             .groupBy("start", "finish")
             .agg(F.sum("visits").alias("visits"), F.sum("unpushed").alias("unpushed")),
             "visits",
         )
-    return visits.select("start", "finish", (F.col("visits") * stop).alias("share"))
+        passes.append(visits)
+    return (
+        reduce(DataFrame.union, passes)
+        .where(F.col("visits") >= (min_share - tolerance) / stop)
+        .groupBy("start", "finish")
+        .agg((F.max("visits") * stop).alias("share"))
+    )

@@ -10,16 +10,21 @@ from shelfrank.functions.time import Instant, epoch_micros, floor_time, instant,
 from shelfrank.operators.ordering import TIME_SLICE
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table that was just aggregated by the same `keys`.
+    """Join rows, of which one key may hold most, to a table that has few rows per key.
 
-    Left alone, the join would reuse the aggregate's partitioning, and adaptive execution does not
-    split a hot key in such a plan. Rebalancing the small side gives it two fresh shuffles that it
-    can split, and a measured size by which to decide on a broadcast.
+    Spark broadcasts the table if it measures it to be small, and otherwise adaptive execution
+    splits a hot key between tasks. But it declines to split when the join shares its partitioning
+    with an aggregate before or after it, and everything that follows inherits the skew. Joining on
+    a hash of the keys as well gives the join a partitioning that nothing else can share.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    route = F.hash(*keys)
+    joined = rows.withColumn("_route", route).join(
+        table.withColumn("_route", route), [*keys, "_route"], how
+    )
+    return joined.drop("_route")
 
 
 def accumulate_until(

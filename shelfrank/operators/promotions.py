@@ -17,6 +17,7 @@ from shelfrank.operators.changelog import (
     latest_by_key,
     with_valid_to,
 )
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import periods_of
 from shelfrank.session import materialize
 
@@ -58,19 +59,18 @@ def rule_book(rule_changes: DataFrame) -> DataFrame:
 def with_offers(rows: DataFrame, book: DataFrame) -> DataFrame:
     """Add `offers`: those of any time whose scope and price floor fit the row."""
     category, brand, price = (F.col(name) for name in PRICE_INPUTS)
-    anything = F.lit(None).cast("string")
+    any_category, any_brand = (F.lit(None).cast("string").alias(n) for n in ("category", "brand"))
     scopes = [
-        (category.isNotNull() & brand.isNotNull(), category, brand),
-        (category.isNotNull(), category, anything),
-        (brand.isNotNull(), anything, brand),
-        (price.isNotNull(), anything, anything),
+        F.when(category.isNotNull() & brand.isNotNull(), F.struct(category, brand)),
+        F.when(category.isNotNull(), F.struct(category, any_brand)),
+        F.when(brand.isNotNull(), F.struct(any_category, brand)),
+        F.when(price.isNotNull(), F.struct(any_category, any_brand)),
     ]
     joined, found = rows, []
-    for number, (applies, scope_category, scope_brand) in enumerate(scopes):
-        scope = F.when(applies, F.struct(scope_category.alias("category"), scope_brand.alias("brand")))
-        offers = f"_offers_{number}"
-        joined = joined.withColumn("_scope", scope).join(book.toDF("_scope", offers), "_scope", "left")
-        found.append(F.coalesce(offers, F.array()))
+    for number, scope in enumerate(scopes):
+        page = book.toDF("_scope", f"_offers_{number}")
+        joined = lookup_join(joined.withColumn("_scope", scope), page, ["_scope"], "left")
+        found.append(F.coalesce(f"_offers_{number}", F.array()))
     affordable = F.filter(F.concat(*found), lambda offer: price >= offer["min_price_cents"])
     return joined.select(*rows.columns, affordable.alias("offers"))
 

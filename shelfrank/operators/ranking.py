@@ -7,17 +7,16 @@ results do not depend on partitioning.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.time import Instant, shift, within
-from shelfrank.operators.changelog import enrich_asof
+from shelfrank.functions.time import Instant, instant, shift, within
+from shelfrank.operators.changelog import is_upsert
 from shelfrank.operators.events import USER_PRODUCT, first_purchases
 from shelfrank.operators.graph import both_directions
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import top_overall, top_per_group
 from shelfrank.operators.sessions import SESSION, first_products, with_session
-from shelfrank.sources.feeds import PRODUCT_ATTRIBUTES
 
 COOCCURRENCE = "cooccurrence"
 TRENDING = "trending"
@@ -77,7 +76,7 @@ def product_neighbours(
 def score_candidates(affinity: DataFrame, neighbours: DataFrame) -> DataFrame:
     """`score` per shopper and neighbour: affinity times shared sessions, summed."""
     return (
-        join_summary(affinity, neighbours, ["product_id"])
+        lookup_join(affinity, neighbours, ["product_id"])
         .groupBy("user_id", F.col("neighbour_id").alias("product_id"))
         .agg(F.sum(F.col("affinity") * F.col("shared_sessions")).alias("score"))
     )
@@ -117,22 +116,45 @@ def drop_purchased(candidates: DataFrame, events: DataFrame) -> DataFrame:
 def keep_in_stock(rows: DataFrame, catalog: DataFrame, product: str = "product_id") -> DataFrame:
     """The rows whose `product` is in stock in a catalog snapshot."""
     available = catalog.where("in_stock").select(F.col("product_id").alias(product))
-    return join_summary(rows, available, [product], "left_semi")
+    return lookup_join(rows, available, [product], "left_semi")
 
 
-def eligible_candidates(
-    candidates: DataFrame, events: DataFrame, product_changes: DataFrame, as_of: Instant
-) -> DataFrame:
-    """The unbought candidates that are in stock at `as_of`, with their product's attributes.
+def eligible_candidates(candidates: DataFrame, events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The candidates that their shopper has not bought and that are in stock in `catalog`.
+
+    Where the candidates are yet to be made, it is cheaper to apply `keep_in_stock` to the neighbour
+    and trending tables, and only `drop_purchased` to the candidates.
+    """
+    return keep_in_stock(drop_purchased(candidates, events), catalog)
+
+
+def shortlist(candidates: DataFrame, changes: DataFrame, start: Instant, k: int) -> DataFrame:
+    """The candidates that can be among a shopper's best `k` in stock, at any time in a period.
 
-    `as_of` may differ from row to row. Where it does not, it is cheaper to apply `keep_in_stock`
-    to the neighbour and trending tables before scoring.
+    `changes` are the product `changes_during` that period, which begins at `start`. Of the products
+    in stock throughout, only the best `k` can; of the others, any that is in stock at some point.
+    This leaves few rows for the costlier lookup at each shopper's own time.
     """
-    unbought = drop_purchased(candidates, events)
-    stocked = enrich_asof(unbought, product_changes, "product_id", PRODUCT_ATTRIBUTES, as_of)
-    return stocked.where("in_stock")
+    stocked = is_upsert() & F.col("in_stock").eqNullSafe(True)
+    shelf = (
+        changes.groupBy("product_id")
+        .agg(
+            F.bool_or(stocked).alias("ever"),
+            (F.bool_and(stocked) & (F.min("ts") <= instant(start))).alias("always"),
+        )
+        .where("ever")
+        .select("product_id", F.when(~F.col("always"), F.col("product_id")).alias("_in_doubt"))
+    )
+    on_shelf = lookup_join(candidates, shelf, ["product_id"])
+    return top_per_group(on_shelf, ["user_id", "_in_doubt"], _merit(), k).select(
+        *candidates.columns
+    )
+
+
+def _merit() -> list[Column]:
+    return [F.asc("tier"), F.desc("score"), F.asc("product_id")]
 
 
 def top_k_per_user(candidates: DataFrame, k: int) -> DataFrame:
     """Each shopper's best `k` candidates by tier, then score, then product id, with `rank`."""
-    return top_per_group(candidates, ["user_id"], ["tier", F.desc("score"), "product_id"], k)
+    return top_per_group(candidates, ["user_id"], _merit(), k)

@@ -1,9 +1,13 @@
 """Each shopper's most recently touched products, in batch or as keyed state on a stream."""
 
+import sys
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import timedelta
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -13,8 +17,19 @@ from shelfrank.operators.events import EVENT_ORDER, USER_PRODUCT
 from shelfrank.operators.ordering import first_seen, top_per_group
 from shelfrank.operators.sessions import sessionize
 
+# The state function travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECENT_SCHEMA = "user_id bigint, position int, product_id bigint, last_ts timestamp"
 
+# Up to 2**6 shoppers with adjacent ids share a state entry, because Spark's cost per entry is far
+# above that of updating a list.
+_SHOPPERS_PER_ENTRY_BITS = 6
+_STATE_COLUMNS = ("user_id", "ts", "event_id", "product_id")
+
+# An interaction as `(ts in epoch microseconds, event_id, product_id)`, which sorts by recency.
+Touch = tuple[int, int, int]
+
 
 def recent_products(
     interactions: DataFrame, n: int, ttl: timedelta | None = None, patience: timedelta = HOUR
@@ -26,7 +41,7 @@ def recent_products(
     expired. Expiry waits `patience` for stragglers; `drop_idle` closes that margin when reading.
     """
     if interactions.isStreaming:
-        return _recent_products_with_state(interactions, n, ttl, patience)
+        return _with_state(interactions, _Memory(n, micros(ttl) if ttl else None), patience)
     newest_first = [F.desc(name) for name in EVENT_ORDER]
     last_touches = first_seen(interactions, USER_PRODUCT, newest_first)
     lists = top_per_group(last_touches, ["user_id"], newest_first, n, "position").select(
@@ -34,9 +49,10 @@ def recent_products(
     )
     if ttl is None:
         return lists
-    returns = sessionize(interactions, ttl).groupBy("user_id").agg(F.max("session_start").alias("back"))
-    remembered = lists.join(returns, "user_id").where(F.col("last_ts") >= F.col("back"))
-    return drop_idle(remembered.drop("back"), ttl)
+    visits = sessionize(interactions, ttl).groupBy("user_id")
+    returns = visits.agg(F.max("session_start").alias("back_at"))
+    remembered = lists.join(returns, "user_id").where(F.col("last_ts") >= F.col("back_at"))
+    return drop_idle(remembered.drop("back_at"), ttl)
 
 
 def drop_idle(lists: DataFrame, ttl: timedelta) -> DataFrame:
@@ -46,82 +62,113 @@ def drop_idle(lists: DataFrame, ttl: timedelta) -> DataFrame:
     return lists.join(active, "user_id", "left_semi")
 
 
-def _recent_products_with_state(
-    interactions: DataFrame, n: int, ttl: timedelta | None, patience: timedelta
-) -> DataFrame:
-    """Only a shopper's last touch of their last `n` products can be listed, and only their first
-    and last touch in each period of length `ttl` can border on a long pause. All other touches are
-    dropped before the shuffle, which spreads a busy account's load, and again in the state.
+@dataclass(frozen=True)
+class _Memory:
+    """What has to be remembered for lists of `size` that a pause over `idle` microseconds wipes.
 
-    The functions are nested so that they travel to the executors by value.
+    Only a shopper's last touch of their last few products can be listed, and only their first and
+    last touch in each period of length `idle` can border on a long pause. All other touches are
+    dropped before the shuffle, which spreads a busy account's load, and again in the state.
     """
-    idle = micros(ttl) if ttl else None
 
-    def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    size: int
+    idle: int | None
+
+    def thin_out(self, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame = frame.sort_values(["ts", "event_id"], ascending=False)
             is_last = ~frame.duplicated(["user_id", "product_id"])
-            keep = is_last & (is_last.groupby(frame["user_id"]).cumsum() <= n)
-            if idle:
-                periods = pd.DataFrame({"user_id": frame["user_id"], "period": frame["ts"] // idle})
+            keep = is_last & (is_last.groupby(frame["user_id"]).cumsum() <= self.size)
+            if self.idle:
+                periods = frame[["user_id"]].assign(period=frame["ts"] // self.idle)
                 keep |= ~periods.duplicated(keep="first") | ~periods.duplicated(keep="last")
             yield frame[keep]
 
-    def listed(touches: list[tuple]) -> list[tuple]:
+    def update(
+        self, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        touches: dict[int, list[Touch]] = defaultdict(list)
+        for user, *touch in zip(*(state.getOption or ()), strict=True):
+            touches[user].append(tuple(touch))
+
+        changed = set()
+        for frame in () if state.hasTimedOut else frames:
+            users, *columns = (frame[name].tolist() for name in _STATE_COLUMNS)
+            for user, touch in zip(users, zip(*columns, strict=True), strict=True):
+                touches[user].append(touch)
+            touches.update({user: self._worth_keeping(touches[user]) for user in set(users)})
+            changed.update(users)
+
+        if self.idle:
+            expiry_ms = {
+                user: (kept[0][0] + self.idle) // 1000 + 1 for user, kept in touches.items()
+            }
+            expired = {
+                user for user, at in expiry_ms.items() if at <= state.getCurrentWatermarkMs()
+            }
+            touches.update(dict.fromkeys(expired, []))
+            changed |= expired
+
+        remembered = [(user, *touch) for user, kept in touches.items() for touch in kept]
+        if remembered:
+            state.update(tuple(map(list, zip(*remembered, strict=True))))
+            if self.idle:
+                state.setTimeoutTimestamp(min(expiry_ms[user] for user in touches.keys() - expired))
+        else:
+            state.remove()
+        if changed:
+            lists = [
+                (user, self._listed(self._since_last_pause(touches[user]))) for user in changed
+            ]
+            yield pd.DataFrame(lists, columns=["user_id", "touches"])
+
+    def _listed(self, touches: list[Touch]) -> list[Touch]:
         last_touches = {touch[2]: touch for touch in sorted(touches)}
-        return sorted(last_touches.values(), reverse=True)[:n]
+        return sorted(last_touches.values(), reverse=True)[: self.size]
 
-    def worth_keeping(touches: list[tuple]) -> list[tuple]:
-        kept = listed(touches)
-        if idle:
+    def _worth_keeping(self, touches: list[Touch]) -> list[Touch]:
+        kept = self._listed(touches)
+        if self.idle:
             newer = sorted(touch for touch in touches if touch >= kept[-1])
             for direction in (newer, reversed(newer)):
-                kept.extend({touch[0] // idle: touch for touch in direction}.values())
+                kept.extend({touch[0] // self.idle: touch for touch in direction}.values())
         return sorted(set(kept), reverse=True)
 
-    def since_last_pause(touches: list[tuple]) -> list[tuple]:
-        for count in range(1, len(touches)):
-            if idle and touches[count - 1][0] - touches[count][0] > idle:
-                return touches[:count]
-        return touches
+    def _since_last_pause(self, newest_first: list[Touch]) -> list[Touch]:
+        for count in range(1, len(newest_first)):
+            if self.idle and newest_first[count - 1][0] - newest_first[count][0] > self.idle:
+                return newest_first[:count]
+        return newest_first
 
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        touches = []
-        if state.hasTimedOut:
-            state.remove()
-        else:
-            if state.exists:
-                touches = list(zip(*state.get, strict=True))
-            for frame in frames:
-                columns = (frame[name].tolist() for name in ("ts", "event_id", "product_id"))
-                touches = worth_keeping([*touches, *zip(*columns, strict=True)])
-            state.update(tuple(map(list, zip(*touches, strict=True))))
-            if idle:
-                expiry_ms = (touches[0][0] + idle) // 1000
-                state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs()) + 1)
-        entries = [[ts, product_id] for ts, _, product_id in listed(since_last_pause(touches))]
-        yield pd.DataFrame({"user_id": key, "entries": [entries]})
 
+def _with_state(interactions: DataFrame, memory: _Memory, patience: timedelta) -> DataFrame:
+    # The watermark follows `seen`, so that a device with a fast clock cannot expire everyone else.
     narrow = interactions.select(
         *USER_PRODUCT,
         "event_id",
         epoch_micros("ts").alias("ts"),
         epoch_micros(F.least("ts", "arrived_at")).alias("seen"),
     )
-    thinned = narrow.mapInPandas(thin_out, narrow.schema)
-    if ttl:
+    thinned = narrow.mapInPandas(lambda frames: memory.thin_out(frames), narrow.schema)
+    timeout = GroupStateTimeout.NoTimeout
+    if memory.idle:
         thinned = thinned.withColumn("seen", F.timestamp_micros("seen"))
         thinned = thinned.withWatermark("seen", duration(patience))
-    lists = thinned.groupBy("user_id").applyInPandasWithState(
-        update,
-        outputStructType="user_id bigint, entries array<array<bigint>>",
-        stateStructType="ts array<bigint>, event_id array<bigint>, product_id array<bigint>",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout if ttl else GroupStateTimeout.NoTimeout,
+        timeout = GroupStateTimeout.EventTimeTimeout
+    lists = (
+        thinned.withColumn("entry", F.shiftright("user_id", _SHOPPERS_PER_ENTRY_BITS))
+        .groupBy("entry")
+        .applyInPandasWithState(
+            lambda key, frames, state: memory.update(key, frames, state),
+            outputStructType="user_id bigint, touches array<array<bigint>>",
+            stateStructType=", ".join(f"{name} array<bigint>" for name in _STATE_COLUMNS),
+            outputMode="update",
+            timeoutConf=timeout,
+        )
     )
-    return lists.select("user_id", F.posexplode_outer("entries").alias("index", "entry")).select(
+    return lists.select("user_id", F.posexplode_outer("touches").alias("index", "touch")).select(
         "user_id",
         (F.col("index") + 1).alias("position"),
-        F.col("entry")[1].alias("product_id"),
-        F.timestamp_micros(F.col("entry")[0]).alias("last_ts"),
+        F.col("touch")[2].alias("product_id"),
+        F.timestamp_micros(F.col("touch")[0]).alias("last_ts"),
     )

@@ -18,7 +18,9 @@ def dump_changes(dumps: DataFrame) -> DataFrame:
     dates = dumps.agg(F.sort_array(F.collect_set("dump_date"))).scalar()
     next_date = F.get("dates", F.array_position("dates", F.col("dump_date")).cast("int"))
     predecessors = rows.withColumn("dates", dates).withColumn("dump_date", next_date)
-    return snapshot_diff(predecessors.dropna(subset=["dump_date"]), rows, ["dump_date", "product_id"])
+    return snapshot_diff(
+        predecessors.dropna(subset=["dump_date"]), rows, ["dump_date", "product_id"]
+    )
 
 
 def repairs(product_changes: DataFrame, dumps: DataFrame) -> DataFrame:
@@ -50,10 +52,14 @@ def catalog_dump_changes(
     return write_version(dump_changes(read_catalog_dumps(spark, data_dir)), path, ["dump_date"])
 
 
-def catalog_reconcile(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def catalog_reconcile(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Store, as JSON change records, what repairs the changelog's drift from the newest dump."""
     changes = repairs(read_product_changes(spark, data_dir), read_catalog_dumps(spark, data_dir))
-    records = encode_records(changes, PRODUCT_CHANGES).select("record_key", "payload", "partition_no")
+    records = encode_records(changes, PRODUCT_CHANGES).select(
+        "record_key", "payload", "partition_no"
+    )
     path = f"{work_folder(spark, 'reconcile', folder)}/repairs"
     stored = write_version(records, path, ["partition_no"])
     return validate_records(stored, PRODUCT_CHANGES).select(*changes.columns)

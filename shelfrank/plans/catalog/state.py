@@ -54,15 +54,21 @@ def stale_matches(events: DataFrame, product_changes: DataFrame) -> DataFrame:
     `arrived_at`. That surely holds if it had done both by the earlier of these times, which is an
     as-of join. It is only in doubt if it did so between them, which is a short range join.
     """
-    change = F.struct(*CHANGE_ORDER, "arrived_at", F.when(is_upsert(), F.col("price_cents")).alias("price_cents"))
+    change = F.struct(
+        *CHANGE_ORDER, "arrived_at", F.when(is_upsert(), F.col("price_cents")).alias("price_cents")
+    )
     changes = product_changes.select(
         "product_id", change.alias("change"), F.greatest("ts", "arrived_at").alias("settled_at")
     ).distinct()
-    touches = dedup_events(interactions(events).select("event_id", "product_id", "ts", "arrived_at"))
+    touches = dedup_events(
+        interactions(events).select("event_id", "product_id", "ts", "arrived_at")
+    )
 
     def last_change(rows: DataFrame, at: str, mark_at: str, name: str) -> DataFrame:
         value = F.col("change")
-        return asof_join(rows, changes, ["product_id"], at=at, mark_at=mark_at, value=value, name=name)
+        return asof_join(
+            rows, changes, ["product_id"], at=at, mark_at=mark_at, value=value, name=name
+        )
 
     misled = materialize(
         last_change(touches, "ts", "change.ts", "truth")
@@ -72,7 +78,8 @@ def stale_matches(events: DataFrame, product_changes: DataFrame) -> DataFrame:
         "misled-events",
     )
     surely_known = last_change(misled, "earlier", "settled_at", "change")
-    just_known = range_join(misled, changes, ["product_id"], "earlier", "later", "settled_at").where(
+    in_doubt = range_join(misled, changes, ["product_id"], "earlier", "later", "settled_at")
+    just_known = in_doubt.where(
         (F.col("change.ts") <= F.col("ts")) & (F.col("change.arrived_at") <= F.col("arrived_at"))
     )
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.time import MICROSECOND, WEEK, shift
-from shelfrank.operators.changelog import is_upsert, last_changes, latest_by_key
+from shelfrank.operators.changelog import is_upsert, join_periods, last_changes, latest_by_key
 from shelfrank.operators.events import (
     USER_PRODUCT,
     distinct_interactions,
@@ -14,7 +14,7 @@ from shelfrank.operators.events import (
     is_type,
     on_products,
 )
-from shelfrank.operators.joins import accumulate_until, asof_join, join_summary
+from shelfrank.operators.joins import accumulate_until, asof_join, lookup_join
 from shelfrank.operators.ordering import periods_of, top_per_group, with_previous
 from shelfrank.session import materialize
 from shelfrank.settings import AS_OF
@@ -30,38 +30,22 @@ def _effective_changes(product_changes: DataFrame) -> DataFrame:
 
 
 def sold_out_spells(product_changes: DataFrame) -> DataFrame:
-    """The longest periods `[out_from, out_to)` in which a product is live but out of stock."""
+    """The longest periods `[valid_from, valid_to)` in which a product is live but out of stock."""
     sold_out = is_upsert() & F.col("in_stock").eqNullSafe(False)
     points = _effective_changes(product_changes).withColumn("sold_out", sold_out)
-    return (
-        periods_of(points, "product_id", ["sold_out"])
-        .where("sold_out")
-        .select("product_id", F.col("valid_from").alias("out_from"), F.col("valid_to").alias("out_to"))
-    )
+    return periods_of(points, "product_id", ["sold_out"]).where("sold_out").drop("sold_out")
 
 
 def stockout_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every period a product was sold out, with the interactions that met the empty shelf."""
     spells = materialize(sold_out_spells(read_product_changes(spark, data_dir)), "spells")
-    events = join_summary(
-        read_clickstream(spark, data_dir),
-        spells.select("product_id").distinct(),
-        ["product_id"],
-        "left_semi",
-    )
-    matched = asof_join(
-        distinct_interactions(events),
-        spells,
-        ["product_id"],
-        at="ts",
-        mark_at="out_from",
-        value=F.struct("out_from", "out_to"),
-        name="spell",
-    ).select("*", "spell.*")
-    unended = F.col("out_to").isNull() | (F.col("ts") < F.col("out_to"))
+    ever_sold_out = spells.select("product_id").distinct()
+    events = read_clickstream(spark, data_dir)
+    touches = distinct_interactions(lookup_join(events, ever_sold_out, ["product_id"], "left_semi"))
+    spell = ["product_id", "valid_from"]
     demand = (
-        matched.where(F.col("out_from").isNotNull() & unended)
-        .groupBy("product_id", "out_from")
+        join_periods(touches, spells, "product_id")
+        .groupBy(*spell)
         .agg(
             F.count_if(is_type("view")).alias("views"),
             F.count_if(is_type("click")).alias("clicks"),
@@ -69,7 +53,8 @@ def stockout_demand(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("user_id").alias("users"),
         )
     )
-    return spells.join(demand, ["product_id", "out_from"], "left").fillna(0)
+    report = spells.join(demand, spell, "left").fillna(0)
+    return report.withColumnsRenamed({"valid_from": "out_from", "valid_to": "out_to"})
 
 
 def nearest_priced(catalog: DataFrame, count: int) -> DataFrame:
@@ -129,14 +114,20 @@ def substitute_products(
 ) -> DataFrame:
     """Offer in-stock substitutes of the same category and nearest price for sold-out products."""
     catalog = latest_by_key(read_product_changes(spark, data_dir), "product_id", as_of)
-    return nearest_priced(catalog.select("product_id", "category", "price_cents", "in_stock"), count)
+    return nearest_priced(
+        catalog.select("product_id", "category", "price_cents", "in_stock"), count
+    )
 
 
 def product_news(product_changes: DataFrame, drop_percent: int) -> DataFrame:
     """The moments `alert_ts` at which a live product got much cheaper or came back in stock."""
     state = F.when(is_upsert(), F.struct("price_cents", "in_stock"))
-    steps = with_previous(_effective_changes(product_changes), ["product_id"], ["ts"], state, ["old"])
-    old_price, new_price = (F.col(n).cast("decimal(20)") for n in ("old.price_cents", "price_cents"))
+    steps = with_previous(
+        _effective_changes(product_changes), ["product_id"], ["ts"], state, ["old"]
+    )
+    old_price, new_price = (
+        F.col(n).cast("decimal(20)") for n in ("old.price_cents", "price_cents")
+    )
     dropped = (old_price > 0) & (new_price * 100 <= old_price * (100 - drop_percent))
     kinds = F.array(F.when(dropped, "price_drop"), F.when(~F.col("old.in_stock"), "back_in_stock"))
     return steps.where(is_upsert() & F.col("in_stock")).select(
@@ -156,7 +147,7 @@ def product_alerts(
     """
     news = materialize(product_news(read_product_changes(spark, data_dir), drop_percent), "news")
     events = read_clickstream(spark, data_dir)
-    looks = join_summary(
+    looks = lookup_join(
         on_products(events, "view", "click").select(*USER_PRODUCT, "ts"),
         news.select("product_id", "kind").distinct(),
         ["product_id"],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.time import DAY, MICROSECOND, floor_time, shift, utc_date
 from shelfrank.operators.changelog import change_history, enrich_asof
 from shelfrank.operators.events import USER_PRODUCT, first_purchases
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import with_previous
 from shelfrank.plans.feedback.responses import SHOWING
 from shelfrank.sources.readers import read_clickstream, read_product_changes, read_recommendations
@@ -37,7 +37,7 @@ def recommendation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("bought_at") < F.col("as_of"), "already_bought"),
     )
     purchases = first_purchases(read_clickstream(spark, data_dir))
-    return join_summary(checked, purchases, USER_PRODUCT, "left").select(
+    return lookup_join(checked, purchases, USER_PRODUCT, "left").select(
         *SHOWING, F.explode(F.array_compact(faults)).alias("fault"), "product_id"
     )
 
@@ -49,7 +49,9 @@ def _catalog_growth(product_changes: DataFrame) -> DataFrame:
         next_midnight = F.date_add(utc_date(shift(at, -MICROSECOND)), 1)
         return F.struct(next_midnight.alias("day"), F.lit(growth).alias("growth"))
 
-    periods = change_history(product_changes.select("product_id", "ts", "version", "op"), "product_id")
+    periods = change_history(
+        product_changes.select("product_id", "ts", "version", "op"), "product_id"
+    )
     steps = periods.select(F.inline(F.array(step("valid_from", 1), step("valid_to", -1))))
     return steps.dropna(subset=["day"]).groupBy("day").agg(F.sum("growth").alias("growth"))
 
@@ -84,7 +86,9 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     calendar = _catalog_growth(changes).agg(F.collect_list(F.struct("day", "growth"))).scalar()
     so_far = F.filter("calendar", lambda entry: entry["day"] <= F.col("shown_date"))
-    live = F.aggregate(so_far, F.lit(0).cast("bigint"), lambda total, entry: total + entry["growth"])
+    live = F.aggregate(
+        so_far, F.lit(0).cast("bigint"), lambda total, entry: total + entry["growth"]
+    )
     most_places = F.col("live_products").cast("double") * F.col("showings")
     return (
         days.withColumn("calendar", calendar)
@@ -108,7 +112,9 @@ def recommendation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
         items.groupBy(*one_list).agg(F.count("*").alias("size")),
         ["user_id"],
         ["batch_id"],
-        F.struct(F.col("batch_id").alias("previous_batch_id"), F.col("size").alias("previous_size")),
+        F.struct(
+            F.col("batch_id").alias("previous_batch_id"), F.col("size").alias("previous_size")
+        ),
         ["previous"],
         slices=F.shiftright("batch_id", _BATCH_SLICE_BITS),
     ).select(*one_list, "size", "previous.*")

@@ -13,7 +13,13 @@ from shelfrank.session import cached, work_folder
 from shelfrank.settings import ALLOWED_DELAY
 from shelfrank.sources.feeds import CLICKSTREAM
 from shelfrank.sources.readers import read_clickstream, read_records
-from shelfrank.sources.records import POSITION, REJECT_SCHEMA, VALID, split_rejects, validate_records
+from shelfrank.sources.records import (
+    POSITION,
+    REJECT_SCHEMA,
+    VALID,
+    split_rejects,
+    validate_records,
+)
 from shelfrank.sources.tables import BatchLog, KeyedTable, write_version
 
 
@@ -59,7 +65,9 @@ class ClickArchive:
         with cached(validate_records(records, CLICKSTREAM)) as validated:
             valid, rejected = split_rejects(validated, CLICKSTREAM)
             self.quarantine.append(rejected.join(self.quarantine.read(), POSITION, "left_anti"))
-            overlap = self.events.read().where(F.col("event_id").between(*bounds(valid, "event_id")))
+            overlap = self.events.read().where(
+                F.col("event_id").between(*bounds(valid, "event_id"))
+            )
             self._add(unarchived(valid, overlap, CLICKSTREAM), "topic")
 
     def _add(self, events: DataFrame, origin: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.cooccurrence import frequent_pairs, frequent_sets, frequent_successions
 from shelfrank.operators.events import interactions, is_type
 from shelfrank.operators.graph import both_directions
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.sessions import SESSION, with_session
 from shelfrank.session import materialize
@@ -28,7 +28,7 @@ def _pairs_with_margins(members: DataFrame, min_support: int) -> DataFrame:
     pairs = both_directions(frequent_pairs(members, min_support), "first", "second")
     margins = members.groupBy("item").count()
     for side in ("first", "second"):
-        pairs = join_summary(pairs, margins.toDF(side, f"{side}_baskets"), [side])
+        pairs = lookup_join(pairs, margins.toDF(side, f"{side}_baskets"), [side])
     return pairs
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.events import EVENT_ORDER, distinct_interactions
 from shelfrank.operators.graph import step_probabilities
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import with_next, with_previous
 from shelfrank.operators.sessions import SESSION, transition_counts, with_session
 from shelfrank.session import materialize
@@ -56,7 +56,7 @@ def frequent_browse_paths(
         for length in range(shortest, longest + 1)
     ]
     return (
-        join_summary(routes, common, opening, "left_semi")
+        lookup_join(routes, common, opening, "left_semi")
         .select(*SESSION, F.explode(F.array_compact(F.array(*paths))).alias("product_ids"))
         .groupBy("product_ids")
         .agg(F.count_distinct(*SESSION).alias("sessions"), F.count("*").alias("occurrences"))

@@ -11,7 +11,7 @@ from shelfrank.functions.time import instant
 from shelfrank.operators import ranking
 from shelfrank.operators.changelog import latest_by_key, unarchived
 from shelfrank.operators.events import before, distinct_interactions, interactions
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.promotions import PRICE_COLUMNS, price_catalog, rule_book
 from shelfrank.session import materialize, work_folder
 from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
@@ -82,7 +82,9 @@ def personal_candidates(
     """
     history = before(events, as_of)
     catalog = latest_by_key(product_changes, "product_id", as_of)
-    neighbours = ranking.keep_in_stock(neighbours_at(events, as_of, params), catalog, "neighbour_id")
+    neighbours = ranking.keep_in_stock(
+        neighbours_at(events, as_of, params), catalog, "neighbour_id"
+    )
     trending = ranking.keep_in_stock(trending_at(events, as_of, params), catalog)
     affinity = ranking.user_affinity(
         distinct_interactions(events, params.weights), as_of, params.affinity_lookback
@@ -114,7 +116,7 @@ def recommend(
     candidates = personal_candidates(events, product_changes, as_of, params)
     ranked = ranking.top_k_per_user(candidates, params.list_size)
     prices = price_catalog(product_changes, rule_book(promo_rules), as_of)
-    priced = join_summary(ranked, prices, ["product_id"], "left")
+    priced = lookup_join(ranked, prices, ["product_id"], "left")
     return priced.withColumn("as_of", instant(as_of)).select(*LIST_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from shelfrank.operators.events import (
     interactions,
     is_type,
 )
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import first_seen
 from shelfrank.operators.sessions import SESSION, with_session
 from shelfrank.session import materialize
@@ -41,7 +41,7 @@ def user_sessions(spark: SparkSession, data_dir: str, *, gap: timedelta = SESSIO
 
 
 def product_journeys(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Per session and viewed product: `viewed_at`, and whether it was `clicked`, then `purchased`."""
+    """Per session and viewed product: `viewed_at`, and whether `clicked`, then `purchased`."""
     journey = [*SESSION, "product_id"]
     touches = with_session(interactions(events), gap).select(*journey, "ts", "event_type")
     touches = materialize(touches, "session-events")
@@ -55,7 +55,7 @@ def product_journeys(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     )
     clicked_at = F.min(F.when(F.col("ts") >= F.col("viewed_at"), F.col("ts")))
     clicked = (
-        join_summary(touches.where(is_type("click")), viewed, journey)
+        lookup_join(touches.where(is_type("click")), viewed, journey)
         .groupBy(*journey)
         .agg(clicked_at.alias("clicked_at"))
     )

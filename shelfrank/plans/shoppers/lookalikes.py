@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.cooccurrence import join_in_strips
 from shelfrank.operators.events import USER_PRODUCT, interactions
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.session import materialize
 from shelfrank.sources.readers import read_clickstream
 
@@ -14,12 +14,12 @@ _SLACK = 1e-9
 
 
 def _with_room(members: DataFrame, min_size: int) -> DataFrame:
-    """Add the `size` of the shopper's set, and `room`: how much of it is no rarer than this product.
+    """Add the `size` of the shopper's set, and `room`: how much of it is no rarer than this.
 
     Only a histogram of popularity is sorted per shopper, never the set itself.
     """
     popularity = members.groupBy("product_id").agg(F.count("*").alias("popularity"))
-    rated = materialize(join_summary(members, popularity, ["product_id"]), "rated-products")
+    rated = materialize(lookup_join(members, popularity, ["product_id"]), "rated-products")
     shopper = Window.partitionBy("user_id")
     histogram = (
         rated.groupBy("user_id", "popularity")

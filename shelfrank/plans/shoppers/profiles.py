@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.time import MINUTE, WEEK, elapsed, floor_time
 from shelfrank.operators.changelog import enrich_asof
 from shelfrank.operators.events import before, dedup_events, distinct_interactions
-from shelfrank.operators.joins import count_ahead, join_summary
+from shelfrank.operators.joins import count_ahead, lookup_join
+from shelfrank.session import materialize
 from shelfrank.settings import AS_OF
 from shelfrank.sources.readers import read_clickstream, read_product_changes
 
@@ -38,7 +39,8 @@ def automated_users(
     # clears nearly everyone before any events are sorted.
     periods = events.groupBy("user_id", floor_time("ts", span)).count()
     suspects = periods.where(F.col("count") * 2 >= burst).select("user_id").distinct()
-    suspect_events = dedup_events(join_summary(events, suspects, ["user_id"], "left_semi"))
+    suspects = materialize(suspects, "suspects")
+    suspect_events = dedup_events(lookup_join(events, suspects, ["user_id"], "left_semi"))
     peak = F.min(F.struct((-F.col("hits")).alias("lack"), "ts"))
     return (
         count_ahead(suspect_events, suspect_events, ["user_id"], "ts", span)

@@ -12,6 +12,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Results never depend on these settings; they only make the jobs faster.
 SESSION_DEFAULTS: Mapping[str, str] = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +25,7 @@ SESSION_DEFAULTS: Mapping[str, str] = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -71,6 +73,12 @@ def materialize(rows: DataFrame, name: str = "step") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for jobs that never end: Spark can clear away a checkpoint after use."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of a `with` block."""

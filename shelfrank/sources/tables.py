@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.operators.joins import lookup_join
+
 BATCH = "batch"
 
 _ATTEMPT_FOLDER = re.compile(rf"/{BATCH}=(-?\d+)/attempt=(\d+)(?:/_SUCCESS)?$")
@@ -163,7 +165,7 @@ class KeyedTable:
         def narrow(rows: DataFrame) -> DataFrame:
             if matching is None:
                 return rows
-            return rows.join(matching.distinct(), matching.columns, "left_semi")
+            return lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
 
         base = max(self.snapshots.batches(snapshot_before), default=None)
         changes = narrow(self.changes.read_numbered(None if base is None else base + 1, before))
@@ -180,6 +182,25 @@ class KeyedTable:
         return current.unionByName(unchanged)
 
 
+class HighWater:
+    """The greatest value so far of some timestamp columns, stored after every batch."""
+
+    def __init__(self, spark: SparkSession, path: str, names: Sequence[str]) -> None:
+        self.names = list(names)
+        self.log = BatchLog(spark, path, ", ".join(f"{name} timestamp" for name in names))
+
+    def advance(self, rows: DataFrame, batch: int) -> None:
+        """Take in the values of a batch's `rows`."""
+        seen = self.log.latest(before=batch).union(rows.select(*self.names))
+        self.log.write(seen.agg(*[F.max(name).alias(name) for name in self.names]), batch)
+
+    def marks(self, before: int | None = None) -> list[Column]:
+        """The values now, or before a batch, as literals that are null until a value is seen."""
+        stored = self.log.latest(before).select(*map(F.unix_micros, self.names)).first()
+        values = stored or [None] * len(self.names)
+        return [F.timestamp_micros(F.lit(value).cast("bigint")) for value in values]
+
+
 def write_version(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as the next version of the table at `path`, and return them as stored."""
     return BatchLog(rows.sparkSession, path, rows.schema, partition_by).append(rows)

@@ -61,7 +61,8 @@ class PricedEvents(StreamJob):
         self.promo_rules = promo_rules
         self.touches = self.log("interactions", _TOUCH_SCHEMA)
         self.priced = self.log(
-            "priced", f"{_TOUCH_SCHEMA}, price_cents bigint, rule_id bigint, final_price_cents bigint"
+            "priced",
+            f"{_TOUCH_SCHEMA}, price_cents bigint, rule_id bigint, final_price_cents bigint",
         )
 
     def plan(self, stream: DataFrame) -> DataFrame:

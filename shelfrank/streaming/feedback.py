@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.time import shift
 from shelfrank.operators.events import USER_PRODUCT
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import bounds
 from shelfrank.plans.feedback.responses import CLICK_SCHEMA, SHOWING, click_events, with_clicks
 from shelfrank.session import cached
@@ -59,9 +59,11 @@ class ClickFeedback(StreamJob):
             def nearby(log: BatchLog, beyond: timedelta) -> DataFrame:
                 period = shift(earliest, -self.window), shift(latest, beyond)
                 landed = log.read(before=batch + 1).where(F.col("ts").between(*period))
-                return join_summary(landed, touched, USER_PRODUCT, "left_semi")
+                return lookup_join(landed, touched, USER_PRODUCT, "left_semi")
 
-            showings = nearby(self.showings, timedelta(0)).distinct().withColumnRenamed("ts", "as_of")
+            showings = nearby(self.showings, timedelta(0)).distinct().withColumnRenamed(
+                "ts", "as_of"
+            )
             clicks = nearby(self.clicks, self.window)
             self.feedback.merge(with_clicks(showings, clicks, self.window), batch)
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from shelfrank.functions.time import utc_date
 from shelfrank.operators.changelog import change_history, first_copies, is_upsert, last_changes
 from shelfrank.operators.events import split_late
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import bounds
 from shelfrank.plans.catalog.state import SNAPSHOT_COLUMNS
 from shelfrank.session import cached
@@ -65,7 +65,9 @@ class ClickIngest(TopicIngest):
         super().__init__(spark, folder, timing)
         self.late = self.log("late", self.decoded_schema)
         self.landed = self.log("landed", f"{self.decoded_schema}, event_date date", "event_date")
-        self.resends = self.log("resends", f"event_id bigint, {POSITION_SCHEMA}, was_landed boolean")
+        self.resends = self.log(
+            "resends", f"event_id bigint, {POSITION_SCHEMA}, was_landed boolean"
+        )
 
     def land(self, valid: DataFrame, batch: int) -> None:
         on_time, late = split_late(valid, self.timing.delay)
@@ -108,14 +110,16 @@ class ChangeIngest(TopicIngest):
     def seed(self, archive: DataFrame) -> None:
         """Load the archive, unless the stream has begun already."""
         if self.changes.next_batch() <= 0:
-            unplaced = {"partition_no": F.lit(None).cast("int"), "log_offset": F.lit(None).cast("bigint")}
+            unplaced = {
+                "partition_no": F.lit(None).cast("int"), "log_offset": F.lit(None).cast("bigint")
+            }
             self.land(archive.withColumns(unplaced), SEED_BATCH)
 
     def changelog(self, before: int, keys: DataFrame | None = None) -> DataFrame:
         """Every change landed before a batch, once; only those of `keys` if given."""
         landed = self.changes.read(before)
         if keys is not None:
-            landed = join_summary(landed, keys, [self.feed.key], "left_semi")
+            landed = lookup_join(landed, keys, [self.feed.key], "left_semi")
         return first_copies(landed, self.feed).select(*self.feed.columns)
 
 

@@ -13,7 +13,7 @@ from shelfrank.operators.events import dedup_events, interactions, split_late, w
 from shelfrank.session import work_folder
 from shelfrank.settings import ALLOWED_DELAY
 from shelfrank.sources.feeds import CLICKSTREAM, Feed
-from shelfrank.sources.tables import BatchLog, KeyedTable
+from shelfrank.sources.tables import BatchLog, HighWater, KeyedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -108,6 +108,10 @@ class StreamJob(ABC):
         """A table of this job that is updated by key."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
+    def high_water(self, *names: str) -> HighWater:
+        """This job's record of how far it has read in the timestamp columns `names`."""
+        return HighWater(self.spark, f"{self.folder}/high_water", names)
+
     def first_deliveries(self, events: DataFrame) -> DataFrame:
         """The stream without redeliveries. State follows the ingest clock, which can be trusted."""
         return dedup_events(events.withWatermark("arrived_at", duration(self.timing.patience)))

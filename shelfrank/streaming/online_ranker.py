@@ -1,6 +1,6 @@
 """A click model that keeps learning from the recommendation and click streams."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 
 import numpy as np
@@ -20,17 +20,13 @@ from shelfrank.streaming.replay import replay
 
 # Before any feedback, about one showing in twenty is expected to be clicked.
 _PRIOR_LOG_ODDS = -3.0
-_MOST_NEWTON_STEPS = 25
-_SETTLED_LOSS = 0.05
+_FEATURE_DECIMALS = 1
+_SETTLED_STEP = 1e-9
 
 
 def _inputs() -> list[Column]:
-    return [F.lit(1.0), *showing_features().values()]
-
-
-def _probability(weights: np.ndarray) -> Column:
-    log_odds = sum(x * float(weight) for x, weight in zip(_inputs(), weights, strict=True))
-    return never_certain(1 / (1 + F.exp(-log_odds)))
+    """A constant and the features, which as flags and coarse logarithms take few values."""
+    return [F.lit(1.0), *(F.round(x, _FEATURE_DECIMALS) for x in showing_features().values())]
 
 
 @dataclass(frozen=True)
@@ -46,46 +42,39 @@ class Belief:
         size = len(_inputs())
         return cls(np.array([_PRIOR_LOG_ODDS] + [0.0] * (size - 1)), np.eye(size))
 
+    def click_probability(self) -> Column:
+        """The probability that a showing is clicked."""
+        log_odds = sum(
+            x * weight for x, weight in zip(_inputs(), self.weights.tolist(), strict=True)
+        )
+        return never_certain(1 / (1 + F.exp(-log_odds)))
+
     def updated(self, examples: DataFrame) -> "Belief":
         """The belief after seeing whether `examples` were `clicked` (a Laplace approximation).
 
-        The precision stands in for all earlier examples, so none are read again. Each Newton step
-        is one aggregate of a few dozen sums; a step that overshoots is halved.
+        Spark counts showings and clicks per combination of inputs, and Newton's method runs on
+        those counts. The precision stands in for all earlier examples, so none are read again.
         """
-        best, best_loss, weights = self, np.inf, self.weights
-        for _ in range(_MOST_NEWTON_STEPS):
-            loss, gradient, curvature = _log_loss(examples, weights)
-            drift = weights - self.weights
-            loss += drift @ self.precision @ drift / 2
-            if loss > best_loss:
-                weights = (weights + best.weights) / 2
-                continue
-            best, best_loss = Belief(weights, self.precision + curvature), loss
-            gradient += self.precision @ drift
-            step = np.linalg.solve(best.precision, gradient)
-            if step @ gradient < _SETTLED_LOSS:
-                break
+        tallies = examples.groupBy(*_inputs()).agg(F.count("*"), F.count_if("clicked")).collect()
+        cells = np.array(sorted(tallies), dtype=float).reshape(-1, len(self.weights) + 2)
+        x, shown, clicked = cells[:, :-2], cells[:, -2], cells[:, -1]
+
+        def loss(weights: np.ndarray) -> float:
+            drift, log_odds = weights - self.weights, x @ weights
+            surprise = shown @ np.logaddexp(0, log_odds) - clicked @ log_odds
+            return surprise + drift @ self.precision @ drift / 2
+
+        weights = self.weights
+        while True:
+            p = np.exp(-np.logaddexp(0, -x @ weights))
+            gradient = x.T @ (shown * p - clicked) + self.precision @ (weights - self.weights)
+            precision = self.precision + (x.T * (shown * p * (1 - p))) @ x
+            step = np.linalg.solve(precision, gradient)
+            while loss(weights - step) >= loss(weights):
+                if np.abs(step).max() < _SETTLED_STEP:
+                    return Belief(weights, precision)
+                step /= 2
             weights = weights - step
-        return best
-
-
-def _log_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log loss of `weights` on `examples`, with its gradient and second derivatives."""
-    scored = examples.select(
-        F.array(*_inputs()).alias("x"), _probability(weights).alias("p"), "clicked"
-    )
-    x, p, size = F.col("x"), F.col("p"), len(weights)
-    error, variance = p - F.col("clicked").cast("double"), p * (1 - p)
-    upper = np.triu_indices(size)
-    terms = [
-        -F.log(F.when(F.col("clicked"), p).otherwise(1 - p)),
-        *[error * x[i] for i in range(size)],
-        *[variance * x[int(i)] * x[int(j)] for i, j in zip(*upper, strict=True)],
-    ]
-    sums = np.array([total or 0.0 for total in scored.agg(*map(F.sum, terms)).first()])
-    curvature = np.zeros((size, size))
-    curvature[upper] = curvature.T[upper] = sums[size + 1 :]
-    return sums[0], sums[1 : size + 1], curvature
 
 
 class OnlineRanker(StreamJob):
@@ -112,7 +101,7 @@ class OnlineRanker(StreamJob):
             "scores", f"{RECOMMENDATIONS.schema}, model_version bigint, click_probability double"
         )
         self.clicks = self.log("clicks", CLICK_SCHEMA)
-        self.clock = self.log("clock", "as_of timestamp, arrived_at timestamp")
+        self.clock = self.high_water("as_of", "arrived_at")
         self.models = self.log("models", "weights array<double>, precision array<array<double>>")
 
     def plan(self, recommendations: DataFrame, events: DataFrame) -> DataFrame:
@@ -128,8 +117,7 @@ class OnlineRanker(StreamJob):
         with cached(rows):
             self._score(rows.dropna(subset=["batch_id"]), belief, batch)
             self.clicks.write(click_events(rows), batch)
-            times = self.clock.latest(before=batch).union(rows.select("as_of", "arrived_at"))
-            self.clock.write(times.agg(*[F.max(name).alias(name) for name in times.columns]), batch)
+            self.clock.advance(rows, batch)
 
         start, end = self._frontier(before=batch), self._frontier(before=batch + 1)
         matured = self.scores.read(before=batch + 1).where(
@@ -138,8 +126,8 @@ class OnlineRanker(StreamJob):
         clicks = self.clicks.read(before=batch + 1).where(start.isNull() | (F.col("ts") > start))
         with cached(self._labelled(matured, clicks)) as examples:
             belief = belief.updated(examples)
-        model = [(belief.weights.tolist(), belief.precision.tolist())]
-        self.models.write(self.spark.createDataFrame(model, self.models.schema).coalesce(1), batch)
+        model = {name: F.lit(values.tolist()) for name, values in asdict(belief).items()}
+        self.models.write(self.spark.range(0, 1, numPartitions=1).withColumns(model), batch)
 
     def _score(self, rows: DataFrame, belief: Belief, batch: int) -> None:
         showings = rows.select(*RECOMMENDATIONS.columns)
@@ -147,16 +135,20 @@ class OnlineRanker(StreamJob):
         known = self.scores.read(before=batch).where(same_batches)
         scores = {
             "model_version": F.lit(batch).cast("bigint"),
-            "click_probability": _probability(belief.weights),
+            "click_probability": belief.click_probability(),
         }
-        self.scores.write(showings.distinct().join(known, SHOWING, "left_anti").withColumns(scores), batch)
+        self.scores.write(
+            showings.distinct().join(known, SHOWING, "left_anti").withColumns(scores), batch
+        )
 
     def _frontier(self, before: int) -> Column:
         """The time up to which all showings, and all their clicks, had been read before a batch."""
-        showings_until = shift("as_of", -self.timing.lag)
-        clicks_until = shift("arrived_at", -self.timing.patience - self.window)
-        clock = self.clock.latest(before).dropna()
-        return bounds(clock.select(F.least(showings_until, clicks_until).alias("at")), "at")[1]
+        shown, arrived = self.clock.marks(before)
+        showings_until = shift(shown, -self.timing.lag)
+        clicks_until = shift(arrived, -self.timing.patience - self.window)
+        return F.when(
+            shown.isNotNull() & arrived.isNotNull(), F.least(showings_until, clicks_until)
+        )
 
     def _labelled(self, showings: DataFrame, clicks: DataFrame) -> DataFrame:
         counted = with_clicks(showings, clicks, self.window)

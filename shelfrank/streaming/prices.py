@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.time import within
 from shelfrank.operators.changelog import is_upsert, last_changes, snapshot_diff
-from shelfrank.operators.ordering import bounds
 from shelfrank.operators.promotions import PRICE_COLUMNS, apply_best_promo, rule_book
 from shelfrank.session import cached
 from shelfrank.sources.feeds import PRODUCT_CHANGES, PROMO_RULES
@@ -30,7 +29,7 @@ class LivePrices(StreamJob):
         super().__init__(spark, folder)
         self.catalog = self.table("catalog", PRODUCT_CHANGES.schema, "product_id")
         self.rules = self.log("rules", PROMO_RULES.schema)
-        self.clock = self.log("clock", "ts timestamp")
+        self.clock = self.high_water("ts")
         self.prices = self.table(
             "prices",
             "product_id bigint, price_cents bigint, rule_id bigint, final_price_cents bigint",
@@ -41,22 +40,23 @@ class LivePrices(StreamJob):
         return product_changes.unionByName(rule_changes, allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        old_rules, old_clock = self.rules.latest(before=batch), self.clock.latest(before=batch)
+        old_rules = self.rules.latest(before=batch)
         with cached(rows):
             products = rows.dropna(subset=["product_id"]).select(*PRODUCT_CHANGES.columns)
             stored = self.catalog.read(before=batch, matching=products.select("product_id"))
             touched = self.catalog.merge(last_changes(stored.union(products), "product_id"), batch)
             rule_changes = rows.dropna(subset=["rule_id"]).select(*PROMO_RULES.columns)
             rules = self.rules.write(last_changes(old_rules.union(rule_changes), "rule_id"), batch)
-            times = old_clock.union(rows.select("ts"))
-            _, now = bounds(self.clock.write(times.agg(F.max("ts").alias("ts")), batch), "ts")
+            self.clock.advance(rows, batch)
 
-        _, then = bounds(old_clock, "ts")
+        (then,), (now,) = self.clock.marks(before=batch), self.clock.marks(before=batch + 1)
         rule_moves = snapshot_diff(_running(old_rules, then), _running(rules, now), ["rule_id"])
         scope = touched.select("product_id") if rule_moves.isEmpty() else None
         live = self.catalog.read(before=batch + 1, matching=scope).where(is_upsert())
         priced = apply_best_promo(live, rule_book(rules), now).select("product_id", *PRICE_COLUMNS)
-        moves = snapshot_diff(self.prices.read(before=batch, matching=scope), priced, ["product_id"])
+        moves = snapshot_diff(
+            self.prices.read(before=batch, matching=scope), priced, ["product_id"]
+        )
         self.prices.merge(moves, batch, clear=F.col("change_type") == "delete")
 
     def result(self) -> DataFrame:

@@ -9,20 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.time import MICROSECOND, shift
 from shelfrank.operators import ranking
+from shelfrank.operators.changelog import changes_during, enrich_asof
 from shelfrank.operators.events import (
     INTERACTION_SCHEMA,
     dedup_events,
     distinct_interactions,
     split_late,
 )
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import bounds
 from shelfrank.operators.promotions import apply_best_promo, rule_book
 from shelfrank.plans.recommend.lists import LIST_COLUMNS, Inputs
 from shelfrank.plans.recommend.signals import SignalTables
-from shelfrank.session import cached
+from shelfrank.session import cached, checkpointed
 from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
-from shelfrank.sources.feeds import CLICKSTREAM, INPUT_FEEDS, LIST_SCHEMA
+from shelfrank.sources.feeds import CLICKSTREAM, INPUT_FEEDS, LIST_SCHEMA, PRODUCT_ATTRIBUTES
 from shelfrank.sources.readers import (
     Source,
     read_clickstream,
@@ -59,6 +60,7 @@ class ListRefresher(StreamJob):
         self.signals = signals or SignalTables(spark, self.folder)
         self.params = params
         self.interactions = self.log("interactions", INTERACTION_SCHEMA, "event_type")
+        self.refreshes = self.log("refreshes", "user_id bigint, as_of timestamp")
         self.lists = self.table("lists", LIST_SCHEMA, "user_id")
 
     def refresh(
@@ -67,25 +69,32 @@ class ListRefresher(StreamJob):
         """Land `events` and replace the lists of their shoppers, even with empty ones."""
         params = self.params
         landed = self.interactions.write(distinct_interactions(events, params.weights), batch)
-        active = landed.select("user_id").distinct()
         earliest, _ = bounds(landed, "ts")
-        history = join_summary(
-            self.interactions.read(before=batch + 1), active, ["user_id"], "left_semi"
-        )
+        active = landed.select("user_id").distinct()
+        history = lookup_join(self.interactions.read(batch + 1), active, ["user_id"], "left_semi")
         recent = history.where(F.col("ts") >= shift(earliest, -params.affinity_lookback))
-        clocks = recent.groupBy("user_id").agg(shift(F.max("ts"), MICROSECOND).alias("as_of"))
-
-        with cached(clocks):
-            timed = dedup_events(join_summary(recent, clocks, ["user_id"]))
-            affinity = ranking.user_affinity(timed, "as_of", params.affinity_lookback)
-            scored = ranking.score_candidates(affinity, self.signals.neighbours.latest())
-            candidates = ranking.merge_candidates(scored, self.signals.trending.latest(), clocks)
-            with cached(join_summary(candidates, clocks, ["user_id"])) as dated:
-                eligible = ranking.eligible_candidates(dated, history, product_changes, "as_of")
-                best = ranking.top_k_per_user(eligible, params.list_size)
-                lists = apply_best_promo(best, rule_book(promo_rules), "as_of")
-                stored = self.lists.merge(lists, batch, clear=clocks)
-        write_recommendations(stored, self.sink, batch)
+        newest = recent.groupBy("user_id").agg(shift(F.max("ts"), MICROSECOND).alias("as_of"))
+        clocks = self.refreshes.write(newest, batch)
+
+        candidates = ranking.drop_purchased(self._candidates(recent, clocks), history)
+        start, end = bounds(clocks, "as_of")
+        changes = changes_during(product_changes, "product_id", start, end)
+        hopefuls = ranking.shortlist(candidates, changes, start, params.list_size)
+        hopefuls = checkpointed(lookup_join(hopefuls, clocks, ["user_id"]))
+        offers = enrich_asof(hopefuls, changes, "product_id", PRODUCT_ATTRIBUTES, "as_of")
+        best = ranking.top_k_per_user(offers.where("in_stock"), params.list_size)
+        lists = apply_best_promo(best, rule_book(promo_rules), "as_of")
+        write_recommendations(self.lists.merge(lists, batch, clear=clocks), self.sink, batch)
+
+    def refresh_signals(self, as_of: datetime) -> None:
+        """Renew the signal tables from the landed interactions. The stream may keep running."""
+        self.signals.refresh(self.interactions.read(), as_of, self.params)
+
+    def _candidates(self, recent: DataFrame, clocks: DataFrame) -> DataFrame:
+        timed = dedup_events(lookup_join(recent, clocks, ["user_id"]))
+        affinity = ranking.user_affinity(timed, "as_of", self.params.affinity_lookback)
+        scored = ranking.score_candidates(affinity, self.signals.neighbours.latest())
+        return ranking.merge_candidates(scored, self.signals.trending.latest(), clocks)
 
     def result(self) -> DataFrame:
         """Every shopper's current list."""

@@ -14,7 +14,7 @@ from shelfrank.operators.events import (
     interactions,
     is_type,
 )
-from shelfrank.operators.ordering import bounds, with_next
+from shelfrank.operators.ordering import with_next
 from shelfrank.session import cached
 from shelfrank.streaming.job import DEFAULT_TIMING, StreamJob, Timing
 from shelfrank.streaming.replay import DEFAULT_LOADS, replay
@@ -28,7 +28,9 @@ def abandoned_clicks(
     `signals` holds clicks and purchases. A null `due_after` sets no lower limit.
     """
     due_at = shift("ts", wait)
-    relevant = signals.where((due_after.isNull() | (due_at > due_after)) & (F.col("ts") < due_until))
+    relevant = signals.where(
+        (due_after.isNull() | (due_at > due_after)) & (F.col("ts") < due_until)
+    )
     linked = with_next(dedup_events(relevant), USER_PRODUCT, EVENT_ORDER, "ts", ["next_ts"])
     unanswered = F.col("next_ts").isNull() | (F.col("next_ts") >= due_at)
     return linked.where(is_type("click") & unanswered & (due_at <= due_until)).select(
@@ -39,8 +41,8 @@ def abandoned_clicks(
 class AbandonedInterest(StreamJob):
     """Appends each reminder once, as soon as no on-time event can cancel it any more.
 
-    Each batch moves a frontier forward and settles the clicks that fall due behind it. The stretches
-    do not overlap, so a redelivered click cannot raise a second reminder.
+    Each batch moves a frontier forward and settles the clicks that fall due behind it. The
+    stretches do not overlap, so a redelivered click cannot raise a second reminder.
     """
 
     def __init__(
@@ -54,7 +56,7 @@ class AbandonedInterest(StreamJob):
         super().__init__(spark, folder, timing)
         self.wait = wait
         self.signals = self.log("signals", INTERACTION_SCHEMA)
-        self.clock = self.log("clock", "newest_ts timestamp, frontier timestamp")
+        self.clock = self.high_water("ts", "frontier")
         self.reminders = self.log(
             "reminders", "event_id bigint, user_id bigint, product_id bigint, due_at timestamp"
         )
@@ -65,19 +67,18 @@ class AbandonedInterest(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             self.signals.write(rows.where(is_type("click", "purchase")), batch)
-            times = rows.select("ts", shift(F.least("ts", "arrived_at"), -self.timing.patience))
-            times = self.clock.latest(before=batch).union(times)
-            clock = self.clock.write(times.agg(*[F.max(n).alias(n) for n in times.columns]), batch)
-        _, frontier = bounds(clock, "frontier")
+            frontier = shift(F.least("ts", "arrived_at"), -self.timing.patience)
+            self.clock.advance(rows.withColumn("frontier", frontier), batch)
+        _, frontier = self.clock.marks(before=batch + 1)
         self._settle(batch, frontier)
 
     def finish(self) -> None:
         """Once the input has ended for good, settle the clicks that are due by its last event."""
-        _, newest = bounds(self.clock.latest(), "newest_ts")
-        self._settle(self.clock.next_batch(), newest)
+        newest, _ = self.clock.marks()
+        self._settle(self.signals.next_batch(), newest)
 
     def _settle(self, batch: int, until: Column) -> None:
-        _, settled = bounds(self.clock.latest(before=batch), "frontier")
+        _, settled = self.clock.marks(before=batch)
         signals = self.signals.read(before=batch + 1)
         self.reminders.write(abandoned_clicks(signals, self.wait, settled, until), batch)
 
@@ -88,5 +89,5 @@ class AbandonedInterest(StreamJob):
 def abandoned_interest_stream(
     spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
 ) -> DataFrame:
-    """Raise a reminder when a shopper clicks a product, then neither clicks nor buys it for a day."""
+    """Raise a reminder when a clicked product is neither clicked again nor bought for a day."""
     return replay(AbandonedInterest(spark, folder), data_dir, loads)

@@ -36,5 +36,5 @@ class ServingTable(StreamJob):
 def serving_table_upsert(
     spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
 ) -> DataFrame:
-    """Consume the at-least-once recommendation stream into a table of each shopper's newest list."""
+    """Keep each shopper's newest list from the at-least-once recommendation stream."""
     return replay(ServingTable(spark, folder), data_dir, loads)

@@ -15,10 +15,11 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             # Tiny inputs finish long before the optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
             ),
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from shelfrank.session import session_settings
 from shelfrank.sources.feeds import Feed
 from shelfrank.sources.readers import Source, read_feed, read_records
 from shelfrank.streaming.job import StreamJob
@@ -25,9 +26,10 @@ def deliver(job: StreamJob, *loads: list[dict], crash: bool = False) -> None:
         inbox = Path(job.folder, "incoming", feed.table)
         write_table(inbox / f"{uuid.uuid4()}.parquet", _table(job, feed), load)
         streams.append(read(job.spark, Source(str(inbox)), feed, streaming=True))
-    if crash:
-        stop_before_confirming(job, streams)
-    catch_up(job, streams)
+    with session_settings(job.spark, {"spark.sql.shuffle.partitions": "2"}):
+        if crash:
+            stop_before_confirming(job, streams)
+        catch_up(job, streams)
 
 
 def run_roughly(

@@ -182,7 +182,9 @@ class _Dice(random.Random):
         records = []
         for offset, row in zip(offsets, rows, strict=True):
             intact = record(offset, row)["payload"]
-            damaged = [None, "", "{}", "[]", intact[:-3], f"{intact} x", intact.replace("-01-", "-13-")]
+            damaged = [
+                None, "", "{}", "[]", intact[:-3], f"{intact} x", intact.replace("-01-", "-13-")
+            ]
             records.append(
                 record(
                     offset,
@@ -219,7 +221,9 @@ def awkward_shop(seed: int) -> dict[str, list[dict]]:
         "promo_rule": dice.with_repeats(rules),
         "catalog_dump": dice.with_repeats(dumps),
         "recommendation_log": dice.with_repeats(lists),
-        "clickstream_wire": dice.topic([dice.event(dice.randrange(1150, 1350)) for _ in range(300)]),
+        "clickstream_wire": dice.topic(
+            [dice.event(dice.randrange(1150, 1350)) for _ in range(300)]
+        ),
         "product_change_wire": dice.topic(
             [dice.change(dice.choice(dice.products), dice.randrange(11, 13)) for _ in range(150)]
             + [row for row in amended if "product_id" in row]

@@ -81,8 +81,9 @@ def defined_rows(name: str, data_dir: str, columns: str = "*") -> list[tuple]:
     return sql_rows(data_dir, f"SELECT {columns} FROM ({definition(name)})")
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Hold a job's columns and rows against its SQL definition."""
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(data_dir, definition(name))
-    assert result.columns == expected.column_names
-    assert_same_rows(result, _tuples(expected))
+    assert found.column_names == expected.column_names
+    assert_same_rows(_tuples(found), _tuples(expected))

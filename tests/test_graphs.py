@@ -55,7 +55,9 @@ def undirected(edges):
 
 
 def test_pagerank_is_within_its_tolerance(spark, data_dir):
-    nodes = sorted(node for (node,) in defined_rows("interactions", data_dir, "DISTINCT product_id"))
+    nodes = sorted(
+        node for (node,) in defined_rows("interactions", data_dir, "DISTINCT product_id")
+    )
     steps = step_matrix(nodes, defined_rows("next_product_transitions", data_dir))
     exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps.T, np.full(len(nodes), 0.15))
     found = dict(rows(jobs.product_pagerank(spark, data_dir)))

@@ -87,7 +87,9 @@ def test_skipping_short_vectors_loses_no_product(spark):
     ]
 
     def table(key, vectors):
-        return spark.createDataFrame(enumerate(vectors.tolist()), f"{key} long, features array<float>")
+        return spark.createDataFrame(
+            enumerate(vectors.tolist()), f"{key} long, features array<float>"
+        )
 
     touches = spark.createDataFrame(np.argwhere(touched).tolist(), "user_id long, product_id long")
     found = top_untouched(table("user_id", users), table("product_id", products), touches, 5, 16)
@@ -128,7 +130,9 @@ def test_the_click_ranker_scores_every_later_showing(spark, awkward_dir):
     hour = timedelta(hours=1)
 
     def clicked(user, product, as_of):
-        return any(c[:3] == ("click", user, product) and as_of <= c[3] < as_of + hour for c in clicks)
+        return any(
+            c[:3] == ("click", user, product) and as_of <= c[3] < as_of + hour for c in clicks
+        )
 
     expected = [(*s[:4], clicked(s[0], *s[3:])) for s in showings if s[4] >= AS_OF]
     found = rows(jobs.click_ranker(spark, awkward_dir))
@@ -166,7 +170,9 @@ def test_propensity_ranks_and_is_calibrated(spark):
     touches = defined_rows("interactions", data_dir, "user_id, event_type, ts")
     known = {user for user, _, ts in touches if ts < PROPENSITY_AS_OF}
     buyers = {user for user, kind, ts in touches if kind == "purchase" and ts >= PROPENSITY_AS_OF}
-    users, purchased, probability = zip(*rows(jobs.purchase_propensity(spark, data_dir)), strict=True)
+    users, purchased, probability = zip(
+        *rows(jobs.purchase_propensity(spark, data_dir)), strict=True
+    )
     assert list(users) == sorted(known)
     assert list(purchased) == [user in buyers for user in users]
     assert area_under_curve(purchased, probability) >= 0.65
@@ -203,9 +209,13 @@ def test_later_events_do_not_change_a_prediction(
 
 def test_segments_are_tight_and_stable(spark):
     data_dir = data_folder("sf0.01")
-    shares = pd.DataFrame(defined_rows("user_category_profile", data_dir, "user_id, category, share"))
+    shares = pd.DataFrame(
+        defined_rows("user_category_profile", data_dir, "user_id, category, share")
+    )
     vectors = shares.pivot(index=0, columns=1, values=2).fillna(0).sort_index()
-    users, segments, distances = map(np.array, zip(*rows(jobs.user_segments(spark, data_dir)), strict=True))
+    users, segments, distances = map(
+        np.array, zip(*rows(jobs.user_segments(spark, data_dir)), strict=True)
+    )
     assert list(users) == list(vectors.index)
     assert list(dict.fromkeys(segments)) == list(range(8))
 
@@ -254,6 +264,8 @@ def test_uplift_recovers_a_planted_effect_despite_busy_days_and_popular_products
 
 def test_uplift_counts_the_purchases_that_each_rule_won(spark, awkward_dir):
     sales = defined_rows("priced_interactions", awkward_dir, "event_type, rule_id, price_cents")
-    won = Counter(r for kind, r, price in sales if kind == "purchase" and r is not None and price > 0)
+    won = Counter(
+        r for kind, r, price in sales if kind == "purchase" and r is not None and price > 0
+    )
     found = rows(jobs.promo_uplift(spark, awkward_dir), "rule_id", "purchases")
     assert {rule_id: count for rule_id, count in found if count} == won

@@ -16,11 +16,15 @@ from tests.support import at, data_folder, defined_rows, rows
 def crowded_dir(tmp_path_factory):
     """A shop with audiences too large for the sketches to count exactly."""
     events = [
-        event(n, at(seconds=10 * n), n * 7919 % 70_001, n % 3, arrived_at=at(seconds=10 * n + n % 977))
+        event(
+            n, at(seconds=10 * n), n * 7919 % 70_001, n % 3, arrived_at=at(seconds=10 * n + n % 977)
+        )
         for n in range(150_000)
     ]
     changes = [change(product, 1, at(), brand=f"brand {product}") for product in range(3)]
-    return write_shop(tmp_path_factory.mktemp("crowded"), clickstream=events, product_change=changes)
+    return write_shop(
+        tmp_path_factory.mktemp("crowded"), clickstream=events, product_change=changes
+    )
 
 
 @pytest.fixture(params=["sample", "awkward", "crowded"])
@@ -76,7 +80,9 @@ def test_delay_quantiles(spark, data_dir):
     events = defined_rows("shop_events", data_dir, "ts, arrived_at")
     delays = grouped((ts.date(), (arrived_at - ts) // TICK) for ts, arrived_at in events)
     found = rows(jobs.approx_delay_quantiles(spark, data_dir))
-    assert [row[:2] for row in found] == [(d, p) for d in sorted(delays) for p in (500, 900, 990, 999)]
+    assert [row[:2] for row in found] == [
+        (d, p) for d in sorted(delays) for p in (500, 900, 990, 999)
+    ]
     for day, permille, count, late, delay in found:
         ordered = sorted(delays[day])
         first, last = bisect_left(ordered, delay) + 1, bisect_right(ordered, delay)

@@ -2,7 +2,6 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,15 +10,8 @@ from shelfrank import jobs
 from shelfrank.functions.time import DAY, HOUR
 from shelfrank.settings import AS_OF, DEFAULT_RANKING
 from shelfrank.sources.feeds import CLICKSTREAM, PRODUCT_CHANGES, PROMO_RULES
-from shelfrank.sources.readers import (
-    Source,
-    read_clickstream,
-    read_feed,
-    read_product_changes,
-    read_promo_rules,
-    read_records,
-)
-from shelfrank.streaming.events import DistinctEvents, PricedEvents, UserTotals
+from shelfrank.sources.readers import read_clickstream, read_product_changes, read_promo_rules
+from shelfrank.streaming.events import DistinctEvents, UserTotals
 from shelfrank.streaming.feedback import ClickFeedback
 from shelfrank.streaming.hot_keys import HotKeys
 from shelfrank.streaming.ingest import CatalogIngest, ClickIngest, RuleIngest
@@ -100,8 +92,8 @@ def test_a_straggler_can_undo_a_spike(spark):
 
 def test_idle_shoppers_leave_the_state_and_a_straggler_bridges_a_pause(spark):
     job = RecentProducts(spark, ttl=3 * DAY)
-    idle = event(1, at(), user_id=9)
-    deliver(job, [idle, event(2, at(), product_id=5), event(3, at(days=3) + TICK, product_id=6)])
+    idle = [event(user, at(), user_id=user) for user in (9, 9000)]
+    deliver(job, [*idle, event(2, at(), product_id=5), event(3, at(days=3) + TICK, product_id=6)])
     assert rows(job.result(), "user_id", "product_id") == [(1, 6)]
     bridge = event(4, at(days=3), product_id=7, arrived_at=at(days=3, minutes=1))
     deliver(job, [bridge, event(5, at(days=4), product_id=6)])
@@ -111,7 +103,8 @@ def test_idle_shoppers_leave_the_state_and_a_straggler_bridges_a_pause(spark):
         (1, 2, 7),
         (1, 3, 5),
     ]
-    assert rows(spark.read.format("statestore").load(job.checkpoint), "key.user_id") == [(1,)]
+    state = spark.read.format("statestore").load(job.checkpoint)
+    assert [set(users) for (users,) in rows(state, "value.groupState.user_id")] == [{1}]
 
 
 def test_a_reminder_waits_until_nothing_on_time_can_cancel_it(spark):

@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank import jobs
 from shelfrank.definitions import definition
 from shelfrank.plans.feeds.archive import ClickArchive
-from shelfrank.sources.feeds import (
-    CLICKSTREAM,
-    INPUT_FEEDS,
-    PRODUCT_CHANGES,
-    RECOMMENDATIONS,
-)
+from shelfrank.sources.feeds import CLICKSTREAM, INPUT_FEEDS, PRODUCT_CHANGES, RECOMMENDATIONS
 from shelfrank.sources.readers import read_clickstream, read_records
 from shelfrank.sources.records import decode_records, validate_records
 from tests.shops import event, read_table, record

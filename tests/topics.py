@@ -28,7 +28,9 @@ def decode(payload: str | None, feed: Feed) -> tuple[str, dict]:
     """A payload's status and, if it is valid, its typed members."""
     try:
         members = json.loads(payload)
-        row = {f.name: _typed(members.get(f.name), f.dataType.typeName()) for f in feed.payload_type}
+        row = {
+            f.name: _typed(members.get(f.name), f.dataType.typeName()) for f in feed.payload_type
+        }
     except (AttributeError, TypeError, ValueError):
         return "malformed", {}
     if any(row[name] is None for name in feed.required):
