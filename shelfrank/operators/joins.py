@@ -20,11 +20,9 @@ def lookup_join(
     with an aggregate before or after it, and everything that follows inherits the skew. Joining on
     a hash of the keys as well gives the join a partitioning that nothing else can share.
     """
-    route = F.hash(*keys)
-    joined = rows.withColumn("_route", route).join(
-        table.withColumn("_route", route), [*keys, "_route"], how
-    )
-    return joined.drop("_route")
+    route = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    left, right = (side.withColumn("_route", route) for side in (rows, table))
+    return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
 def accumulate_until(

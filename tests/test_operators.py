@@ -99,7 +99,8 @@ def test_range_join_with_ranges_of_any_length(spark, points):
 
 def random_baskets(seed):
     dice = random.Random(seed)
-    return [sorted(dice.sample(range(14), dice.choice([1, 2, 3, 3, 5, 8, 14]))) for _ in range(16)]
+    sizes = [1, 2, 2, 3, 3, 3, 3, 3, 3, 5, 5, 8, 8, 10, 12, 14]
+    return [sorted(dice.sample(range(14), size)) for size in dice.sample(sizes, len(sizes))]
 
 
 @pytest.mark.parametrize("min_support", [1, 3])
