@@ -3,16 +3,27 @@
 Purchases are modelled as Poisson counts whose rate is a product of four effects: the product, the
 day, the list price relative to the product's usual one, and the winning promotion. A promotion's
 effect therefore comes from comparing the same products with and without it, net of what other
-products did on the same days.
+products did on the same days. This is an estimate from observation, not an experiment: whatever
+else changed for just those products on just those days is credited to the promotion.
 """
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.time import DAY, MICROSECOND, elapsed, shift, utc_date, utc_midnight
+from shelfrank.functions.time import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    elapsed,
+    floor_time,
+    shift,
+    utc_date,
+    utc_midnight,
+)
 from shelfrank.operators.changelog import join_periods
 from shelfrank.operators.events import dedup_events, on_products
 from shelfrank.operators.joins import lookup_join
@@ -23,10 +34,7 @@ from shelfrank.sources.readers import read_clickstream, read_product_changes, re
 _FACTORS = ["day", "price_band", "rule_id"]
 # List prices within about 10% of each other share a band.
 _BAND_WIDTH = math.log(1.1)
-# Every effect is drawn toward 1 as if this many purchases had shown none.
-_PRIOR_PURCHASES = 1.0
-_FITS_PER_PASS = 20
-_MOST_PASSES = 30
+# Fitting ends once no effect changes by more than about this fraction.
 _SETTLED_CHANGE = 0.005
 _Z_95 = 1.96
 
@@ -42,116 +50,137 @@ def _priced_periods(product_changes: DataFrame, promo_rules: DataFrame) -> DataF
     )
 
 
-def sales_cells(events: DataFrame, periods: DataFrame) -> DataFrame:
-    """`days_on_sale` and `purchases` per product, day with any purchase, price band and rule."""
-    purchases = dedup_events(on_products(events, "purchase").select("event_id", "ts", "product_id"))
-    start, end = F.col("valid_from"), F.col("valid_to")
-    sold = join_periods(purchases, periods, "product_id").withColumns(
-        {"day": utc_date("ts"), "days_on_sale": F.lit(0.0), "purchases": F.lit(1)}
-    )
+def _daily_rhythm(purchases: DataFrame) -> np.ndarray:
+    """The share of a day's purchases that falls in each UTC hour. No hour's is quite zero."""
+    hour = F.floor(elapsed(floor_time("ts", DAY), "ts", HOUR))
+    counts = np.ones(24)
+    for number, count in purchases.groupBy(hour).count().collect():
+        counts[number] += count
+    return counts / counts.sum()
+
+
+def sales_cells(purchases: DataFrame, periods: DataFrame) -> DataFrame:
+    """`days_on_sale` and `purchases` per product, day with any purchase, price band and rule.
+
+    Part of a day counts for its usual share of trade, so an evening sale gains nothing from the
+    evening being busy.
+    """
+    start, end, midnight = F.col("valid_from"), F.col("valid_to"), utc_midnight("day")
+    rhythm = np.append(_daily_rhythm(purchases), 0)
+
+    def trade_until(at: Column) -> Column:
+        hours = elapsed(midnight, at, HOUR)
+        whole = hours.cast("int")
+        earlier = F.get(F.lit((rhythm.cumsum() - rhythm).tolist()), whole)
+        return earlier + (hours - whole) * F.get(F.lit(rhythm.tolist()), whole)
 
     def overlaps(day: Column) -> Column:
-        return (day >= utc_date(start)) & (
-            end.isNull() | (day <= utc_date(shift(end, -MICROSECOND)))
-        )
+        unended = end.isNull() | (day <= utc_date(shift(end, -MICROSECOND)))
+        return (day >= utc_date(start)) & unended
 
-    midnight = utc_midnight("day")
-    days_on_sale = elapsed(F.greatest(start, midnight), F.least(end, shift(midnight, DAY)), DAY)
+    on_sale = trade_until(F.least(end, shift(midnight, DAY))) - trade_until(
+        F.greatest(start, midnight)
+    )
     offered = (
         periods.withColumn("trading_days", purchases.agg(F.collect_set(utc_date("ts"))).scalar())
         .withColumn("day", F.explode(F.filter("trading_days", overlaps)))
-        .withColumns({"days_on_sale": days_on_sale, "purchases": F.lit(0)})
+        .select("product_id", *_FACTORS, on_sale.alias("days_on_sale"), F.lit(0).alias("purchases"))
     )
-    columns = ["product_id", *_FACTORS, "days_on_sale", "purchases"]
+    sold = join_periods(purchases, periods, "product_id").withColumn("day", utc_date("ts"))
     return (
-        offered.select(*columns)
-        .union(sold.select(*columns))
+        offered.union(sold.select("product_id", *_FACTORS, F.lit(0.0), F.lit(1)))
         .groupBy("product_id", *_FACTORS)
         .agg(F.sum("days_on_sale").alias("days_on_sale"), F.sum("purchases").alias("purchases"))
     )
 
 
-def _effect(effects: dict[str, pd.Series], factor: str) -> Column:
-    """A factor's fitted effect on the row; 1 for a null or unknown level."""
-    if factor not in effects or effects[factor].empty:
-        return F.lit(1.0)
-    levels = F.map_from_arrays(
-        F.lit(effects[factor].index.tolist()), F.lit(effects[factor].tolist())
+def _level(factor: str) -> Column:
+    """The name of the row's level of a factor, such as `rule_id=7`; null without a rule."""
+    return F.concat(F.lit(f"{factor}="), F.col(factor).cast("string"))
+
+
+def _of_level(values: pd.Series, factor: str) -> Column:
+    """The value for the row's level of a factor; 0 if it has none."""
+    own = values.filter(like=f"{factor}=")
+    table = F.map_from_arrays(F.lit(own.index.tolist()), F.lit(own.tolist()))
+    return F.coalesce(
+        F.try_element_at(table.cast("map<string, double>"), _level(factor)), F.lit(0.0)
     )
-    return F.coalesce(F.try_element_at(levels, F.col(factor).cast("string")), F.lit(1.0))
 
 
-def _with_base(cells: DataFrame, effects: dict[str, pd.Series]) -> DataFrame:
+def _with_base(cells: DataFrame, effects: pd.Series) -> DataFrame:
     """Add `base`: the purchases that the product's own rate explains, given the other effects."""
     product = Window.partitionBy("product_id")
-    exposure = math.prod(
-        (_effect(effects, factor) for factor in _FACTORS), start=F.col("days_on_sale")
-    )
-    rate = F.sum("purchases").over(product) / F.sum(exposure).over(product)
-    return cells.withColumn("base", rate * F.col("days_on_sale"))
+    exposure = F.col("days_on_sale") * F.exp(sum(_of_level(effects, f) for f in _FACTORS))
+    rate = F.try_divide(F.sum("purchases").over(product), F.sum(exposure).over(product))
+    return cells.withColumn("base", F.coalesce(rate * F.col("days_on_sale"), F.lit(0.0)))
 
 
-def _fit_margins(margins: pd.DataFrame) -> dict[str, pd.Series]:
-    """Fit the day, price and rule effects to totals over all products, by proportional fitting."""
-    effects, applied = {}, pd.DataFrame(1.0, index=margins.index, columns=_FACTORS)
-    for factor in _FACTORS * _FITS_PER_PASS:
-        expected = margins["base"] * applied.drop(columns=factor).prod(axis=1)
-        observed = margins["purchases"].groupby(margins[factor]).sum() + _PRIOR_PURCHASES
-        effects[factor] = observed / (expected.groupby(margins[factor]).sum() + _PRIOR_PURCHASES)
-        applied[factor] = margins[factor].map(effects[factor]).fillna(1.0)
-    return effects
+def _fit_margins(margins: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
+    """The log effect of every level and its standard error, by Newton's method.
+
+    Each has a standard normal prior. So where the data cannot tell two effects apart, as with a
+    shop-wide sale and its days, both get a large error instead of an arbitrary value.
+    """
+    levels = pd.get_dummies(margins[_FACTORS], columns=_FACTORS, prefix="", prefix_sep="")
+    design = levels.to_numpy(dtype=float)
+    observed, base = (margins[name].to_numpy(dtype=float) for name in ("purchases", "base"))
+    effects = np.zeros(design.shape[1])
+    while True:
+        expected = base * np.exp(design @ effects)
+        covariance = np.linalg.inv((design.T * expected) @ design + np.eye(len(effects)))
+        step = covariance @ (design.T @ (observed - expected) - effects)
+        longest = np.abs(step).max(initial=0)
+        effects += step / max(longest, 1)
+        if longest < _SETTLED_CHANGE:
+            break
+    # Rushes make purchases vary more than Poisson counts do, and the errors grow to match.
+    dispersion = max(1, ((observed - expected) ** 2).sum() / max(expected.sum(), 1))
+    errors = np.sqrt(covariance.diagonal() * dispersion)
+    return pd.Series(effects, levels.columns), pd.Series(errors, levels.columns)
 
 
 def rule_effects(cells: DataFrame) -> DataFrame:
-    """Per rule: its purchases, those expected without it, and their ratio with a 95% interval.
+    """Per rule: its reach and purchases, their `lift` with a 95% interval, and the extra ones.
 
-    Product rates are refitted by Spark in each pass. Only totals per day, band and rule are
-    collected, and their number does not grow with the catalog or the traffic. The interval
-    reflects the chance in the rule's own purchases, not that in the other effects.
+    Spark refits the product rates in each pass. Only totals per day, band and rule are collected,
+    and their number does not grow with the catalog or the traffic. The interval takes the product
+    rates as known, so it is somewhat narrow.
     """
-    effects: dict[str, pd.Series] = {}
-    levels = [F.col(factor).cast("string").alias(factor) for factor in _FACTORS]
+    effects = pd.Series(dtype=float)
     with cached(cells.repartition("product_id").sortWithinPartitions("product_id")) as by_product:
-        for _ in range(_MOST_PASSES):
-            margins = _with_base(by_product, effects).groupBy(*levels)
-            margins = margins.agg(
-                F.sum("purchases").alias("purchases"), F.sum("base").alias("base")
+        while True:
+            margins = (
+                _with_base(by_product, effects)
+                .groupBy(*[_level(factor).alias(factor) for factor in _FACTORS])
+                .agg(F.sum("purchases").alias("purchases"), F.sum("base").alias("base"))
             )
-            previous, effects = effects, _fit_margins(margins.toPandas())
-            changes = effects["rule_id"] / previous.get("rule_id", 1.0) - 1
-            if previous and (changes.abs() < _SETTLED_CHANGE).all():
+            previous, (effects, errors) = effects, _fit_margins(margins.toPandas())
+            if (effects.sub(previous, fill_value=0).abs() < _SETTLED_CHANGE).all():
                 break
-        without_rule = F.col("base") * _effect(effects, "day") * _effect(effects, "price_band")
-        rules = materialize(
-            _with_base(by_product, effects)
-            .dropna(subset=["rule_id"])
-            .groupBy("rule_id")
-            .agg(
-                F.count_distinct("product_id").alias("products"),
-                F.sum("days_on_sale").alias("product_days"),
-                F.sum("purchases").alias("purchases"),
-                F.sum(without_rule).alias("expected_purchases"),
-            )
+    effect, margin = _of_level(effects, "rule_id"), _of_level(errors, "rule_id") * _Z_95
+    return (
+        cells.dropna(subset=["rule_id"])
+        .groupBy("rule_id")
+        .agg(
+            F.count_distinct("product_id").alias("products"),
+            F.round(F.sum("days_on_sale"), 6).alias("product_days"),
+            F.sum("purchases").alias("purchases"),
+        )
+        .withColumns(
+            {
+                "extra_purchases": F.col("purchases") * (1 - F.exp(-effect)),
+                "lift": F.exp(effect),
+                "lift_low": F.exp(effect - margin),
+                "lift_high": F.exp(effect + margin),
+            }
         )
-    observed, expected = F.col("purchases"), F.col("expected_purchases")
-    # The square root of a Poisson count has a standard error of about one half.
-    low = F.greatest(F.sqrt(observed) - _Z_95 / 2, F.lit(0.0)) ** 2
-    high = (F.sqrt(observed + 1) + _Z_95 / 2) ** 2
-    return rules.withColumns(
-        {
-            "extra_purchases": observed - expected,
-            "lift": F.try_divide(observed, expected),
-            "lift_low": F.try_divide(low, expected),
-            "lift_high": F.try_divide(high, expected),
-        }
     )
 
 
 def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each promotion's extra purchases, allowing for product, price and day."""
-    periods = _priced_periods(
-        read_product_changes(spark, data_dir), read_promo_rules(spark, data_dir)
-    )
-    return rule_effects(
-        materialize(sales_cells(read_clickstream(spark, data_dir), periods), "cells")
-    )
+    changes, rules = read_product_changes(spark, data_dir), read_promo_rules(spark, data_dir)
+    purchases = on_products(read_clickstream(spark, data_dir), "purchase")
+    purchases = materialize(dedup_events(purchases.select("event_id", "ts", "product_id")))
+    return rule_effects(materialize(sales_cells(purchases, _priced_periods(changes, rules))))

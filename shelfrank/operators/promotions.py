@@ -57,7 +57,7 @@ def rule_book(rule_changes: DataFrame) -> DataFrame:
 
 
 def with_offers(rows: DataFrame, book: DataFrame) -> DataFrame:
-    """Add `offers`: those of any time whose scope and price floor fit the row."""
+    """Add `offers`: those of the four scopes that hold the row, whatever their time."""
     category, brand, price = (F.col(name) for name in PRICE_INPUTS)
     any_category, any_brand = (F.lit(None).cast("string").alias(n) for n in ("category", "brand"))
     scopes = [
@@ -71,18 +71,21 @@ def with_offers(rows: DataFrame, book: DataFrame) -> DataFrame:
         page = book.toDF("_scope", f"_offers_{number}")
         joined = lookup_join(joined.withColumn("_scope", scope), page, ["_scope"], "left")
         found.append(F.coalesce(f"_offers_{number}", F.array()))
-    affordable = F.filter(F.concat(*found), lambda offer: price >= offer["min_price_cents"])
-    return joined.select(*rows.columns, affordable.alias("offers"))
+    return joined.select(*rows.columns, F.concat(*found).alias("offers"))
 
 
-def _active_offers(at: Instant) -> Column:
-    return F.filter("offers", lambda offer: within(at, offer["active_from"], offer["active_to"]))
+def _matching_offers(at: Instant) -> Column:
+    def matches(offer: Column) -> Column:
+        active = within(at, offer["active_from"], offer["active_to"])
+        return active & (F.col("price_cents") >= offer["min_price_cents"])
+
+    return F.filter("offers", matches)
 
 
 def _with_best_offer(rows_with_offers: DataFrame, at: Instant) -> DataFrame:
     discount = F.coalesce("_best.discount_bps", F.lit(0))
     return (
-        rows_with_offers.withColumn("_best", F.array_max(_active_offers(at)))
+        rows_with_offers.withColumn("_best", F.array_max(_matching_offers(at)))
         .withColumn("rule_id", F.col("_best.rule_id"))
         .withColumn("final_price_cents", discounted(F.col("price_cents"), discount))
         .drop("offers", "_best")
@@ -91,7 +94,7 @@ def _with_best_offer(rows_with_offers: DataFrame, at: Instant) -> DataFrame:
 
 def match_promos(rows: DataFrame, book: DataFrame, at: Instant) -> DataFrame:
     """One row per row and rule that applies at `at`. A row without any stays, with null rule."""
-    matched = with_offers(rows, book).withColumn("_offer", F.explode_outer(_active_offers(at)))
+    matched = with_offers(rows, book).withColumn("_offer", F.explode_outer(_matching_offers(at)))
     return matched.select(
         *rows.columns,
         "_offer.rule_id",

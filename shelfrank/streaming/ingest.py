@@ -17,7 +17,7 @@ from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import bounds
 from shelfrank.plans.catalog.state import SNAPSHOT_COLUMNS
 from shelfrank.session import cached
-from shelfrank.sources.feeds import CLICKSTREAM, PRODUCT_CHANGES, PROMO_RULES, RULE_ATTRIBUTES
+from shelfrank.sources.feeds import CLICKSTREAM, PRODUCT_CHANGES, PROMO_RULES, RULE_ATTRIBUTES, Feed
 from shelfrank.sources.readers import read_product_changes, read_promo_rules
 from shelfrank.sources.records import (
     POSITION,
@@ -36,10 +36,16 @@ class TopicIngest(StreamJob):
     reads_records = True
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, timing: Timing = DEFAULT_TIMING
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        timing: Timing = DEFAULT_TIMING,
+        *,
+        feed: Feed,
     ) -> None:
         super().__init__(spark, folder, timing)
-        (self.feed,) = self.feeds
+        self.feed = feed
+        self.feeds = (feed,)
         self.decoded_schema = f"{self.feed.schema}, {POSITION_SCHEMA}"
         self.quarantine = self.log("quarantine", REJECT_SCHEMA)
 
@@ -57,12 +63,10 @@ class TopicIngest(StreamJob):
 class ClickIngest(TopicIngest):
     """Sorts every event record into exactly one of: landed, resend, late and quarantined."""
 
-    feeds = (CLICKSTREAM,)
-
     def __init__(
         self, spark: SparkSession, folder: str | None = None, timing: Timing = DEFAULT_TIMING
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, timing, feed=CLICKSTREAM)
         self.late = self.log("late", self.decoded_schema)
         self.landed = self.log("landed", f"{self.decoded_schema}, event_date date", "event_date")
         self.resends = self.log(
@@ -103,10 +107,13 @@ def ingest_clickstream(
 class ChangeIngest(TopicIngest):
     """Lands the valid changes of a changelog's topic after those of its archive."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, feed: Feed) -> None:
+        super().__init__(spark, folder, feed=feed)
         self.changes = self.log("changes", self.decoded_schema)
 
+    def land(self, valid: DataFrame, batch: int) -> None:
+        self.changes.write(valid, batch)
+
     def seed(self, archive: DataFrame) -> None:
         """Load the archive, unless the stream has begun already."""
         if self.changes.next_batch() <= 0:
@@ -115,21 +122,22 @@ class ChangeIngest(TopicIngest):
             }
             self.land(archive.withColumns(unplaced), SEED_BATCH)
 
-    def changelog(self, before: int, keys: DataFrame | None = None) -> DataFrame:
+    def changelog(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Every change landed before a batch, once; only those of `keys` if given."""
         landed = self.changes.read(before)
         if keys is not None:
             landed = lookup_join(landed, keys, [self.feed.key], "left_semi")
         return first_copies(landed, self.feed).select(*self.feed.columns)
 
+    def result(self) -> DataFrame:
+        return self.changelog()
+
 
 class CatalogIngest(ChangeIngest):
     """Keeps each product's last change. Deletes are kept too, so older upserts cannot revive it."""
 
-    feeds = (PRODUCT_CHANGES,)
-
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, feed=PRODUCT_CHANGES)
         self.catalog = self.table("catalog", self.decoded_schema, "product_id")
 
     def land(self, valid: DataFrame, batch: int) -> None:
@@ -154,10 +162,8 @@ def ingest_product_changes(
 class RuleIngest(ChangeIngest):
     """Keeps the versions of each rule, redrawing the periods of the rules that a batch touches."""
 
-    feeds = (PROMO_RULES,)
-
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, feed=PROMO_RULES)
         terms = StructType([self.feed.payload_type[name] for name in RULE_ATTRIBUTES]).toDDL()
         self.history = self.table(
             "history",

@@ -23,7 +23,14 @@ from shelfrank.plans.recommend.lists import LIST_COLUMNS, Inputs
 from shelfrank.plans.recommend.signals import SignalTables
 from shelfrank.session import cached, checkpointed
 from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
-from shelfrank.sources.feeds import CLICKSTREAM, INPUT_FEEDS, LIST_SCHEMA, PRODUCT_ATTRIBUTES
+from shelfrank.sources.feeds import (
+    CLICKSTREAM,
+    INPUT_FEEDS,
+    LIST_SCHEMA,
+    PRODUCT_ATTRIBUTES,
+    PRODUCT_CHANGES,
+    PROMO_RULES,
+)
 from shelfrank.sources.readers import (
     Source,
     read_clickstream,
@@ -32,7 +39,7 @@ from shelfrank.sources.readers import (
     read_records,
 )
 from shelfrank.sources.sinks import RecordSink, Sink, write_recommendations
-from shelfrank.streaming.ingest import CatalogIngest, ClickIngest, RuleIngest
+from shelfrank.streaming.ingest import ChangeIngest, ClickIngest
 from shelfrank.streaming.job import DEFAULT_TIMING, SEED_BATCH, StreamJob, Timing
 from shelfrank.streaming.replay import DEFAULT_LOADS, replay
 
@@ -186,14 +193,14 @@ class LiveService(ListRefresher):
         return ClickIngest(self.spark, f"{self.folder}/clicks", self.timing)
 
     @cached_property
-    def catalog(self) -> CatalogIngest:
+    def catalog(self) -> ChangeIngest:
         """The tables landed from the catalog topic."""
-        return CatalogIngest(self.spark, f"{self.folder}/catalog")
+        return ChangeIngest(self.spark, f"{self.folder}/catalog", feed=PRODUCT_CHANGES)
 
     @cached_property
-    def rules(self) -> RuleIngest:
+    def rules(self) -> ChangeIngest:
         """The tables landed from the promotion topic."""
-        return RuleIngest(self.spark, f"{self.folder}/rules")
+        return ChangeIngest(self.spark, f"{self.folder}/rules", feed=PROMO_RULES)
 
     def seed(self, archives: Inputs) -> None:
         """Before the first start, load the archives and make signal tables if there are none."""
