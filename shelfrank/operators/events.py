@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.time import Instant, duration, instant, shift
+from shelfrank.functions.time import EPOCH, MINUTE, Instant, duration, instant, shift
 from shelfrank.settings import ALLOWED_DELAY, EVENT_WEIGHTS
 
 INTERACTION_COLUMNS = ("event_id", "ts", "user_id", "product_id", "event_type")
@@ -80,6 +80,15 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
+def with_watermark_on(rows: DataFrame, clock: Column, delay: timedelta) -> DataFrame:
+    """Add a watermarked column that follows `clock`.
+
+    It is held after the epoch, where the watermark starts: Spark drops rows at or before that.
+    """
+    timed = rows.withColumn("_clock", F.greatest(clock, instant(EPOCH + MINUTE)))
+    return timed.withWatermark("_clock", duration(delay))
+
+
 def watermark_event_time(events: DataFrame, delay: timedelta) -> DataFrame:
     """Put a watermark on `ts` that a device with a fast clock cannot drag forward.
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfrank.functions.time import HOUR, duration, epoch_micros, micros, shift
-from shelfrank.operators.events import EVENT_ORDER, USER_PRODUCT
+from shelfrank.functions.time import HOUR, epoch_micros, micros, shift
+from shelfrank.operators.events import EVENT_ORDER, USER_PRODUCT, with_watermark_on
 from shelfrank.operators.ordering import first_seen, top_per_group
 from shelfrank.operators.sessions import sessionize
 
@@ -152,8 +152,7 @@ def _with_state(interactions: DataFrame, memory: _Memory, patience: timedelta) -
     thinned = narrow.mapInPandas(lambda frames: memory.thin_out(frames), narrow.schema)
     timeout = GroupStateTimeout.NoTimeout
     if memory.idle:
-        thinned = thinned.withColumn("seen", F.timestamp_micros("seen"))
-        thinned = thinned.withWatermark("seen", duration(patience))
+        thinned = with_watermark_on(thinned, F.timestamp_micros("seen"), patience)
         timeout = GroupStateTimeout.EventTimeTimeout
     lists = (
         thinned.withColumn("entry", F.shiftright("user_id", _SHOPPERS_PER_ENTRY_BITS))

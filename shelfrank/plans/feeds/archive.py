@@ -57,7 +57,7 @@ class ClickArchive:
 
     def create(self, events: DataFrame) -> None:
         """Start the archive from typed events, unless it exists already."""
-        if not self.events.batches():
+        if self.events.last_batch() is None:
             self._add(dedup_events(events), "archive")
 
     def merge(self, records: DataFrame) -> None:

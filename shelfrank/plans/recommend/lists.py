@@ -5,7 +5,6 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.functions.time import instant
 from shelfrank.operators import ranking
@@ -151,7 +150,7 @@ def recommend_batch(
     """Give every shopper five priced, in-stock products and store the lists under a batch id."""
     sink = TableSink(f"{work_folder(spark, 'recommend', folder)}/lists")
     run_recommender(spark, Inputs.archives(data_dir), sink, as_of, batch_id, params)
-    return sink.read(spark).where(F.col("batch_id") == batch_id).select(*LIST_COLUMNS)
+    return sink.read(spark, batch_id).select(*LIST_COLUMNS)
 
 
 def recommend_popular(
@@ -207,4 +206,4 @@ def recommend_topic_replay(
 
     sink = RecordSink(f"{folder}/records")
     write_recommendations(recommend(*feeds, as_of, params), sink, batch_id)
-    return sink.read(spark).where(F.col("batch_id") == batch_id).select(*LIST_COLUMNS)
+    return sink.read(spark, batch_id).select(*LIST_COLUMNS)

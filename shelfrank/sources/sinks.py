@@ -26,9 +26,10 @@ class TableSink:
         keyed = rows.repartition("user_id").sortWithinPartitions("user_id", "rank")
         self._log(rows.sparkSession).write(keyed, batch)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all batches."""
-        return self._log(spark).read()
+    def read(self, spark: SparkSession, batch: int | None = None) -> DataFrame:
+        """The rows of one batch, or of all."""
+        log = self._log(spark)
+        return log.read() if batch is None else log.read_batch(batch)
 
     def _log(self, spark: SparkSession) -> BatchLog:
         return BatchLog(spark, self.path, RECOMMENDATIONS.schema)
@@ -44,9 +45,10 @@ class RecordSink:
         """Store `rows` as records in place of anything written as `batch` before."""
         self.records(rows.sparkSession).write(encode_records(rows, RECOMMENDATIONS), batch)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The decoded records of all batches."""
-        return decode_published(self.records(spark).read())
+    def read(self, spark: SparkSession, batch: int | None = None) -> DataFrame:
+        """The decoded records of one batch, or of all."""
+        log = self.records(spark)
+        return decode_published(log.read() if batch is None else log.read_batch(batch))
 
     def records(self, spark: SparkSession) -> BatchLog:
         """The undecoded records."""

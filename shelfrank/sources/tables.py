@@ -6,7 +6,8 @@ see half a write, and writing a batch again replaces it. Nothing is overwritten
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,14 +17,28 @@ from shelfrank.operators.joins import lookup_join
 
 BATCH = "batch"
 
-_ATTEMPT_FOLDER = re.compile(rf"/{BATCH}=(-?\d+)/attempt=(\d+)(?:/_SUCCESS)?$")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+class _Folders:
+    """Looks into folders on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(context._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        self._files = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def numbers(self, folder: str, label: str) -> list[int]:
+        """The `n` of each subfolder `<label>=<n>`, highest first, from a single listing."""
+        if not self.exists(folder):
+            return []
+        listing = self._as_text(self._paths_of(self._files.listStatus(self._path(folder))))
+        return sorted(map(int, re.findall(rf"/{label}=(-?\d+)[,}}]", listing)), reverse=True)
 
 
 class BatchLog:
@@ -40,71 +55,108 @@ class BatchLog:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self._folders = _Folders(spark, path)
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store `rows` as the whole content of `batch`, and return them as stored."""
-        attempt = self._last_attempts(f"{BATCH}={batch}/attempt=*").get(batch, -1) + 1
+        folder = self._folder(batch, max(self._attempts(batch), default=-1) + 1)
         rows = rows.select(*self.schema.names)
         if self.partition_by:
             # Gathers small partitions into few files, and still splits a large one between tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(batch, attempt))
-        return self._scan({batch: attempt}).drop(BATCH)
+        rows.write.partitionBy(*self.partition_by).options(**_MARK_SUCCESS).parquet(folder)
+        return self._scan([folder]).drop(BATCH)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as the next batch, and return them as stored."""
         return self.write(rows, self.next_batch())
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, in rising order."""
-        return sorted(self._complete(None, before))
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The number of the last complete batch, or of the last one below `before`."""
+        return next((batch for batch in self._batches(before) if self._complete(batch)), None)
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return max(self.batches(), default=-1) + 1
+        last = self.last_batch()
+        return 0 if last is None else last + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those numbered below `before`."""
-        return self.read_numbered(before=before).drop(BATCH)
+        return self._read(self._batches(before)).drop(BATCH)
+
+    def read_batch(self, batch: int | None) -> DataFrame:
+        """The rows of one batch; none if there is no such batch."""
+        return self._read([] if batch is None else [batch]).drop(BATCH)
 
-    def read_numbered(self, since: int | None = None, before: int | None = None) -> DataFrame:
-        """The rows of the complete batches in `[since, before)`, with their `batch` number."""
-        return self._scan(self._complete(since, before))
+    def read_numbered(self, after: int | None = None, before: int | None = None) -> DataFrame:
+        """The rows of the batches between `after` and `before`, with their `batch` number."""
+        return self._read(n for n in self._batches(before) if after is None or n > after)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last complete batch, or of the last one numbered below `before`."""
-        last = sorted(self._complete(None, before).items())[-1:]
-        return self._scan(dict(last)).drop(BATCH)
+        return self.read_batch(self.last_batch(before))
 
     def stream(self) -> DataFrame:
         """The log as a stream. A batch that is written twice is also read twice."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(f"{self.path}/{BATCH}=*").select(*self.schema.names)
+
+    def _batches(self, before: int | None) -> list[int]:
+        return [n for n in self._folders.numbers(self.path, BATCH) if before is None or n < before]
+
+    def _attempts(self, batch: int) -> list[int]:
+        return self._folders.numbers(f"{self.path}/{BATCH}={batch}", "attempt")
 
     def _folder(self, batch: int, attempt: int) -> str:
         return f"{self.path}/{BATCH}={batch}/attempt={attempt}"
 
-    def _last_attempts(self, pattern: str) -> dict[int, int]:
-        found = map(_ATTEMPT_FOLDER.search, _glob(self.spark, f"{self.path}/{pattern}"))
-        return dict(sorted((int(match[1]), int(match[2])) for match in found if match))
+    def _complete(self, batch: int) -> str | None:
+        folders = (self._folder(batch, attempt) for attempt in self._attempts(batch))
+        return next((f for f in folders if self._folders.exists(f"{f}/_SUCCESS")), None)
 
-    def _complete(self, since: int | None, before: int | None) -> dict[int, int]:
-        return {
-            batch: attempt
-            for batch, attempt in self._last_attempts(f"{BATCH}=*/attempt=*/_SUCCESS").items()
-            if (since is None or batch >= since) and (before is None or batch < before)
-        }
+    def _read(self, batches: Iterable[int]) -> DataFrame:
+        return self._scan([folder for folder in map(self._complete, batches) if folder])
 
-    def _scan(self, attempts: dict[int, int]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(BATCH, "long")
-        if not attempts:
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        folders = [self._folder(batch, attempt) for batch, attempt in attempts.items()]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
 
+class BundledLog(BatchLog):
+    """A log that stays quick to read after months of small batches.
+
+    Each run of `bundle_size` batches is also written as one batch of another such log, which
+    readers use in their place. So the folders to open grow with the logarithm of the batches.
+    Batches must be written in order, as a stream does.
+    """
+
+    bundle_size = 32
+
+    @cached_property
+    def _bundles(self) -> "BundledLog":
+        return type(self)(self.spark, f"{self.path}/bundles", self.schema, self.partition_by)
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        stored = super().write(rows, batch)
+        bundle, place = divmod(batch, self.bundle_size)
+        if bundle >= 0 and place == self.bundle_size - 1:
+            members = self.read_numbered(batch - self.bundle_size, batch + 1)
+            self._bundles.write(members, bundle)
+        return stored
+
+    def read(self, before: int | None = None) -> DataFrame:
+        last = self._bundles.last_batch(None if before is None else before // self.bundle_size)
+        if last is None:
+            return super().read(before)
+        bundled = range((last + 1) * self.bundle_size)
+        loose = self._read(batch for batch in self._batches(before) if batch not in bundled)
+        return self._bundles.read(last + 1).union(loose.drop(BATCH))
+
+
 class KeyedTable:
     """A table updated by key, where a merge costs only as much as the rows that it changes.
 
@@ -167,8 +219,8 @@ class KeyedTable:
                 return rows
             return lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
 
-        base = max(self.snapshots.batches(snapshot_before), default=None)
-        changes = narrow(self.changes.read_numbered(None if base is None else base + 1, before))
+        base = self.snapshots.last_batch(snapshot_before)
+        changes = narrow(self.changes.read_numbered(base, before))
         newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
         names = self.snapshots.schema.names
         current = (
@@ -178,7 +230,7 @@ class KeyedTable:
         )
         if base is None:
             return current
-        unchanged = narrow(self.snapshots.latest(base + 1)).join(changes, self.key, "left_anti")
+        unchanged = narrow(self.snapshots.read_batch(base)).join(changes, self.key, "left_anti")
         return current.unionByName(unchanged)
 
 

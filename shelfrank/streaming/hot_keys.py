@@ -32,8 +32,10 @@ class HotKeys(StreamJob):
         super().__init__(spark, folder)
         self.hot_share = hot_share
         self.counters = counters
-        self.summary = self.log("summary", "key_kind string, key_id bigint, approx_rows bigint")
-        self.totals = self.log("totals", "key_kind string, total_rows bigint")
+        self.summary = self.versions(
+            "summary", "key_kind string, key_id bigint, approx_rows bigint"
+        )
+        self.totals = self.versions("totals", "key_kind string, total_rows bigint")
 
     def plan(self, stream: DataFrame) -> DataFrame:
         keys = [
@@ -66,8 +68,8 @@ class HotKeys(StreamJob):
     def result(self) -> DataFrame:
         """The keys that may hold more than `hot_share` of the rows, given the greatest error."""
         threshold = self.hot_share - 1 / (self.counters + 1)
-        totals = self.totals.latest(before=self.summary.next_batch())
-        hot = self.summary.latest().join(totals, "key_kind")
+        batch = self.summary.last_batch()
+        hot = self.summary.read_batch(batch).join(self.totals.read_batch(batch), "key_kind")
         return hot.where(F.col("approx_rows") >= F.col("total_rows") * threshold)
 
 

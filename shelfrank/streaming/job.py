@@ -6,14 +6,21 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.time import HOUR, duration
-from shelfrank.operators.events import dedup_events, interactions, split_late, watermark_event_time
+from shelfrank.operators.events import (
+    dedup_events,
+    interactions,
+    split_late,
+    watermark_event_time,
+    with_watermark_on,
+)
 from shelfrank.session import work_folder
 from shelfrank.settings import ALLOWED_DELAY
 from shelfrank.sources.feeds import CLICKSTREAM, Feed
-from shelfrank.sources.tables import BatchLog, HighWater, KeyedTable
+from shelfrank.sources.tables import BatchLog, BundledLog, HighWater, KeyedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -100,9 +107,13 @@ class StreamJob(ABC):
         """Start or resume the job on one stream per feed."""
         return run_checkpointed(self.plan(*streams), self.write_batch, self.checkpoint, every)
 
-    def log(self, name: str, schema: str, *partition_by: str) -> BatchLog:
+    def log(self, name: str, schema: str, *partition_by: str) -> BundledLog:
         """A table of this job that gains a batch at a time."""
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        return BundledLog(self.spark, f"{self.folder}/{name}", schema, partition_by)
+
+    def versions(self, name: str, schema: str) -> BatchLog:
+        """A small table of this job that each batch writes anew."""
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
     def table(self, name: str, schema: str, *key: str) -> KeyedTable:
         """A table of this job that is updated by key."""
@@ -114,7 +125,8 @@ class StreamJob(ABC):
 
     def first_deliveries(self, events: DataFrame) -> DataFrame:
         """The stream without redeliveries. State follows the ingest clock, which can be trusted."""
-        return dedup_events(events.withWatermark("arrived_at", duration(self.timing.patience)))
+        timed = with_watermark_on(events, F.col("arrived_at"), self.timing.patience)
+        return dedup_events(timed).select(*events.columns)
 
     def on_time(self, events: DataFrame) -> DataFrame:
         """The events that are not late."""

@@ -102,7 +102,9 @@ class OnlineRanker(StreamJob):
         )
         self.clicks = self.log("clicks", CLICK_SCHEMA)
         self.clock = self.high_water("as_of", "arrived_at")
-        self.models = self.log("models", "weights array<double>, precision array<array<double>>")
+        self.models = self.versions(
+            "models", "weights array<double>, precision array<array<double>>"
+        )
 
     def plan(self, recommendations: DataFrame, events: DataFrame) -> DataFrame:
         return recommendations.unionByName(self.on_time(events), allowMissingColumns=True)

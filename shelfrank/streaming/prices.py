@@ -28,7 +28,7 @@ class LivePrices(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         self.catalog = self.table("catalog", PRODUCT_CHANGES.schema, "product_id")
-        self.rules = self.log("rules", PROMO_RULES.schema)
+        self.rules = self.versions("rules", PROMO_RULES.schema)
         self.clock = self.high_water("ts")
         self.prices = self.table(
             "prices",

@@ -204,12 +204,12 @@ class LiveService(ListRefresher):
 
     def seed(self, archives: Inputs) -> None:
         """Before the first start, load the archives and make signal tables if there are none."""
-        if self.interactions.batches():
+        if self.interactions.last_batch() is not None:
             return
         events = read_clickstream(self.spark, archives.events)
         self.catalog.seed(read_product_changes(self.spark, archives.product_changes))
         self.rules.seed(read_promo_rules(self.spark, archives.promo_rules))
-        if not self.signals.trending.batches():
+        if self.signals.trending.last_batch() is None:
             _, newest = bounds(events, "arrived_at")
             self.signals.refresh(events, newest, self.params)
         self.interactions.write(distinct_interactions(events, self.params.weights), SEED_BATCH)
@@ -225,7 +225,7 @@ class LiveService(ListRefresher):
         with cached(rows):
             for ingest in (self.clicks, self.catalog, self.rules):
                 ingest.write_batch(rows.where(F.col("topic") == ingest.feed.topic), batch)
-        landed = self.clicks.landed.latest(before=batch + 1)
+        landed = self.clicks.landed.read_batch(batch)
         same_ids = F.col("event_id").between(*bounds(landed, "event_id"))
         known = self.interactions.read(before=batch).where(same_ids)
         self.refresh(

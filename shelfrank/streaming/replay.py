@@ -54,7 +54,7 @@ def deliveries(job: StreamJob, data_dir: str, loads: int) -> Iterator[list[DataF
     }
     for load in range(loads):
         for feed, inbox in inboxes.items():
-            if load not in inbox.batches():
+            if load >= inbox.next_batch():
                 inbox.write(
                     split_at(archives[feed], feed.clock, cuts)[load].hint("rebalance"), load
                 )

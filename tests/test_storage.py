@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.session import materialize, shared_folder
 from shelfrank.sources import readers, sinks
 from shelfrank.sources.feeds import CLICKSTREAM
-from shelfrank.sources.tables import BatchLog, KeyedTable
+from shelfrank.sources.tables import BatchLog, BundledLog, KeyedTable
 from tests.shops import event, record, showing
 from tests.support import at, rows
 
@@ -39,6 +39,17 @@ def test_readers_do_not_see_an_unfinished_write(spark, tmp_path):
     assert rows(log.read_numbered()) == [(0, 0), (1, 1)]
 
 
+def test_a_bundled_log_reads_the_same_from_fewer_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BundledLog, "bundle_size", 2)
+    log = BundledLog(spark, str(tmp_path), "id bigint, part int", ["part"])
+    for batch in [-1, 0, 1, 2, 3, 3, 4, 5, 6]:
+        log.write(spark.range(batch, batch + 1).withColumn("part", F.lit(0)), batch)
+    for before in range(8):
+        assert rows(log.read(before), "id") == [(n,) for n in range(-1, before)]
+    assert rows(log.read()) == [(n, 0) for n in range(-1, 7)]
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 4
+
+
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, item int", ["key"], snapshot_every=2)
     batches = [{1: [1, 2], 2: [3]}, {1: [4]}, {2: [], 3: [5]}, {3: [], 2: [6]}, {4: [7]}, {1: []}]

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import jobs
-from shelfrank.functions.time import DAY, HOUR
+from shelfrank.functions.time import DAY, EPOCH, HOUR
 from shelfrank.settings import AS_OF, DEFAULT_RANKING
 from shelfrank.sources.feeds import CLICKSTREAM, PRODUCT_CHANGES, PROMO_RULES
 from shelfrank.sources.readers import read_clickstream, read_product_changes, read_promo_rules
-from shelfrank.streaming.events import DistinctEvents, UserTotals
+from shelfrank.streaming.events import DistinctEvents, PricedEvents, UserTotals
 from shelfrank.streaming.feedback import ClickFeedback
 from shelfrank.streaming.hot_keys import HotKeys
 from shelfrank.streaming.ingest import CatalogIngest, ClickIngest, RuleIngest
@@ -58,6 +58,12 @@ def test_survives_any_order_and_a_crash(spark, awkward_tables, awkward_dir, name
     assert_matches_definition(result, name, awkward_dir)
 
 
+def test_priced_events_survive_redeliveries_and_a_crash(spark, awkward_tables, awkward_dir):
+    job = PricedEvents(spark, product_changes=awkward_dir, promo_rules=awkward_dir)
+    result = run_roughly(job, awkward_tables, in_arrival_order=True)
+    assert_matches_definition(result, "price_events_stream", awkward_dir)
+
+
 def test_the_recommender_survives_any_order_and_a_crash(spark, awkward_tables, awkward_dir):
     job = StreamRecommender(spark, product_changes=awkward_dir, promo_rules=awkward_dir)
     job.signals.refresh(read_clickstream(spark, awkward_dir), AS_OF, DEFAULT_RANKING)
@@ -80,6 +86,12 @@ def test_a_fast_clock_does_not_close_windows_early(spark):
     assert rows(job.result(), "window_start", "events") == [(at(), 2), (at(days=400), 1)]
 
 
+def test_an_unset_ingest_clock_loses_no_event(spark):
+    job = DistinctEvents(spark)
+    deliver(job, [event(1, at(), arrived_at=EPOCH)] * 2)
+    assert rows(job.result(), "event_id", "arrived_at") == [(1, EPOCH)]
+
+
 def test_a_straggler_can_undo_a_spike(spark):
     job = DemandSpikes(spark)
     baseline = [event(n, at(hours=1 + n // 5)) for n in range(30)]
@@ -126,7 +138,7 @@ def test_prices_move_with_rules_and_the_clock_and_only_moves_are_written(spark):
     assert rows(job.result(), "product_id", "final_price_cents") == [(1, 900), (2, 1000), (3, 900)]
     deliver(job, [change(3, 2, at(days=2), "delete")], [])
     assert rows(job.result(), "product_id", "final_price_cents") == [(1, 1000), (2, 1000)]
-    written = job.prices.changes.read_numbered(since=1)
+    written = job.prices.changes.read_numbered(after=0)
     assert rows(written, "batch", "product_id") == [(1, 3), (2, 1), (2, 3)]
 
 
