@@ -1,7 +1,49 @@
+"""Fixtures, and a head start for tests that can run side by side.
+
+One Spark job on so little data leaves most cores idle. So every test that needs only its
+parameters, a session, a folder and the fixtures in `SHAREABLE` is started ahead of its turn on a
+pool of threads, in a session of its own. Pytest then reports its outcome as usual. Pass
+`--threads=0` to run everything in turn.
+"""
+
+import uuid
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
+
 import pytest
 
 from shelfrank.session import build_session
-from tests.shops import awkward_shop, write_shop
+from tests.shops import awkward_shop, crowded_shop, write_shop
+from tests.support import data_folder
+
+SHAREABLE = {"awkward_tables", "awkward_dir", "folders", "shop"}
+OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_addoption(parser):
+    parser.addoption("--threads", type=int, default=5, help="how many tests to run side by side")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request, spark, tmp_path_factory):
+    threads = request.config.getoption("threads")
+    pool = ThreadPoolExecutor(threads or 1)
+    for item in request.session.items if threads else ():
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        fixtures = signature(item.obj).parameters.keys() - parameters.keys()
+        if fixtures <= SHAREABLE | {"spark", "tmp_path"}:
+            own = {"spark": spark.newSession(), "tmp_path": tmp_path_factory.mktemp("test")}
+            values = {name: own.get(name) or request.getfixturevalue(name) for name in fixtures}
+            item.stash[OUTCOME] = pool.submit(item.obj, **parameters, **values)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -12,14 +54,15 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             # Tiny inputs finish long before the optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
             ),
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,6 +71,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def shop(tmp_path_factory):
+    """Writes the given rows as a data folder, in which all other tables are empty."""
+    root = tmp_path_factory.mktemp("shops")
+    return lambda **tables: write_shop(root / uuid.uuid4().hex, **tables)
+
+
 @pytest.fixture(scope="session")
 def awkward_tables():
     """The rows of a small shop full of ties, boundary times, nulls and repeats."""
@@ -35,12 +85,18 @@ def awkward_tables():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(awkward_tables, tmp_path_factory):
+def awkward_dir(shop, awkward_tables):
     """That shop as a data folder."""
-    return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+    return shop(**awkward_tables)
 
 
-@pytest.fixture
-def shop(tmp_path_factory):
-    """Writes the given rows as a data folder, in which all other tables are empty."""
-    return lambda **tables: write_shop(tmp_path_factory.mktemp("shop"), **tables)
+@pytest.fixture(scope="session")
+def folders(shop, awkward_dir):
+    """Data folders by the kind of shop that they hold."""
+    return {
+        "empty": shop(),
+        "small": data_folder("sf0.001"),
+        "sample": data_folder("sf0.01"),
+        "awkward": awkward_dir,
+        "crowded": shop(**crowded_shop()),
+    }

@@ -233,3 +233,15 @@ def awkward_shop(seed: int) -> dict[str, list[dict]]:
             + [row for row in amended if "rule_id" in row]
         ),
     }
+
+
+def crowded_shop() -> dict[str, list[dict]]:
+    """Tables with audiences too large for sketches to count exactly."""
+    times = [(at(seconds=10 * n), at(seconds=10 * n + n % 977)) for n in range(150_000)]
+    return {
+        "clickstream": [
+            event(n, ts, n * 7919 % 70_001, n % 3, arrived_at=arrived_at)
+            for n, (ts, arrived_at) in enumerate(times)
+        ],
+        "product_change": [change(p, 1, at(), brand=f"brand {p}") for p in range(3)],
+    }

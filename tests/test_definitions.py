@@ -1,53 +1,32 @@
 """Every job that SQL can state gives what its definition gives, and all cope with no input."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from shelfrank import jobs
 from shelfrank.definitions import has_definition
-from tests.shops import write_shop
-from tests.support import assert_matches_definition, data_folder
+from tests.support import assert_matches_definition
 
 DEFINED = [name for name in jobs.__all__ if has_definition(name)]
 STREAMED = [name for name in jobs.__all__ if "streaming" in getattr(jobs, name).__module__]
 
-# Streaming jobs meet the awkward shop in their own tests, under rougher delivery.
-CASES = [
-    *((name, "sample") for name in DEFINED),
-    *((name, "awkward") for name in DEFINED if name not in STREAMED),
-    *((name, "empty") for name in jobs.__all__),
-]
-
 
-@pytest.fixture(scope="module")
-def folders(awkward_dir, tmp_path_factory):
-    empty = write_shop(tmp_path_factory.mktemp("empty"))
-    return {"sample": data_folder("sf0.001"), "awkward": awkward_dir, "empty": empty}
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample_shop(spark, folders, name):
+    data_dir = folders["small"]
+    assert_matches_definition(getattr(jobs, name)(spark, data_dir), name, data_dir)
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected cases, run a few at a time: one job on so little data leaves most cores idle."""
-
-    def run(name, shop_name):
-        options = {"loads": 1} if name in STREAMED and shop_name == "empty" else {}
-        return getattr(jobs, name)(spark, folders[shop_name], **options).toArrow()
-
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["shop_name"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+# Streaming jobs meet the awkward shop in their own tests, under rougher delivery.
+@pytest.mark.parametrize("name", [name for name in DEFINED if name not in STREAMED])
+def test_on_the_awkward_shop(spark, awkward_dir, name):
+    assert_matches_definition(getattr(jobs, name)(spark, awkward_dir), name, awkward_dir)
 
 
-@pytest.mark.parametrize(("name", "shop_name"), CASES)
-def test_job(results, folders, name, shop_name):
-    result = results[name, shop_name].result()
+@pytest.mark.parametrize("name", jobs.__all__)
+def test_on_a_shop_without_rows(spark, folders, name):
+    data_dir = folders["empty"]
+    result = getattr(jobs, name)(spark, data_dir, **({"loads": 1} if name in STREAMED else {}))
     if name in DEFINED:
-        assert_matches_definition(result, name, folders[shop_name])
+        assert_matches_definition(result, name, data_dir)
     else:
-        assert result.num_rows == 0
+        assert result.collect() == []

@@ -12,10 +12,7 @@ from tests.support import assert_same_rows, data_folder, defined_rows, rows
 
 EDGE_SCHEMA = "source long, target long, weight long"
 
-
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, awkward_dir):
-    return data_folder("sf0.01") if request.param == "sample" else awkward_dir
+on_each_shop = pytest.mark.parametrize("kind", ["sample", "awkward"])
 
 
 def step_matrix(nodes, edges):
@@ -54,7 +51,9 @@ def undirected(edges):
     return sorted({edge for a, b, weight, *_ in edges for edge in ((a, b, weight), (b, a, weight))})
 
 
-def test_pagerank_is_within_its_tolerance(spark, data_dir):
+@on_each_shop
+def test_pagerank_is_within_its_tolerance(spark, folders, kind):
+    data_dir = folders[kind]
     nodes = sorted(
         node for (node,) in defined_rows("interactions", data_dir, "DISTINCT product_id")
     )
@@ -73,7 +72,9 @@ def test_pagerank_on_a_cycle_a_dead_end_and_a_lone_node(spark):
     assert [share for _, share in rows(ranks)] == pytest.approx(exact, rel=1e-3)
 
 
-def test_walk_shares_are_within_their_tolerance(spark, data_dir):
+@on_each_shop
+def test_walk_shares_are_within_their_tolerance(spark, folders, kind):
+    data_dir = folders[kind]
     edges = defined_rows("product_neighbours", data_dir)
     nodes = sorted({edge[0] for edge in edges})
     exact = 0.3 * np.linalg.inv(np.eye(len(nodes)) - 0.7 * step_matrix(nodes, edges))
@@ -85,7 +86,9 @@ def test_walk_shares_are_within_their_tolerance(spark, data_dir):
     assert max(abs(share - plausible[pair]) for pair, share in found.items()) <= 0.01
 
 
-def test_discovery_depth(spark, data_dir):
+@on_each_shop
+def test_discovery_depth(spark, folders, kind):
+    data_dir = folders[kind]
     links = defined_rows("product_neighbours", data_dir, "product_id, neighbour_id")
     entries = [product for (product,) in defined_rows("trending_products", data_dir, "product_id")]
     found = reach(entries, links)

@@ -8,30 +8,10 @@ from itertools import combinations
 import pytest
 
 from shelfrank import jobs
-from tests.shops import TICK, change, event, write_shop
-from tests.support import at, data_folder, defined_rows, rows
+from tests.shops import TICK
+from tests.support import defined_rows, rows
 
-
-@pytest.fixture(scope="module")
-def crowded_dir(tmp_path_factory):
-    """A shop with audiences too large for the sketches to count exactly."""
-    events = [
-        event(
-            n, at(seconds=10 * n), n * 7919 % 70_001, n % 3, arrived_at=at(seconds=10 * n + n % 977)
-        )
-        for n in range(150_000)
-    ]
-    changes = [change(product, 1, at(), brand=f"brand {product}") for product in range(3)]
-    return write_shop(
-        tmp_path_factory.mktemp("crowded"), clickstream=events, product_change=changes
-    )
-
-
-@pytest.fixture(params=["sample", "awkward", "crowded"])
-def data_dir(request):
-    if request.param == "sample":
-        return data_folder("sf0.01")
-    return request.getfixturevalue(f"{request.param}_dir")
+on_each_shop = pytest.mark.parametrize("kind", ["sample", "awkward", "crowded"])
 
 
 def grouped(pairs):
@@ -41,7 +21,9 @@ def grouped(pairs):
     return groups
 
 
-def test_product_reach(spark, data_dir):
+@on_each_shop
+def test_product_reach(spark, folders, kind):
+    data_dir = folders[kind]
     touches = defined_rows("interactions", data_dir, "product_id, ts::DATE, user_id")
     users = grouped(
         ((product, week), user)
@@ -56,7 +38,9 @@ def test_product_reach(spark, data_dir):
         assert abs(estimate - exact) <= max(0.05 * exact, 1)
 
 
-def test_rolling_active_users(spark, data_dir):
+@on_each_shop
+def test_rolling_active_users(spark, folders, kind):
+    data_dir = folders[kind]
     users = grouped(defined_rows("shop_events", data_dir, "ts::DATE, user_id"))
     found = rows(jobs.approx_rolling_active_users(spark, data_dir))
     assert [row[:2] for row in found] == [(day, n) for day in sorted(users) for n in (1, 7, 28)]
@@ -65,7 +49,9 @@ def test_rolling_active_users(spark, data_dir):
         assert abs(estimate - exact) <= max(0.05 * exact, 2)
 
 
-def test_audience_overlap(spark, data_dir):
+@on_each_shop
+def test_audience_overlap(spark, folders, kind):
+    data_dir = folders[kind]
     touches = defined_rows("enrich_events_asof", data_dir, "DISTINCT brand, user_id")
     users = {brand: set(ids) for brand, ids in grouped(touches).items() if brand is not None}
     found = rows(jobs.approx_audience_overlap(spark, data_dir))
@@ -76,7 +62,9 @@ def test_audience_overlap(spark, data_dir):
         assert abs(both - len(users[a] & users[b])) <= allowed
 
 
-def test_delay_quantiles(spark, data_dir):
+@on_each_shop
+def test_delay_quantiles(spark, folders, kind):
+    data_dir = folders[kind]
     events = defined_rows("shop_events", data_dir, "ts, arrived_at")
     delays = grouped((ts.date(), (arrived_at - ts) // TICK) for ts, arrived_at in events)
     found = rows(jobs.approx_delay_quantiles(spark, data_dir))

@@ -39,9 +39,11 @@ def test_readers_do_not_see_an_unfinished_write(spark, tmp_path):
     assert rows(log.read_numbered()) == [(0, 0), (1, 1)]
 
 
-def test_a_bundled_log_reads_the_same_from_fewer_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(BundledLog, "bundle_size", 2)
-    log = BundledLog(spark, str(tmp_path), "id bigint, part int", ["part"])
+def test_a_bundled_log_reads_the_same_from_fewer_folders(spark, tmp_path):
+    class PairedLog(BundledLog):
+        bundle_size = 2
+
+    log = PairedLog(spark, str(tmp_path), "id bigint, part int", ["part"])
     for batch in [-1, 0, 1, 2, 3, 3, 4, 5, 6]:
         log.write(spark.range(batch, batch + 1).withColumn("part", F.lit(0)), batch)
     for before in range(8):

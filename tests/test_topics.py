@@ -15,13 +15,10 @@ from shelfrank.sources.feeds import CLICKSTREAM, INPUT_FEEDS, PRODUCT_CHANGES, R
 from shelfrank.sources.readers import read_clickstream, read_records
 from shelfrank.sources.records import decode_records, validate_records
 from tests.shops import event, read_table, record
-from tests.support import assert_same_rows, at, data_folder, defined_rows, rows, sql_rows
+from tests.support import assert_same_rows, at, defined_rows, rows, sql_rows
 from tests.topics import archive_plus_topic, as_tuples, decode
 
-
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, awkward_dir):
-    return data_folder("sf0.01") if request.param == "sample" else awkward_dir
+on_each_shop = pytest.mark.parametrize("kind", ["sample", "awkward"])
 
 
 def click(**members) -> str:
@@ -133,7 +130,9 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, awkward_dir, cap
     assert capsys.readouterr().out.count("from_json") == 1
 
 
-def test_decode_click_records(spark, data_dir):
+@on_each_shop
+def test_decode_click_records(spark, folders, kind):
+    data_dir = folders[kind]
     expected = []
     for raw in read_table(data_dir, "clickstream_wire"):
         status, row = decode(raw["payload"], CLICKSTREAM)
@@ -143,7 +142,9 @@ def test_decode_click_records(spark, data_dir):
     assert_same_rows(result, as_tuples(expected, result.columns))
 
 
-def test_topic_health(spark, data_dir):
+@on_each_shop
+def test_topic_health(spark, folders, kind):
+    data_dir = folders[kind]
     partitions = defaultdict(list)
     for feed in INPUT_FEEDS:
         for raw in read_table(data_dir, f"{feed.table}_wire"):
@@ -168,7 +169,9 @@ def test_offset_runs_continue_across_words_and_at_the_extremes(spark, shop):
     assert rows(health, "offset_gaps", "top_key", "top_key_records") == [(5, None, 0)]
 
 
-def test_merging_the_topic_twice_equals_merging_it_once(spark, data_dir, tmp_path):
+@on_each_shop
+def test_merging_the_topic_twice_equals_merging_it_once(spark, folders, kind, tmp_path):
+    data_dir = folders[kind]
     archived = {row["event_id"] for row in read_table(data_dir, "clickstream")}
     expected = archive_plus_topic(data_dir, CLICKSTREAM)
     for row in expected:
@@ -196,7 +199,9 @@ def test_a_merge_adds_files_only_to_dates_with_new_events(spark, shop, tmp_path)
     assert [file.parent.name for file in different] == ["event_date=2024-01-02"]
 
 
-def test_topic_replay_equals_a_batch_run_on_the_merged_feeds(spark, data_dir, shop, tmp_path):
+@on_each_shop
+def test_topic_replay_equals_a_batch_run_on_the_merged_feeds(spark, folders, kind, shop, tmp_path):
+    data_dir = folders[kind]
     merged = shop(**{feed.table: archive_plus_topic(data_dir, feed) for feed in INPUT_FEEDS})
     a_week_later = definition("recommend_batch")
     for day, later in (("01-28", "02-04"), ("01-26", "02-02"), ("01-21", "01-28")):
@@ -207,7 +212,9 @@ def test_topic_replay_equals_a_batch_run_on_the_merged_feeds(spark, data_dir, sh
     assert topics == [(feed.topic,) for feed in INPUT_FEEDS]
 
 
-def test_publishing_twice_leaves_one_exact_copy(spark, data_dir, tmp_path):
+@on_each_shop
+def test_publishing_twice_leaves_one_exact_copy(spark, folders, kind, tmp_path):
+    data_dir = folders[kind]
     expected = defined_rows("showings", data_dir)
     for _ in range(2):
         published = jobs.publish_recommendations(spark, data_dir, folder=str(tmp_path))
