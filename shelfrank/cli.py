@@ -91,12 +91,13 @@ def _run(options: argparse.Namespace) -> None:
 
 def _serve(options: argparse.Namespace) -> None:
     spark = build_session("live service")
-    tasks = str(spark.sparkContext.defaultParallelism)
+    connector = dict(setting.split("=", 1) for setting in options.option)
+    reading = {"minPartitions": str(spark.sparkContext.defaultParallelism), **connector}
     query = start_service(
         spark,
         Inputs.archives(options.data_dir),
-        Inputs.kafka(options.kafka, minPartitions=tasks),
-        KafkaSink(options.kafka),
+        Inputs.kafka(options.kafka, **reading),
+        KafkaSink(options.kafka, options=connector),
         options.folder,
         every=options.every,
     )
@@ -127,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument(
         "--every", type=parse_duration, help="batch interval; else catch up and stop"
     )
+    serve.add_argument(
+        "--option", action="append", default=[], metavar="name=value", help="for the connector"
+    )
     serve.set_defaults(action=_serve)
 
     refresh = commands.add_parser("refresh-signals", help="renew a service's neighbours and trends")

@@ -46,7 +46,7 @@ def learn_factors(ratings: DataFrame, rank: int = 32) -> tuple[DataFrame, DataFr
         .join(products.withColumnRenamed("id", "item"), "product_id")
         .select("user", "item", F.log1p("weight").cast("float").alias("rating"))
     )
-    blocks = shuffle_width(ratings.sparkSession)
+    blocks = ratings.sparkSession.sparkContext.defaultParallelism
     model = ALS(
         rank=rank,
         implicitPrefs=True,
@@ -99,6 +99,7 @@ def _best_in_blocks(
     shoppers = visits.join(touched, ["user_id", "block"], "left").select(
         *tile, "user_id", "features", F.coalesce("touched", F.array()).alias("touched")
     )
+    # The aliases give this side columns of its own, which a cogroup needs to tell the sides apart.
     blocks = products.join(visits.select(*tile).distinct(), "block").select(
         *[F.col(name).alias(name) for name in (*tile, "product_id", "features")]
     )
@@ -138,9 +139,8 @@ def top_untouched(
 
     first = _best_in_blocks(users.withColumn("block", F.lit(0)), products, touched, count)
     first = materialize(best(first), "first-block")
-    reaches = products.where(F.col("block") > 0).groupBy("block").agg(
-        F.max("length").alias("reach")
-    )
+    later_blocks = products.where(F.col("block") > 0).groupBy("block")
+    reaches = later_blocks.agg(F.max("length").alias("reach"))
     bars = first.where(F.col("rank") == count).select("user_id", F.col("score").alias("bar"))
 
     def may_win(block: Column) -> Column:

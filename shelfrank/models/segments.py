@@ -25,9 +25,7 @@ _NOISE = 1e-13
 def _favourite_segments(shares: DataFrame, count: int) -> DataFrame:
     """A start: one segment for each of the most common favourite categories, one for the rest."""
     favourites = first_seen(shares, ["user_id"], [F.round("share", 9).desc(), "category"])
-    common = top_overall(
-        favourites.groupBy("category").count(), [F.desc("count"), "category"], count - 1
-    )
+    common = top_overall(favourites.groupBy("category").count(), "category", "count", count - 1)
     return favourites.join(common, "category", "left").select(
         "user_id", F.coalesce("rank", F.lit(0)).alias("segment")
     )
@@ -87,7 +85,7 @@ def k_means(shares: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
             F.collect_set("segment"),
             F.max(F.struct(F.round("squared", 12).alias("squared"), "user_id")),
         ).first()
-        if restless and restless > _RESTLESS_SHARE:
+        if restless and (restless > _RESTLESS_SHARE or len(used) < count):
             segment = F.col("nearest")
         elif used and len(used) < count and outlier.squared > 0:
             unused = min(set(range(count)) - set(used))

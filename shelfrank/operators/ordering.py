@@ -32,10 +32,15 @@ def top_per_group(
     return rows.withColumn(rank, number).where(F.col(rank) <= n)
 
 
-def top_overall(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first `n` rows in `order`, with `rank` from 1. Only those `n` rows meet in one task."""
-    best = rows.orderBy(*order).limit(n)
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+def top_overall(rows: DataFrame, key: str, score: str, n: int) -> DataFrame:
+    """`rank`, `key` and `score` of the `n` highest scores, ties going to the lower key."""
+    best = rows.orderBy(F.desc(score), key).limit(n)
+    entry = F.struct((-F.col(score)).alias("_lack"), key, score)
+    return (
+        best.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.posexplode("entries").alias("index", "entry"))
+        .select((F.col("index") + 1).alias("rank"), f"entry.{key}", f"entry.{score}")
+    )
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -5,13 +5,13 @@ scopes, so matching is four equi-joins to a table with one row per scope. No row
 regrouped, and all of it works on a stream with a static rule history.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.money import FULL_PRICE_BPS, discounted
 from shelfrank.functions.time import Instant, within
 from shelfrank.operators.changelog import (
-    change_history,
+    CHANGE_ORDER,
     enrich_asof,
     is_upsert,
     latest_by_key,
@@ -44,13 +44,13 @@ def rule_book(rule_changes: DataFrame) -> DataFrame:
         "active_from",
         "active_to",
     )
+    replaced_at = F.lead("ts").over(Window.partitionBy("rule_id").orderBy(*CHANGE_ORDER))
     return (
-        change_history(rule_changes, "rule_id")
-        .dropna(subset=terms)
+        rule_changes.withColumn("active_from", F.greatest("ts", "starts_at"))
+        .withColumn("active_to", F.least(replaced_at, "ends_at"))
+        .where(is_upsert() & (F.col("active_from") < F.col("active_to")))
         .where(F.col("discount_bps").between(0, FULL_PRICE_BPS))
-        .withColumn("active_from", F.greatest("valid_from", "starts_at"))
-        .withColumn("active_to", F.least("valid_to", "ends_at"))
-        .where(F.col("active_from") < F.col("active_to"))
+        .dropna(subset=terms)
         .groupBy(F.struct("category", "brand").alias("scope"))
         .agg(F.collect_list(offer).alias("offers"))
     )

@@ -41,8 +41,7 @@ def trending_products(
     """The `n` products with the most weight (`score`) in `[as_of - lookback, as_of)`."""
     recent = _recent(interactions, as_of, lookback)
     scores = recent.groupBy("product_id").agg(F.sum("weight").alias("score"))
-    best = top_overall(scores, [F.desc("score"), "product_id"], n)
-    return best.select("rank", "product_id", "score")
+    return top_overall(scores, "product_id", "score", n)
 
 
 def basket_pairs(baskets: DataFrame) -> DataFrame:
