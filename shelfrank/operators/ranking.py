@@ -84,8 +84,12 @@ def score_candidates(affinity: DataFrame, neighbours: DataFrame) -> DataFrame:
 def offer_to_all(trending: DataFrame, users: DataFrame) -> DataFrame:
     """The short `trending` list once for every shopper, as tier 1 candidates."""
     offers = trending.agg(F.collect_list(F.struct("product_id", "score"))).scalar()
-    return users.select("user_id", offers.alias("_offers")).select(
-        "user_id", F.inline("_offers"), F.lit(1).alias("tier"), F.lit(TRENDING).alias("reason")
+    # With an inner generator Spark would copy the whole subquery into a filter on the scan.
+    return (
+        users.select("user_id", offers.alias("_offers"))
+        .select("user_id", F.inline_outer("_offers"))
+        .dropna(subset=["product_id"])
+        .withColumns({"tier": F.lit(1), "reason": F.lit(TRENDING)})
     )
 
 
