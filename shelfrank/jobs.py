@@ -59,6 +59,11 @@ from shelfrank.plans.recommend.signals import (
     trending_products,
     user_affinity,
 )
+from shelfrank.plans.recommend.storefront import (
+    explain_recommendations,
+    recommend_varied,
+    revalidate_lists,
+)
 from shelfrank.plans.shoppers.audiences import (
     approx_audience_overlap,
     approx_product_reach,
@@ -119,6 +124,7 @@ __all__ = [
     "discovery_depth",
     "effective_price_timeline",
     "enrich_events_asof",
+    "explain_recommendations",
     "factor_recommendations",
     "first_contact",
     "frequent_browse_paths",
@@ -155,12 +161,14 @@ __all__ = [
     "recommend_popular",
     "recommend_stream",
     "recommend_topic_replay",
+    "recommend_varied",
     "recommendation_audit",
     "recommendation_churn",
     "recommendation_click_rates",
     "recommendation_click_stream",
     "recommendation_coverage",
     "recommender_backtest",
+    "revalidate_lists",
     "revenue_rollup",
     "serving_table_upsert",
     "sessions_stream",

@@ -25,6 +25,8 @@ BLOCK_SIZE = 16_384
 # The matrix of scores is built for this many shoppers at a time, so that it fits a CPU cache.
 _SHOPPERS_PER_STEP = 32
 
+_SCORES = pa.schema({"user_id": pa.int64(), "product_id": pa.int64(), "score": pa.float64()})
+
 
 def _numbered(ratings: DataFrame, key: str) -> DataFrame:
     """A distinct 32-bit `id` for each value of `key`, as ALS needs, handed out bucket by bucket."""
@@ -64,7 +66,7 @@ def learn_factors(ratings: DataFrame, rank: int = 32) -> tuple[DataFrame, DataFr
 
 
 def _best_in_blocks(
-    visits: DataFrame, products: DataFrame, touched: DataFrame, count: int
+    visits: DataFrame, products: DataFrame, touched: DataFrame, count: int, shards: int
 ) -> DataFrame:
     """For each visit of a shopper to a `block`, their `count` best untouched products in it."""
 
@@ -82,6 +84,8 @@ def _best_in_blocks(
         return row[best], column[best]
 
     def multiply(shoppers: pa.Table, block: pa.Table) -> pa.Table:
+        if not shoppers.num_rows or not block.num_rows:
+            return _SCORES.empty_table()
         block = block.sort_by("product_id")
         ids, vectors, found = block["product_id"].to_numpy(), matrix(block), []
         for start in range(0, shoppers.num_rows, _SHOPPERS_PER_STEP):
@@ -93,16 +97,16 @@ def _best_in_blocks(
             score = np.einsum("ij,ij->i", tastes[row], vectors[column], dtype=np.float64)
             found.append((some["user_id"].to_numpy()[row], ids[column], score))
         columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
-        return pa.table(columns, names=["user_id", "product_id", "score"])
+        return pa.table(columns, schema=_SCORES)
 
     tile, width = ["block", "shard"], shuffle_width(visits.sparkSession)
-    shoppers = visits.join(touched, ["user_id", "block"], "left").select(
-        *tile, "user_id", "features", F.coalesce("touched", F.array()).alias("touched")
-    )
-    # The aliases give this side columns of its own, which a cogroup needs to tell the sides apart.
-    blocks = products.join(visits.select(*tile).distinct(), "block").select(
-        *[F.col(name).alias(name) for name in (*tile, "product_id", "features")]
+    shoppers = visits.join(touched, ["user_id", "block"], "left").withColumns(
+        {
+            "shard": F.pmod(F.hash("user_id"), F.lit(shards)),
+            "touched": F.coalesce("touched", F.array()),
+        }
     )
+    blocks = products.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     tiles = shoppers.repartition(width, *tile).groupBy(*tile)
     tiles = tiles.cogroup(blocks.repartition(width, *tile).groupBy(*tile))
     return tiles.applyInArrow(multiply, "user_id bigint, product_id bigint, score double")
@@ -126,7 +130,6 @@ def top_untouched(
     )
     products = materialize(by_length.withColumn("block", F.spark_partition_id()), "product-blocks")
     shards = max(users.count() // block_size, shuffle_width(users.sparkSession))
-    users = users.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)))
     touched = materialize(
         touches.join(products, "product_id")
         .groupBy("user_id", "block")
@@ -137,10 +140,10 @@ def top_untouched(
     def best(scores: DataFrame) -> DataFrame:
         return top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], count)
 
-    first = _best_in_blocks(users.withColumn("block", F.lit(0)), products, touched, count)
-    first = materialize(best(first), "first-block")
-    later_blocks = products.where(F.col("block") > 0).groupBy("block")
-    reaches = later_blocks.agg(F.max("length").alias("reach"))
+    first_block, later_blocks = products.where("block = 0"), products.where("block > 0")
+    everyone = users.withColumn("block", F.lit(0))
+    first = materialize(best(_best_in_blocks(everyone, first_block, touched, count, shards)))
+    reaches = later_blocks.groupBy("block").agg(F.max("length").alias("reach"))
     bars = first.where(F.col("rank") == count).select("user_id", F.col("score").alias("bar"))
 
     def may_win(block: Column) -> Column:
@@ -152,7 +155,7 @@ def top_untouched(
         .withColumn("blocks", reaches.agg(F.collect_list(F.struct("block", "reach"))).scalar())
         .select(*users.columns, F.explode(F.filter("blocks", may_win)["block"]).alias("block"))
     )
-    rest = _best_in_blocks(visits, products, touched, count)
+    rest = _best_in_blocks(visits, later_blocks, touched, count, shards)
     return best(first.drop("rank").union(rest)).select("user_id", "rank", "product_id", "score")
 
 

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import first_seen, top_overall
 from shelfrank.plans.shoppers.profiles import user_category_profile
 from shelfrank.session import materialize, work_folder
@@ -33,11 +34,9 @@ def _favourite_segments(shares: DataFrame, count: int) -> DataFrame:
 
 def _centres(shares: DataFrame, members: DataFrame) -> DataFrame:
     sizes = members.groupBy("segment").agg(F.count("*").alias("members"))
-    sums = shares.join(members, "user_id").groupBy("segment", "category").agg(
-        F.sum("share").alias("sum")
-    )
+    sums = shares.join(members, "user_id").groupBy("segment", "category").sum("share")
     return sums.join(sizes, "segment").select(
-        "segment", "category", (F.col("sum") / F.col("members")).alias("share")
+        "segment", "category", (F.col("sum(share)") / F.col("members")).alias("share")
     )
 
 
@@ -45,19 +44,16 @@ def _distances(shares: DataFrame, members: DataFrame, centres: DataFrame, count:
     """Per shopper: the `squared` distance to their own centre, and the `nearest` segment."""
     squared_length = F.sum(F.col("share") ** 2)
     lengths = dict(centres.groupBy("segment").agg(squared_length).collect())
-    columns = centres.groupBy("category").pivot("segment", list(range(count))).sum("share").fillna(
-        0
-    )
+    segments = list(range(count))
+    columns = centres.groupBy("category").pivot("segment", segments).sum("share").fillna(0)
     to_centres = [
-        squared_length - 2 * F.sum(F.col("share") * F.col(str(segment))) + lengths.get(
-            segment, math.inf
-        )
-        for segment in range(count)
+        squared_length - 2 * F.sum(F.col("share") * F.col(str(s))) + lengths.get(s, math.inf)
+        for s in segments
     ]
     own, least = F.get("to_centres", "segment"), F.array_min("to_centres")
     nearest = F.when(own > least + _NOISE, F.array_position("to_centres", least).cast("int") - 1)
     return (
-        shares.join(columns, "category")
+        lookup_join(shares, columns, ["category"])
         .groupBy("user_id")
         .agg(F.array(*to_centres).alias("to_centres"))
         .join(members, "user_id")
@@ -89,9 +85,8 @@ def k_means(shares: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
             segment = F.col("nearest")
         elif used and len(used) < count and outlier.squared > 0:
             unused = min(set(range(count)) - set(used))
-            segment = F.when(F.col("user_id") == outlier.user_id, unused).otherwise(
-                F.col("segment")
-            )
+            is_outlier = F.col("user_id") == outlier.user_id
+            segment = F.when(is_outlier, unused).otherwise(F.col("segment"))
         else:
             break
         members = placed.select("user_id", segment.alias("segment"))
@@ -100,7 +95,7 @@ def k_means(shares: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     order = F.lit([row.segment for row in founders.take(count)]).cast("array<int>")
     number = (F.array_position(order, F.col("segment")) - 1).cast("int").alias("segment")
     return (
-        placed.select("user_id", number, F.sqrt("squared").alias("distance")),
+        placed.select("user_id", number, F.round(F.sqrt("squared"), 10).alias("distance")),
         centres.select(number, "category", "share"),
     )
 

@@ -78,9 +78,8 @@ def sales_cells(purchases: DataFrame, periods: DataFrame) -> DataFrame:
         unended = end.isNull() | (day <= utc_date(shift(end, -MICROSECOND)))
         return (day >= utc_date(start)) & unended
 
-    on_sale = trade_until(F.least(end, shift(midnight, DAY))) - trade_until(
-        F.greatest(start, midnight)
-    )
+    opens, closes = F.greatest(start, midnight), F.least(end, shift(midnight, DAY))
+    on_sale = trade_until(closes) - trade_until(opens)
     offered = (
         periods.withColumn("trading_days", purchases.agg(F.collect_set(utc_date("ts"))).scalar())
         .withColumn("day", F.explode(F.filter("trading_days", overlaps)))

@@ -159,12 +159,11 @@ def walk_endings(edges: DataFrame, stop: float, min_share: float, tolerance: flo
     while not (due := visits.where(is_due)).isEmpty():
         amount = F.col("unpushed") * F.col("probability") * (1 - stop)
         pushed = lookup_join(moves, due.withColumnRenamed("start", "target"), ["target"])
+        left_over = F.when(~is_due, F.col("unpushed"))
         # A finish with nothing due is final, and its rows stay behind in the last pass.
         visits = materialize(
             lookup_join(visits, due.select("finish").distinct(), ["finish"], "left_semi")
-            .select(
-                "start", "finish", "visits", F.when(~is_due, F.col("unpushed")).alias("unpushed")
-            )
+            .select("start", "finish", "visits", left_over.alias("unpushed"))
             .union(pushed.select("source", "finish", amount, amount))
             .groupBy("start", "finish")
             .agg(F.sum("visits").alias("visits"), F.sum("unpushed").alias("unpushed")),
@@ -175,5 +174,5 @@ def walk_endings(edges: DataFrame, stop: float, min_share: float, tolerance: flo
         reduce(DataFrame.union, passes)
         .where(F.col("visits") >= (min_share - tolerance) / stop)
         .groupBy("start", "finish")
-        .agg((F.max("visits") * stop).alias("share"))
+        .agg(F.round(F.max("visits") * stop, 9).alias("share"))
     )

@@ -7,7 +7,7 @@ results do not depend on partitioning.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.time import Instant, instant, shift, within
@@ -72,15 +72,22 @@ def product_neighbours(
     return top_per_group(directed, ["product_id"], [F.desc("shared_sessions"), "neighbour_id"], n)
 
 
-def score_candidates(affinity: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """`score` per shopper and neighbour: affinity times shared sessions, summed."""
-    return (
-        lookup_join(affinity, neighbours, ["product_id"])
-        .groupBy("user_id", F.col("neighbour_id").alias("product_id"))
-        .agg(F.sum(F.col("affinity") * F.col("shared_sessions")).alias("score"))
+def contributions(affinity: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """What a shopper's interest in `because_of` adds to each neighbour: affinity times sessions."""
+    return lookup_join(affinity, neighbours, ["product_id"]).select(
+        "user_id",
+        F.col("neighbour_id").alias("product_id"),
+        F.col("product_id").alias("because_of"),
+        (F.col("affinity") * F.col("shared_sessions")).alias("contribution"),
     )
 
 
+def score_candidates(affinity: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """`score` per shopper and neighbouring product: the sum of its contributions."""
+    per_product = contributions(affinity, neighbours).groupBy(*USER_PRODUCT)
+    return per_product.agg(F.sum("contribution").alias("score"))
+
+
 def offer_to_all(trending: DataFrame, users: DataFrame) -> DataFrame:
     """The short `trending` list once for every shopper, as tier 1 candidates."""
     offers = trending.agg(F.collect_list(F.struct("product_id", "score"))).scalar()
@@ -149,9 +156,7 @@ def shortlist(candidates: DataFrame, changes: DataFrame, start: Instant, k: int)
         .select("product_id", F.when(~F.col("always"), F.col("product_id")).alias("_in_doubt"))
     )
     on_shelf = lookup_join(candidates, shelf, ["product_id"])
-    return top_per_group(on_shelf, ["user_id", "_in_doubt"], _merit(), k).select(
-        *candidates.columns
-    )
+    return limit_per_group(on_shelf, "_in_doubt", k).select(*candidates.columns)
 
 
 def _merit() -> list[Column]:
@@ -161,3 +166,14 @@ def _merit() -> list[Column]:
 def top_k_per_user(candidates: DataFrame, k: int) -> DataFrame:
     """Each shopper's best `k` candidates by tier, then score, then product id, with `rank`."""
     return top_per_group(candidates, ["user_id"], _merit(), k)
+
+
+def limit_per_group(candidates: DataFrame, group: str, most: int) -> DataFrame:
+    """Each shopper's best `most` candidates of each `group`, null being a group too."""
+    return top_per_group(candidates, ["user_id", group], _merit(), most).drop("rank")
+
+
+def newest_lists(published: DataFrame) -> DataFrame:
+    """The distinct rows of each shopper's greatest `batch_id`."""
+    age = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("batch_id")))
+    return published.distinct().withColumn("age", age).where(F.col("age") == 1).drop("age")

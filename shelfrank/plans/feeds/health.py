@@ -23,16 +23,14 @@ def _offset_gaps(records: DataFrame) -> DataFrame:
     A topic has too few partitions to sort each in a task. Instead offsets are packed into 64-bit
     words, where a run starts at each set bit whose predecessor, maybe in the word before, is clear.
     """
-    bit = F.call_function(
-        "shiftleft", F.lit(1).cast("bigint"), F.col("log_offset").bitwiseAND(63).cast("int")
-    )
-    words = records.groupBy(*_PARTITION, F.shiftright("log_offset", 6).alias("word")).agg(
-        F.bit_or(bit).alias("bits")
-    )
+    place = F.col("log_offset").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    word = F.shiftright("log_offset", 6).alias("word")
+    words = records.groupBy(*_PARTITION, word).agg(F.bit_or(bit).alias("bits"))
     carries = words.select(
-        *_PARTITION, (F.col("word") + 1).alias("word"), F.shiftrightunsigned("bits", 63).alias(
-            "carry"
-        )
+        *_PARTITION,
+        (F.col("word") + 1).alias("word"),
+        F.shiftrightunsigned("bits", 63).alias("carry"),
     )
     predecessors = F.shiftleft("bits", 1).bitwiseOR(F.coalesce("carry", F.lit(0)))
     runs = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(predecessors)))

@@ -104,6 +104,15 @@ def popular_candidates(
     return ranking.drop_purchased(offered, history)
 
 
+def with_prices(
+    ranked: DataFrame, product_changes: DataFrame, promo_rules: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Ranked rows as finished lists, with the prices and best promotions of `as_of`."""
+    prices = price_catalog(product_changes, rule_book(promo_rules), as_of)
+    priced = lookup_join(ranked, prices, ["product_id"], "left")
+    return priced.withColumn("as_of", instant(as_of)).select(*LIST_COLUMNS)
+
+
 def recommend(
     events: DataFrame,
     product_changes: DataFrame,
@@ -114,9 +123,7 @@ def recommend(
     """The priced list of every shopper with an interaction before `as_of`, as one lazy plan."""
     candidates = personal_candidates(events, product_changes, as_of, params)
     ranked = ranking.top_k_per_user(candidates, params.list_size)
-    prices = price_catalog(product_changes, rule_book(promo_rules), as_of)
-    priced = lookup_join(ranked, prices, ["product_id"], "left")
-    return priced.withColumn("as_of", instant(as_of)).select(*LIST_COLUMNS)
+    return with_prices(ranked, product_changes, promo_rules, as_of)
 
 
 def run_recommender(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.time import instant
@@ -18,15 +18,16 @@ def arrival_cuts(clocks: Sequence[DataFrame], loads: int) -> list[int]:
     if not shares:
         return []
     arrivals = reduce(DataFrame.union, clocks).toDF("at")
-    cuts = arrivals.agg(F.percentile_approx(F.unix_micros("at"), shares, 100)).first()[0]
+    cuts = arrivals.agg(F.percentile_approx(F.unix_micros("at"), shares, 50 * loads)).first()[0]
     return cuts or [0] * len(shares)
 
 
-def split_at(rows: DataFrame, clock: str, cuts: Sequence[int]) -> list[DataFrame]:
-    """The rows up to the first cut, between each two cuts and after the last."""
-    reached = [F.col(clock) > F.timestamp_micros(F.lit(cut)) for cut in cuts]
-    starts, ends = [F.lit(True), *reached], [*reached, F.lit(False)]
-    return [rows.where(start & ~end) for start, end in zip(starts, ends, strict=True)]
+def load_number(clock: str, cuts: Sequence[int]) -> Column:
+    """The load, from 0, that a row belongs to: the number of cuts before its `clock`."""
+    earlier = F.filter(
+        F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut < F.unix_micros(clock)
+    )
+    return F.size(earlier)
 
 
 def loads_from(rows: DataFrame, first_load_until: datetime, later_loads: int) -> list[DataFrame]:
@@ -34,4 +35,5 @@ def loads_from(rows: DataFrame, first_load_until: datetime, later_loads: int) ->
     is_first = F.col("arrived_at") < instant(first_load_until)
     rest = rows.where(~is_first)
     cuts = arrival_cuts([rest.select("arrived_at")], later_loads)
-    return [rows.where(is_first), *split_at(rest, "arrived_at", cuts)]
+    later = [rest.where(load_number("arrived_at", cuts) == load) for load in range(later_loads)]
+    return [rows.where(is_first), *later]

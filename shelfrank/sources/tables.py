@@ -57,12 +57,15 @@ class BatchLog:
         self.partition_by = list(partition_by)
         self._folders = _Folders(spark, path)
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store `rows` as the whole content of `batch`, and return them as stored."""
+    def write(self, rows: DataFrame, batch: int, gather: bool = True) -> DataFrame:
+        """Store `rows` as the whole content of `batch`, and return them as stored.
+
+        `gather` brings each small partition of the table into one file. A large one is still
+        split between tasks.
+        """
         folder = self._folder(batch, max(self._attempts(batch), default=-1) + 1)
         rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            # Gathers small partitions into few files, and still splits a large one between tasks.
+        if gather and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).options(**_MARK_SUCCESS).parquet(folder)
         return self._scan([folder]).drop(BATCH)
@@ -73,7 +76,7 @@ class BatchLog:
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the last complete batch, or of the last one below `before`."""
-        return next((batch for batch in self._batches(before) if self._complete(batch)), None)
+        return next((batch for batch in self._batches(before) if self.location(batch)), None)
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
@@ -96,10 +99,10 @@ class BatchLog:
         """The rows of the last complete batch, or of the last one numbered below `before`."""
         return self.read_batch(self.last_batch(before))
 
-    def stream(self) -> DataFrame:
-        """The log as a stream. A batch that is written twice is also read twice."""
-        reader = self.spark.readStream.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(f"{self.path}/{BATCH}=*").select(*self.schema.names)
+    def location(self, batch: int) -> str | None:
+        """The folder of a batch's last complete attempt, if it has one."""
+        folders = (self._folder(batch, attempt) for attempt in self._attempts(batch))
+        return next((f for f in folders if self._folders.exists(f"{f}/_SUCCESS")), None)
 
     def _batches(self, before: int | None) -> list[int]:
         return [n for n in self._folders.numbers(self.path, BATCH) if before is None or n < before]
@@ -110,12 +113,8 @@ class BatchLog:
     def _folder(self, batch: int, attempt: int) -> str:
         return f"{self.path}/{BATCH}={batch}/attempt={attempt}"
 
-    def _complete(self, batch: int) -> str | None:
-        folders = (self._folder(batch, attempt) for attempt in self._attempts(batch))
-        return next((f for f in folders if self._folders.exists(f"{f}/_SUCCESS")), None)
-
     def _read(self, batches: Iterable[int]) -> DataFrame:
-        return self._scan([folder for folder in map(self._complete, batches) if folder])
+        return self._scan([folder for folder in map(self.location, batches) if folder])
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(BATCH, "long")
@@ -140,8 +139,8 @@ class BundledLog(BatchLog):
     def _bundles(self) -> "BundledLog":
         return type(self)(self.spark, f"{self.path}/bundles", self.schema, self.partition_by)
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        stored = super().write(rows, batch)
+    def write(self, rows: DataFrame, batch: int, gather: bool = True) -> DataFrame:
+        stored = super().write(rows, batch, gather)
         bundle, place = divmod(batch, self.bundle_size)
         if bundle >= 0 and place == self.bundle_size - 1:
             members = self.read_numbered(batch - self.bundle_size, batch + 1)

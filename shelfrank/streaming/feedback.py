@@ -61,11 +61,9 @@ class ClickFeedback(StreamJob):
                 landed = log.read(before=batch + 1).where(F.col("ts").between(*period))
                 return lookup_join(landed, touched, USER_PRODUCT, "left_semi")
 
-            showings = nearby(self.showings, timedelta(0)).distinct().withColumnRenamed(
-                "ts", "as_of"
-            )
+            showings = nearby(self.showings, timedelta(0)).withColumnRenamed("ts", "as_of")
             clicks = nearby(self.clicks, self.window)
-            self.feedback.merge(with_clicks(showings, clicks, self.window), batch)
+            self.feedback.merge(with_clicks(showings.distinct(), clicks, self.window), batch)
 
     def result(self) -> DataFrame:
         return self.feedback.read()

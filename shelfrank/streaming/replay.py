@@ -1,18 +1,22 @@
 """Running a streaming job over archived tables, as if their rows were arriving now."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from shelfrank.session import session_settings
-from shelfrank.sources.loads import arrival_cuts, split_at
-from shelfrank.sources.readers import read_feed, read_records
+from shelfrank.session import session_settings, shuffle_width
+from shelfrank.sources.loads import arrival_cuts, load_number
+from shelfrank.sources.readers import Source, read_feed, read_records
 from shelfrank.sources.tables import BatchLog
 from shelfrank.streaming.job import BatchWriter, StreamJob, run_checkpointed
 
 DEFAULT_LOADS = 3
 
+# A load's state is held until the next one, so large archives are cut into more loads than asked.
+_MOST_ROWS_PER_TASK = 1_000_000
+
 # The next load follows at once, so an empty batch just to advance the watermark would be wasted.
 _CATCH_UP_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -41,24 +45,31 @@ def stop_before_confirming(job: StreamJob, streams: list[DataFrame]) -> None:
 
 
 def deliveries(job: StreamJob, data_dir: str, loads: int) -> Iterator[list[DataFrame]]:
-    """Put the job's feeds into its inbox a load at a time, yielding their streams after each.
+    """The job's feeds as streams, once per load, each time reaching one load further.
 
-    All feeds are cut at the same arrival times. Loads that are already there are not put again.
+    All feeds are cut at the same arrival times and staged in the job's folder in a single pass. A
+    replay that is started again goes on with what was staged before.
     """
-    read = read_records if job.reads_records else read_feed
-    archives = {feed: read(job.spark, data_dir, feed) for feed in job.feeds}
+    spark, read = job.spark, read_records if job.reads_records else read_feed
+    archives = {feed: read(spark, data_dir, feed) for feed in job.feeds}
+    total = sum(rows.count() for rows in archives.values())
+    loads = max(loads, math.ceil(total / (_MOST_ROWS_PER_TASK * shuffle_width(spark))))
     cuts = arrival_cuts([rows.select(feed.clock) for feed, rows in archives.items()], loads)
-    inboxes = {
-        feed: BatchLog(job.spark, f"{job.folder}/inbox/{feed.table}", rows.schema)
-        for feed, rows in archives.items()
-    }
-    for load in range(loads):
-        for feed, inbox in inboxes.items():
-            if load >= inbox.next_batch():
-                inbox.write(
-                    split_at(archives[feed], feed.clock, cuts)[load].hint("rebalance"), load
-                )
-        yield [inbox.stream() for inbox in inboxes.values()]
+
+    folders = {}
+    for feed, rows in archives.items():
+        numbered = rows.withColumn("load", load_number(feed.clock, cuts)).hint("rebalance")
+        staged = BatchLog(spark, f"{job.folder}/staged/{feed.table}", numbered.schema, ["load"])
+        if not staged.location(0):
+            staged.write(numbered, 0, gather=False)
+        folders[feed] = staged.location(0)
+
+    for reached in range(1, loads + 1):
+        numbers = "*" if reached == loads else "{" + ",".join(map(str, range(reached))) + "}"
+        yield [
+            read(spark, Source(f"{folder}/load={numbers}"), feed, streaming=True)
+            for feed, folder in folders.items()
+        ]
 
 
 def replay(

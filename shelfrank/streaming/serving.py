@@ -1,20 +1,14 @@
 """The table from which the shop serves each shopper's newest list."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.operators.ranking import newest_lists
 from shelfrank.session import cached
 from shelfrank.sources.feeds import RECOMMENDATIONS
 from shelfrank.streaming.job import StreamJob
 from shelfrank.streaming.replay import DEFAULT_LOADS, replay
 
 
-def newest_lists(rows: DataFrame) -> DataFrame:
-    """The distinct rows of each shopper's greatest `batch_id`."""
-    age = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("batch_id")))
-    return rows.distinct().withColumn("age", age).where(F.col("age") == 1).drop("age")
-
-
 class ServingTable(StreamJob):
     """Consumes recommendations that may come twice, out of order or with a list cut in two."""
 

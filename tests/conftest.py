@@ -59,6 +59,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
             ),
+            # Makes any join that degenerates into a cross join fail.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

@@ -34,15 +34,10 @@ def random_points(seed, count):
     """Rows whose times often tie or sit on the edge of a slice, on both sides of the epoch."""
     dice = random.Random(seed)
     origins = [at(), at(), at(days=-19723, hours=-2)]
+    times = [dice.choice(origins) + dice.randrange(50) * 5 * MINUTE for _ in range(count)]
     return [
-        (
-            dice.choice([1, 1, 1, 2, 3 + seed]),
-            dice.choice(origins) + dice.randrange(50) * 5 * MINUTE + dice.choice(
-                [0, 0, 1, -1]
-            ) * TICK,
-            number,
-        )
-        for number in range(count)
+        (dice.choice([1, 1, 1, 2, 3 + seed]), ts + dice.choice([0, 0, 1, -1]) * TICK, number)
+        for number, ts in enumerate(times)
     ]
 
 

@@ -19,6 +19,7 @@ from shelfrank.streaming.prices import LivePrices
 from shelfrank.streaming.recent import RecentProducts
 from shelfrank.streaming.recommender import StreamRecommender
 from shelfrank.streaming.reminders import AbandonedInterest
+from shelfrank.streaming.replay import catch_up, deliveries, replay
 from shelfrank.streaming.serving import ServingTable
 from shelfrank.streaming.sessions import LiveSessions
 from shelfrank.streaming.windows import DemandSpikes, TrendingLists, WindowedActivity
@@ -70,6 +71,21 @@ def test_the_recommender_survives_any_order_and_a_crash(spark, awkward_tables, a
     assert_matches_definition(run_roughly(job, awkward_tables), "recommend_stream", awkward_dir)
 
 
+def test_a_replay_that_is_started_again_reads_nothing_twice(spark, awkward_tables, awkward_dir):
+    job = HotKeys(spark)
+    catch_up(job, next(deliveries(job, awkward_dir, loads=4)))
+    totals = dict(rows(replay(job, awkward_dir, loads=2), "key_kind", "total_rows"))
+    assert totals["user"] == len(awkward_tables["clickstream"])
+    assert job.summary.last_batch() == 1
+
+
+def test_the_recovery_drill_writes_one_batch_twice(spark, awkward_dir, tmp_path):
+    totals = jobs.user_totals_restart(spark, awkward_dir, folder=str(tmp_path))
+    assert_matches_definition(totals, "user_totals_restart", awkward_dir)
+    attempts = Counter(path.parent.name for path in tmp_path.glob("totals/changes/*/attempt=*"))
+    assert attempts == {"batch=0": 1, "batch=1": 2, "batch=2": 1}
+
+
 def test_a_straggler_joins_two_sessions(spark):
     job = LiveSessions(spark)
     deliver(job, [event(1, at()), event(2, at(hours=6, minutes=5))])
