@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from shelfrank.operators.joins import lookup_join
 
@@ -57,15 +57,12 @@ class BatchLog:
         self.partition_by = list(partition_by)
         self._folders = _Folders(spark, path)
 
-    def write(self, rows: DataFrame, batch: int, gather: bool = True) -> DataFrame:
-        """Store `rows` as the whole content of `batch`, and return them as stored.
-
-        `gather` brings each small partition of the table into one file. A large one is still
-        split between tasks.
-        """
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store `rows` as the whole content of `batch`, and return them as stored."""
         folder = self._folder(batch, max(self._attempts(batch), default=-1) + 1)
         rows = rows.select(*self.schema.names)
-        if gather and self.partition_by:
+        if any(self.schema[name].dataType == DateType() for name in self.partition_by):
+            # Saves every task from writing a small file per date. A large date is still split.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).options(**_MARK_SUCCESS).parquet(folder)
         return self._scan([folder]).drop(BATCH)
@@ -139,8 +136,8 @@ class BundledLog(BatchLog):
     def _bundles(self) -> "BundledLog":
         return type(self)(self.spark, f"{self.path}/bundles", self.schema, self.partition_by)
 
-    def write(self, rows: DataFrame, batch: int, gather: bool = True) -> DataFrame:
-        stored = super().write(rows, batch, gather)
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        stored = super().write(rows, batch)
         bundle, place = divmod(batch, self.bundle_size)
         if bundle >= 0 and place == self.bundle_size - 1:
             members = self.read_numbered(batch - self.bundle_size, batch + 1)

@@ -61,7 +61,7 @@ def deliveries(job: StreamJob, data_dir: str, loads: int) -> Iterator[list[DataF
         numbered = rows.withColumn("load", load_number(feed.clock, cuts)).hint("rebalance")
         staged = BatchLog(spark, f"{job.folder}/staged/{feed.table}", numbered.schema, ["load"])
         if not staged.location(0):
-            staged.write(numbered, 0, gather=False)
+            staged.write(numbered, 0)
         folders[feed] = staged.location(0)
 
     for reached in range(1, loads + 1):
