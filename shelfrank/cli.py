@@ -82,30 +82,32 @@ def _run(options: argparse.Namespace) -> None:
         arguments = job_arguments(job, options.settings)
     except ValueError as error:
         raise SystemExit(f"shelfrank: {error}") from error
-    result = job(build_session(options.job), options.data_dir, **arguments)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    with build_session(options.job) as spark:
+        result = job(spark, options.data_dir, **arguments)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=40)
 
 
 def _serve(options: argparse.Namespace) -> None:
-    spark = build_session("live service")
     connector = dict(setting.split("=", 1) for setting in options.option)
-    reading = {"minPartitions": str(spark.sparkContext.defaultParallelism), **connector}
-    query = start_service(
-        spark,
-        Inputs.archives(options.data_dir),
-        Inputs.kafka(options.kafka, **reading),
-        KafkaSink(options.kafka, options=connector),
-        options.folder,
-        every=options.every,
-    )
-    query.awaitTermination()
+    with build_session("live service") as spark:
+        reading = {"minPartitions": str(spark.sparkContext.defaultParallelism), **connector}
+        query = start_service(
+            spark,
+            Inputs.archives(options.data_dir),
+            Inputs.kafka(options.kafka, **reading),
+            KafkaSink(options.kafka, options=connector),
+            options.folder,
+            every=options.every,
+        )
+        query.awaitTermination()
 
 
 def _refresh_signals(options: argparse.Namespace) -> None:
-    LiveService(build_session("refresh signals"), options.folder).refresh_signals(options.as_of)
+    with build_session("refresh signals") as spark:
+        LiveService(spark, options.folder).refresh_signals(options.as_of)
 
 
 def _parser() -> argparse.ArgumentParser:

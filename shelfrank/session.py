@@ -8,19 +8,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
 
-# Results never depend on these settings; they only make the jobs faster.
-SESSION_DEFAULTS: Mapping[str, str] = {
+# Results depend on none of these settings. The first group can only be given at start-up.
+_START_UP_SETTINGS: Mapping[str, str] = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_TUNING: Mapping[str, str] = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # The default INT96 has no usable statistics, so time filters could skip no row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,11 +37,26 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get a session with `SESSION_DEFAULTS`, overridden by `settings`."""
+    """Get a session tuned for these jobs, wherever `settings` and the cluster leave the choice."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in {**_TUNING, SHUFFLE_WIDTH_SETTING: shuffle_width(spark)}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions. Left unset on a single machine, it is one per core."""
+    if _is_local(spark) and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfrank-")
     if not context.getCheckpointDir():
@@ -105,8 +121,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from shelfrank.session import session_settings, shuffle_width
+from shelfrank.session import SHUFFLE_WIDTH_SETTING, session_settings, shuffle_width
 from shelfrank.sources.loads import arrival_cuts, load_number
 from shelfrank.sources.readers import Source, read_feed, read_records
 from shelfrank.sources.tables import BatchLog
@@ -17,13 +17,15 @@ DEFAULT_LOADS = 3
 # A load's state is held until the next one, so large archives are cut into more loads than asked.
 _MOST_ROWS_PER_TASK = 1_000_000
 
-# The next load follows at once, so an empty batch just to advance the watermark would be wasted.
-_CATCH_UP_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def catch_up(job: StreamJob, streams: list[DataFrame], write: BatchWriter | None = None) -> None:
     """Resume `job` from its checkpoint and run it until it has read all there is."""
-    with session_settings(job.spark, _CATCH_UP_SETTINGS):
+    settings = {
+        SHUFFLE_WIDTH_SETTING: str(shuffle_width(job.spark)),
+        # The next load follows at once, so an empty batch to advance the watermark would be wasted.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with session_settings(job.spark, settings):
         query = run_checkpointed(job.plan(*streams), write or job.write_batch, job.checkpoint)
     query.awaitTermination()
 

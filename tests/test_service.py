@@ -1,5 +1,6 @@
 """The recommenders end to end: entry points, sinks, the live service and the command line."""
 
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pytest
@@ -11,7 +12,12 @@ from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
 from shelfrank.sources.feeds import CLICKSTREAM, INPUT_FEEDS
 from shelfrank.sources.readers import Source, read_clickstream
 from shelfrank.sources.sinks import RecordSink, TableSink
-from shelfrank.streaming.recommender import LiveService, start_recommender, start_service
+from shelfrank.streaming.recommender import (
+    LiveService,
+    StreamRecommender,
+    start_recommender,
+    start_service,
+)
 from tests.feeding import deliver
 from tests.shops import TICK, change, event, read_table, record, rule, write_table
 from tests.support import (
@@ -94,6 +100,24 @@ def test_the_live_service_follows_all_topics_through_a_crash(spark, shop):
     assert rows(service.sink.read(spark).drop("partition_no")) == [("1", *published, 0)]
 
 
+def test_a_running_recommender_picks_up_refreshed_signals(spark, shop, tmp_path):
+    data_dir = shop(product_change=CATALOG)
+    job = StreamRecommender(spark, product_changes=data_dir, promo_rules=data_dir)
+    write_table(tmp_path / "first.parquet", "clickstream", HISTORY)
+    events = read_clickstream(spark, Source(str(tmp_path)), streaming=True)
+    query = job.start(events, every=timedelta(seconds=1))
+    try:
+        query.processAllAvailable()
+        assert rows(job.result()) == []
+        job.refresh_signals(at(days=1))
+        write_table(tmp_path / "_second.parquet", "clickstream", [event(10, at(days=1))])
+        (tmp_path / "_second.parquet").rename(tmp_path / "second.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(job.result(), "user_id", "product_id", "reason") == [(1, 2, "cooccurrence")]
+
+
 def test_the_live_service_ends_where_the_merged_feeds_lead(spark, shop, tmp_path):
     data_dir = data_folder("sf0.001")
     topics = Inputs(
@@ -138,7 +162,7 @@ def test_an_unknown_setting_is_refused():
 def test_the_command_line_lists_and_runs_jobs(spark, shop, tmp_path, monkeypatch, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == 2 * len(jobs.__all__)
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name: nullcontext(spark))
     data_dir, output = shop(product_change=CATALOG), f"{tmp_path}/out"
     cli.main(["run", "catalog_snapshot", data_dir, "as_of=2024-01-01", "--output", output])
     assert rows(spark.read.parquet(output), "product_id") == [(1,), (2,)]
