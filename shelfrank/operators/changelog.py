@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.time import Instant, instant
 from shelfrank.operators.joins import asof_join
-from shelfrank.operators.ordering import first_seen, with_next
+from shelfrank.operators.ordering import first_seen, in_range_of, with_next
 from shelfrank.sources.feeds import RECORD_ORDER, UPSERT, Feed
 
 CHANGE_ORDER = ("ts", "version")
@@ -120,6 +120,6 @@ def first_copies(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def unarchived(records: DataFrame, archive: DataFrame, feed: Feed) -> DataFrame:
     """The first copy of each decoded record that the archive lacks, in the archive's columns."""
-    known = archive.select(*feed.identity).distinct()
+    known = in_range_of(archive, records, feed.identity[0]).select(*feed.identity).distinct()
     unknown = first_copies(records, feed).join(known, known.columns, "left_anti")
     return unknown.select(*feed.columns)

@@ -120,6 +120,11 @@ def periods_of(points: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return closed.select(key, F.col("ts").alias("valid_from"), "valid_to", *values)
 
 
+def in_range_of(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The part of a large `table` that can match `rows` on a column; scans skip the rest."""
+    return table.where(F.col(name).between(*bounds(rows, name)))
+
+
 def bounds(rows: DataFrame, name: str) -> tuple[Column, Column]:
     """Compute the least and greatest value of an integer or timestamp column, as literals.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfrank.functions.time import utc_date
 from shelfrank.operators.changelog import unarchived
 from shelfrank.operators.events import dedup_events, distinct_interactions, split_late
-from shelfrank.operators.ordering import bounds
 from shelfrank.session import cached, work_folder
 from shelfrank.settings import ALLOWED_DELAY
 from shelfrank.sources.feeds import CLICKSTREAM
@@ -65,10 +64,7 @@ class ClickArchive:
         with cached(validate_records(records, CLICKSTREAM)) as validated:
             valid, rejected = split_rejects(validated, CLICKSTREAM)
             self.quarantine.append(rejected.join(self.quarantine.read(), POSITION, "left_anti"))
-            overlap = self.events.read().where(
-                F.col("event_id").between(*bounds(valid, "event_id"))
-            )
-            self._add(unarchived(valid, overlap, CLICKSTREAM), "topic")
+            self._add(unarchived(valid, self.events.read(), CLICKSTREAM), "topic")
 
     def _add(self, events: DataFrame, origin: str) -> None:
         dated = events.withColumns({"event_date": utc_date("ts"), "origin": F.lit(origin)})

@@ -1,9 +1,8 @@
 """Publishing rows of many batches at once, such that a retry adds nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfrank.operators.ordering import bounds
+from shelfrank.operators.ordering import in_range_of
 from shelfrank.session import work_folder
 from shelfrank.sources.feeds import RECOMMENDATIONS
 from shelfrank.sources.readers import read_recommendations
@@ -13,7 +12,7 @@ from shelfrank.sources.sinks import RecordSink, decode_published
 def publish_once(rows: DataFrame, sink: RecordSink) -> None:
     """Publish those of `rows` that the sink does not hold yet, in one atomic write."""
     records = sink.records(rows.sparkSession)
-    same_batches = records.read().where(F.col("batch_id").between(*bounds(rows, "batch_id")))
+    same_batches = in_range_of(records.read(), rows, "batch_id")
     identity = list(RECOMMENDATIONS.identity)
     unpublished = rows.distinct().join(decode_published(same_batches), identity, "left_anti")
     sink.write(unpublished, records.next_batch())

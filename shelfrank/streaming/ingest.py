@@ -14,7 +14,7 @@ from shelfrank.functions.time import utc_date
 from shelfrank.operators.changelog import change_history, first_copies, is_upsert, last_changes
 from shelfrank.operators.events import split_late
 from shelfrank.operators.joins import lookup_join
-from shelfrank.operators.ordering import bounds
+from shelfrank.operators.ordering import in_range_of
 from shelfrank.plans.catalog.state import SNAPSHOT_COLUMNS
 from shelfrank.session import cached
 from shelfrank.sources.feeds import CLICKSTREAM, PRODUCT_CHANGES, PROMO_RULES, RULE_ATTRIBUTES, Feed
@@ -76,11 +76,8 @@ class ClickIngest(TopicIngest):
     def land(self, valid: DataFrame, batch: int) -> None:
         on_time, late = split_late(valid, self.timing.delay)
         self.late.write(late, batch)
-        rivals = (
-            self._standing(before=batch)
-            .where(F.col("event_id").between(*bounds(on_time, "event_id")))
-            .join(on_time.select("event_id").distinct(), "event_id", "left_semi")
-        )
+        nearby = in_range_of(self._standing(before=batch), on_time, "event_id")
+        rivals = nearby.join(on_time.select("event_id").distinct(), "event_id", "left_semi")
         contenders = rivals.withColumn("was_landed", F.lit(True)).unionByName(
             on_time.withColumns({"event_date": utc_date("ts"), "was_landed": F.lit(False)})
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.time import shift
 from shelfrank.models.clicks import showing_features
 from shelfrank.models.logistic import never_certain
-from shelfrank.operators.ordering import bounds
+from shelfrank.operators.ordering import in_range_of
 from shelfrank.plans.feedback.responses import CLICK_SCHEMA, SHOWING, click_events, with_clicks
 from shelfrank.session import cached
 from shelfrank.settings import CLICK_WINDOW
@@ -133,8 +133,7 @@ class OnlineRanker(StreamJob):
 
     def _score(self, rows: DataFrame, belief: Belief, batch: int) -> None:
         showings = rows.select(*RECOMMENDATIONS.columns)
-        same_batches = F.col("batch_id").between(*bounds(showings, "batch_id"))
-        known = self.scores.read(before=batch).where(same_batches)
+        known = in_range_of(self.scores.read(before=batch), showings, "batch_id")
         scores = {
             "model_version": F.lit(batch).cast("bigint"),
             "click_probability": belief.click_probability(),

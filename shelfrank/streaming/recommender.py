@@ -17,7 +17,7 @@ from shelfrank.operators.events import (
     split_late,
 )
 from shelfrank.operators.joins import lookup_join
-from shelfrank.operators.ordering import bounds
+from shelfrank.operators.ordering import bounds, in_range_of
 from shelfrank.operators.promotions import apply_best_promo, rule_book
 from shelfrank.plans.recommend.lists import LIST_COLUMNS, Inputs
 from shelfrank.plans.recommend.signals import SignalTables
@@ -226,8 +226,7 @@ class LiveService(ListRefresher):
             for ingest in (self.clicks, self.catalog, self.rules):
                 ingest.write_batch(rows.where(F.col("topic") == ingest.feed.topic), batch)
         landed = self.clicks.landed.read_batch(batch)
-        same_ids = F.col("event_id").between(*bounds(landed, "event_id"))
-        known = self.interactions.read(before=batch).where(same_ids)
+        known = in_range_of(self.interactions.read(before=batch), landed, "event_id")
         self.refresh(
             landed.join(known, "event_id", "left_anti"),
             self.catalog.changelog(before=batch + 1),
