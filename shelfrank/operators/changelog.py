@@ -113,9 +113,10 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
-def first_copies(rows: DataFrame, feed: Feed) -> DataFrame:
+def first_copies(rows: DataFrame, feed: Feed, *tie_breaks: Column) -> DataFrame:
     """One row per identity: the archived one (which has no offset), else the first received."""
-    return first_seen(rows, feed.identity, [F.col("log_offset").isNotNull(), *RECORD_ORDER])
+    order = [F.col("log_offset").isNotNull(), *RECORD_ORDER, *tie_breaks]
+    return first_seen(rows, feed.identity, order)
 
 
 def unarchived(records: DataFrame, archive: DataFrame, feed: Feed) -> DataFrame:

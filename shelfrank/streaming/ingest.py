@@ -81,7 +81,7 @@ class ClickIngest(TopicIngest):
         contenders = rivals.withColumn("was_landed", F.lit(True)).unionByName(
             on_time.withColumns({"event_date": utc_date("ts"), "was_landed": F.lit(False)})
         )
-        with cached(first_copies(contenders, self.feed)) as winners:
+        with cached(first_copies(contenders, self.feed, F.desc("was_landed"))) as winners:
             self.landed.write(winners.where(~F.col("was_landed")), batch)
             self.resends.write(contenders.join(winners, POSITION, "left_anti"), batch)
 
@@ -115,7 +115,8 @@ class ChangeIngest(TopicIngest):
         """Load the archive, unless the stream has begun already."""
         if self.changes.next_batch() <= 0:
             unplaced = {
-                "partition_no": F.lit(None).cast("int"), "log_offset": F.lit(None).cast("bigint")
+                "partition_no": F.lit(None).cast("int"),
+                "log_offset": F.lit(None).cast("bigint"),
             }
             self.land(archive.withColumns(unplaced), SEED_BATCH)
 

@@ -10,7 +10,7 @@ from shelfrank.session import session_settings
 from shelfrank.sources.feeds import Feed
 from shelfrank.sources.readers import Source, read_feed, read_records
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.replay import catch_up, stop_before_confirming
+from shelfrank.streaming.replay import stop_before_confirming
 from tests.shops import write_table
 
 
@@ -29,7 +29,7 @@ def deliver(job: StreamJob, *loads: list[dict], crash: bool = False) -> None:
     with session_settings(job.spark, {"spark.sql.shuffle.partitions": "2"}):
         if crash:
             stop_before_confirming(job, streams)
-        catch_up(job, streams)
+        assert job.start(*streams).awaitTermination(600)
 
 
 def run_roughly(

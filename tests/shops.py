@@ -183,7 +183,13 @@ class _Dice(random.Random):
         for offset, row in zip(offsets, rows, strict=True):
             intact = record(offset, row)["payload"]
             damaged = [
-                None, "", "{}", "[]", intact[:-3], f"{intact} x", intact.replace("-01-", "-13-")
+                None,
+                "",
+                "{}",
+                "[]",
+                intact[:-3],
+                f"{intact} x",
+                intact.replace("-01-", "-13-"),
             ]
             records.append(
                 record(

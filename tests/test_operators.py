@@ -227,7 +227,8 @@ def test_events_exactly_one_gap_apart_share_a_session(spark, shop):
     events = [event(1, at()), event(2, at(minutes=1)), event(3, at(minutes=2) + TICK)]
     sessions = sessionize(read_clickstream(spark, shop(clickstream=events)), MINUTE)
     assert rows(sessions, "session_end", "events") == [
-        (at(minutes=2), 2), (at(minutes=3) + TICK, 1)
+        (at(minutes=2), 2),
+        (at(minutes=3) + TICK, 1),
     ]
 
 

@@ -24,7 +24,7 @@ from shelfrank.streaming.serving import ServingTable
 from shelfrank.streaming.sessions import LiveSessions
 from shelfrank.streaming.windows import DemandSpikes, TrendingLists, WindowedActivity
 from tests.feeding import deliver, run_roughly
-from tests.shops import TICK, change, event, read_table, rule
+from tests.shops import TICK, change, event, read_table, record, rule
 from tests.support import assert_matches_definition, assert_same_rows, at, data_folder, rows
 from tests.topics import archive_plus_topic, as_tuples, first_of_each, valid_rows
 
@@ -240,6 +240,13 @@ def test_every_click_record_ends_up_in_exactly_one_table(spark, awkward_tables,
     assert not job.resends.read().where(F.col("was_landed")).isEmpty()
 
 
+def test_a_record_that_is_read_twice_lands_once(spark):
+    job = ClickIngest(spark)
+    for _ in range(2):
+        deliver(job, [record(0, event(1, at()))])
+    assert rows(job.result(), "event_id") == [(1,)]
+
+
 def test_catalog_ingest_survives_any_order_and_a_crash(spark, awkward_tables, awkward_dir):
     job = CatalogIngest(spark)
     job.seed(read_product_changes(spark, awkward_dir))
