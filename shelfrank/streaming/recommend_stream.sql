@@ -14,7 +14,7 @@ WITH clocks AS (
     ANTI JOIN (FROM on_time_interactions WHERE event_type = 'purchase') USING (user_id, product_id)
     QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY reason) = 1
 ), ranked AS (
-    SELECT c.*, p.version, p.price_cents,
+    SELECT c.*, p.ts, p.price_cents,
         row_number() OVER (PARTITION BY user_id ORDER BY reason, score DESC, c.product_id)::INT AS rank
     FROM unbought c
     JOIN product_periods p ON p.product_id = c.product_id AND p.valid_from <= as_of AND as_of < p.until
@@ -25,6 +25,6 @@ SELECT user_id, as_of, rank, r.product_id, score, reason, r.price_cents, o.rule_
     coalesce(o.offer_cents, r.price_cents) AS final_price_cents
 FROM ranked r
 LEFT JOIN product_offers o
-    ON o.product_id = r.product_id AND o.version = r.version
+    ON o.product_id = r.product_id AND o.ts = r.ts
     AND o.active_from <= as_of AND as_of < o.active_to
 QUALIFY row_number() OVER (PARTITION BY user_id, rank ORDER BY o.precedence) = 1

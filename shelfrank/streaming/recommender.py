@@ -1,7 +1,7 @@
 """The live recommender: each batch refreshes the lists of the shoppers who were active in it."""
 
 from datetime import datetime, timedelta
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,20 +187,20 @@ class LiveService(ListRefresher):
     feeds = INPUT_FEEDS
     reads_records = True
 
-    @cached_property
-    def clicks(self) -> ClickIngest:
-        """The tables landed from the event topic."""
-        return ClickIngest(self.spark, f"{self.folder}/clicks", self.timing)
-
-    @cached_property
-    def catalog(self) -> ChangeIngest:
-        """The tables landed from the catalog topic."""
-        return ChangeIngest(self.spark, f"{self.folder}/catalog", feed=PRODUCT_CHANGES)
-
-    @cached_property
-    def rules(self) -> ChangeIngest:
-        """The tables landed from the promotion topic."""
-        return ChangeIngest(self.spark, f"{self.folder}/rules", feed=PROMO_RULES)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        timing: Timing = DEFAULT_TIMING,
+        *,
+        sink: Sink | None = None,
+        params: RankingParams = DEFAULT_RANKING,
+    ) -> None:
+        super().__init__(spark, folder, timing, sink=sink, params=params)
+        self.clicks = ClickIngest(spark, f"{self.folder}/clicks", timing)
+        self.catalog = ChangeIngest(spark, f"{self.folder}/catalog", feed=PRODUCT_CHANGES)
+        self.rules = ChangeIngest(spark, f"{self.folder}/rules", feed=PROMO_RULES)
+        self.archived_ids = self.log("archived_ids", "event_id bigint")
 
     def seed(self, archives: Inputs) -> None:
         """Before the first start, load the archives and make signal tables if there are none."""
@@ -212,6 +212,7 @@ class LiveService(ListRefresher):
         if self.signals.trending.last_batch() is None:
             _, newest = bounds(events, "arrived_at")
             self.signals.refresh(events, newest, self.params)
+        self.archived_ids.write(events.select("event_id").distinct(), SEED_BATCH)
         self.interactions.write(distinct_interactions(events, self.params.weights), SEED_BATCH)
 
     def plan(self, *topics: DataFrame) -> DataFrame:
@@ -226,7 +227,8 @@ class LiveService(ListRefresher):
             for ingest in (self.clicks, self.catalog, self.rules):
                 ingest.write_batch(rows.where(F.col("topic") == ingest.feed.topic), batch)
         landed = self.clicks.landed.read_batch(batch)
-        known = in_range_of(self.interactions.read(before=batch), landed, "event_id")
+        earlier = self.clicks.landed.read(before=batch).select("event_id")
+        known = in_range_of(self.archived_ids.read().union(earlier), landed, "event_id")
         self.refresh(
             landed.join(known, "event_id", "left_anti"),
             self.catalog.changelog(before=batch + 1),

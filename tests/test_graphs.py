@@ -8,7 +8,7 @@ import pytest
 from shelfrank import jobs
 from shelfrank.operators import graph
 from shelfrank.operators.communities import communities
-from tests.support import assert_same_rows, data_folder, defined_rows, rows
+from tests.support import assert_same_rows, defined_rows, rows
 
 EDGE_SCHEMA = "source long, target long, weight long"
 
@@ -111,13 +111,14 @@ def test_components_of_long_chains(spark):
     assert rows(graph.named_groups(labels)) == expected
 
 
-def test_communities_are_connected_and_modular(spark):
-    data_dir = data_folder("sf0.01")
+@pytest.mark.parametrize(("kind", "least_modularity"), [("sample", 0.35), ("awkward", 0)])
+def test_communities_are_connected_and_modular(spark, folders, kind, least_modularity):
+    data_dir = folders[kind]
     edges = undirected(defined_rows("product_neighbours", data_dir))
     found = rows(jobs.product_communities(spark, data_dir))
     labels = {product: community for product, community, _ in found}
     assert set(labels) == {source for source, _, _ in edges}
-    assert modularity(labels, edges) >= 0.35
+    assert modularity(labels, edges) >= least_modularity
 
     inner_links = [(a, b) for a, b, _ in edges if labels[a] == labels[b]]
     assert set(reach(set(labels.values()), inner_links)) == set(labels)

@@ -117,6 +117,18 @@ def test_products_browsed_in_a_row_lie_close(spark):
     assert np.mean(in_a_row) >= overall + 0.2
 
 
+def test_separate_aisles_get_separate_vectors_and_a_lone_product_still_gets_one(spark, shop):
+    walks = [event(n, at(minutes=n), n % 2, 10 * (n % 2) + n % 3) for n in range(60)]
+    lone = [event(100 + n, at(days=n), 2**62, -1) for n in range(5)]
+    too_rare = [event(200, at(), 5, 99)] * 9 + [event(201, at(), 5, None)]
+    found = rows(jobs.product_embeddings(spark, shop(clickstream=walks + lone + too_rare)))
+    vectors = {product: np.array(vector) for product, _, vector in found}
+    assert list(vectors) == [-1, 0, 1, 2, 10, 11, 12]
+    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
+    assert min(vectors[0] @ vectors[1], vectors[10] @ vectors[12]) > 0.9
+    assert vectors[0] @ vectors[10] < 0
+
+
 @pytest.mark.parametrize(("sample", "least_area"), [("sf0.01", 0.6), ("sf0.1", 0.7)])
 def test_the_click_ranker_ranks_and_is_calibrated(spark, sample, least_area):
     scored = jobs.click_ranker(spark, data_folder(sample)).toPandas()
@@ -207,8 +219,9 @@ def test_later_events_do_not_change_a_prediction(
     assert_same_rows(job(spark, awkward_dir).drop(outcome), rows(blind))
 
 
-def test_segments_are_tight_and_stable(spark):
-    data_dir = data_folder("sf0.01")
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_segments_are_tight_and_stable(spark, folders, kind):
+    data_dir = folders[kind]
     shares = pd.DataFrame(
         defined_rows("user_category_profile", data_dir, "user_id, category, share")
     )

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from shelfrank import cli, jobs
-from shelfrank.plans.recommend.lists import Inputs
+from shelfrank.plans.recommend.lists import LIST_COLUMNS, Inputs
 from shelfrank.plans.recommend.signals import SignalTables
 from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
 from shelfrank.sources.feeds import CLICKSTREAM, INPUT_FEEDS
@@ -118,31 +118,44 @@ def test_a_running_recommender_picks_up_refreshed_signals(spark, shop, tmp_path)
     assert rows(job.result(), "user_id", "product_id", "reason") == [(1, 2, "cooccurrence")]
 
 
-def test_the_live_service_ends_where_the_merged_feeds_lead(spark, shop, tmp_path):
-    data_dir = data_folder("sf0.001")
-    topics = Inputs(
-        *(
-            Source(data_dir, options={"pathGlobFilter": f"{f.table}_wire.parquet"})
-            for f in INPUT_FEEDS
-        )
-    )
-    service, sink = LiveService(spark, str(tmp_path)), RecordSink(f"{tmp_path}/topic")
-    service.signals.refresh(read_clickstream(spark, data_dir), AS_OF, DEFAULT_RANKING)
-    query = start_service(spark, Inputs.archives(data_dir), topics, sink, str(tmp_path))
-    assert query.awaitTermination(300)
-
-    archived = read_table(data_dir, "clickstream")
+def lists_after_all_topics(data_dir, shop):
+    """The lists of the shoppers who were active on the topic, once everything has been read."""
+    archived = first_of_each(read_table(data_dir, "clickstream"), CLICKSTREAM)
     allowed = timedelta(minutes=10)
     on_time = [r for r in valid_rows(data_dir, CLICKSTREAM) if r["arrived_at"] <= r["ts"] + allowed]
     counted = first_of_each(archived + on_time, CLICKSTREAM)
-    active = {row["user_id"] for row in counted[len(first_of_each(archived, CLICKSTREAM)) :]}
+    active = {
+        row["user_id"]
+        for row in counted[len(archived) :]
+        if row["product_id"] is not None and row["event_type"] in DEFAULT_RANKING.weights
+    }
     merged = shop(
         clickstream=[{**row, "arrived_at": row["ts"]} for row in counted],
         **{feed.table: archive_plus_topic(data_dir, feed) for feed in INPUT_FEEDS[1:]},
     )
-    expected = [row for row in defined_rows("recommend_stream", merged) if row[0] in active]
-    assert expected
-    assert_same_rows(service.result(), expected)
+    lists = [row for row in defined_rows("recommend_stream", merged) if row[0] in active]
+    assert lists
+    return merged, lists
+
+
+def test_the_live_service_ends_where_the_merged_feeds_lead(spark, shop, tmp_path):
+    data_dir = data_folder("sf0.001")
+    merged, expected = lists_after_all_topics(data_dir, shop)
+    service, sink = LiveService(spark, str(tmp_path)), RecordSink(f"{tmp_path}/topic")
+    service.signals.refresh(read_clickstream(spark, merged), AS_OF, DEFAULT_RANKING)
+    filters = [{"pathGlobFilter": f"{feed.table}_wire.parquet"} for feed in INPUT_FEEDS]
+    topics = Inputs(*(Source(data_dir, options=options) for options in filters))
+    query = start_service(spark, Inputs.archives(data_dir), topics, sink, str(tmp_path))
+    assert query.awaitTermination(300)
+    assert_same_rows(sink.read(spark).select(*LIST_COLUMNS), expected)
+
+
+def test_the_live_service_on_awkward_topics(spark, shop, awkward_dir, tmp_path):
+    merged, expected = lists_after_all_topics(awkward_dir, shop)
+    signals = SignalTables(spark, str(tmp_path))
+    signals.refresh(read_clickstream(spark, merged), AS_OF, DEFAULT_RANKING)
+    lists = jobs.recommend_live_topics(spark, awkward_dir, loads=1, folder=str(tmp_path))
+    assert_same_rows(lists, expected)
 
 
 def test_settings_are_read_by_the_type_of_their_default():
