@@ -1,7 +1,8 @@
 -- uses: interactions, catalog_changes
 WITH changes AS (
     SELECT product_id, ts, arrived_at,
-        {'ts': ts, 'version': version, 'price': CASE WHEN op = 'upsert' THEN price_cents END} AS change
+        {'ts': ts, 'version': version,
+            'price': CASE WHEN op = 'upsert' THEN price_cents END} AS change
     FROM catalog_changes
 ), compared AS (
     SELECT e.event_id, e.product_id, max(change) AS truth,

@@ -5,7 +5,8 @@ WITH sold_out AS (
     FROM product_periods WHERE NOT in_stock
 ), spells AS (
     SELECT product_id, min(valid_from) AS out_from, max(until) AS until
-    FROM (SELECT *, count_if(opens) OVER (PARTITION BY product_id ORDER BY ts) AS spell FROM sold_out)
+    FROM (SELECT *, count_if(opens) OVER (PARTITION BY product_id ORDER BY ts) AS spell
+        FROM sold_out)
     GROUP BY product_id, spell
 )
 SELECT s.product_id, out_from, nullif(until, TIMESTAMP 'infinity') AS out_to,

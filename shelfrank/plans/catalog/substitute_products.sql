@@ -1,6 +1,7 @@
 -- uses: catalog_snapshot
 SELECT product_id,
-    row_number() OVER (PARTITION BY product_id ORDER BY price_gap_cents, substitute_id)::INT AS rank,
+    row_number()
+        OVER (PARTITION BY product_id ORDER BY price_gap_cents, substitute_id)::INT AS rank,
     substitute_id, price_gap_cents
 FROM (
     SELECT gone.product_id, other.product_id AS substitute_id,

@@ -6,4 +6,5 @@ LEFT JOIN showings s
     ON s.user_id = e.user_id AND s.product_id = e.product_id
     AND s.as_of <= e.ts AND e.ts < s.as_of + INTERVAL 24 HOUR
 WHERE e.event_type = 'purchase'
-QUALIFY row_number() OVER (PARTITION BY e.event_id ORDER BY s.as_of DESC, s.batch_id DESC, s.rank) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY e.event_id ORDER BY s.as_of DESC, s.batch_id DESC, s.rank) = 1

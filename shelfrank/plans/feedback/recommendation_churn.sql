@@ -1,5 +1,6 @@
 WITH lists AS (
-    SELECT user_id, batch_id, list(DISTINCT product_id) AS items FROM recommendation_log GROUP BY ALL
+    SELECT user_id, batch_id, list(DISTINCT product_id) AS items
+        FROM recommendation_log GROUP BY ALL
 ), linked AS (
     SELECT *, lag(batch_id) OVER w AS previous_batch_id, lag(items) OVER w AS earlier
     FROM lists

@@ -24,6 +24,7 @@ WITH moments AS (
     FROM pieces
 )
 SELECT product_id, min(moment) AS valid_from,
-    nullif(max(piece_end), TIMESTAMP 'infinity') AS valid_to, price_cents, rule_id, final_price_cents
+    nullif(max(piece_end), TIMESTAMP 'infinity') AS valid_to, price_cents, rule_id,
+        final_price_cents
 FROM (SELECT *, count_if(opens) OVER (PARTITION BY product_id ORDER BY moment) AS run FROM flagged)
 GROUP BY product_id, run, price_cents, rule_id, final_price_cents

@@ -5,7 +5,8 @@ WITH steps AS (
         IS DISTINCT FROM product_id
 ), routes AS (
     SELECT user_id, session_no, list(product_id) OVER (
-        PARTITION BY user_id, session_no ORDER BY ts, event_id ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+        PARTITION BY user_id, session_no ORDER BY ts, event_id
+            ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
     ) AS ahead
     FROM steps
 )

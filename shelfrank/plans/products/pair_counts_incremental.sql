@@ -1,7 +1,8 @@
 -- uses: session_events
 WITH firsts AS (
     SELECT * FROM session_events
-    QUALIFY row_number() OVER (PARTITION BY user_id, session_no, product_id ORDER BY ts, event_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY user_id, session_no, product_id ORDER BY ts, event_id) = 1
 ), baskets AS (
     SELECT * FROM firsts
     QUALIFY row_number() OVER (PARTITION BY user_id, session_no ORDER BY ts, event_id) <= 50

@@ -16,7 +16,8 @@ WITH truth AS (
     LEFT JOIN hits h ON h.method = s.method AND h.user_id = u.user_id AND h.rank <= s.k
     GROUP BY ALL
 ), ideals AS (
-    SELECT places, sum(1 / log2(places + 1)) OVER (ORDER BY places) AS ideal FROM range(1, 6) r(places)
+    SELECT places, sum(1 / log2(places + 1)) OVER (ORDER BY places) AS ideal
+        FROM range(1, 6) r(places)
 )
 SELECT method, k, count(user_id) AS users, avg((found > 0)::INT) AS hit_rate,
     avg(found / k) AS precision_at_k, avg(found / wanted) AS recall_at_k, avg(gain / ideal) AS ndcg

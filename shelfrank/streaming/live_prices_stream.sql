@@ -1,6 +1,7 @@
 -- uses: product_offers
 WITH clock AS (
-    SELECT max(ts) AS as_of FROM (SELECT ts FROM catalog_changes UNION ALL SELECT ts FROM rule_changes)
+    SELECT max(ts) AS as_of FROM (SELECT ts FROM catalog_changes UNION ALL SELECT ts
+        FROM rule_changes)
 )
 SELECT p.product_id, p.price_cents, o.rule_id,
     coalesce(o.offer_cents, p.price_cents) AS final_price_cents

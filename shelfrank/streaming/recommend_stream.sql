@@ -15,9 +15,11 @@ WITH clocks AS (
     QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY reason) = 1
 ), ranked AS (
     SELECT c.*, p.ts, p.price_cents,
-        row_number() OVER (PARTITION BY user_id ORDER BY reason, score DESC, c.product_id)::INT AS rank
+        row_number()
+            OVER (PARTITION BY user_id ORDER BY reason, score DESC, c.product_id)::INT AS rank
     FROM unbought c
-    JOIN product_periods p ON p.product_id = c.product_id AND p.valid_from <= as_of AND as_of < p.until
+    JOIN product_periods p
+        ON p.product_id = c.product_id AND p.valid_from <= as_of AND as_of < p.until
     WHERE p.in_stock
     QUALIFY rank <= 5
 )
