@@ -1,8 +1,10 @@
 """Cleaning the clickstream: interactions, lateness, repeats and time windows."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,21 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
+def drop_nearby_repeats(events: DataFrame) -> DataFrame:
+    """Drop the repeats of an event that share an Arrow batch, without a shuffle.
+
+    Spark's streaming deduplication has no such step of its own, so a producer stuck resending one
+    event would send all of its traffic to a single task.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["event_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return events.mapInArrow(first_rows, events.schema)
+
+
 def with_watermark_on(rows: DataFrame, clock: Column, delay: timedelta) -> DataFrame:
     """Add a watermarked column that follows `clock`.
 
@@ -93,10 +110,12 @@ def watermark_event_time(events: DataFrame, delay: timedelta) -> DataFrame:
     """Put a watermark on `ts` that a device with a fast clock cannot drag forward.
 
     Events stamped later than they arrived bypass the watermark's bookkeeping. Otherwise one event
-    from next year would make Spark drop every honest event after it.
+    from next year would make Spark drop every honest event after it. Nearby repeats are dropped on
+    the way.
     """
     ahead = F.col("ts") > F.col("arrived_at")
-    return events.where(~ahead).withWatermark("ts", duration(delay)).union(events.where(ahead))
+    trusted, early = (drop_nearby_repeats(events.where(side)) for side in (~ahead, ahead))
+    return trusted.withWatermark("ts", duration(delay)).union(early)
 
 
 def windowed_activity(

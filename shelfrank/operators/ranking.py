@@ -16,7 +16,7 @@ from shelfrank.operators.events import USER_PRODUCT, first_purchases
 from shelfrank.operators.graph import both_directions
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import top_overall, top_per_group
-from shelfrank.operators.sessions import SESSION, first_products, with_session
+from shelfrank.operators.sessions import SESSION, first_products, product_visits
 
 COOCCURRENCE = "cooccurrence"
 TRENDING = "trending"
@@ -55,7 +55,7 @@ def basket_pairs(baskets: DataFrame) -> DataFrame:
 
 def pair_counts(interactions: DataFrame, gap: timedelta, basket_size: int) -> DataFrame:
     """`shared_sessions`: how many sessions hold both products among their first `basket_size`."""
-    products = first_products(with_session(interactions, gap), basket_size)
+    products = first_products(product_visits(interactions, gap), basket_size)
     baskets = products.groupBy(*SESSION).agg(F.collect_list("product_id").alias("basket"))
     pairs = basket_pairs(baskets).groupBy("product_a", "product_b")
     return pairs.agg(F.count("*").alias("shared_sessions"))

@@ -68,10 +68,25 @@ def sessionize(interactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     )
 
 
-def with_session(interactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Add `session_start`, which together with `user_id` identifies the row's session."""
+def _join_sessions(sliced: DataFrame, interactions: DataFrame, gap: timedelta) -> DataFrame:
     starts = chain_spans(activity_spans(interactions, gap), gap).select(*SESSION, "_slice")
-    return interactions.select("*", _slice(gap)).join(starts, ["user_id", "_slice"]).drop("_slice")
+    return sliced.join(starts, ["user_id", "_slice"]).drop("_slice")
+
+
+def with_session(interactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Add to distinct interactions `session_start`, which with `user_id` identifies a session."""
+    return _join_sessions(interactions.select("*", _slice(gap)), interactions, gap)
+
+
+def product_visits(interactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Per session, product and time slice: its first `ts` and `event_id`, and its `last_ts`.
+
+    Interactions may be repeated. They are reduced before they are matched to their sessions.
+    """
+    visits = interactions.groupBy("user_id", _slice(gap), "product_id").agg(
+        F.min(F.struct(*EVENT_ORDER)).alias("first"), F.max("ts").alias("last_ts")
+    )
+    return _join_sessions(visits.select("*", "first.*").drop("first"), interactions, gap)
 
 
 def first_products(touches: DataFrame, size: int) -> DataFrame:

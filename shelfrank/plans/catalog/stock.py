@@ -40,8 +40,8 @@ def stockout_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every period a product was sold out, with the interactions that met the empty shelf."""
     spells = materialize(sold_out_spells(read_product_changes(spark, data_dir)), "spells")
     ever_sold_out = spells.select("product_id").distinct()
-    events = read_clickstream(spark, data_dir)
-    touches = distinct_interactions(lookup_join(events, ever_sold_out, ["product_id"], "left_semi"))
+    touches = distinct_interactions(read_clickstream(spark, data_dir))
+    touches = lookup_join(touches, ever_sold_out, ["product_id"], "left_semi")
     spell = ["product_id", "valid_from"]
     demand = (
         join_periods(touches, spells, "product_id")
@@ -147,11 +147,8 @@ def product_alerts(
     """
     news = materialize(product_news(read_product_changes(spark, data_dir), drop_percent), "news")
     events = read_clickstream(spark, data_dir)
-    looks = lookup_join(
-        on_products(events, "view", "click").select(*USER_PRODUCT, "ts"),
-        news.select("product_id", "kind").distinct(),
-        ["product_id"],
-    ).distinct()
+    looks = on_products(events, "view", "click").select(*USER_PRODUCT, "ts").distinct()
+    looks = lookup_join(looks, news.select("product_id", "kind").distinct(), ["product_id"])
     next_news = asof_join(
         looks,
         news,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.cooccurrence import frequent_pairs, frequent_sets, frequent_successions
-from shelfrank.operators.events import interactions, is_type
+from shelfrank.operators.events import distinct_interactions, interactions, is_type
 from shelfrank.operators.graph import both_directions
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import top_per_group
@@ -18,7 +18,7 @@ from shelfrank.sources.readers import read_clickstream
 
 def _session_items(events: DataFrame, gap: timedelta) -> DataFrame:
     """Interactions with their session as the `basket` and their product as the `item`."""
-    return with_session(interactions(events), gap).select(
+    return with_session(distinct_interactions(events), gap).select(
         F.struct(*SESSION).alias("basket"), F.col("product_id").alias("item"), "ts", "event_type"
     )
 

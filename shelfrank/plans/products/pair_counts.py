@@ -9,7 +9,7 @@ from shelfrank.functions.time import shift
 from shelfrank.operators.events import EVENT_ORDER, interactions
 from shelfrank.operators.ordering import bounds
 from shelfrank.operators.ranking import basket_pairs
-from shelfrank.operators.sessions import SESSION, chain_spans, first_products, with_session
+from shelfrank.operators.sessions import SESSION, chain_spans, first_products, product_visits
 from shelfrank.session import materialize, work_folder
 from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
 from shelfrank.sources.loads import loads_from
@@ -50,8 +50,8 @@ class PairCounts:
         # Pairs are written last, so an interrupted merge is run again under the same number.
         batch = self.pairs.next_batch()
         gap = self.params.session_gap
-        touches = with_session(interactions(events, self.params.weights), gap)
-        loaded = self._summarize(touches, touches.withColumnRenamed("ts", "last_ts"))
+        visits = materialize(product_visits(interactions(events, self.params.weights), gap))
+        loaded = self._summarize(visits, visits)
 
         earliest, _ = bounds(loaded, "first_ts")
         stored = self.sessions.read(before=batch, matching=loaded.select("user_id"))

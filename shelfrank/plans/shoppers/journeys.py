@@ -43,7 +43,7 @@ def user_sessions(spark: SparkSession, data_dir: str, *, gap: timedelta = SESSIO
 def product_journeys(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Per session and viewed product: `viewed_at`, and whether `clicked`, then `purchased`."""
     journey = [*SESSION, "product_id"]
-    touches = with_session(interactions(events), gap).select(*journey, "ts", "event_type")
+    touches = with_session(distinct_interactions(events), gap).select(*journey, "ts", "event_type")
     touches = materialize(touches, "session-events")
     viewed = (
         touches.groupBy(*journey)

@@ -40,7 +40,7 @@ def automated_users(
     periods = events.groupBy("user_id", floor_time("ts", span)).count()
     suspects = periods.where(F.col("count") * 2 >= burst).select("user_id").distinct()
     suspects = materialize(suspects, "suspects")
-    suspect_events = dedup_events(lookup_join(events, suspects, ["user_id"], "left_semi"))
+    suspect_events = lookup_join(dedup_events(events), suspects, ["user_id"], "left_semi")
     peak = F.min(F.struct((-F.col("hits")).alias("lack"), "ts"))
     return (
         count_ahead(suspect_events, suspect_events, ["user_id"], "ts", span)

@@ -50,7 +50,7 @@ class ClickFeedback(StreamJob):
         return showings.unionByName(click_events(self.on_time(events)), allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
+        with cached(rows.distinct()) as rows:
             self.showings.write(rows.where(F.col("event_id").isNull()), batch)
             self.clicks.write(rows.where(F.col("event_id").isNotNull()), batch)
             earliest, latest = bounds(rows, "ts")

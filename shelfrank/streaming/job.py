@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.functions.time import HOUR, duration
 from shelfrank.operators.events import (
     dedup_events,
+    drop_nearby_repeats,
     interactions,
     split_late,
     watermark_event_time,
@@ -125,7 +126,8 @@ class StreamJob(ABC):
 
     def first_deliveries(self, events: DataFrame) -> DataFrame:
         """The stream without redeliveries. State follows the ingest clock, which can be trusted."""
-        timed = with_watermark_on(events, F.col("arrived_at"), self.timing.patience)
+        thinned = drop_nearby_repeats(events)
+        timed = with_watermark_on(thinned, F.col("arrived_at"), self.timing.patience)
         return dedup_events(timed).select(*events.columns)
 
     def on_time(self, events: DataFrame) -> DataFrame:
