@@ -8,9 +8,13 @@
    themselves. It reports how many links each text has and whom it is connected to, never the pairs.
 
 Nothing is capped. Counting the links among `n` different near copies takes `n * n` comparisons,
-but they are matrix products spread over many tasks.
+but they are matrix products spread over many tasks. Deduplication needs no counts. It first holds
+each block of a large home against one block only, and never again compares two texts that this has
+shown to be connected.
 """
 
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +35,8 @@ BLOCK_CHARS = 2 << 20
 _TEXTS_PER_BLOCK = 512
 _SHINGLES_PER_PRODUCT = 4096
 _LINK_SCHEMA = "source binary, target binary, links long"
+# How a text belongs to a home. Two of the core, or two guests, need not be compared there.
+_CORE, _RESIDENT, _GUEST = "core", "resident", "guest"
 
 
 def _digest(text: Column) -> Column:
@@ -66,22 +72,43 @@ def exact_similarities(texts: list[str], span: int) -> np.ndarray:
     return common / (sizes[:, None] + sizes - common)
 
 
+def _linked(tile: pa.Table, forest: Forest) -> np.ndarray:
+    return exact_similarities(tile["text"].to_pylist(), forest.words) >= forest.threshold
+
+
+def _anchors(linked: np.ndarray) -> np.ndarray:
+    """For each text, the first one that a chain of links connects it with."""
+    anchors, before = np.arange(len(linked)), None
+    while not np.array_equal(anchors, before):
+        before = anchors
+        anchors = anchors[np.where(linked, anchors, anchors[:, None]).min(1, initial=len(linked))]
+    return anchors
+
+
 def _verify(tile: pa.Table, forest: Forest) -> pa.Table:
     """Per linked text of a pair of blocks: its `links` there, and a text it is connected to."""
-    tile = tile.sort_by("digest")
-    linked = exact_similarities(tile["text"].to_pylist(), forest.words) >= forest.threshold
+    linked = _linked(tile, forest)
     if tile["low"][0] != tile["high"][0]:
         blocks = tile["block"].to_numpy()
         linked &= blocks[:, None] != blocks
-    anchors, before = np.arange(len(tile)), None
-    while not np.array_equal(anchors, before):
-        before = anchors
-        anchors = anchors[np.minimum(anchors, np.where(linked, anchors, len(tile)).min(axis=1))]
-    links = linked @ tile["copies"].to_numpy()
-    found = {"source": tile["digest"], "target": tile["digest"].take(anchors), "links": links}
+    links, digests = linked @ tile["copies"].to_numpy(), tile["digest"]
+    found = {"source": digests, "target": digests.take(_anchors(linked)), "links": links}
     return pa.table(found).filter(links > 0)
 
 
+def _find_core(tile: pa.Table, forest: Forest) -> pa.Table:
+    """The texts that are connected with the largest class within block 0 of their home."""
+    linked, first = _linked(tile, forest), np.flatnonzero(tile["block"].to_numpy() == 0)
+    in_core, pivot = np.zeros(len(tile), bool), 0
+    if len(first):
+        pivot = first[np.bincount(_anchors(linked[np.ix_(first, first)])).argmax()]
+        anchors = _anchors(linked)
+        in_core = (anchors == anchors[pivot]) & linked.any(axis=1)
+    targets = tile["digest"].take(np.full(len(tile), pivot))
+    found = {"source": tile["digest"], "target": targets, "links": in_core.astype(np.int64)}
+    return pa.table(found).filter(in_core)
+
+
 def _settle(leaves: DataFrame) -> DataFrame:
     """The `(node, digest)` of nodes with several texts, and each text's `home`.
 
@@ -105,31 +132,67 @@ def _visits(members: DataFrame) -> DataFrame:
     return met.select("digest", F.col("host").alias("home")).distinct()
 
 
-def _tiles(residents: DataFrame, visits: DataFrame, block_chars: int) -> DataFrame:
-    """Each text once per pair of blocks `(home, low, high)` in which it is to be compared.
-
-    Residents meet all blocks of their home; visitors meet only the blocks of its residents. So no
-    two texts are compared twice.
-    """
-    is_resident = F.col("is_resident")
-    visitors = lookup_join(visits, residents.drop("home"), ["digest"])
-    seats = residents.withColumn("is_resident", F.lit(True)).unionByName(
-        visitors.withColumn("is_resident", F.lit(False))
-    )
+def _in_blocks(seats: DataFrame, block_chars: int) -> DataFrame:
+    """Add each seat's `block`, and its home's number of blocks of each kind, which come in turn."""
     least = max(1, block_chars // _TEXTS_PER_BLOCK)
     room = F.least(F.greatest("chars", F.lit(least)), F.lit(block_chars))
-    sizes = seats.groupBy("home").agg(
-        F.ceil(F.sum(F.when(is_resident, room).otherwise(0)) / block_chars).alias("own"),
-        F.ceil(F.sum(F.when(is_resident, 0).otherwise(room)) / block_chars).alias("guest"),
-    )
-    own, guest, lot = F.col("own"), F.col("guest"), F.xxhash64("digest")
-    block = F.when(is_resident, F.pmod(lot, own)).otherwise(own + F.pmod(lot, guest))
-    partners = F.sequence(F.lit(0), F.when(is_resident, own + guest).otherwise(own) - 1)
-    return (
-        lookup_join(seats, sizes, ["home"])
-        .select("home", "digest", "copies", "text", block.alias("block"), F.explode(partners))
-        .withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")})
+    counts, block, start = [], F.lit(None), F.lit(0)
+    for kind in (_CORE, _RESIDENT, _GUEST):
+        is_kind = F.col("kind") == kind
+        counts.append(F.ceil(F.sum(F.when(is_kind, room).otherwise(0)) / block_chars).alias(kind))
+        block = F.when(is_kind, start + F.pmod(F.xxhash64("digest"), kind)).otherwise(block)
+        start += F.col(kind)
+    sized = lookup_join(seats, seats.groupBy("home").agg(*counts), ["home"])
+    return sized.withColumn("block", block)
+
+
+def _compare(
+    blocked: DataFrame, first: Column, end: Column, compare: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """Run `compare` on each block together with each block from `first` to before `end`."""
+    partners = F.explode(F.when(first < end, F.sequence(first, end - 1))).alias("partner")
+    found = (
+        blocked.select("home", "digest", "copies", "text", "block", partners)
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .groupBy("home", "low", "high")
+        .applyInArrow(lambda tile: compare(tile.sort_by("digest")), _LINK_SCHEMA)
     )
+    return materialize(found, "links")
+
+
+def _links(
+    texts: DataFrame, visits: DataFrame, forest: Forest, block_chars: int, count_all: bool
+) -> DataFrame:
+    """Enough links to connect every class; with `count_all`, each link is counted exactly once."""
+    guests = lookup_join(visits, texts.drop("home"), ["digest"]).withColumn("kind", F.lit(_GUEST))
+    seats, known = texts.withColumn("kind", F.lit(_RESIDENT)), []
+    core, own, kind = F.col(_CORE), F.col(_CORE) + F.col(_RESIDENT), F.col("kind")
+    if not count_all:
+        large, is_first = _in_blocks(seats, block_chars).where(own > 2), F.col("block") == 0
+        reach = is_first.cast("long"), F.when(is_first, own).otherwise(1)
+        known.append(_compare(large, *reach, partial(_find_core, forest=forest)))
+        cores = known[0].select(F.col("source").alias("digest"), F.lit(_CORE).alias("kind"))
+        seats = lookup_join(texts, cores.distinct(), ["digest"], "left").fillna({"kind": _RESIDENT})
+    first = F.when(kind == _CORE, core).otherwise(0)
+    end = F.when(kind == _GUEST, own).otherwise(own + F.col(_GUEST))
+    blocked = _in_blocks(seats.unionByName(guests), block_chars)
+    found = _compare(blocked, first, end, partial(_verify, forest=forest))
+    return reduce(DataFrame.union, known, found)
+
+
+def _candidates(
+    docs: DataFrame, sketches: DataFrame, texts: DataFrame, forest: Forest
+) -> tuple[DataFrame, DataFrame]:
+    """Each text that shares a trie node with another, in full and with its home; and the visits."""
+    depth = forest.matching_depth(dict(texts.groupBy("probe_depth").count().collect()))
+    leaves = forest.shared_nodes(sketches.select("digest", "paths").distinct(), depth)
+    members = _settle(materialize(leaves, "leaves"))
+    homes = lookup_join(members.select("digest", "home").distinct(), texts, ["digest"])
+    key = F.struct("doc_id", "digest").alias("key")
+    homes = materialize(homes.select(key, "home", "copies"), "homes")
+    fetched = attach(docs.select(key, "text"), homes, ["key"]).distinct()
+    fetched = fetched.selectExpr("key.digest", "home", "copies", "text", "length(text) AS chars")
+    return materialize(fetched, "candidates"), materialize(_visits(members), "visits")
 
 
 class _Classes(NamedTuple):
@@ -139,9 +202,8 @@ class _Classes(NamedTuple):
     linked: DataFrame
 
 
-def _find_classes(docs: DataFrame, forest: Forest, block_chars: int) -> _Classes:
+def _find_classes(docs: DataFrame, forest: Forest, block_chars: int, count_all: bool) -> _Classes:
     text = F.col("text")
-    key = F.struct("doc_id", "digest")
     keyed = docs.select("doc_id", _digest(text).alias("digest"), whole_text(text).alias("text"))
     sketches = keyed.withColumn("sketch", forest.sketch(text))
     sketches = materialize(sketches.select("doc_id", "digest", "sketch.*"), "sketches")
@@ -150,22 +212,7 @@ def _find_classes(docs: DataFrame, forest: Forest, block_chars: int) -> _Classes
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
     texts = materialize(texts, "texts")
-
-    depth = forest.matching_depth(dict(texts.groupBy("probe_depth").count().collect()))
-    leaves = forest.shared_nodes(worded.select("digest", "paths").distinct(), depth)
-    members = _settle(materialize(leaves, "leaves"))
-
-    homes = lookup_join(members.select("digest", "home").distinct(), texts, ["digest"])
-    homes = materialize(homes.select(key.alias("key"), "home", "copies"), "candidates")
-    residents = attach(keyed.select(key.alias("key"), "text"), homes, ["key"]).distinct()
-    residents = residents.select("key.digest", "home", "copies", "text")
-    residents = materialize(residents.withColumn("chars", F.length("text")), "residents")
-    found = (
-        _tiles(residents, materialize(_visits(members), "visits"), block_chars)
-        .groupBy("home", "low", "high")
-        .applyInArrow(lambda tile: _verify(tile, forest), _LINK_SCHEMA)
-    )
-    found = materialize(found, "links")
+    found = _links(*_candidates(keyed, worded, texts, forest), forest, block_chars, count_all)
 
     near = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
     labels = lookup_join(near, connected_components(near, found), ["node"])
@@ -175,7 +222,7 @@ def _find_classes(docs: DataFrame, forest: Forest, block_chars: int) -> _Classes
         .withColumn("label", F.coalesce("label", "digest"))
         .where(F.col("n_links") > 0)
     )
-    leaders = linked.groupBy("label").agg(F.min(key).alias("leader"))
+    leaders = linked.groupBy("label").agg(F.min(F.struct("doc_id", "digest")).alias("leader"))
     linked = lookup_join(linked, leaders, ["label"]).select("digest", "n_links", "leader")
     return _Classes(sketches.select("doc_id", "digest"), materialize(linked, "classes"))
 
@@ -195,7 +242,7 @@ def similarity_classes(
     are ignored. A task compares about twice `block_chars` characters at a time.
     """
     narrow = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
-    rows, linked = _find_classes(narrow, forest, block_chars)
+    rows, linked = _find_classes(narrow, forest, block_chars, count_all=True)
     is_alone = F.col("n_links").isNull()
     return attach(rows, linked, ["digest"], "left").select(
         "doc_id",
@@ -216,7 +263,7 @@ def drop_near_duplicates(
     If several rows have that id and text, any one of them stays.
     """
     narrow = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
-    linked = _find_classes(narrow, forest, block_chars).linked
+    linked = _find_classes(narrow, forest, block_chars, count_all=False).linked
     digest = _digest(docs[text]).alias("digest")
     row = F.struct("*").alias("row")
     alone = attach(docs.select(row, digest), linked.select("digest"), ["digest"], "left_anti")

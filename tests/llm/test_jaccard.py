@@ -59,6 +59,12 @@ def test_classes_and_links_match_brute_force(spark, block_chars):
     assert rows(found) == brute_force(dict(enumerate(texts)))
 
 
+def test_deduplication_keeps_the_same_classes_without_comparing_every_pair(spark):
+    texts = corpus()
+    kept = drop_near_duplicates(documents(spark, texts), block_chars=10_000)
+    assert rows(kept, "doc_id") == sorted({row[1:2] for row in brute_force(dict(enumerate(texts)))})
+
+
 def test_a_lower_threshold_shortens_the_prefix_and_stays_complete(spark):
     texts, forest = corpus()[200:], Forest(threshold=0.5)
     assert forest.matching_depth({}) == 2
