@@ -27,9 +27,10 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop texts that are not confidently in one of the languages that `docs` are labelled with.
 
     A row is judged by its text alone, so one with a null language can stay, and repeated rows
-    share their fate. Texts without a letter go. If no row has a language, none can be confirmed.
+    share their fate. Texts without a letter go. If no language can be learnt, all rows stay.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
