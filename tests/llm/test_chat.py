@@ -54,7 +54,8 @@ def test_any_text_and_role_reads_back(spark):
         [(draw.choice(roles), "".join(draw.choices(pieces, k=n % 9))) for _ in range(1 + n % 7)]
         for n in range(300)
     ]
-    conversations += [[("user", "?"), ("assistant", "</s>")] * 6000, [("assistant", "\\<s>" * 99_999)]]
+    conversations += [[("user", "?"), ("assistant", "</s>")] * 6000]
+    conversations += [[("assistant", "\\<s>" * 99_999)]]
     audit = audit_conversations(format_conversations(table(spark, conversations)))
     assert rows(audit, *DIGESTS) == [(n, *digests(turns)) for n, turns in enumerate(conversations)]
 

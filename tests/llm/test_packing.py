@@ -63,7 +63,8 @@ def test_a_piece_is_cut_only_beyond_the_slack():
 
 def test_the_order_of_a_tasks_rows_changes_nothing(spark):
     docs = tokenized(spark, range(0, 900, 7))
-    forward, backward = (docs.coalesce(1).sortWithinPartitions(F.col("doc_id") * n) for n in (1, -1))
+    orders = F.asc("doc_id"), F.desc("doc_id")
+    forward, backward = (docs.coalesce(1).sortWithinPartitions(order) for order in orders)
     assert rows(pack_documents(forward)) == rows(pack_documents(backward))
 
 

@@ -98,7 +98,7 @@ def test_a_stratum_whose_good_texts_look_like_junk_is_spared(spark):
     assert rules.certificates["code"].cutoffs == rules.pooled.cutoffs == {}
 
     cases = [("news", 2), ("news", 80), ("code", 80), (None, 80)]
-    fresh = [(n, marked(5000 + n, symbols), lang, "mine") for n, (lang, symbols) in enumerate(cases)]
+    fresh = [(n, marked(5000 + n, count), lang, "mine") for n, (lang, count) in enumerate(cases)]
     docs = spark.createDataFrame(fresh, "doc_id long, text string, lang string, kept string")
     assert rows(keep_good(docs, rules), "doc_id", "kept") == [(0, "mine"), (2, "mine"), (3, "mine")]
     assert rows(judge_quality(docs, rules).where("not kept"), "broken_rule") == [

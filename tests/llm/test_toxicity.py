@@ -25,7 +25,8 @@ def biased_labels(spark):
 
 
 def scores(spark, model, texts):
-    return [row[1] for row in rows(score_toxicity(documents(spark, texts), model), "doc_id", "score")]
+    scored = score_toxicity(documents(spark, texts), model)
+    return [score for _, score in rows(scored, "doc_id", "score")]
 
 
 def test_the_penalty_clears_neutral_mentions_and_keeps_insults(spark):

@@ -31,8 +31,8 @@ def test_the_trie_agrees_with_a_scan():
 def test_urls_are_split_and_judged(spark):
     deep = "/fr/" + "a/" * 100_000
     cases = [
-        ("https://Blog.EXAMPLE.com/en/1?x=/", "blog.example.com", "/en/1", "example.com/en/", BLOCK),
-        ("http://m.www.example.com/en/#a", "m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        ("https://M.EXAMPLE.com/en/1?x=/", "m.example.com", "/en/1", "example.com/en/", BLOCK),
+        ("x://m.www.example.com/en/#a", "m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
         ("http://example.com/en", "example.com", "/en", "com/", ALLOW),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", ALLOW),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", ALLOW),
@@ -41,7 +41,8 @@ def test_urls_are_split_and_judged(spark):
         (f"ftp://net{deep}", "net", deep, "net/fr/", BLOCK),
         *[(url, "", "", None, ALLOW) for url in (None, None, "", "a.net/es/")],
     ]
-    table = spark.createDataFrame([(n, case[0]) for n, case in enumerate(cases)], "n int, url string")
+    urls = [(n, case[0]) for n, case in enumerate(cases)]
+    table = spark.createDataFrame(urls, "n int, url string")
     judged = judge_urls(table.withColumn("rule", F.lit(1)), URL_RULES)
     found = rows(judged, "n", "url", "host", "path", "rule", "verdict")
     assert found == [(n, *case) for n, case in enumerate(cases)]

@@ -26,7 +26,7 @@ def nameless_page(n: int) -> tuple[str, str]:
     title, lines = prose(4, n), [prose(3 if n == 1 else 60, 100 * n + k) for k in range(1 + n % 4)]
     offer = f"<table><tr><td>{prose(8, n + 1)}</table>" if n % 3 == 0 else ""
     html = (
-        f"<div><h1>The Daily</h1><a href=/>Home</a> <a href=/{n}>{prose(30, n + 2)}</a></div>{offer}"
+        f"<div><h1>Daily</h1><a href=/>Home</a> <a href=/{n}>{prose(30, n + 2)}</a></div>{offer}"
         f"<div><h1>{title}</h1><div>{''.join(f'<p>{line}' for line in lines)}"
         f"<p>Thanks for reading.</div><div><ul><li>{prose(15, n + 3)}</ul></div></div>"
         f"<div>Page built in {n} ms</div>"
@@ -96,7 +96,8 @@ def test_tree_matching_prefers_the_larger_subtree_and_keeps_order():
 @pytest.mark.parametrize("hints", [True, False])
 def test_any_tag_soup_parses(hints):
     draw = random.Random(0)
-    pieces = "<p> </p> <div> </div> <li> <td> <tr> <a> </a> <nav> <main> </b> < > =\" <!-- x &".split()
+    pieces = '<p> </p> <div> </div> <li> <td> <tr> <a> </a> <nav> <main> </b> < > =" <!-- x &'
+    pieces = pieces.split()
     for _ in range(2000):
         page = Page("".join(draw.choices(pieces, k=30)), hints)
         assert align(page.layout, page.layout) == list(range(len(page.layout)))
