@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from shelfrank.functions.time import Instant, epoch_micros, floor_time, instant, micros, shift
 from shelfrank.operators.ordering import TIME_SLICE
 
+# A slice of one key with more rows than this is shared out among tasks.
+ROWS_PER_TASK = 1_000_000
+# Only so many slices can each hold over a thousandth of all rows.
+_MOST_CROWDED_SLICES = 1000
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -36,12 +41,14 @@ def accumulate_until(
     value: Column,
     combine: Callable[[Column | str], Column],
     name: str,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add to each row `value` combined over its key's marks at or before its position.
 
     Positions are integers. `combine` must be associative, like `max`, `min` or `sum`; a row with
     no such mark gets null. Rows and marks are sorted together rather than paired, within slices
-    of `slice_width` positions. Each slice is first handed the total of all earlier ones.
+    of `slice_width` positions. Each slice is first handed the total of all earlier ones. The rows
+    of a crowded slice are dealt to several tasks, each of which gets a copy of its marks.
     """
 
     def placed(frame: DataFrame, at: Column) -> DataFrame:
@@ -59,20 +66,33 @@ def accumulate_until(
         .groupBy(*keys, "_slice", "_position")
         .agg(combine(value).alias(name))
     )
-    asked_slices = questions.select(*keys, "_slice", "_asks").distinct()
+    asked_slices = questions.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"))
     slice_totals = points.groupBy(*keys, "_slice").agg(combine(name).alias(name))
     carried_in = running(
-        asked_slices.unionByName(slice_totals, allowMissingColumns=True),
+        asked_slices.select(*keys, "_slice", (F.col("_rows") > 0).alias("_asks")).unionByName(
+            slice_totals, allowMissingColumns=True
+        ),
         keys,
         "_slice",
         F.asc_nulls_last("_asks"),
     ).where(F.col(name).isNotNull())
 
-    everything = questions.unionByName(points, allowMissingColumns=True).unionByName(
-        carried_in, allowMissingColumns=True
+    place = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys], "_slice")
+    crowded = (
+        asked_slices.where(F.col("_rows") > rows_per_task)
+        .orderBy(F.desc("_rows"), place)
+        .limit(_MOST_CROWDED_SLICES)
+        .agg(F.map_from_entries(F.collect_list(F.struct(place, "_rows"))))
+        .scalar()
     )
+    shards = F.ceil(F.coalesce(F.try_element_at(crowded, place), F.lit(1)) / rows_per_task)
+    dealt = questions.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), shards))
+    copied = points.unionByName(carried_in, allowMissingColumns=True).withColumn("_shard", shards)
+    copied = copied.withColumn("_shard", F.explode_outer(F.sequence(F.lit(0), F.col("_shard") - 1)))
+    everything = dealt.unionByName(copied, allowMissingColumns=True)
     order = F.asc_nulls_first("_position"), F.asc_nulls_first("_asks")
-    return running(everything, [*keys, "_slice"], *order).drop("_slice", "_position")
+    answered = running(everything, [*keys, "_slice", "_shard"], *order)
+    return answered.drop("_slice", "_shard", "_position")
 
 
 def asof_join(
@@ -86,6 +106,7 @@ def asof_join(
     name: str,
     combine: Callable[[Column | str], Column] = F.max,
     forward: bool = False,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add to each row the greatest `value` among its key's marks at or before `at`.
 
@@ -103,6 +124,7 @@ def asof_join(
         value=value,
         combine=combine,
         name=name,
+        rows_per_task=rows_per_task,
     )
 
 
