@@ -3,16 +3,18 @@
 See Hu, Koren and Volinsky, "Collaborative filtering for implicit feedback datasets" (ICDM 2008).
 """
 
+import math
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import norm
 from shelfrank.operators.events import USER_PRODUCT, before, distinct_interactions
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.session import materialize, shuffle_width, work_folder
 from shelfrank.settings import AS_OF
@@ -22,19 +24,27 @@ from shelfrank.sources.tables import write_version
 # A task scores up to about this many shoppers against this many products at a time.
 BLOCK_SIZE = 16_384
 
+# The number of product clusters that a shopper is scored on.
+DEFAULT_PROBES = 6
+
 # The matrix of scores is built for this many shoppers at a time, so that it fits a CPU cache.
 _SHOPPERS_PER_STEP = 32
 
+# These are fixed, so that the factors depend on the data and not on the cluster.
+_ID_BUCKETS = 4096
+_LEAST_ALS_BLOCKS, _RATINGS_PER_ALS_BLOCK = 8, 5_000_000
+_CLUSTERING_PASSES = 4
+
 _SCORES = pa.schema({"user_id": pa.int64(), "product_id": pa.int64(), "score": pa.float64()})
 
 
 def _numbered(ratings: DataFrame, key: str) -> DataFrame:
     """A distinct 32-bit `id` for each value of `key`, as ALS needs, handed out bucket by bucket."""
-    buckets = shuffle_width(ratings.sparkSession)
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(key), F.lit(_ID_BUCKETS))
     place = F.row_number().over(Window.partitionBy(bucket).orderBy(key))
     keys = ratings.select(key).distinct()
-    return materialize(keys.withColumn("id", (place.cast("bigint") * buckets + bucket).cast("int")))
+    number = place.cast("bigint") * _ID_BUCKETS + bucket
+    return materialize(keys.withColumn("id", number.cast("int")))
 
 
 def learn_factors(ratings: DataFrame, rank: int = 32) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +58,7 @@ def learn_factors(ratings: DataFrame, rank: int = 32) -> tuple[DataFrame, DataFr
         .join(products.withColumnRenamed("id", "item"), "product_id")
         .select("user", "item", F.log1p("weight").cast("float").alias("rating"))
     )
-    blocks = ratings.sparkSession.sparkContext.defaultParallelism
+    blocks = max(_LEAST_ALS_BLOCKS, ratings.count() // _RATINGS_PER_ALS_BLOCK)
     model = ALS(
         rank=rank,
         implicitPrefs=True,
@@ -66,7 +76,7 @@ def learn_factors(ratings: DataFrame, rank: int = 32) -> tuple[DataFrame, DataFr
 
 
 def _best_in_blocks(
-    visits: DataFrame, products: DataFrame, touched: DataFrame, count: int, shards: int
+    visits: DataFrame, products: DataFrame, touched: DataFrame, count: int, block_size: int
 ) -> DataFrame:
     """For each visit of a shopper to a `block`, their `count` best untouched products in it."""
 
@@ -100,63 +110,106 @@ def _best_in_blocks(
         return pa.table(columns, schema=_SCORES)
 
     tile, width = ["block", "shard"], shuffle_width(visits.sparkSession)
-    shoppers = visits.join(touched, ["user_id", "block"], "left").withColumns(
-        {
-            "shard": F.pmod(F.hash("user_id"), F.lit(shards)),
-            "touched": F.coalesce("touched", F.array()),
-        }
+    crowds = visits.groupBy("block").agg(F.ceil(F.count("*") / block_size).alias("shards"))
+    shoppers = (
+        lookup_join(visits, crowds, ["block"])
+        .join(touched, ["user_id", "block"], "left")
+        .withColumn("shard", F.pmod(F.xxhash64("user_id"), "shards"))
+        .select(*tile, "user_id", "features", F.coalesce("touched", F.array()).alias("touched"))
     )
-    blocks = products.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    blocks = products.join(crowds, "block").withColumn("shard", each_shard).drop("shards")
     tiles = shoppers.repartition(width, *tile).groupBy(*tile)
     tiles = tiles.cogroup(blocks.repartition(width, *tile).groupBy(*tile))
     return tiles.applyInArrow(multiply, "user_id bigint, product_id bigint, score double")
 
 
+def _nearest_centre(centres: np.ndarray) -> Column:
+    @F.pandas_udf("long")
+    def nearest(features: pd.Series) -> pd.Series:
+        halves = (centres**2).sum(axis=1) / 2
+        return features.map(lambda vector: (centres @ vector - halves).argmax())
+
+    return nearest("features")
+
+
+def cluster_products(products: DataFrame, block_size: int) -> DataFrame:
+    """Add a `block`: one of about the square root of their number, by k-means on `features`.
+
+    A cluster of more than `block_size` products is cut into several blocks.
+    """
+    wanted = math.ceil(math.sqrt(products.count()))
+    seeds = products.orderBy(F.xxhash64("product_id")).take(wanted)
+    if not seeds:
+        return products.withColumn("block", F.lit(0).cast("bigint"))
+    centres = np.array([seed.features for seed in seeds])
+    for _ in range(_CLUSTERING_PASSES):
+        _, _, centres = _block_centres(products.withColumn("block", _nearest_centre(centres)))
+    clustered = materialize(products.withColumn("cluster", _nearest_centre(centres)))
+    parts = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / block_size).alias("parts"))
+    block = F.col("cluster") + wanted * F.pmod(F.xxhash64("product_id"), "parts")
+    blocked = lookup_join(clustered, parts, ["cluster"]).withColumn("block", block)
+    return materialize(blocked.drop("cluster", "parts"), "product-blocks")
+
+
+def _block_centres(products: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number, size and mean vector of each block, rounded so that summing order is moot."""
+    means = (
+        products.select("block", F.posexplode("features"))
+        .groupBy("block", "pos")
+        .agg(F.count("*").alias("members"), F.round(F.avg("col"), 6).alias("centre"))
+        .toPandas()
+    )
+    sizes = means.groupby("block").members.max()
+    centres = means.pivot(index="block", columns="pos", values="centre")
+    return sizes.index.to_numpy(), sizes.to_numpy(), centres.to_numpy()
+
+
+def plan_visits(
+    users: DataFrame, products: DataFrame, touches: DataFrame, count: int, probes: int
+) -> DataFrame:
+    """Each shopper once per `block` to be scored on: the `probes` whose centres score best.
+
+    More follow for as long as those might not hold `count` products that the shopper never touched.
+    """
+    blocks, sizes, centres = _block_centres(products)
+
+    @F.pandas_udf("array<long>")
+    def best_blocks(features: pd.Series, needs: pd.Series) -> pd.Series:
+        def choose(taste: np.ndarray, need: int) -> np.ndarray:
+            order = np.argsort(-(centres @ taste), kind="stable")
+            return blocks[order[: max(probes, np.searchsorted(sizes[order].cumsum(), need) + 1)]]
+
+        return pd.Series(map(choose, features, needs))
+
+    needs = users.join(touches.groupBy("user_id").count(), "user_id", "left").fillna({"count": 0})
+    chosen = best_blocks.asNondeterministic()("features", F.col("count") + count)
+    listed = needs.select(*users.columns, chosen.alias("blocks"))
+    return listed.select(*users.columns, F.explode("blocks").alias("block"))
+
+
 def top_untouched(
     users: DataFrame,
     products: DataFrame,
     touches: DataFrame,
     count: int,
+    probes: int = DEFAULT_PROBES,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Each shopper's `count` untouched products of greatest inner product, exactly.
+    """Each shopper's `count` untouched products of greatest inner product in their best clusters.
 
-    Products are cut into blocks of falling vector length. Everyone is scored on the first block,
-    and after that only on the blocks whose vectors are long enough to beat their list so far
-    (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015).
+    The work per shopper grows with the square root of the catalog.
     """
-    by_length = products.withColumn("length", norm("features")).repartitionByRange(
-        products.count() // block_size + 1, F.desc("length"), "product_id"
-    )
-    products = materialize(by_length.withColumn("block", F.spark_partition_id()), "product-blocks")
-    shards = max(users.count() // block_size, shuffle_width(users.sparkSession))
-    touched = materialize(
-        touches.join(products, "product_id")
+    products = cluster_products(products, block_size)
+    visits = materialize(plan_visits(users, products, touches, count, probes), "visits")
+    touched = (
+        lookup_join(touches, products.select("product_id", "block"), ["product_id"])
         .groupBy("user_id", "block")
-        .agg(F.collect_list("product_id").alias("touched")),
-        "touched",
-    )
-
-    def best(scores: DataFrame) -> DataFrame:
-        return top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], count)
-
-    first_block, later_blocks = products.where("block = 0"), products.where("block > 0")
-    everyone = users.withColumn("block", F.lit(0))
-    first = materialize(best(_best_in_blocks(everyone, first_block, touched, count, shards)))
-    reaches = later_blocks.groupBy("block").agg(F.max("length").alias("reach"))
-    bars = first.where(F.col("rank") == count).select("user_id", F.col("score").alias("bar"))
-
-    def may_win(block: Column) -> Column:
-        return F.col("bar").isNull() | (block["reach"] * F.col("length") >= F.col("bar"))
-
-    visits = (
-        users.join(bars, "user_id", "left")
-        .withColumn("length", norm("features"))
-        .withColumn("blocks", reaches.agg(F.collect_list(F.struct("block", "reach"))).scalar())
-        .select(*users.columns, F.explode(F.filter("blocks", may_win)["block"]).alias("block"))
+        .agg(F.collect_list("product_id").alias("touched"))
     )
-    rest = _best_in_blocks(visits, later_blocks, touched, count, shards)
-    return best(first.drop("rank").union(rest)).select("user_id", "rank", "product_id", "score")
+    scores = _best_in_blocks(visits, products, touched, count, block_size)
+    best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], count)
+    return best.select("user_id", "rank", "product_id", "score")
 
 
 def factor_recommendations(
@@ -165,6 +218,7 @@ def factor_recommendations(
     *,
     as_of: datetime = AS_OF,
     count: int = 10,
+    probes: int = DEFAULT_PROBES,
     folder: str | None = None,
 ) -> DataFrame:
     """Learn tastes from the interactions before `as_of`, and recommend untouched products."""
@@ -174,4 +228,5 @@ def factor_recommendations(
     users, products = learn_factors(ratings)
     users = write_version(users, f"{folder}/user_factors")
     products = write_version(products, f"{folder}/product_factors")
-    return write_version(top_untouched(users, products, ratings, count), f"{folder}/factor_lists")
+    lists = top_untouched(users, products, ratings, count, probes)
+    return write_version(lists, f"{folder}/factor_lists")

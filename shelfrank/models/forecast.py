@@ -15,13 +15,10 @@ from shelfrank.session import materialize
 from shelfrank.settings import AS_OF
 from shelfrank.sources.readers import read_clickstream
 
-# Days longer ago than this have faded too far to count.
-_MEMORY_DAYS = 364
-
 
 def shop_volume(totals: dict[date, int], first_day: date, day: date, fading: float) -> float:
     """The faded mean of the daily `totals` before `first_day`, on the weekday of `day` if known."""
-    known_days = min((first_day - min(totals, default=first_day)).days, _MEMORY_DAYS)
+    known_days = (first_day - min(totals, default=first_day)).days
     weights = {first_day - age * DAY: fading**age for age in range(1, known_days + 1)}
     weights = {past: w for past, w in weights.items() if past.weekday() == day.weekday()} or weights
     if not weights:
@@ -48,8 +45,8 @@ def demand_forecast(
     )
 
     past = daily.where(F.col("day") < first_day)
-    age = F.least(F.datediff(F.lit(first_day), "day"), F.lit(_MEMORY_DAYS + 1))
-    totals = dict(past.groupBy(F.date_sub(F.lit(first_day), age)).sum("count").collect())
+    age = F.datediff(F.lit(first_day), "day")
+    totals = dict(past.groupBy("day").sum("count").collect())
     faded_total = sum(
         count * fading ** (first_day - day).days for day, count in sorted(totals.items())
     )

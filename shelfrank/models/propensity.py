@@ -14,18 +14,18 @@ from shelfrank.sources.readers import read_clickstream
 PROPENSITY_AS_OF = datetime(2024, 1, 24, tzinfo=UTC)
 
 _FEATURES = ("views", "clicks", "purchases", "active_days", "idle_days")
-_LOOKBACK_DAYS = 14
 
 
-def shopper_examples(events: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
+def shopper_examples(
+    events: DataFrame, cutoff: datetime, horizon: timedelta, lookback: timedelta
+) -> DataFrame:
     """Per shopper known at `cutoff`: features from before it, and whether they `purchased` after.
 
-    Features cover a fixed number of days, so they mean the same at any cutoff.
+    Features cover a fixed `lookback`, so they mean the same at any cutoff.
     """
-    recent = within("ts", cutoff - _LOOKBACK_DAYS * DAY, cutoff)
+    recent = within("ts", cutoff - lookback, cutoff)
     age = elapsed("ts", cutoff, DAY)
-    day_bit = F.when(recent, F.pow(F.lit(2), F.ceil(age)).cast("bigint")).otherwise(0)
-    idle_days = F.min(F.when(recent, age).otherwise(_LOOKBACK_DAYS))
+    idle_days = F.min(F.when(recent, age).otherwise(lookback / DAY))
     return (
         distinct_interactions(before(events, cutoff + horizon))
         .groupBy("user_id")
@@ -33,7 +33,7 @@ def shopper_examples(events: DataFrame, cutoff: datetime, horizon: timedelta) ->
             F.log1p(F.count_if(recent & is_type("view"))).alias("views"),
             F.log1p(F.count_if(recent & is_type("click"))).alias("clicks"),
             F.log1p(F.count_if(recent & is_type("purchase"))).alias("purchases"),
-            F.log1p(F.bit_count(F.bit_or(day_bit))).alias("active_days"),
+            F.log1p(F.count_distinct(F.when(recent, F.ceil(age)))).alias("active_days"),
             F.log1p(idle_days).alias("idle_days"),
             F.bool_or(is_type("purchase") & (F.col("ts") >= instant(cutoff))).alias("purchased"),
             F.min("ts").alias("first_ts"),
@@ -48,12 +48,16 @@ def purchase_propensity(
     *,
     as_of: datetime = PROPENSITY_AS_OF,
     horizon: timedelta = WEEK,
+    lookback: timedelta = 2 * WEEK,
 ) -> DataFrame:
-    """Predict who buys in the week from `as_of`, having learned from the week before it."""
+    """Predict who buys in the week from `as_of`, having learned from the week before it.
+
+    A shopper is described by their activity in the `lookback` before each of the two weeks.
+    """
     events = read_clickstream(spark, data_dir)
-    training = materialize(shopper_examples(events, as_of - horizon, horizon), "shopper-examples")
+    training = materialize(shopper_examples(events, as_of - horizon, horizon, lookback))
     model = fit_logistic(training, _FEATURES, "purchased")
     scored = with_probability(
-        shopper_examples(events, as_of, horizon), model, "purchase_probability"
+        shopper_examples(events, as_of, horizon, lookback), model, "purchase_probability"
     )
     return scored.select("user_id", "purchased", "purchase_probability")

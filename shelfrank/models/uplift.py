@@ -7,7 +7,9 @@ products did on the same days. This is an estimate from observation, not an expe
 else changed for just those products on just those days is credited to the promotion.
 """
 
+import json
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,20 +33,27 @@ from shelfrank.operators.promotions import price_timeline, rule_book
 from shelfrank.session import cached, materialize
 from shelfrank.sources.readers import read_clickstream, read_product_changes, read_promo_rules
 
-_FACTORS = ["day", "price_band", "rule_id"]
+# The factors whose levels stay few however long the shop trades, and all factors.
+_OFFER_FACTORS = ["price_band", "rule_id"]
+_FACTORS = ["day", *_OFFER_FACTORS]
 # List prices within about 10% of each other share a band.
 _BAND_WIDTH = math.log(1.1)
 # Fitting ends once no effect changes by more than about this fraction.
 _SETTLED_CHANGE = 0.005
+_PASSES_REMEMBERED = 6
 _Z_95 = 1.96
 
 
 def _priced_periods(product_changes: DataFrame, promo_rules: DataFrame) -> DataFrame:
-    """The price timeline, with the `price_band` of each list price around the product's mean."""
+    """The price timeline, with the `price_band` of each list price around the product's mean.
+
+    Periods without a positive price have a band of their own.
+    """
     timeline = price_timeline(product_changes, rule_book(promo_rules))
-    timeline = materialize(timeline.where(F.col("price_cents") > 0), "timeline")
+    timeline = materialize(timeline, "timeline")
     usual = timeline.groupBy("product_id").agg(F.avg(F.log("price_cents")).alias("usual"))
     band = F.round((F.log("price_cents") - F.col("usual")) / _BAND_WIDTH).cast("int")
+    band = F.coalesce(band.cast("string"), F.lit("none"))
     return lookup_join(timeline, usual, ["product_id"]).select(
         "product_id", "valid_from", "valid_to", "rule_id", band.alias("price_band")
     )
@@ -100,63 +109,103 @@ def _level(factor: str) -> Column:
 
 def _of_level(values: pd.Series, factor: str) -> Column:
     """The value for the row's level of a factor; 0 if it has none."""
-    own = values.filter(like=f"{factor}=")
-    table = F.map_from_arrays(F.lit(own.index.tolist()), F.lit(own.tolist()))
-    return F.coalesce(
-        F.try_element_at(table.cast("map<string, double>"), _level(factor)), F.lit(0.0)
-    )
+    own = json.dumps(values.filter(like=f"{factor}=").to_dict())
+    table = F.from_json(F.lit(own), "map<string, double>")
+    return F.coalesce(F.try_element_at(table, _level(factor)), F.lit(0.0))
 
 
-def _with_base(cells: DataFrame, effects: pd.Series) -> DataFrame:
-    """Add `base`: the purchases that the product's own rate explains, given the other effects."""
-    product = Window.partitionBy("product_id")
-    exposure = F.col("days_on_sale") * F.exp(sum(_of_level(effects, f) for f in _FACTORS))
+def _margins(cells: DataFrame, days: DataFrame, effects: pd.Series) -> DataFrame:
+    """Per day, band and rule: the purchases `expected` at the best product rates, and `surplus`.
+
+    `day_weight` and `day_pull` are the Hessian and the gradient of the day's own effect.
+    """
+    product, day = Window.partitionBy("product_id"), Window.partitionBy("day")
+    log_rate = F.col("day_effect") + sum(_of_level(effects, f) for f in _OFFER_FACTORS)
+    exposure = F.col("days_on_sale") * F.exp(log_rate)
     rate = F.try_divide(F.sum("purchases").over(product), F.sum(exposure).over(product))
-    return cells.withColumn("base", F.coalesce(rate * F.col("days_on_sale"), F.lit(0.0)))
+    return (
+        cells.join(days, "day")
+        .withColumn("expected", F.coalesce(rate * exposure, F.lit(0.0)))
+        .groupBy(*_FACTORS, "day_effect")
+        .agg(F.sum("expected").alias("expected"), F.sum("purchases").alias("purchases"))
+        .withColumn("surplus", F.col("purchases") - F.col("expected"))
+        .withColumn("day_weight", F.sum("expected").over(day) + 1)
+        .withColumn("day_pull", F.sum("surplus").over(day) - F.col("day_effect"))
+    )
+
+
+def _newton_system(margins: DataFrame) -> tuple[pd.DataFrame, pd.Series]:
+    """The Hessian and gradient of the band and rule effects, with the days eliminated.
+
+    Days do not interact with each other, so Spark can take out each one's part by itself (a Schur
+    complement). What is collected depends on the rule book alone, not on calendar or traffic.
+    """
+    levels = F.explode(F.array_compact(F.array(*map(_level, _OFFER_FACTORS))))
+    by_level = margins.withColumn("level", levels)
+    expected, weight = F.col("expected"), F.col("day_weight")
+    daily = by_level.groupBy("day", "day_weight", "level").agg(F.sum(expected).alias("expected"))
+    same_day = daily.join(daily.select("day", "level", expected).toDF("day", "other", "its"), "day")
+    terms = [
+        by_level.selectExpr("level", "''", "surplus - expected * day_pull / day_weight"),
+        by_level.select("level", levels, expected),
+        same_day.select("level", "other", -expected * F.col("its") / weight),
+    ]
+    entries = reduce(DataFrame.union, terms).toDF("level", "other", "value")
+    totals = entries.groupBy("level", "other").agg(F.sum("value").alias("value")).toPandas()
+    table = totals.pivot(index="level", columns="other", values="value")
+    table = table.reindex(columns=["", *table.index]).fillna(0.0)
+    return table[table.index], table[""]
+
+
+def _extrapolated(points: list[np.ndarray], steps: list[np.ndarray]) -> np.ndarray:
+    """The last step, corrected by the trend of those before it (Anderson acceleration).
+
+    Refitting the product rates undoes most of each step, so plain steps would creep.
+    """
+    moves, changes = np.diff(points, axis=0).T, np.diff(steps, axis=0).T
+    return steps[-1] - (moves + changes) @ np.linalg.lstsq(changes, steps[-1], rcond=1e-3)[0]
 
 
-def _fit_margins(margins: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
-    """The log effect of every level and its standard error, by Newton's method.
+def _fit(cells: DataFrame) -> tuple[pd.Series, pd.Series]:
+    """The log effect of every band and rule and its standard error, by Newton's method.
 
-    Each has a standard normal prior. So where the data cannot tell two effects apart, as with a
-    shop-wide sale and its days, both get a large error instead of an arbitrary value.
+    All effects have a standard normal prior. So where the data cannot tell two apart, as with a
+    shop-wide sale and its days, the error is large instead of the value arbitrary.
     """
-    levels = pd.get_dummies(margins[_FACTORS], columns=_FACTORS, prefix="", prefix_sep="")
-    design = levels.to_numpy(dtype=float)
-    observed, base = (margins[name].to_numpy(dtype=float) for name in ("purchases", "base"))
-    effects = np.zeros(design.shape[1])
+    effects, points, steps = pd.Series(dtype=float), [], []
+    days = materialize(cells.select("day", F.lit(0.0).alias("day_effect")).distinct())
     while True:
-        expected = base * np.exp(design @ effects)
-        covariance = np.linalg.inv((design.T * expected) @ design + np.eye(len(effects)))
-        step = covariance @ (design.T @ (observed - expected) - effects)
-        longest = np.abs(step).max(initial=0)
-        effects += step / max(longest, 1)
-        if longest < _SETTLED_CHANGE:
+        margins = materialize(_margins(cells, days, effects), "margins")
+        hessian, gradient = _newton_system(margins)
+        # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that forked to start Spark.
+        covariance = np.linalg.pinv(hessian.to_numpy(float) + np.eye(len(gradient)), hermitian=True)
+        effects = effects.reindex(gradient.index, fill_value=0.0)
+        points.append(effects.to_numpy(float))
+        steps.append(covariance @ (gradient - effects).to_numpy(float))
+        step = _extrapolated(points[-_PASSES_REMEMBERED:], steps[-_PASSES_REMEMBERED:])
+        step = pd.Series(step / np.abs(step).max(initial=1), gradient.index)
+        effects, longest = effects + step, np.abs(steps[-1]).max(initial=0)
+
+        taken = F.sum(F.col("expected") * sum(_of_level(step, f) for f in _OFFER_FACTORS))
+        move = F.tanh((F.max("day_pull") - taken) / F.max("day_weight"))
+        moved = margins.groupBy("day", "day_effect").agg(move.alias("move"))
+        days = materialize(moved.withColumn("day_effect", F.col("day_effect") + F.col("move")))
+        if longest < _SETTLED_CHANGE and days.where(F.abs("move") >= _SETTLED_CHANGE).isEmpty():
             break
     # Rushes make purchases vary more than Poisson counts do, and the errors grow to match.
-    dispersion = max(1, ((observed - expected) ** 2).sum() / max(expected.sum(), 1))
-    errors = np.sqrt(covariance.diagonal() * dispersion)
-    return pd.Series(effects, levels.columns), pd.Series(errors, levels.columns)
+    spread = F.sum(F.col("surplus") ** 2) / F.greatest(F.sum("expected"), F.lit(1))
+    dispersion = max(1, margins.agg(spread).first()[0] or 1)
+    return effects, pd.Series(np.sqrt(covariance.diagonal() * dispersion), effects.index)
 
 
 def rule_effects(cells: DataFrame) -> DataFrame:
     """Per rule: its reach and purchases, their `lift` with a 95% interval, and the extra ones.
 
-    Spark refits the product rates in each pass. Only totals per day, band and rule are collected,
-    and their number does not grow with the catalog or the traffic. The interval takes the product
-    rates as known, so it is somewhat narrow.
+    Product rates and day effects stay in Spark, and are refitted in each pass. The interval takes
+    the product rates as known, so it is somewhat narrow.
     """
-    effects = pd.Series(dtype=float)
     with cached(cells.repartition("product_id").sortWithinPartitions("product_id")) as by_product:
-        while True:
-            margins = (
-                _with_base(by_product, effects)
-                .groupBy(*[_level(factor).alias(factor) for factor in _FACTORS])
-                .agg(F.sum("purchases").alias("purchases"), F.sum("base").alias("base"))
-            )
-            previous, (effects, errors) = effects, _fit_margins(margins.toPandas())
-            if (effects.sub(previous, fill_value=0).abs() < _SETTLED_CHANGE).all():
-                break
+        effects, errors = _fit(by_product)
     effect, margin = _of_level(effects, "rule_id"), _of_level(errors, "rule_id") * _Z_95
     return (
         cells.dropna(subset=["rule_id"])

@@ -12,10 +12,8 @@ from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import first_seen
 from shelfrank.session import materialize
 
-_SWEEPS_PER_LEVEL = 5
 # Neighbours that all moved at once would keep swapping places, so only this many in ten may.
 _MOVERS_IN_TEN = 6
-_WORTHWHILE_GAIN = 0.03
 
 
 def _sweep(edges: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFrame:
@@ -55,11 +53,14 @@ def _modularity(edges: DataFrame, total: int) -> float:
     return float(terms.agg(F.sum(F.col("q").cast("decimal(20, 18)"))).first()[0])
 
 
-def communities(edges: DataFrame) -> DataFrame:
+def communities(edges: DataFrame, sweeps: int = 5, least_gain: float = 0.03) -> DataFrame:
     """A `label` per `node` of a graph that lists each weighted edge in both directions.
 
-    Every community is connected, and the modularity is never negative.
+    Nodes move for `sweeps` turns on each level, and levels are added while they raise the
+    modularity by `least_gain`. Every community is connected, and the modularity is never negative.
     """
+    if least_gain <= 0:
+        raise ValueError("least_gain must be positive")
     edges = materialize(edges, "edges")
     nodes = edges.select(F.col("source").alias("node")).distinct()
     labels = nodes.withColumn("label", F.col("node"))
@@ -68,14 +69,14 @@ def communities(edges: DataFrame) -> DataFrame:
         return labels
 
     graph, quality, turn = edges, _modularity(edges, total), 0
-    gain = _WORTHWHILE_GAIN
-    while gain >= _WORTHWHILE_GAIN:
+    gain = least_gain
+    while gain >= least_gain:
         degrees = graph.groupBy("source").agg(F.sum("weight").alias("degree"))
         weighted = materialize(lookup_join(graph, degrees, ["source"]), "level")
         moved = degrees.select(
             F.col("source").alias("node"), F.col("source").alias("label"), "degree"
         )
-        for _ in range(_SWEEPS_PER_LEVEL):
+        for _ in range(sweeps):
             turn += 1
             moved = _sweep(weighted, moved, total, turn)
         graph = _contract(graph, moved)
