@@ -13,7 +13,7 @@ from shelfrank.plans.recommend.lists import Inputs
 from shelfrank.session import build_session
 from shelfrank.settings import DEFAULT_RANKING
 from shelfrank.sources.sinks import KafkaSink
-from shelfrank.streaming.recommender import LiveService, start_service
+from shelfrank.streaming.service import LiveService, start_service
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -63,7 +63,8 @@ def job_arguments(job: Callable, settings: Sequence[str]) -> dict[str, object]:
         name, _, text = setting.partition("=")
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no setting {name!r}; it has {list(defaults)}")
-        value = _PARSERS.get(type(defaults[name]), str)(text)
+        is_count = name in own and own[name].annotation == int | None
+        value = _PARSERS.get(int if is_count else type(defaults[name]), str)(text)
         (arguments if name in own else ranking)[name] = value
     if ranking:
         arguments["params"] = dataclasses.replace(DEFAULT_RANKING, **ranking)
@@ -110,6 +111,20 @@ def _refresh_signals(options: argparse.Namespace) -> None:
         LiveService(spark, options.folder).refresh_signals(options.as_of)
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    connector = dict(setting.split("=", 1) for setting in options.option)
+    with build_session("backfill") as spark:
+        sink = KafkaSink(options.kafka, options=connector)
+        LiveService(spark, options.folder, sink=sink).backfill(options.signals_as_of)
+
+
+def _add_kafka_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--kafka", required=True, help="bootstrap servers")
+    command.add_argument(
+        "--option", action="append", default=[], metavar="name=value", help="for the connector"
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfrank", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -126,15 +141,18 @@ def _parser() -> argparse.ArgumentParser:
     serve = commands.add_parser("serve", help="start or resume the live service")
     serve.add_argument("data_dir", help="folder of the archives to load before the first start")
     serve.add_argument("folder", help="shared folder for the service's tables and checkpoint")
-    serve.add_argument("--kafka", required=True, help="bootstrap servers")
     serve.add_argument(
         "--every", type=parse_duration, help="batch interval; else catch up and stop"
     )
-    serve.add_argument(
-        "--option", action="append", default=[], metavar="name=value", help="for the connector"
-    )
+    _add_kafka_options(serve)
     serve.set_defaults(action=_serve)
 
+    backfill = commands.add_parser("backfill", help="feed a stopped service its late events")
+    backfill.add_argument("folder", help="the service's folder")
+    backfill.add_argument("--signals-as-of", type=parse_time, help="also renew the signal tables")
+    _add_kafka_options(backfill)
+    backfill.set_defaults(action=_backfill)
+
     refresh = commands.add_parser("refresh-signals", help="renew a service's neighbours and trends")
     refresh.add_argument("folder", help="the service's folder")
     refresh.add_argument("as_of", type=parse_time)

@@ -64,10 +64,14 @@ def floor_time(at: Instant, width: timedelta) -> Column:
     return F.timestamp_micros(position - F.pmod(position, F.lit(micros(width))))
 
 
+def epoch_period(at: Instant, width: timedelta) -> Column:
+    """The number of that period, counting from the one that starts at the epoch."""
+    return F.call_function("div", F.unix_micros(floor_time(at, width)), F.lit(micros(width)))
+
+
 def utc_date(at: Instant) -> Column:
     """The UTC calendar date of `at`."""
-    days = F.call_function("div", F.unix_micros(floor_time(at, DAY)), F.lit(micros(DAY)))
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(epoch_period(at, DAY).cast("int"))
 
 
 def utc_midnight(date: Column | str) -> Column:

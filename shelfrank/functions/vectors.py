@@ -8,3 +8,9 @@ def norm(vector: Column | str) -> Column:
     """The Euclidean length of a numeric array."""
     squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return F.sqrt(squares)
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The inner product of two numeric arrays of one length."""
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

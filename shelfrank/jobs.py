@@ -88,8 +88,9 @@ from shelfrank.streaming.ingest import (
 from shelfrank.streaming.online_ranker import online_ranker_stream
 from shelfrank.streaming.prices import live_prices_stream
 from shelfrank.streaming.recent import recent_products_expiry_stream, recent_products_stream
-from shelfrank.streaming.recommender import recommend_live_topics, recommend_stream
+from shelfrank.streaming.recommender import recommend_stream
 from shelfrank.streaming.reminders import abandoned_interest_stream
+from shelfrank.streaming.service import recommend_live_topics
 from shelfrank.streaming.serving import serving_table_upsert
 from shelfrank.streaming.sessions import sessions_stream
 from shelfrank.streaming.windows import (

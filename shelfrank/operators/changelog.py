@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.time import Instant, instant
-from shelfrank.operators.joins import asof_join
+from shelfrank.operators.joins import asof_join, lookup_join
 from shelfrank.operators.ordering import first_seen, in_range_of, with_next
 from shelfrank.sources.feeds import RECORD_ORDER, UPSERT, Feed
 
@@ -38,6 +38,11 @@ def latest_by_key(changes: DataFrame, key: str, as_of: Instant) -> DataFrame:
     return last_changes(changes.where(F.col("ts") <= instant(as_of)), key).where(is_upsert())
 
 
+def changes_of(changes: DataFrame, keys: DataFrame) -> DataFrame:
+    """The changes of only those keys that occur in `keys`."""
+    return lookup_join(changes, keys.distinct(), keys.columns, "left_semi")
+
+
 def changes_during(changes: DataFrame, key: str, start: Instant, end: Instant) -> DataFrame:
     """A shorter changelog that gives the same states at all times in `[start, end]`."""
     later = changes.where((F.col("ts") > instant(start)) & (F.col("ts") <= instant(end)))

@@ -1,14 +1,13 @@
 """Cleaning the clickstream: interactions, lateness, repeats and time windows."""
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.time import EPOCH, MINUTE, Instant, duration, instant, shift
+from shelfrank.functions.time import Instant, floor_time, instant, shift
 from shelfrank.settings import ALLOWED_DELAY, EVENT_WEIGHTS
 
 INTERACTION_COLUMNS = ("event_id", "ts", "user_id", "product_id", "event_type")
@@ -76,61 +75,37 @@ def split_late(events: DataFrame, delay: timedelta = ALLOWED_DELAY) -> tuple[Dat
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
-    """One row per event. A stream needs a watermark, which bounds how long ids are remembered."""
+    """One row per event.
+
+    Directly on a stream this needs a watermark, and Spark drops whatever is read behind it. The
+    streaming jobs use `PartitionedTable.append_new` instead, which loses nothing.
+    """
     if events.isStreaming:
         return events.dropDuplicatesWithinWatermark(["event_id"])
     return events.distinct()
 
 
-def drop_nearby_repeats(events: DataFrame) -> DataFrame:
-    """Drop the repeats of an event that share an Arrow batch, without a shuffle.
-
-    Spark's streaming deduplication has no such step of its own, so a producer stuck resending one
-    event would send all of its traffic to a single task.
-    """
-
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["event_id"], return_index=True)
-            yield batch.take(firsts)
-
-    return events.mapInArrow(first_rows, events.schema)
-
-
-def with_watermark_on(rows: DataFrame, clock: Column, delay: timedelta) -> DataFrame:
-    """Add a watermarked column that follows `clock`.
-
-    It is held after the epoch, where the watermark starts: Spark drops rows at or before that.
-    """
-    timed = rows.withColumn("_clock", F.greatest(clock, instant(EPOCH + MINUTE)))
-    return timed.withWatermark("_clock", duration(delay))
-
+def in_windows(interactions: DataFrame, size: timedelta, slide: timedelta | None) -> DataFrame:
+    """Each interaction once per epoch-aligned window that holds it, as a total of one event."""
+    step = slide or size
+    last = floor_time("ts", step)
+    starts = F.array(*(shift(last, -n * step) for n in range(math.ceil(size / step))))
+    return (
+        interactions.withColumn("window_start", F.explode(starts))
+        .withColumns({"window_end": shift("window_start", size), "events": F.lit(1)})
+        .where(F.col("ts") < F.col("window_end"))
+    )
 
-def watermark_event_time(events: DataFrame, delay: timedelta) -> DataFrame:
-    """Put a watermark on `ts` that a device with a fast clock cannot drag forward.
 
-    Events stamped later than they arrived bypass the watermark's bookkeeping. Otherwise one event
-    from next year would make Spark drop every honest event after it. Nearby repeats are dropped on
-    the way.
-    """
-    ahead = F.col("ts") > F.col("arrived_at")
-    trusted, early = (drop_nearby_repeats(events.where(side)) for side in (~ahead, ahead))
-    return trusted.withWatermark("ts", duration(delay)).union(early)
+def add_up_windows(totals: DataFrame) -> DataFrame:
+    """The sums of `events` and `weight` per window and product."""
+    return totals.groupBy("window_start", "window_end", "product_id").agg(
+        F.sum("events").alias("events"), F.sum("weight").alias("weight")
+    )
 
 
 def windowed_activity(
     interactions: DataFrame, size: timedelta, slide: timedelta | None = None
 ) -> DataFrame:
-    """`events` and summed `weight` per product and epoch-aligned window. Works on streams."""
-    window = F.window("ts", duration(size), duration(slide or size))
-    return (
-        interactions.groupBy(window, "product_id")
-        .agg(F.count("*").alias("events"), F.sum("weight").alias("weight"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "product_id",
-            "events",
-            "weight",
-        )
-    )
+    """`events` and summed `weight` per product and epoch-aligned window."""
+    return add_up_windows(in_windows(interactions, size, slide))

@@ -7,22 +7,23 @@ results do not depend on partitioning.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.time import Instant, instant, shift, within
 from shelfrank.operators.changelog import is_upsert
-from shelfrank.operators.events import USER_PRODUCT, first_purchases
+from shelfrank.operators.events import USER_PRODUCT, first_purchases, is_type
 from shelfrank.operators.graph import both_directions
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ordering import top_overall, top_per_group
-from shelfrank.operators.sessions import SESSION, first_products, product_visits
+from shelfrank.operators.sessions import SESSION, first_products, slice_leaders
 
 COOCCURRENCE = "cooccurrence"
 TRENDING = "trending"
 
 NEIGHBOUR_SCHEMA = "product_id bigint, neighbour_id bigint, shared_sessions bigint, rank int"
 TRENDING_SCHEMA = "rank int, product_id bigint, score bigint"
+SHOPPER_SCHEMA = "user_id bigint, bought bigint, ts timestamp"
 
 
 def _recent(interactions: DataFrame, as_of: Instant, lookback: timedelta) -> DataFrame:
@@ -55,7 +56,7 @@ def basket_pairs(baskets: DataFrame) -> DataFrame:
 
 def pair_counts(interactions: DataFrame, gap: timedelta, basket_size: int) -> DataFrame:
     """`shared_sessions`: how many sessions hold both products among their first `basket_size`."""
-    products = first_products(product_visits(interactions, gap), basket_size)
+    products = first_products(slice_leaders(interactions, gap, basket_size), basket_size)
     baskets = products.groupBy(*SESSION).agg(F.collect_list("product_id").alias("basket"))
     pairs = basket_pairs(baskets).groupBy("product_a", "product_b")
     return pairs.agg(F.count("*").alias("shared_sessions"))
@@ -123,6 +124,23 @@ def drop_purchased(candidates: DataFrame, events: DataFrame) -> DataFrame:
     return candidates.join(first_purchases(events), USER_PRODUCT, "left_anti")
 
 
+def shopper_traces(interactions: DataFrame) -> DataFrame:
+    """What is remembered of an interaction for ever: whose it is, when, and what it `bought`."""
+    bought = F.when(is_type("purchase"), F.col("product_id"))
+    return interactions.select("user_id", bought.alias("bought"), "ts")
+
+
+def last_traces(traces: DataFrame) -> DataFrame:
+    """Per shopper, the last purchase of each product and the last of all other interactions."""
+    return traces.groupBy("user_id", "bought").agg(F.max("ts").alias("ts"))
+
+
+def drop_bought(candidates: DataFrame, traces: DataFrame) -> DataFrame:
+    """Like `drop_purchased`, from shopper traces."""
+    bought = traces.select("user_id", F.col("bought").alias("product_id"))
+    return candidates.join(bought, USER_PRODUCT, "left_anti")
+
+
 def keep_in_stock(rows: DataFrame, catalog: DataFrame, product: str = "product_id") -> DataFrame:
     """The rows whose `product` is in stock in a catalog snapshot."""
     available = catalog.where("in_stock").select(F.col("product_id").alias(product))
@@ -171,9 +189,3 @@ def top_k_per_user(candidates: DataFrame, k: int) -> DataFrame:
 def limit_per_group(candidates: DataFrame, group: str, most: int) -> DataFrame:
     """Each shopper's best `most` candidates of each `group`, null being a group too."""
     return top_per_group(candidates, ["user_id", group], _merit(), most).drop("rank")
-
-
-def newest_lists(published: DataFrame) -> DataFrame:
-    """The distinct rows of each shopper's greatest `batch_id`."""
-    age = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("batch_id")))
-    return published.distinct().withColumn("age", age).where(F.col("age") == 1).drop("age")

@@ -1,173 +1,75 @@
-"""Each shopper's most recently touched products, in batch or as keyed state on a stream."""
+"""Each shopper's most recently touched products.
+
+The reductions here can be applied again to their own output together with further rows, repeats
+included. So a stream keeps its lists by running them on each batch and the stored rows.
+"""
 
-import sys
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import timedelta
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfrank.functions.time import HOUR, epoch_micros, micros, shift
-from shelfrank.operators.events import EVENT_ORDER, USER_PRODUCT, with_watermark_on
-from shelfrank.operators.ordering import first_seen, top_per_group
-from shelfrank.operators.sessions import sessionize
+from shelfrank.functions.time import floor_time, shift
+from shelfrank.operators.events import EVENT_ORDER, USER_PRODUCT
+from shelfrank.operators.ordering import TIME_SLICE, first_seen, top_per_group
+from shelfrank.operators.sessions import chain_spans
 
-# The state function travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+TOUCH_SCHEMA = "user_id bigint, product_id bigint, ts timestamp, event_id bigint, position int"
 
-RECENT_SCHEMA = "user_id bigint, position int, product_id bigint, last_ts timestamp"
 
-# Up to 2**6 shoppers with adjacent ids share a state entry, because Spark's cost per entry is far
-# above that of updating a list.
-_SHOPPERS_PER_ENTRY_BITS = 6
-_STATE_COLUMNS = ("user_id", "ts", "event_id", "product_id")
+def _newest_first() -> list[Column]:
+    return [F.desc(name) for name in EVENT_ORDER]
 
-# An interaction as `(ts in epoch microseconds, event_id, product_id)`, which sorts by recency.
-Touch = tuple[int, int, int]
 
+def last_touches(touches: DataFrame, n: int) -> DataFrame:
+    """The last touch of each shopper's last `n` products, by `position` from the newest."""
+    per_product = first_seen(touches, USER_PRODUCT, _newest_first())
+    return top_per_group(per_product, ["user_id"], _newest_first(), n, "position")
 
-def recent_products(
-    interactions: DataFrame, n: int, ttl: timedelta | None = None, patience: timedelta = HOUR
-) -> DataFrame:
-    """Each shopper's last `n` distinct products, by `position` from the newest, with `last_ts`.
 
-    With a `ttl`, a pause longer than that wipes a shopper's list. On a stream, each batch emits the
-    whole lists that it touched, and a row without a `position` for each shopper whose state has
-    expired. Expiry waits `patience` for stragglers; `drop_idle` closes that margin when reading.
+def last_touches_per_visit(touches: DataFrame, n: int, ttl: timedelta) -> DataFrame:
+    """Like `last_touches`, within each visit: a stretch with no pause longer than `ttl`.
+
+    A row stands for unbroken activity from its `first_ts` to its `last_ts`, and comes back with
+    those of its whole visit. Time slices are reduced first, so a busy account stays small.
     """
-    if interactions.isStreaming:
-        return _with_state(interactions, _Memory(n, micros(ttl) if ttl else None), patience)
-    newest_first = [F.desc(name) for name in EVENT_ORDER]
-    last_touches = first_seen(interactions, USER_PRODUCT, newest_first)
-    lists = top_per_group(last_touches, ["user_id"], newest_first, n, "position").select(
-        "user_id", "position", "product_id", F.col("ts").alias("last_ts")
-    )
-    if ttl is None:
-        return lists
-    visits = sessionize(interactions, ttl).groupBy("user_id")
-    returns = visits.agg(F.max("session_start").alias("back_at"))
-    remembered = lists.join(returns, "user_id").where(F.col("last_ts") >= F.col("back_at"))
-    return drop_idle(remembered.drop("back_at"), ttl)
 
+    def reduced(rows: DataFrame, stretch: Column) -> DataFrame:
+        group = ["user_id", "_stretch"]
+        whole = Window.partitionBy(*group)
+        spanned = rows.withColumn("_stretch", stretch).withColumns(
+            {"first_ts": F.min("first_ts").over(whole), "last_ts": F.max("last_ts").over(whole)}
+        )
+        per_product = first_seen(spanned, [*group, "product_id"], _newest_first())
+        return top_per_group(per_product, group, _newest_first(), n, "position").drop("_stretch")
 
-def drop_idle(lists: DataFrame, ttl: timedelta) -> DataFrame:
-    """The lists of shoppers seen within `ttl` of the newest interaction of anyone."""
-    now = lists.agg(F.max("last_ts")).scalar()
-    active = lists.where((F.col("position") == 1) & (shift("last_ts", ttl) >= now))
-    return lists.join(active, "user_id", "left_semi")
+    distinct = touches.select(*USER_PRODUCT, *EVENT_ORDER, "first_ts", "last_ts").distinct()
+    sliced = reduced(distinct, floor_time("ts", min(ttl, TIME_SLICE)))
+    return reduced(chain_spans(sliced, ttl), F.col("session_start")).drop("session_start")
 
 
-@dataclass(frozen=True)
-class _Memory:
-    """What has to be remembered for lists of `size` that a pause over `idle` microseconds wipes.
+def as_visits(interactions: DataFrame) -> DataFrame:
+    """Each interaction as a visit of its own."""
+    return interactions.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
 
-    Only a shopper's last touch of their last few products can be listed, and only their first and
-    last touch in each period of length `idle` can border on a long pause. All other touches are
-    dropped before the shuffle, which spreads a busy account's load, and again in the state.
-    """
 
-    size: int
-    idle: int | None
-
-    def thin_out(self, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame = frame.sort_values(["ts", "event_id"], ascending=False)
-            is_last = ~frame.duplicated(["user_id", "product_id"])
-            keep = is_last & (is_last.groupby(frame["user_id"]).cumsum() <= self.size)
-            if self.idle:
-                periods = frame[["user_id"]].assign(period=frame["ts"] // self.idle)
-                keep |= ~periods.duplicated(keep="first") | ~periods.duplicated(keep="last")
-            yield frame[keep]
-
-    def update(
-        self, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        touches: dict[int, list[Touch]] = defaultdict(list)
-        for user, *touch in zip(*(state.getOption or ()), strict=True):
-            touches[user].append(tuple(touch))
-
-        changed = set()
-        for frame in () if state.hasTimedOut else frames:
-            users, *columns = (frame[name].tolist() for name in _STATE_COLUMNS)
-            for user, touch in zip(users, zip(*columns, strict=True), strict=True):
-                touches[user].append(touch)
-            touches.update({user: self._worth_keeping(touches[user]) for user in set(users)})
-            changed.update(users)
-
-        if self.idle:
-            expiry_ms = {
-                user: (kept[0][0] + self.idle) // 1000 + 1 for user, kept in touches.items()
-            }
-            expired = {
-                user for user, at in expiry_ms.items() if at <= state.getCurrentWatermarkMs()
-            }
-            touches.update(dict.fromkeys(expired, []))
-            changed |= expired
-
-        remembered = [(user, *touch) for user, kept in touches.items() for touch in kept]
-        if remembered:
-            state.update(tuple(map(list, zip(*remembered, strict=True))))
-            if self.idle:
-                state.setTimeoutTimestamp(min(expiry_ms[user] for user in touches.keys() - expired))
-        else:
-            state.remove()
-        if changed:
-            lists = [
-                (user, self._listed(self._since_last_pause(touches[user]))) for user in changed
-            ]
-            yield pd.DataFrame(lists, columns=["user_id", "touches"])
-
-    def _listed(self, touches: list[Touch]) -> list[Touch]:
-        last_touches = {touch[2]: touch for touch in sorted(touches)}
-        return sorted(last_touches.values(), reverse=True)[: self.size]
-
-    def _worth_keeping(self, touches: list[Touch]) -> list[Touch]:
-        kept = self._listed(touches)
-        if self.idle:
-            newer = sorted(touch for touch in touches if touch >= kept[-1])
-            for direction in (newer, reversed(newer)):
-                kept.extend({touch[0] // self.idle: touch for touch in direction}.values())
-        return sorted(set(kept), reverse=True)
-
-    def _since_last_pause(self, newest_first: list[Touch]) -> list[Touch]:
-        for count in range(1, len(newest_first)):
-            if self.idle and newest_first[count - 1][0] - newest_first[count][0] > self.idle:
-                return newest_first[:count]
-        return newest_first
-
-
-def _with_state(interactions: DataFrame, memory: _Memory, patience: timedelta) -> DataFrame:
-    # The watermark follows `seen`, so that a device with a fast clock cannot expire everyone else.
-    narrow = interactions.select(
-        *USER_PRODUCT,
-        "event_id",
-        epoch_micros("ts").alias("ts"),
-        epoch_micros(F.least("ts", "arrived_at")).alias("seen"),
-    )
-    thinned = narrow.mapInPandas(lambda frames: memory.thin_out(frames), narrow.schema)
-    timeout = GroupStateTimeout.NoTimeout
-    if memory.idle:
-        thinned = with_watermark_on(thinned, F.timestamp_micros("seen"), patience)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    lists = (
-        thinned.withColumn("entry", F.shiftright("user_id", _SHOPPERS_PER_ENTRY_BITS))
-        .groupBy("entry")
-        .applyInPandasWithState(
-            lambda key, frames, state: memory.update(key, frames, state),
-            outputStructType="user_id bigint, touches array<array<bigint>>",
-            stateStructType=", ".join(f"{name} array<bigint>" for name in _STATE_COLUMNS),
-            outputMode="update",
-            timeoutConf=timeout,
-        )
-    )
-    return lists.select("user_id", F.posexplode_outer("touches").alias("index", "touch")).select(
-        "user_id",
-        (F.col("index") + 1).alias("position"),
-        F.col("touch")[2].alias("product_id"),
-        F.timestamp_micros(F.col("touch")[0]).alias("last_ts"),
-    )
+def is_current(visits: DataFrame, ttl: timedelta) -> Column:
+    """Whether the row's visit ended within `ttl` of the newest of all `visits`."""
+    return F.col("last_ts") >= shift(visits.agg(F.max("last_ts")).scalar(), -ttl)
+
+
+def as_lists(touches: DataFrame) -> DataFrame:
+    """Numbered touches in the form in which they are served."""
+    return touches.select("user_id", "position", "product_id", F.col("ts").alias("last_ts"))
+
+
+def recent_products(interactions: DataFrame, n: int, ttl: timedelta | None = None) -> DataFrame:
+    """Each shopper's last `n` distinct products, by `position` from the newest, with `last_ts`.
+
+    With a `ttl`, a longer pause wipes a shopper's list, also if it lasts until the newest
+    interaction of anyone.
+    """
+    if ttl is None:
+        return as_lists(last_touches(interactions, n))
+    single = as_visits(interactions)
+    return as_lists(last_touches_per_visit(single, n, ttl).where(is_current(single, ttl)))

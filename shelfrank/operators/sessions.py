@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.time import duration, floor_time, shift
 from shelfrank.operators.events import EVENT_ORDER
-from shelfrank.operators.ordering import TIME_SLICE, top_per_group, with_previous
+from shelfrank.operators.ordering import TIME_SLICE, first_seen, top_per_group, with_previous
 from shelfrank.settings import SESSION_GAP
 
 SESSION = ["user_id", "session_start"]
@@ -89,6 +89,20 @@ def product_visits(interactions: DataFrame, gap: timedelta = SESSION_GAP) -> Dat
     return _join_sessions(visits.select("*", "first.*").drop("first"), interactions, gap)
 
 
+def slice_leaders(interactions: DataFrame, gap: timedelta, size: int) -> DataFrame:
+    """The first touches of the first `size` products of each time slice, with their session.
+
+    A session's first products are among these, and they are few enough per shopper to be chained
+    directly. So the interactions are read once and nothing is joined.
+    """
+    touches = interactions.select("user_id", _slice(gap), "product_id", *EVENT_ORDER).distinct()
+    in_slice = Window.partitionBy("user_id", "_slice")
+    spanned = touches.withColumn("last_ts", F.max("ts").over(in_slice))
+    firsts = first_seen(spanned, ["user_id", "_slice", "product_id"], EVENT_ORDER)
+    leaders = top_per_group(firsts, ["user_id", "_slice"], EVENT_ORDER, size)
+    return chain_spans(leaders.withColumn("first_ts", F.col("ts")), gap)
+
+
 def first_products(touches: DataFrame, size: int) -> DataFrame:
     """The first `size` distinct products of each session, with their first `ts` and `event_id`."""
     firsts = touches.groupBy(*SESSION, "product_id").agg(

@@ -8,8 +8,9 @@ from shelfrank.operators.changelog import live_periods, snapshot_diff, with_vali
 from shelfrank.session import materialize, work_folder
 from shelfrank.sources.feeds import PRODUCT_CHANGES, Feed
 from shelfrank.sources.loads import loads_from
+from shelfrank.sources.partitioning import ByBucket
 from shelfrank.sources.readers import read_product_changes
-from shelfrank.sources.tables import KeyedTable
+from shelfrank.sources.tables import PartitionedTable
 
 FIRST_LOAD_UNTIL = datetime(2024, 1, 15, tzinfo=UTC)
 
@@ -24,13 +25,12 @@ class HistoryTable:
     def __init__(self, spark: SparkSession, path: str, feed: Feed) -> None:
         self.feed = feed
         schema = f"{feed.payload_schema}, valid_to timestamp"
-        self.versions = KeyedTable(spark, path, schema, feed.identity)
+        self.versions = PartitionedTable(spark, path, schema, ByBucket(feed.key), feed.identity)
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Take in `changes`, writing only the versions that are new or now end sooner."""
         key, columns = self.feed.key, self.feed.payload_type.names
-        touched = changes.select(key).distinct()
-        stored = materialize(self.versions.read(before=batch, matching=touched), "stored-versions")
+        stored = materialize(self.versions.lookup(changes.select(key), batch), "stored-versions")
         merged = with_valid_to(stored.select(*columns).union(changes.select(*columns)), key)
         self.versions.merge(snapshot_diff(stored, merged, self.feed.identity), batch)
 
@@ -53,6 +53,7 @@ def product_history_merge(
     """Build the product history from a first load, then merge in the later arrivals."""
     path = f"{work_folder(spark, 'product-history', folder)}/product_history"
     history = HistoryTable(spark, path, PRODUCT_CHANGES)
-    for load in loads_from(read_product_changes(spark, data_dir), first_load_until, later_loads):
+    changes = read_product_changes(spark, data_dir)
+    for load in loads_from(changes, "product_id", first_load_until, later_loads):
         history.merge(load, history.versions.next_batch())
     return history.read()

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.time import utc_date
+from shelfrank.functions.time import DAY, floor_time, utc_date
 from shelfrank.operators.changelog import unarchived
 from shelfrank.operators.events import dedup_events, distinct_interactions, split_late
 from shelfrank.session import cached, work_folder
 from shelfrank.settings import ALLOWED_DELAY
 from shelfrank.sources.feeds import CLICKSTREAM
+from shelfrank.sources.partitioning import BY_EVENT_DATE
 from shelfrank.sources.readers import read_clickstream, read_records
 from shelfrank.sources.records import (
     POSITION,
@@ -19,7 +20,7 @@ from shelfrank.sources.records import (
     split_rejects,
     validate_records,
 )
-from shelfrank.sources.tables import BatchLog, KeyedTable, write_version
+from shelfrank.sources.tables import BatchLog, PartitionedTable, write_version
 
 
 def decode_click_records(
@@ -88,47 +89,54 @@ class DailyActivity:
     them, which is why it can be repeated.
     """
 
-    _KEY = ["event_date", "product_id"]
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.late_events = BatchLog(spark, f"{folder}/late_events", CLICKSTREAM.schema)
-        self.days = KeyedTable(
+        self.late_events = PartitionedTable(
+            spark, f"{folder}/late_events", CLICKSTREAM.schema, BY_EVENT_DATE, ["event_id"]
+        )
+        self.days = PartitionedTable(
             spark,
             f"{folder}/daily_activity",
-            "event_date date, product_id bigint, on_time_events bigint, on_time_weight bigint,"
+            "ts timestamp, product_id bigint, on_time_events bigint, on_time_weight bigint,"
             " late_events bigint, late_weight bigint",
-            self._KEY,
+            BY_EVENT_DATE,
         )
+        # Each backfill is noted under the number of the first batch of late events that it lacks.
+        self.backfills = BatchLog(spark, f"{folder}/backfills", "id bigint")
 
     def build(self, events: DataFrame, delay: timedelta = ALLOWED_DELAY) -> None:
         """Store the on-time totals of whole days of events, and set their late events aside."""
         on_time, late = split_late(events, delay)
-        self.late_events.append(late)
-        self._set_totals("on_time", on_time)
+        self.late_events.append_new(late, self.late_events.next_batch())
+        self._set_totals("on_time", on_time, BY_EVENT_DATE.extent(on_time).partitions)
 
     def backfill(self) -> None:
-        """Merge all events set aside so far into the days on which they happened."""
-        self._set_totals("late", self.late_events.read())
+        """Correct the days that have gained late events since the last backfill."""
+        reached = self.late_events.next_batch()
+        days = self.late_events.changed(self.backfills.last_batch() or 0, reached)
+        self._set_totals("late", self.late_events.read(reached, days), days)
+        self.backfills.write(self.days.spark.range(0), reached)
 
     def read(self) -> DataFrame:
         """The table, with the totals over both kinds of event."""
         return self.days.read().select(
-            *self._KEY,
+            utc_date("ts").alias("event_date"),
+            "product_id",
             "on_time_events",
             "late_events",
             (F.col("on_time_events") + F.col("late_events")).alias("events"),
             (F.col("on_time_weight") + F.col("late_weight")).alias("weight"),
         )
 
-    def _set_totals(self, kind: str, events: DataFrame) -> None:
+    def _set_totals(self, kind: str, events: DataFrame, days: set[int]) -> None:
         count, weight = f"{kind}_events", f"{kind}_weight"
         totals = (
             distinct_interactions(events)
-            .groupBy(utc_date("ts").alias("event_date"), "product_id")
+            .groupBy(floor_time("ts", DAY).alias("ts"), "product_id")
             .agg(F.count("*").alias(count), F.sum("weight").alias(weight))
         )
-        merged = totals.join(self.days.read().drop(count, weight), self._KEY, "left").fillna(0)
-        self.days.merge(merged, self.days.next_batch())
+        stored = self.days.read(only=days).drop(count, weight)
+        merged = totals.join(stored, ["ts", "product_id"], "full_outer").fillna(0)
+        self.days.replace(merged, self.days.next_batch())
 
 
 def backfill_late_activity(

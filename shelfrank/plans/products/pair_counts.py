@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.time import shift
 from shelfrank.operators.events import EVENT_ORDER, interactions
-from shelfrank.operators.ordering import bounds
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ranking import basket_pairs
 from shelfrank.operators.sessions import SESSION, chain_spans, first_products, product_visits
 from shelfrank.session import materialize, work_folder
 from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
 from shelfrank.sources.loads import loads_from
+from shelfrank.sources.partitioning import ByBucket, ByDate, days_around, days_from
 from shelfrank.sources.readers import read_clickstream
-from shelfrank.sources.tables import KeyedTable
+from shelfrank.sources.tables import PartitionedTable
 
 _PAIR = ["product_a", "product_b"]
 _SESSION_SCHEMA = (
@@ -35,13 +36,14 @@ class PairCounts:
         self, spark: SparkSession, folder: str, params: RankingParams = DEFAULT_RANKING
     ) -> None:
         self.params = params
-        self.sessions = KeyedTable(
-            spark, f"{folder}/session_baskets", _SESSION_SCHEMA, ["user_id", "last_ts"]
+        self.sessions = PartitionedTable(
+            spark, f"{folder}/baskets", _SESSION_SCHEMA, ByDate("last_ts"), ["user_id", "last_ts"]
         )
-        self.pairs = KeyedTable(
+        self.pairs = PartitionedTable(
             spark,
             f"{folder}/pair_counts",
             "product_a bigint, product_b bigint, shared_sessions bigint",
+            ByBucket("product_a", bits=10),
             _PAIR,
         )
 
@@ -53,21 +55,22 @@ class PairCounts:
         visits = materialize(product_visits(interactions(events, self.params.weights), gap))
         loaded = self._summarize(visits, visits)
 
-        earliest, _ = bounds(loaded, "first_ts")
-        stored = self.sessions.read(before=batch, matching=loaded.select("user_id"))
+        days, earliest, _ = ByDate("first_ts").extent(loaded)
+        unended = self.sessions.read(batch, days_from(days_around(days, back=gap)))
+        stored = lookup_join(unended, loaded.select("user_id").distinct(), ["user_id"], "left_semi")
         stored = materialize(stored.where(F.col("last_ts") >= shift(earliest, -gap)))
         parts = chain_spans(stored.unionByName(loaded), gap)
         merged = self._summarize(parts.select(*SESSION, F.inline("basket")), parts)
         self.sessions.merge(merged, batch, clear=stored)
 
-        corrections = (
+        corrections = materialize(
             self._votes(merged, 1)
             .union(self._votes(stored, -1))
             .groupBy(*_PAIR)
             .agg(F.sum("vote").alias("correction"))
             .where(F.col("correction") != 0)
         )
-        current = self.pairs.read(before=batch)
+        current = self.pairs.lookup(corrections.select(*_PAIR), batch)
         corrected = corrections.join(current, _PAIR, "left").withColumn(
             "shared_sessions", F.coalesce("shared_sessions", F.lit(0)) + F.col("correction")
         )
@@ -97,6 +100,7 @@ def pair_counts_incremental(
 ) -> DataFrame:
     """Count co-browsed pairs from a first load, then update the counts with later arrivals."""
     counts = PairCounts(spark, work_folder(spark, "pair-counts", folder), params)
-    for load in loads_from(read_clickstream(spark, data_dir), first_load_until, later_loads):
+    events = read_clickstream(spark, data_dir)
+    for load in loads_from(events, "event_id", first_load_until, later_loads):
         counts.merge(load)
     return counts.pairs.read()

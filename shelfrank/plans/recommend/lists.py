@@ -5,11 +5,18 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.functions.time import instant
 from shelfrank.operators import ranking
 from shelfrank.operators.changelog import latest_by_key, unarchived
-from shelfrank.operators.events import before, distinct_interactions, interactions
+from shelfrank.operators.events import (
+    before,
+    distinct_interactions,
+    interactions,
+    is_type,
+    on_products,
+)
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.promotions import PRICE_COLUMNS, price_catalog, rule_book
 from shelfrank.session import materialize, work_folder
@@ -68,8 +75,13 @@ def trending_at(events: DataFrame, as_of: datetime, params: RankingParams) -> Da
     )
 
 
-def _shoppers(history: DataFrame, params: RankingParams) -> DataFrame:
-    return interactions(history, params.weights).select("user_id").distinct()
+def _shoppers(events: DataFrame, as_of: datetime, params: RankingParams) -> tuple[DataFrame, ...]:
+    """The shoppers known at `as_of` and their purchases, from one pass over the history."""
+    history = on_products(before(events, as_of), "purchase", *params.weights)
+    bought = F.when(is_type("purchase"), F.col("product_id")).alias("bought")
+    traces = history.select("user_id", bought, is_type(*params.weights).alias("counts"))
+    traces = materialize(traces.distinct(), "shoppers")
+    return traces.where("counts").select("user_id").distinct(), traces
 
 
 def personal_candidates(
@@ -79,7 +91,7 @@ def personal_candidates(
 
     Stock is checked on the neighbour and trending tables, before they are multiplied by shoppers.
     """
-    history = before(events, as_of)
+    shoppers, traces = _shoppers(events, as_of, params)
     catalog = latest_by_key(product_changes, "product_id", as_of)
     neighbours = ranking.keep_in_stock(
         neighbours_at(events, as_of, params), catalog, "neighbour_id"
@@ -89,19 +101,17 @@ def personal_candidates(
         distinct_interactions(events, params.weights), as_of, params.affinity_lookback
     )
     scored = ranking.score_candidates(affinity, neighbours)
-    merged = ranking.merge_candidates(scored, trending, _shoppers(history, params))
-    return ranking.drop_purchased(merged, history)
+    return ranking.drop_bought(ranking.merge_candidates(scored, trending, shoppers), traces)
 
 
 def popular_candidates(
     events: DataFrame, product_changes: DataFrame, as_of: datetime, params: RankingParams
 ) -> DataFrame:
     """Every shopper's eligible trending candidates at `as_of`."""
-    history = before(events, as_of)
+    shoppers, traces = _shoppers(events, as_of, params)
     catalog = latest_by_key(product_changes, "product_id", as_of)
     trending = ranking.keep_in_stock(trending_at(events, as_of, params), catalog)
-    offered = ranking.offer_to_all(trending, _shoppers(history, params))
-    return ranking.drop_purchased(offered, history)
+    return ranking.drop_bought(ranking.offer_to_all(trending, shoppers), traces)
 
 
 def with_prices(
@@ -120,7 +130,10 @@ def recommend(
     as_of: datetime,
     params: RankingParams = DEFAULT_RANKING,
 ) -> DataFrame:
-    """The priced list of every shopper with an interaction before `as_of`, as one lazy plan."""
+    """The priced list of every shopper with an interaction before `as_of`.
+
+    The whole history is read twice: for sessions, and for shoppers and their purchases.
+    """
     candidates = personal_candidates(events, product_changes, as_of, params)
     ranked = ranking.top_k_per_user(candidates, params.list_size)
     return with_prices(ranked, product_changes, promo_rules, as_of)

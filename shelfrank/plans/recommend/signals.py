@@ -25,9 +25,19 @@ class SignalTables:
         self.trending = BatchLog(spark, f"{folder}/trending", ranking.TRENDING_SCHEMA)
 
     def refresh(self, events: DataFrame, as_of: datetime, params: RankingParams) -> None:
-        """Add a version of both tables. Readers keep to the old one until it is complete."""
-        self.neighbours.append(neighbours_at(events, as_of, params))
-        self.trending.append(trending_at(events, as_of, params))
+        """Add one version of both tables. Readers keep to the old one until both are complete."""
+        version = self.neighbours.next_batch()
+        self.neighbours.write(neighbours_at(events, as_of, params), version)
+        self.trending.write(trending_at(events, as_of, params), version)
+
+    def version(self) -> int | None:
+        """The newest complete version, if there is one."""
+        return self.trending.last_batch()
+
+    def current(self) -> tuple[DataFrame, DataFrame]:
+        """The neighbours and the trending list of that version."""
+        version = self.version()
+        return self.neighbours.read_batch(version), self.trending.read_batch(version)
 
 
 def product_neighbours(

@@ -11,6 +11,7 @@ from shelfrank.operators.changelog import latest_by_key
 from shelfrank.operators.events import USER_PRODUCT, before, distinct_interactions
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.promotions import PRICE_COLUMNS
+from shelfrank.operators.publications import newest_lists, standing_lists
 from shelfrank.plans.recommend.lists import neighbours_at, personal_candidates, with_prices
 from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
 from shelfrank.sources.readers import (
@@ -74,7 +75,7 @@ def revalidate_lists(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
     changes = read_product_changes(spark, data_dir)
     published = read_recommendations(spark, data_dir).where(F.col("as_of") <= instant(as_of))
     standing = ranking.eligible_candidates(
-        ranking.newest_lists(published).drop(*PRICE_COLUMNS),
+        standing_lists(newest_lists(published)).drop(*PRICE_COLUMNS),
         before(read_clickstream(spark, data_dir), as_of),
         latest_by_key(changes, "product_id", as_of),
     )

@@ -130,6 +130,9 @@ RECOMMENDATIONS = Feed(
 
 INPUT_FEEDS = (CLICKSTREAM, PRODUCT_CHANGES, PROMO_RULES)
 
+PROMO_TRIAL_TABLE = "promo_trial"
+PROMO_TRIAL_SCHEMA = "purchase_id bigint, ts timestamp, product_id bigint, arm string"
+
 CATALOG_DUMP_TABLE = "catalog_dump"
 CATALOG_DUMP_SCHEMA = (
     "product_id bigint, dump_date date, category string, brand string, price_cents bigint,"

@@ -9,31 +9,41 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.time import instant
 
+_DRAWS_PER_LOAD = 100
 
-def arrival_cuts(clocks: Sequence[DataFrame], loads: int) -> list[int]:
-    """The epoch microseconds that divide one-column frames of arrival times into even loads."""
+
+def arrival_order(clock: str, tie_break: str) -> Column:
+    """A row's place in the order of arrival: by its `clock`, then by an integer column."""
+    return F.array(F.unix_micros(clock), F.col(tie_break).cast("bigint"))
+
+
+def arrival_cuts(places: Sequence[DataFrame], loads: int) -> list[tuple[int, int]]:
+    """Where each load but the first begins, given one-column frames of `arrival_order`.
+
+    The loads are about even, and none is empty.
+    """
     if loads < 1:
         raise ValueError("loads must be at least 1")
-    shares = [number / loads for number in range(1, loads)]
-    if not shares:
+    if loads == 1:
         return []
-    arrivals = reduce(DataFrame.union, clocks).toDF("at")
-    cuts = arrivals.agg(F.percentile_approx(F.unix_micros("at"), shares, 50 * loads)).first()[0]
-    return cuts or [0] * len(shares)
+    together = reduce(DataFrame.union, places).toDF("place")
+    drawn = together.orderBy(F.xxhash64("place")).take(_DRAWS_PER_LOAD * loads)
+    ordered = sorted({tuple(place) for (place,) in drawn})
+    starts = {len(ordered) * load // loads for load in range(loads)} - {0}
+    return [ordered[start] for start in sorted(starts)]
 
 
-def load_number(clock: str, cuts: Sequence[int]) -> Column:
-    """The load, from 0, that a row belongs to: the number of cuts before its `clock`."""
-    earlier = F.filter(
-        F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut < F.unix_micros(clock)
-    )
-    return F.size(earlier)
+def load_number(place: Column, cuts: Sequence[tuple[int, int]]) -> Column:
+    """The load, from 0, that a row belongs to: the number of cuts at or before its `place`."""
+    reached = ((place >= F.lit(list(cut)).cast("array<bigint>")).cast("int") for cut in cuts)
+    return sum(reached, F.lit(0))
 
 
-def loads_from(rows: DataFrame, first_load_until: datetime, later_loads: int) -> list[DataFrame]:
+def loads_from(
+    rows: DataFrame, tie_break: str, first_load_until: datetime, later_loads: int
+) -> list[DataFrame]:
     """The rows that arrived before `first_load_until`, then the rest in order of arrival."""
     is_first = F.col("arrived_at") < instant(first_load_until)
-    rest = rows.where(~is_first)
-    cuts = arrival_cuts([rest.select("arrived_at")], later_loads)
-    later = [rest.where(load_number("arrived_at", cuts) == load) for load in range(later_loads)]
-    return [rows.where(is_first), *later]
+    rest, place = rows.where(~is_first), arrival_order("arrived_at", tie_break)
+    load = load_number(place, arrival_cuts([rest.select(place)], later_loads))
+    return [rows.where(is_first), *(rest.where(load == n) for n in range(later_loads))]

@@ -12,6 +12,8 @@ from shelfrank.sources.feeds import (
     CLICKSTREAM,
     PRODUCT_CHANGES,
     PROMO_RULES,
+    PROMO_TRIAL_SCHEMA,
+    PROMO_TRIAL_TABLE,
     RECOMMENDATIONS,
     RECORD_SCHEMA,
     Feed,
@@ -134,3 +136,10 @@ def read_catalog_dumps(spark: SparkSession, source: Source | str) -> DataFrame:
     if isinstance(source, str):
         source = Source(f"{source}/{CATALOG_DUMP_TABLE}.parquet")
     return _load(spark, source, CATALOG_DUMP_SCHEMA, streaming=False)
+
+
+def read_promo_trial(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The purchases of a randomised trial of the promotions, each with its `arm`."""
+    if isinstance(source, str):
+        source = Source(f"{source}/{PROMO_TRIAL_TABLE}.parquet")
+    return _load(spark, source, PROMO_TRIAL_SCHEMA, streaming=False)

@@ -1,47 +1,82 @@
 """Parquet folders that a job can write again after a failure without doubling rows.
 
-Every write goes to a new folder, `<table>/batch=<n>/attempt=<k>`, and counts once Spark has put
-its `_SUCCESS` marker there. Readers take the last complete attempt of each batch, so they never
-see half a write, and writing a batch again replaces it. Nothing is overwritten or removed.
+Every write goes to a new folder, `<table>/batch=<n>/attempt=<k>`, and counts once it is marked as
+complete. Readers take the last complete attempt of a batch, so they never see half a write, and
+writing a batch again replaces it. Nothing is overwritten.
 """
 
-import re
-from collections.abc import Iterable, Sequence
-from functools import cached_property
+import json
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from shelfrank.operators.joins import lookup_join
+from shelfrank.session import cached
+from shelfrank.sources.folders import Folders
+from shelfrank.sources.partitioning import Partitioning
 
 BATCH = "batch"
 
+# How many versions of a table stay readable. A batch that is run again needs the one before it.
+KEEP_SETTING = "spark.shelfrank.keepVersions"
+_DEFAULT_KEEP, _LEAST_KEEP = 10, 2
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-class _Folders:
-    """Looks into folders on any file system that Spark can reach."""
+class _Batches:
+    """The numbered batches of a table, each complete once its `_marker` file exists."""
+
+    _marker = "_SUCCESS"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keep = max(_LEAST_KEEP, int(spark.conf.get(KEEP_SETTING, str(_DEFAULT_KEEP))))
+        self._folders = Folders(spark, path)
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        self._paths_of = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
-        self._as_text = getattr(context._jvm, "org.apache.commons.lang3.ArrayUtils").toString
-        self._files = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
+    def batches(self, before: int | None = None) -> Iterator[int]:
+        """The complete batches, or those numbered below `before`, newest first."""
+        numbers = self._folders.numbers(self.path, BATCH)
+        return (n for n in numbers if (before is None or n < before) and self.location(n))
 
-    def exists(self, path: str) -> bool:
-        return self._files.exists(self._path(path))
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The number of the last complete batch, or of the last one below `before`."""
+        return next(self.batches(before), None)
 
-    def numbers(self, folder: str, label: str) -> list[int]:
-        """The `n` of each subfolder `<label>=<n>`, highest first, from a single listing."""
-        if not self.exists(folder):
-            return []
-        listing = self._as_text(self._paths_of(self._files.listStatus(self._path(folder))))
-        return sorted(map(int, re.findall(rf"/{label}=(-?\d+)[,}}]", listing)), reverse=True)
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
+        last = self.last_batch()
+        return 0 if last is None else last + 1
+
+    def location(self, batch: int) -> str | None:
+        """The folder of a batch's last complete attempt, if it has one."""
+        complete = (f for f in self._attempts(batch) if self._folders.exists(f"{f}/{self._marker}"))
+        return next(complete, None)
 
+    def _attempts(self, batch: int) -> list[str]:
+        folder = f"{self.path}/{BATCH}={batch}"
+        return [f"{folder}/attempt={n}" for n in self._folders.numbers(folder, "attempt")]
 
-class BatchLog:
+    def _new_attempt(self, batch: int) -> str:
+        parent = f"{self.path}/{BATCH}={batch}"
+        folder = f"{parent}/attempt={max(self._folders.numbers(parent, 'attempt'), default=-1) + 1}"
+        self._folders.make(folder)
+        return folder
+
+    def _newest(self, count: int) -> set[str]:
+        return set(map(self.location, islice(self.batches(), count)))
+
+    def _nothing(self, schema: StructType) -> DataFrame:
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+
+class BatchLog(_Batches):
     """A table made of numbered batches: read together for a log, or the last alone for versions."""
 
     def __init__(
@@ -51,38 +86,27 @@ class BatchLog:
         schema: str | StructType,
         partition_by: Sequence[str] = (),
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        super().__init__(spark, path, schema)
         self.partition_by = list(partition_by)
-        self._folders = _Folders(spark, path)
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store `rows` as the whole content of `batch`, and return them as stored."""
-        folder = self._folder(batch, max(self._attempts(batch), default=-1) + 1)
+        folder = self._new_attempt(batch)
         rows = rows.select(*self.schema.names)
         if any(self.schema[name].dataType == DateType() for name in self.partition_by):
             # Saves every task from writing a small file per date. A large date is still split.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).options(**_MARK_SUCCESS).parquet(folder)
+        writer = rows.write.partitionBy(*self.partition_by).options(**_MARK_SUCCESS)
+        writer.parquet(folder, "append")
         return self._scan([folder]).drop(BATCH)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as the next batch, and return them as stored."""
         return self.write(rows, self.next_batch())
 
-    def last_batch(self, before: int | None = None) -> int | None:
-        """The number of the last complete batch, or of the last one below `before`."""
-        return next((batch for batch in self._batches(before) if self.location(batch)), None)
-
-    def next_batch(self) -> int:
-        """The number after that of the last complete batch."""
-        last = self.last_batch()
-        return 0 if last is None else last + 1
-
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those numbered below `before`."""
-        return self._read(self._batches(before)).drop(BATCH)
+        return self.read_numbered(before=before).drop(BATCH)
 
     def read_batch(self, batch: int | None) -> DataFrame:
         """The rows of one batch; none if there is no such batch."""
@@ -90,144 +114,202 @@ class BatchLog:
 
     def read_numbered(self, after: int | None = None, before: int | None = None) -> DataFrame:
         """The rows of the batches between `after` and `before`, with their `batch` number."""
-        return self._read(n for n in self._batches(before) if after is None or n > after)
+        numbers = self._folders.numbers(self.path, BATCH)
+        return self._read(
+            n for n in numbers if (after is None or n > after) and (before is None or n < before)
+        )
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last complete batch, or of the last one numbered below `before`."""
         return self.read_batch(self.last_batch(before))
 
-    def location(self, batch: int) -> str | None:
-        """The folder of a batch's last complete attempt, if it has one."""
-        folders = (self._folder(batch, attempt) for attempt in self._attempts(batch))
-        return next((f for f in folders if self._folders.exists(f"{f}/_SUCCESS")), None)
-
-    def _batches(self, before: int | None) -> list[int]:
-        return [n for n in self._folders.numbers(self.path, BATCH) if before is None or n < before]
-
-    def _attempts(self, batch: int) -> list[int]:
-        return self._folders.numbers(f"{self.path}/{BATCH}={batch}", "attempt")
-
-    def _folder(self, batch: int, attempt: int) -> str:
-        return f"{self.path}/{BATCH}={batch}/attempt={attempt}"
-
     def _read(self, batches: Iterable[int]) -> DataFrame:
         return self._scan([folder for folder in map(self.location, batches) if folder])
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(BATCH, "long")
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self._nothing(schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
 
-class BundledLog(BatchLog):
-    """A log that stays quick to read after months of small batches.
-
-    Each run of `bundle_size` batches is also written as one batch of another such log, which
-    readers use in their place. So the folders to open grow with the logarithm of the batches.
-    Batches must be written in order, as a stream does.
-    """
-
-    bundle_size = 32
-
-    @cached_property
-    def _bundles(self) -> "BundledLog":
-        return type(self)(self.spark, f"{self.path}/bundles", self.schema, self.partition_by)
+class Versions(BatchLog):
+    """A small table that each batch writes anew. Of the versions that it wrote, `keep` stay."""
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         stored = super().write(rows, batch)
-        bundle, place = divmod(batch, self.bundle_size)
-        if bundle >= 0 and place == self.bundle_size - 1:
-            members = self.read_numbered(batch - self.bundle_size, batch + 1)
-            self._bundles.write(members, bundle)
+        if len(self._folders.made) > self.keep:
+            for folder in self._folders.made - self._newest(self.keep):
+                self._folders.remove(folder)
         return stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        last = self._bundles.last_batch(None if before is None else before // self.bundle_size)
-        if last is None:
-            return super().read(before)
-        bundled = range((last + 1) * self.bundle_size)
-        loose = self._read(batch for batch in self._batches(before) if batch not in bundled)
-        return self._bundles.read(last + 1).union(loose.drop(BATCH))
 
+class PartitionedTable(_Batches):
+    """A table of which a batch reads and writes only the partitions that it touches.
 
-class KeyedTable:
-    """A table updated by key, where a merge costs only as much as the rows that it changes.
+    Each batch is a version of the table. Beside its own Parquet partitions it stores a list of the
+    folders that then make up each partition, so untouched ones stay where they are.
 
-    A key's rows (there may be several, such as the ranks of a list) are those of the last batch
-    that mentions the key. Every `snapshot_every` batches the current rows are written out whole,
-    so a reader never has more than that many batches to resolve.
+    Attributes:
+        key: The columns that identify a row, or a group of rows that is replaced as one. Rows with
+            the same key must fall in the same partition.
     """
 
-    _CLEARED = "is_cleared"
+    _marker = "_partitions.json"
+
+    # A partition that was appended to this often is gathered into one folder.
+    most_pieces = 32
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        key: Sequence[str],
-        snapshot_every: int = 32,
+        partitioning: Partitioning,
+        key: Sequence[str] = (),
     ) -> None:
+        super().__init__(spark, path, schema)
+        self.partitioning = partitioning
         self.key = list(key)
-        self.snapshot_every = snapshot_every
-        self.changes = BatchLog(spark, f"{path}/changes", f"{schema}, {self._CLEARED} boolean")
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-
-    def merge(
-        self, rows: DataFrame, batch: int, clear: Column | DataFrame | None = None
+        self._own_pieces: dict[str, set[str]] = {}
+
+    def partitions(self, before: int | None = None) -> set[int]:
+        """The partitions that have rows now, or had before a batch."""
+        return set(self._pieces(before))
+
+    def changed(self, since: int, before: int | None = None) -> set[int]:
+        """The partitions that the batches from `since` on have added to or rewritten."""
+        old = self._pieces(since)
+        return {number for number, new in self._pieces(before).items() if new != old.get(number)}
+
+    def read(self, before: int | None = None, only: Container[int] | None = None) -> DataFrame:
+        """The table now, or as it was before a batch; `only` some of its partitions if given."""
+        wanted = (own for n, own in self._pieces(before).items() if only is None or n in only)
+        return self._scan(piece for own in wanted for piece in own)
+
+    def near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The part of the table that lies in the partitions and the range of `rows`."""
+        if not self.partitions(before):
+            return self._scan([])
+        partitions, low, high = self.partitioning.extent(rows)
+        nearby = self.read(before, partitions)
+        return nearby.where(F.col(self.partitioning.column).between(low, high))
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that match `keys` on all its columns, the partitioning one among them."""
+        return lookup_join(self.near(keys, before), keys.distinct(), keys.columns, "left_semi")
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add `rows`, and return them as stored."""
+        folder, pieces = self._new_attempt(batch), self._pieces(batch)
+        added = self._write(rows, folder, "rows")
+        if crowded := {n for n in added if len(pieces.get(n, ())) >= self.most_pieces}:
+            pieces |= self._write(self.read(batch, crowded), folder, "gathered")
+        self._commit(folder, pieces | {n: pieces.get(n, []) + new for n, new in added.items()})
+        return self._scan(piece for (piece,) in added.values())
+
+    def append_new(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add one copy of each row whose key is not stored yet, and return just those."""
+        rows = rows.select(*self.schema.names)
+        known = self.near(rows, batch).select(*self.key)
+        return self.append(rows.distinct().join(known, self.key, "left_anti"), batch)
+
+    def replace(self, rows: DataFrame, batch: int, partitions: Container[int] = ()) -> DataFrame:
+        """Make `rows` all that is in their own partitions and in `partitions`, and return them."""
+        folder = self._new_attempt(batch)
+        kept = {n: own for n, own in self._pieces(batch).items() if n not in partitions}
+        written = self._write(rows, folder, "rows")
+        self._commit(folder, kept | written)
+        return self._scan(piece for (piece,) in written.values())
+
+    def update(
+        self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Replace the rows of the keys in `rows`, and return the new rows as stored.
+        """Rewrite the partitions of `rows` as `combine` of them and the stored rows."""
+        rows = rows.select(*self.schema.names)
+        touched = self.partitioning.extent(rows).partitions if self.partitions(batch) else ()
+        return self.replace(combine(self.read(batch, touched).union(rows)), batch, touched)
+
+    def merge(self, rows: DataFrame, batch: int, clear: Column | DataFrame | None = None) -> None:
+        """Replace the rows of the keys in `rows`.
 
         `clear` names keys that are to have no rows unless the batch gives them some. It is either
-        a condition that picks them from `rows`, or a table of keys.
+        a condition that picks them from `rows`, or a table of keys and their partitioning column.
         """
-        names = self.snapshots.schema.names
         flag = clear if isinstance(clear, Column) else F.lit(False)
-        changes = rows.select(*names, flag.alias(self._CLEARED))
+        changes = rows.select(*self.schema.names, flag.alias("_cleared"))
         if isinstance(clear, DataFrame):
-            cleared = clear.select(*self.key, F.lit(True).alias(self._CLEARED))
+            names = dict.fromkeys([*self.key, self.partitioning.column])
+            cleared = clear.select(*names, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        stored = self.changes.write(changes, batch)
-        if batch > 0 and batch % self.snapshot_every == 0:
-            self.snapshots.write(self._resolve(batch, batch + 1, None), batch)
-        return stored.where(~F.col(self._CLEARED)).select(*names)
-
-    def next_batch(self) -> int:
-        """The number after that of the last merged batch."""
-        return self.changes.next_batch()
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was before a batch.
-
-        `matching` holds some of the key columns, and narrows the rows before they are resolved.
-        Filters on key columns reach the Parquet scan too.
-        """
-        return self._resolve(before, before, matching)
-
-    def _resolve(
-        self, snapshot_before: int | None, before: int | None, matching: DataFrame | None
-    ) -> DataFrame:
-        def narrow(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
-
-        base = self.snapshots.last_batch(snapshot_before)
-        changes = narrow(self.changes.read_numbered(base, before))
-        newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
-        names = self.snapshots.schema.names
-        current = (
-            changes.withColumn("_age", newest)
-            .where((F.col("_age") == 1) & ~F.col(self._CLEARED))
-            .select(*names)
+        if not self.partitions(batch):
+            self.replace(changes.where("NOT _cleared"), batch)
+            return
+        with cached(changes):
+            touched = self.partitioning.extent(changes).partitions
+            others = self.read(batch, touched).join(changes, self.key, "left_anti")
+            merged = others.unionByName(changes.where("NOT _cleared").drop("_cleared"))
+            self.replace(merged, batch, touched)
+
+    def clean(self, keep: int) -> None:
+        """Remove what this object wrote and the last `keep` versions do not need."""
+        newest = self._newest(keep)
+        needed = self._needed_by(newest)
+        for folder in self._folders.made - newest:
+            own = self._own_pieces.pop(folder, set())
+            if own.isdisjoint(needed):
+                self._folders.remove(folder)
+                continue
+            for piece in own - needed:
+                self._folders.remove(folder, piece.removeprefix(f"{folder}/"))
+            self._own_pieces[folder] = own & needed
+
+    def superseded(self) -> list[str]:
+        """The folders of rows that the newest version does not use, whoever wrote them."""
+        name, needed = self.partitioning.name, self._needed_by(self._newest(1))
+        found = (
+            f"{folder}/{part}/{name}={label}"
+            for batch in self._folders.numbers(self.path, BATCH)
+            for folder in self._attempts(batch)
+            for part in ("rows", "gathered")
+            for label in self._folders.values(f"{folder}/{part}", name)
         )
-        if base is None:
-            return current
-        unchanged = narrow(self.snapshots.read_batch(base)).join(changes, self.key, "left_anti")
-        return current.unionByName(unchanged)
+        return [piece for piece in found if piece not in needed]
+
+    def _listed_in(self, folder: str) -> dict[int, list[str]]:
+        stored = json.loads(self._folders.read_text(f"{folder}/{self._marker}"))
+        return {int(n): [f"{self.path}/{piece}" for piece in own] for n, own in stored.items()}
+
+    def _needed_by(self, folders: Iterable[str]) -> set[str]:
+        return {piece for f in folders for own in self._listed_in(f).values() for piece in own}
+
+    def _pieces(self, before: int | None) -> dict[int, list[str]]:
+        last = self.last_batch(before)
+        return {} if last is None else self._listed_in(self.location(last))
+
+    def _write(self, rows: DataFrame, folder: str, part: str) -> dict[int, list[str]]:
+        split, target = self.partitioning, f"{folder}/{part}"
+        labelled = rows.select(*self.schema.names, split.label().alias(split.name))
+        # One file per partition, unless it is large; sorted, so that ranges skip row groups.
+        dealt = labelled.hint("rebalance", split.name)
+        dealt = dealt.sortWithinPartitions(split.name, split.column)
+        dealt.write.partitionBy(split.name).parquet(target)
+        labels = self._folders.values(target, split.name)
+        written = {split.parse(label): [f"{target}/{split.name}={label}"] for label in labels}
+        self._own_pieces.setdefault(folder, set()).update(*written.values())
+        return written
+
+    def _commit(self, folder: str, pieces: dict[int, list[str]]) -> None:
+        relative = {n: [p.removeprefix(f"{self.path}/") for p in own] for n, own in pieces.items()}
+        self._folders.write_text(f"{folder}/{self._marker}", json.dumps(relative))
+        if len(self._folders.made) > self.keep:
+            self.clean(self.keep)
+
+    def _scan(self, pieces: Iterable[str]) -> DataFrame:
+        if folders := list(pieces):
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._nothing(self.schema)
 
 
 class HighWater:
@@ -235,18 +317,21 @@ class HighWater:
 
     def __init__(self, spark: SparkSession, path: str, names: Sequence[str]) -> None:
         self.names = list(names)
-        self.log = BatchLog(spark, path, ", ".join(f"{name} timestamp" for name in names))
+        self.log = Versions(spark, path, ", ".join(f"{name} timestamp" for name in names))
 
     def advance(self, rows: DataFrame, batch: int) -> None:
         """Take in the values of a batch's `rows`."""
         seen = self.log.latest(before=batch).union(rows.select(*self.names))
         self.log.write(seen.agg(*[F.max(name).alias(name) for name in self.names]), batch)
 
-    def marks(self, before: int | None = None) -> list[Column]:
-        """The values now, or before a batch, as literals that are null until a value is seen."""
+    def micros(self, before: int | None = None) -> Sequence[int | None]:
+        """The values now, or before a batch, in epoch microseconds; none until a value is seen."""
         stored = self.log.latest(before).select(*map(F.unix_micros, self.names)).first()
-        values = stored or [None] * len(self.names)
-        return [F.timestamp_micros(F.lit(value).cast("bigint")) for value in values]
+        return stored or [None] * len(self.names)
+
+    def marks(self, before: int | None = None) -> list[Column]:
+        """The same values as timestamp literals."""
+        return [F.timestamp_micros(F.lit(value).cast("bigint")) for value in self.micros(before)]
 
 
 def write_version(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

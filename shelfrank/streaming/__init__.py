@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 Each job is a `StreamJob` that can be started on live streams. The function of `(spark, data_dir)`
-beside it replays archived tables through the same job, restarting it between loads.
+beside it replays archived tables through the same job.
 """

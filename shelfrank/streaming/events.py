@@ -1,128 +1,132 @@
 """Live jobs that follow single events: dropping repeats, pricing and running totals."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.events import interactions, is_type, split_late
+from shelfrank.operators.changelog import changes_during, changes_of
+from shelfrank.operators.events import is_type, split_late
+from shelfrank.operators.ordering import bounds
 from shelfrank.operators.promotions import price_asof, rule_book
-from shelfrank.session import cached
+from shelfrank.settings import ALLOWED_DELAY
 from shelfrank.sources.feeds import CLICKSTREAM
+from shelfrank.sources.partitioning import BY_USER
 from shelfrank.sources.readers import Source, read_product_changes, read_promo_rules
-from shelfrank.streaming.job import DEFAULT_TIMING, StreamJob, Timing
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
-
-_TOUCH_SCHEMA = "event_id bigint, ts timestamp, user_id bigint, product_id bigint"
+from shelfrank.streaming.job import InteractionJob, StreamJob
+from shelfrank.streaming.replay import replay
 
 
 class DistinctEvents(StreamJob):
     """Appends each event once, to the output if it is on time and else to a side table."""
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, timing: Timing = DEFAULT_TIMING
+        self, spark: SparkSession, folder: str | None = None, delay: timedelta = ALLOWED_DELAY
     ) -> None:
-        super().__init__(spark, folder, timing)
-        self.events = self.log("events", CLICKSTREAM.schema)
-        self.late = self.log("late", CLICKSTREAM.schema)
-
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return self.first_deliveries(stream)
+        super().__init__(spark, folder, delay)
+        self.events = self.ledger("events", CLICKSTREAM.schema)
+        self.late = self.ledger("late", CLICKSTREAM.schema)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            on_time, late = split_late(rows, self.timing.delay)
-            self.events.write(on_time, batch)
-            self.late.write(late, batch)
+        on_time, late = split_late(rows, self.delay)
+        self.events.append_new(on_time, batch)
+        self.late.append_new(late, batch)
 
     def result(self) -> DataFrame:
         return self.events.read()
 
 
 def dedup_events_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Remove redelivered events from the live stream, and set late ones aside."""
     return replay(DistinctEvents(spark, folder), data_dir, loads)
 
 
-class PricedEvents(StreamJob):
+class PricedEvents(InteractionJob):
     """Appends each on-time interaction with the price and best promotion of its moment."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         product_changes: Source | str,
         promo_rules: Source | str,
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay)
         self.product_changes = product_changes
         self.promo_rules = promo_rules
-        self.touches = self.log("interactions", _TOUCH_SCHEMA)
         self.priced = self.log(
             "priced",
-            f"{_TOUCH_SCHEMA}, price_cents bigint, rule_id bigint, final_price_cents bigint",
+            "event_id bigint, ts timestamp, user_id bigint, product_id bigint, price_cents bigint,"
+            " rule_id bigint, final_price_cents bigint",
         )
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return self.first_deliveries(interactions(self.on_time(stream)))
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
+    def take_in(self, new: DataFrame, batch: int) -> None:
         # The changelogs are listed afresh, so that a batch sees everything that has landed.
         changes = read_product_changes(self.spark, self.product_changes)
+        changes = changes_of(changes, new.select("product_id"))
+        changes = changes_during(changes, "product_id", *bounds(new, "ts"))
         book = rule_book(read_promo_rules(self.spark, self.promo_rules))
-        self.priced.write(price_asof(self.touches.write(rows, batch), changes, book), batch)
+        self.priced.write(price_asof(new, changes, book), batch)
 
     def result(self) -> DataFrame:
         return self.priced.read()
 
 
 def price_events_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Attach the price and best promotion of the moment to each live interaction."""
     job = PricedEvents(spark, folder, product_changes=data_dir, promo_rules=data_dir)
     return replay(job, data_dir, loads)
 
 
+def _add_up(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("events", "purchases", "revenue_cents")]
+    ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    return totals.groupBy("user_id").agg(*sums, *ends)
+
+
 class UserTotals(StreamJob):
     """Keeps each shopper's number of events and purchases, revenue and first and last time."""
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, timing: Timing = DEFAULT_TIMING
+        self, spark: SparkSession, folder: str | None = None, delay: timedelta = ALLOWED_DELAY
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay)
+        self.counted = self.ledger(
+            "counted",
+            "event_id bigint, ts timestamp, user_id bigint, event_type string, value_cents bigint",
+        )
         self.totals = self.table(
             "totals",
             "user_id bigint, events bigint, purchases bigint, revenue_cents bigint,"
             " first_ts timestamp, last_ts timestamp",
-            "user_id",
+            BY_USER,
         )
 
-    def plan(self, stream: DataFrame) -> DataFrame:
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
         spent = F.coalesce(F.when(is_type("purchase"), F.col("value_cents")), F.lit(0))
-        return (
-            self.first_deliveries(self.on_time(stream))
-            .groupBy("user_id")
-            .agg(
-                F.count("*").alias("events"),
-                F.count_if(is_type("purchase")).alias("purchases"),
-                F.sum(spent).alias("revenue_cents"),
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-            )
+        additions = self.counted.append_new(self.on_time(rows), batch).withColumns(
+            {
+                "events": F.lit(1),
+                "purchases": is_type("purchase").cast("int"),
+                "revenue_cents": spent,
+                "first_ts": F.col("ts"),
+                "last_ts": F.col("ts"),
+            }
         )
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.totals.merge(rows, batch)
+        self.totals.update(additions, batch, _add_up)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
 def user_totals_restart(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int = 3, folder: str | None = None
 ) -> DataFrame:
     """Keep running totals per shopper through a crash between a write and its confirmation."""
-    return replay(UserTotals(spark, folder), data_dir, loads, drill_at=loads // 2)
+    return replay(UserTotals(spark, folder), data_dir, loads, drill=True)

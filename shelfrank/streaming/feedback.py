@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from shelfrank.functions.time import shift
 from shelfrank.operators.events import USER_PRODUCT
 from shelfrank.operators.joins import lookup_join
-from shelfrank.operators.ordering import bounds
+from shelfrank.operators.publications import is_notice
 from shelfrank.plans.feedback.responses import CLICK_SCHEMA, SHOWING, click_events, with_clicks
-from shelfrank.session import cached
-from shelfrank.settings import CLICK_WINDOW
+from shelfrank.settings import ALLOWED_DELAY, CLICK_WINDOW
 from shelfrank.sources.feeds import CLICKSTREAM, RECOMMENDATIONS
-from shelfrank.sources.tables import BatchLog
-from shelfrank.streaming.job import DEFAULT_TIMING, StreamJob, Timing
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
+from shelfrank.sources.partitioning import ByDate, days_around
+from shelfrank.streaming.job import StreamJob
+from shelfrank.streaming.replay import replay
 
 
 class ClickFeedback(StreamJob):
@@ -32,45 +31,44 @@ class ClickFeedback(StreamJob):
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         window: timedelta = CLICK_WINDOW,
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay)
         self.window = window
-        showing = "user_id bigint, batch_id bigint, rank int, product_id bigint"
-        self.showings = self.log("showings", f"{showing}, ts timestamp")
-        self.clicks = self.log("clicks", CLICK_SCHEMA)
-        self.feedback = self.table(
-            "feedback", f"{showing}, click_count bigint, first_click_ts timestamp", *SHOWING
-        )
+        showing = "user_id bigint, batch_id bigint, rank int, product_id bigint, ts timestamp"
+        outcome = "click_count bigint, first_click_ts timestamp"
+        self.clicks = self.ledger("clicks", CLICK_SCHEMA)
+        self.feedback = self.table("feedback", f"{showing}, {outcome}", ByDate("ts"), *SHOWING)
 
     def plan(self, recommendations: DataFrame, events: DataFrame) -> DataFrame:
-        showings = recommendations.select(*SHOWING, "product_id", F.col("as_of").alias("ts"))
+        shown = recommendations.where(~is_notice())
+        showings = shown.select(*SHOWING, "product_id", F.col("as_of").alias("ts"))
         return showings.unionByName(click_events(self.on_time(events)), allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows.distinct()) as rows:
-            self.showings.write(rows.where(F.col("event_id").isNull()), batch)
-            self.clicks.write(rows.where(F.col("event_id").isNotNull()), batch)
-            earliest, latest = bounds(rows, "ts")
-            touched = rows.select(*USER_PRODUCT).distinct()
+        is_click = F.col("event_id").isNotNull()
+        new_clicks = self.clicks.append_new(rows.where(is_click), batch)
+        days, earliest, latest = ByDate("ts").extent(rows)
+        period = F.col("ts").between(shift(earliest, -self.window), shift(latest, self.window))
+        nearby = days_around(days, self.window, self.window)
 
-            def nearby(log: BatchLog, beyond: timedelta) -> DataFrame:
-                period = shift(earliest, -self.window), shift(latest, beyond)
-                landed = log.read(before=batch + 1).where(F.col("ts").between(*period))
-                return lookup_join(landed, touched, USER_PRODUCT, "left_semi")
-
-            showings = nearby(self.showings, timedelta(0)).withColumnRenamed("ts", "as_of")
-            clicks = nearby(self.clicks, self.window)
-            self.feedback.merge(with_clicks(showings.distinct(), clicks, self.window), batch)
+        shown = rows.where(~is_click).drop("event_id")
+        stored = self.feedback.read(batch, nearby).where(period).select(*shown.columns)
+        clicked = new_clicks.select(*USER_PRODUCT).distinct()
+        showings = shown.unionByName(lookup_join(stored, clicked, USER_PRODUCT, "left_semi"))
+        showings = showings.distinct().withColumnRenamed("ts", "as_of")
+        clicks = self.clicks.read(batch + 1, nearby).where(period)
+        counted = with_clicks(showings, clicks, self.window).withColumnRenamed("as_of", "ts")
+        self.feedback.merge(counted, batch)
 
     def result(self) -> DataFrame:
-        return self.feedback.read()
+        return self.feedback.read().drop("ts")
 
 
 def recommendation_click_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Match the stream of recommendations with the click stream, for feedback on every showing."""
     return replay(ClickFeedback(spark, folder), data_dir, loads)

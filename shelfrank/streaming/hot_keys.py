@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.session import cached
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
+from shelfrank.streaming.replay import replay
 
 # The kinds of key that are tracked, and the column that holds each.
 _KEY_COLUMNS = {"user": "user_id", "product": "product_id"}
@@ -74,7 +74,7 @@ class HotKeys(StreamJob):
 
 
 def approx_hot_keys_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Track the shoppers and products with over half a percent of the stream's rows."""
     return replay(HotKeys(spark, folder), data_dir, loads)

@@ -1,10 +1,11 @@
 """Landing the raw topics as clean tables, with a quarantine for what cannot be decoded.
 
-None of these jobs uses a watermark: which copy of a row counts is settled against the stored
-tables, so records may be read in any order.
+Which copy of a row counts is settled against the stored tables, so records may be read in any
+order.
 """
 
 from abc import abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from pyspark.sql.types import StructType
 from shelfrank.functions.time import utc_date
 from shelfrank.operators.changelog import change_history, first_copies, is_upsert, last_changes
 from shelfrank.operators.events import split_late
-from shelfrank.operators.joins import lookup_join
-from shelfrank.operators.ordering import in_range_of
 from shelfrank.plans.catalog.state import SNAPSHOT_COLUMNS
 from shelfrank.session import cached
+from shelfrank.settings import ALLOWED_DELAY
 from shelfrank.sources.feeds import CLICKSTREAM, PRODUCT_CHANGES, PROMO_RULES, RULE_ATTRIBUTES, Feed
+from shelfrank.sources.partitioning import BY_EVENT_DATE, BY_EVENT_ID, BY_PRODUCT, ByBucket
 from shelfrank.sources.readers import read_product_changes, read_promo_rules
 from shelfrank.sources.records import (
     POSITION,
@@ -26,8 +27,8 @@ from shelfrank.sources.records import (
     split_rejects,
     validate_records,
 )
-from shelfrank.streaming.job import DEFAULT_TIMING, SEED_BATCH, StreamJob, Timing
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
+from shelfrank.streaming.job import SEED_BATCH, StreamJob
+from shelfrank.streaming.replay import replay
 
 
 class TopicIngest(StreamJob):
@@ -39,63 +40,70 @@ class TopicIngest(StreamJob):
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         feed: Feed,
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay)
         self.feed = feed
         self.feeds = (feed,)
         self.decoded_schema = f"{self.feed.schema}, {POSITION_SCHEMA}"
         self.quarantine = self.log("quarantine", REJECT_SCHEMA)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(validate_records(rows, self.feed)) as validated:
+        self.take(rows, batch)
+
+    def take(self, records: DataFrame, batch: int) -> DataFrame:
+        """Decode and store a batch of records, and return the rows that it landed."""
+        with cached(validate_records(records, self.feed)) as validated:
             valid, rejected = split_rejects(validated, self.feed)
             self.quarantine.write(rejected, batch)
-            self.land(valid, batch)
+            return self.land(valid, batch)
 
     @abstractmethod
-    def land(self, valid: DataFrame, batch: int) -> None:
-        """Store a batch's decoded records."""
+    def land(self, valid: DataFrame, batch: int) -> DataFrame:
+        """Store a batch's decoded records, and return the rows that it landed."""
 
 
 class ClickIngest(TopicIngest):
-    """Sorts every event record into exactly one of: landed, resend, late and quarantined."""
+    """Sorts every event record into exactly one of: landed, resend, late and quarantined.
+
+    Resends may differ even in their date, so `claims` lists the landed records by range of id.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, timing: Timing = DEFAULT_TIMING
+        self, spark: SparkSession, folder: str | None = None, delay: timedelta = ALLOWED_DELAY
     ) -> None:
-        super().__init__(spark, folder, timing, feed=CLICKSTREAM)
+        super().__init__(spark, folder, delay, feed=CLICKSTREAM)
+        record = f"event_id bigint, {POSITION_SCHEMA}"
         self.late = self.log("late", self.decoded_schema)
-        self.landed = self.log("landed", f"{self.decoded_schema}, event_date date", "event_date")
-        self.resends = self.log(
-            "resends", f"event_id bigint, {POSITION_SCHEMA}, was_landed boolean"
-        )
+        self.landed = self.table("landed", self.decoded_schema, BY_EVENT_DATE)
+        self.claims = self.table("claims", f"{record}, arrived_at timestamp", BY_EVENT_ID)
+        self.resends = self.log("resends", f"{record}, was_landed boolean")
 
-    def land(self, valid: DataFrame, batch: int) -> None:
-        on_time, late = split_late(valid, self.timing.delay)
+    def land(self, valid: DataFrame, batch: int) -> DataFrame:
+        on_time, late = split_late(valid, self.delay)
         self.late.write(late, batch)
-        nearby = in_range_of(self._standing(before=batch), on_time, "event_id")
-        rivals = nearby.join(on_time.select("event_id").distinct(), "event_id", "left_semi")
-        contenders = rivals.withColumn("was_landed", F.lit(True)).unionByName(
-            on_time.withColumns({"event_date": utc_date("ts"), "was_landed": F.lit(False)})
+        rivals = first_copies(self.claims.lookup(on_time.select("event_id"), batch), self.feed)
+        contenders = on_time.withColumn("was_landed", F.lit(False)).unionByName(
+            rivals.withColumn("was_landed", F.lit(True)), allowMissingColumns=True
         )
         with cached(first_copies(contenders, self.feed, F.desc("was_landed"))) as winners:
-            self.landed.write(winners.where(~F.col("was_landed")), batch)
+            landed = self.landed.append(winners.where(~F.col("was_landed")), batch)
+            self.claims.append(landed, batch)
             self.resends.write(contenders.join(winners, POSITION, "left_anti"), batch)
-
-    def _standing(self, before: int) -> DataFrame:
-        """The landed records, less the rare ones that a copy received earlier has displaced."""
-        displaced = self.resends.read(before).where("was_landed")
-        return self.landed.read(before).join(displaced, POSITION, "left_anti")
+        return landed
 
     def result(self) -> DataFrame:
-        return self._standing(self.resends.next_batch()).select(*self.feed.columns, "event_date")
+        """The landed records, less the rare ones that a copy received earlier has displaced."""
+        complete = self.resends.next_batch()
+        displaced = self.resends.read(complete).where("was_landed")
+        standing = self.landed.read(complete).join(displaced, POSITION, "left_anti")
+        return standing.select(*self.feed.columns, utc_date("ts").alias("event_date"))
 
 
 def ingest_clickstream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Land the raw event topic by event date, without bad records, late ones or resends."""
     return replay(ClickIngest(spark, folder), data_dir, loads)
@@ -106,10 +114,10 @@ class ChangeIngest(TopicIngest):
 
     def __init__(self, spark: SparkSession, folder: str | None = None, *, feed: Feed) -> None:
         super().__init__(spark, folder, feed=feed)
-        self.changes = self.log("changes", self.decoded_schema)
+        self.changes = self.table("changes", self.decoded_schema, ByBucket(feed.key))
 
-    def land(self, valid: DataFrame, batch: int) -> None:
-        self.changes.write(valid, batch)
+    def land(self, valid: DataFrame, batch: int) -> DataFrame:
+        return self.changes.append(valid, batch)
 
     def seed(self, archive: DataFrame) -> None:
         """Load the archive, unless the stream has begun already."""
@@ -122,9 +130,7 @@ class ChangeIngest(TopicIngest):
 
     def changelog(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Every change landed before a batch, once; only those of `keys` if given."""
-        landed = self.changes.read(before)
-        if keys is not None:
-            landed = lookup_join(landed, keys, [self.feed.key], "left_semi")
+        landed = self.changes.read(before) if keys is None else self.changes.lookup(keys, before)
         return first_copies(landed, self.feed).select(*self.feed.columns)
 
     def result(self) -> DataFrame:
@@ -136,20 +142,22 @@ class CatalogIngest(ChangeIngest):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder, feed=PRODUCT_CHANGES)
-        self.catalog = self.table("catalog", self.decoded_schema, "product_id")
+        self.catalog = self.table("catalog", self.decoded_schema, BY_PRODUCT)
+
+    def land(self, valid: DataFrame, batch: int) -> DataFrame:
+        def last_of(changes: DataFrame) -> DataFrame:
+            return last_changes(first_copies(changes, self.feed), "product_id")
 
-    def land(self, valid: DataFrame, batch: int) -> None:
-        landed = self.changes.write(valid, batch)
-        stored = self.catalog.read(before=batch, matching=landed.select("product_id"))
-        contenders = first_copies(stored.unionByName(landed), self.feed)
-        self.catalog.merge(last_changes(contenders, "product_id"), batch)
+        landed = super().land(valid, batch)
+        self.catalog.update(landed, batch, last_of)
+        return landed
 
     def result(self) -> DataFrame:
         return self.catalog.read().where(is_upsert()).select(*SNAPSHOT_COLUMNS)
 
 
 def ingest_product_changes(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Load the current catalog from the archive, then keep it up to date from the raw topic."""
     job = CatalogIngest(spark, folder)
@@ -166,20 +174,23 @@ class RuleIngest(ChangeIngest):
         self.history = self.table(
             "history",
             f"rule_id bigint, version int, valid_from timestamp, valid_to timestamp, {terms}",
+            ByBucket("rule_id"),
             "rule_id",
         )
 
-    def land(self, valid: DataFrame, batch: int) -> None:
-        touched = self.changes.write(valid, batch).select("rule_id").distinct()
+    def land(self, valid: DataFrame, batch: int) -> DataFrame:
+        landed = super().land(valid, batch)
+        touched = landed.select("rule_id").distinct()
         versions = change_history(self.changelog(batch + 1, touched), "rule_id")
         self.history.merge(versions, batch, clear=touched)
+        return landed
 
     def result(self) -> DataFrame:
         return self.history.read()
 
 
 def ingest_promo_rules(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Keep the table of rule versions and their periods from the archive and the raw topic."""
     job = RuleIngest(spark, folder)

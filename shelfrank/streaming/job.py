@@ -1,27 +1,24 @@
-"""What all streaming jobs share: checkpointed micro-batches with repeatable writes."""
+"""What all streaming jobs share: checkpointed micro-batches with repeatable writes.
+
+No job uses a watermark, which would drop the rows of a partition that has fallen behind. Whether
+an event is late depends on the row alone, and whether it is a repeat is settled against the stored
+events of its date. So rows may be read in any order.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.functions.time import HOUR, duration
-from shelfrank.operators.events import (
-    dedup_events,
-    drop_nearby_repeats,
-    interactions,
-    split_late,
-    watermark_event_time,
-    with_watermark_on,
-)
-from shelfrank.session import work_folder
+from shelfrank.functions.time import duration
+from shelfrank.operators.events import INTERACTION_SCHEMA, interactions, split_late
+from shelfrank.session import SHUFFLE_WIDTH_SETTING, session_settings, shuffle_width, work_folder
 from shelfrank.settings import ALLOWED_DELAY
 from shelfrank.sources.feeds import CLICKSTREAM, Feed
-from shelfrank.sources.tables import BatchLog, BundledLog, HighWater, KeyedTable
+from shelfrank.sources.partitioning import BY_EVENT_DATE, Partitioning
+from shelfrank.sources.tables import BatchLog, HighWater, PartitionedTable, Versions
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -29,28 +26,6 @@ BatchWriter = Callable[[DataFrame, int], None]
 SEED_BATCH = -1
 
 
-@dataclass(frozen=True)
-class Timing:
-    """How long a live job waits for events.
-
-    Attributes:
-        delay: An event that took longer than this to arrive is late.
-        lag: How far the reading of a row may trail that of later arrivals, as when one partition
-            falls behind. State is kept for this long. Redeliveries may trail by any time.
-    """
-
-    delay: timedelta = ALLOWED_DELAY
-    lag: timedelta = HOUR
-
-    @property
-    def patience(self) -> timedelta:
-        """How far the `ts` of an on-time event can lie behind the newest arrival read."""
-        return self.delay + self.lag
-
-
-DEFAULT_TIMING = Timing()
-
-
 def run_checkpointed(
     stream: DataFrame, write_batch: BatchWriter, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
@@ -75,18 +50,21 @@ class StreamJob(ABC):
     Attributes:
         feeds: The feeds that `plan` takes, in order.
         reads_records: Whether it takes them as undecoded topic records.
+        settings: Spark settings for its query.
+        delay: An event that took longer than this to arrive is late.
     """
 
     feeds: tuple[Feed, ...] = (CLICKSTREAM,)
     reads_records = False
+    settings: Mapping[str, str] = {}
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, timing: Timing = DEFAULT_TIMING
+        self, spark: SparkSession, folder: str | None = None, delay: timedelta = ALLOWED_DELAY
     ) -> None:
         self.spark = spark
         self.folder = work_folder(spark, type(self).__name__, folder)
         self.checkpoint = f"{self.folder}/checkpoint"
-        self.timing = timing
+        self.delay = delay
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """The streaming DataFrame whose micro-batches go to `write_batch`."""
@@ -101,40 +79,58 @@ class StreamJob(ABC):
         """The job's output for everything read so far."""
 
     def finish(self) -> None:
-        """Write whatever was waiting for more input. Call this only once the input has ended."""
+        """Write whatever was waiting for more input, as none is expected."""
         return None
 
-    def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Start or resume the job on one stream per feed."""
-        return run_checkpointed(self.plan(*streams), self.write_batch, self.checkpoint, every)
-
-    def log(self, name: str, schema: str, *partition_by: str) -> BundledLog:
-        """A table of this job that gains a batch at a time."""
-        return BundledLog(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def start(
+        self, *streams: DataFrame, every: timedelta | None = None, write: BatchWriter | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job on one stream per feed. `write` stands in for `write_batch`."""
+        settings = {SHUFFLE_WIDTH_SETTING: str(shuffle_width(self.spark)), **self.settings}
+        with session_settings(self.spark, settings):
+            plan = self.plan(*streams)
+            return run_checkpointed(plan, write or self.write_batch, self.checkpoint, every)
+
+    def log(self, name: str, schema: str) -> BatchLog:
+        """A table of this job that gains a batch at a time, and that batches do not read back."""
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
-    def versions(self, name: str, schema: str) -> BatchLog:
+    def versions(self, name: str, schema: str) -> Versions:
         """A small table of this job that each batch writes anew."""
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema)
+        return Versions(self.spark, f"{self.folder}/{name}", schema)
+
+    def table(self, name: str, schema: str, split: Partitioning, *key: str) -> PartitionedTable:
+        """A table of this job of which a batch touches only some partitions."""
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, split, key)
 
-    def table(self, name: str, schema: str, *key: str) -> KeyedTable:
-        """A table of this job that is updated by key."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def ledger(self, name: str, schema: str) -> PartitionedTable:
+        """A table of events by date. Copies share their date, so `append_new` finds them there."""
+        return self.table(name, schema, BY_EVENT_DATE, "event_id")
 
     def high_water(self, *names: str) -> HighWater:
         """This job's record of how far it has read in the timestamp columns `names`."""
         return HighWater(self.spark, f"{self.folder}/high_water", names)
 
-    def first_deliveries(self, events: DataFrame) -> DataFrame:
-        """The stream without redeliveries. State follows the ingest clock, which can be trusted."""
-        thinned = drop_nearby_repeats(events)
-        timed = with_watermark_on(thinned, F.col("arrived_at"), self.timing.patience)
-        return dedup_events(timed).select(*events.columns)
-
     def on_time(self, events: DataFrame) -> DataFrame:
         """The events that are not late."""
-        return split_late(events, self.timing.delay)[0]
+        return split_late(events, self.delay)[0]
+
 
-    def windowable_interactions(self, events: DataFrame) -> DataFrame:
-        """Distinct on-time interactions, with a watermark on `ts` that lets windows close."""
-        touches = interactions(self.on_time(events))
-        return dedup_events(watermark_event_time(touches, self.timing.patience))
+class InteractionJob(StreamJob):
+    """A job that takes in each on-time interaction exactly once."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, delay: timedelta = ALLOWED_DELAY
+    ) -> None:
+        super().__init__(spark, folder, delay)
+        self.counted = self.ledger("counted", INTERACTION_SCHEMA)
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return interactions(self.on_time(stream))
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        self.take_in(self.counted.append_new(rows, batch), batch)
+
+    @abstractmethod
+    def take_in(self, new: DataFrame, batch: int) -> None:
+        """Update the job's tables with the interactions that no earlier batch had."""

@@ -1,32 +1,43 @@
-"""A click model that keeps learning from the recommendation and click streams."""
+"""A click model that keeps learning from the recommendation and click streams.
 
-from dataclasses import asdict, dataclass
+There is one version of the model per UTC day. It has learnt from every showing whose clicks were
+all due before that day began, and it scores the showings of that day. So a score depends on event
+time alone, never on how the streams were cut into batches.
+"""
+
+from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.time import shift
+from shelfrank.functions.time import DAY, epoch_period, shift
+from shelfrank.functions.vectors import dot
 from shelfrank.models.clicks import showing_features
 from shelfrank.models.logistic import never_certain
-from shelfrank.operators.ordering import in_range_of
+from shelfrank.operators.publications import is_notice
 from shelfrank.plans.feedback.responses import CLICK_SCHEMA, SHOWING, click_events, with_clicks
 from shelfrank.session import cached
-from shelfrank.settings import CLICK_WINDOW
+from shelfrank.settings import ALLOWED_DELAY, CLICK_WINDOW
 from shelfrank.sources.feeds import CLICKSTREAM, RECOMMENDATIONS
-from shelfrank.streaming.job import DEFAULT_TIMING, StreamJob, Timing
+from shelfrank.sources.partitioning import ByDate, days_around, days_from
+from shelfrank.streaming.job import StreamJob
 from shelfrank.streaming.replay import replay
 
 # Before any feedback, about one showing in twenty is expected to be clicked.
 _PRIOR_LOG_ODDS = -3.0
-_FEATURE_DECIMALS = 1
-_SETTLED_STEP = 1e-9
+# Newton steps are measured by how far they move the log odds of a typical showing.
+_LONGEST_STEP, _LAST_STEP = 1.0, 0.25
 
 
 def _inputs() -> list[Column]:
-    """A constant and the features, which as flags and coarse logarithms take few values."""
-    return [F.lit(1.0), *(F.round(x, _FEATURE_DECIMALS) for x in showing_features().values())]
+    return [F.lit(1.0), *showing_features().values()]
+
+
+def _probability(weights: Column) -> Column:
+    return never_certain(1 / (1 + F.exp(-dot("inputs", weights))))
 
 
 @dataclass(frozen=True)
@@ -42,47 +53,33 @@ class Belief:
         size = len(_inputs())
         return cls(np.array([_PRIOR_LOG_ODDS] + [0.0] * (size - 1)), np.eye(size))
 
-    def click_probability(self) -> Column:
-        """The probability that a showing is clicked."""
-        log_odds = sum(
-            x * weight for x, weight in zip(_inputs(), self.weights.tolist(), strict=True)
-        )
-        return never_certain(1 / (1 + F.exp(-log_odds)))
-
     def updated(self, examples: DataFrame) -> "Belief":
         """The belief after seeing whether `examples` were `clicked` (a Laplace approximation).
 
-        Spark counts showings and clicks per combination of inputs, and Newton's method runs on
-        those counts. The precision stands in for all earlier examples, so none are read again.
+        Spark sums the gradient and Hessian of each Newton step. The precision stands in for all
+        earlier examples, so none are read again.
         """
-        tallies = examples.groupBy(*_inputs()).agg(F.count("*"), F.count_if("clicked")).collect()
-        cells = np.array(sorted(tallies), dtype=float).reshape(-1, len(self.weights) + 2)
-        x, shown, clicked = cells[:, :-2], cells[:, -2], cells[:, -1]
-
-        def loss(weights: np.ndarray) -> float:
-            drift, log_odds = weights - self.weights, x @ weights
-            surprise = shown @ np.logaddexp(0, log_odds) - clicked @ log_odds
-            return surprise + drift @ self.precision @ drift / 2
-
-        weights = self.weights
+        size, weights = len(self.weights), self.weights
+        upper = np.triu_indices(size)
+        sums = [f"sum((p - int(clicked)) * inputs[{i}])" for i in range(size)]
+        sums += [f"sum(p * (1 - p) * inputs[{i}] * inputs[{j}])" for i, j in np.transpose(upper)]
         while True:
-            p = np.exp(-np.logaddexp(0, -x @ weights))
-            gradient = x.T @ (shown * p - clicked) + self.precision @ (weights - self.weights)
-            precision = self.precision + (x.T * (shown * p * (1 - p))) @ x
-            step = np.linalg.solve(precision, gradient)
-            while loss(weights - step) >= loss(weights):
-                if np.abs(step).max() < _SETTLED_STEP:
-                    return Belief(weights, precision)
-                step /= 2
-            weights = weights - step
+            scored = examples.withColumn("p", _probability(F.lit(weights.tolist())))
+            totals = np.nan_to_num(np.array(scored.selectExpr(*sums).first(), float))
+            hessian = np.zeros((size, size))
+            hessian[upper] = hessian.T[upper] = totals[size:]
+            gradient = totals[:size] + self.precision @ (weights - self.weights)
+            step = np.linalg.solve(self.precision + hessian, gradient)
+            length = np.sqrt(abs(step @ hessian @ step) / (hessian[0, 0] or 1))
+            weights = weights - step / max(1, length / _LONGEST_STEP)
+            if length < _LAST_STEP:
+                return Belief(weights, self.precision + hessian)
 
 
 class OnlineRanker(StreamJob):
-    """Scores each showing once, on arrival, and learns from it once its clicks are all in.
+    """Scores each showing on arrival, and learns a day's feedback once a later day is shown.
 
-    A frontier follows the slower of the two streams. Each batch learns from the showings that it
-    moves the frontier past, and stores the model under its own number, so a repeated batch starts
-    from the same model as before.
+    Rows that are read after their day was learnt make the job learn and score again from that day.
     """
 
     feeds = (RECOMMENDATIONS, CLICKSTREAM)
@@ -91,79 +88,81 @@ class OnlineRanker(StreamJob):
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         window: timedelta = CLICK_WINDOW,
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay)
         self.window = window
-        self.scores = self.log(
-            "scores", f"{RECOMMENDATIONS.schema}, model_version bigint, click_probability double"
-        )
-        self.clicks = self.log("clicks", CLICK_SCHEMA)
-        self.clock = self.high_water("as_of", "arrived_at")
+        self.showings = self.table("showings", RECOMMENDATIONS.schema, ByDate("as_of"), *SHOWING)
+        self.clicks = self.ledger("clicks", CLICK_SCHEMA)
         self.models = self.versions(
-            "models", "weights array<double>, precision array<array<double>>"
+            "models", "model_version bigint, weights array<double>, precision array<array<double>>"
+        )
+        self.scores = self.table(
+            "scores",
+            "user_id bigint, batch_id bigint, rank int, product_id bigint, as_of timestamp,"
+            " model_version bigint, click_probability double, clicked boolean",
+            ByDate("as_of"),
         )
 
     def plan(self, recommendations: DataFrame, events: DataFrame) -> DataFrame:
-        return recommendations.unionByName(self.on_time(events), allowMissingColumns=True)
+        shown, clicks = recommendations.where(~is_notice()), click_events(self.on_time(events))
+        return shown.unionByName(clicks, allowMissingColumns=True)
 
-    def belief(self, before: int | None = None) -> Belief:
-        """The current model, or the one that a batch started from."""
-        stored = self.models.latest(before).first()
-        return Belief(*map(np.array, stored)) if stored else Belief.prior()
+    def beliefs(self, before: int | None = None) -> dict[int, Belief]:
+        """The model of each day with a showing, by its number from the epoch."""
+        stored = self.models.latest(before).collect()
+        return {day: Belief(*map(np.array, model)) for day, *model in stored}
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        belief = self.belief(before=batch)
-        with cached(rows):
-            self._score(rows.dropna(subset=["batch_id"]), belief, batch)
-            self.clicks.write(click_events(rows), batch)
-            self.clock.advance(rows, batch)
-
-        start, end = self._frontier(before=batch), self._frontier(before=batch + 1)
-        matured = self.scores.read(before=batch + 1).where(
-            (start.isNull() | (F.col("as_of") > start)) & (F.col("as_of") <= end)
-        )
-        clicks = self.clicks.read(before=batch + 1).where(start.isNull() | (F.col("ts") > start))
-        with cached(self._labelled(matured, clicks)) as examples:
-            belief = belief.updated(examples)
-        model = {name: F.lit(values.tolist()) for name, values in asdict(belief).items()}
-        self.models.write(self.spark.range(0, 1, numPartitions=1).withColumns(model), batch)
-
-    def _score(self, rows: DataFrame, belief: Belief, batch: int) -> None:
-        showings = rows.select(*RECOMMENDATIONS.columns)
-        known = in_range_of(self.scores.read(before=batch), showings, "batch_id")
-        scores = {
-            "model_version": F.lit(batch).cast("bigint"),
-            "click_probability": belief.click_probability(),
-        }
-        self.scores.write(
-            showings.distinct().join(known, SHOWING, "left_anti").withColumns(scores), batch
+        self.showings.append_new(rows.dropna(subset=["batch_id"]), batch)
+        self.clicks.append_new(rows.dropna(subset=["event_id"]), batch)
+        answered = days_around(self.clicks.changed(batch), back=self.window)
+        revised = days_from(self.showings.changed(batch) | answered)
+        beliefs = {day: b for day, b in self.beliefs(batch).items() if day <= revised.start}
+
+        learnt_until = max(beliefs, default=revised.start)
+        unlearnt = days_from(days_around([learnt_until], back=self.window + self.delay))
+        with cached(self._examples(unlearnt)) as examples:
+            belief = beliefs.get(learnt_until) or Belief.prior()
+            for day in sorted(self.showings.partitions() - beliefs.keys()):
+                lessons = examples.where(F.col("settled_on").between(learnt_until, day - 1))
+                belief = beliefs[day] = belief.updated(lessons)
+                learnt_until = day
+            scored = (
+                examples.where(F.col("model_version") >= revised.start)
+                .join(self._store(beliefs, batch), "model_version")
+                .withColumn("click_probability", _probability(F.col("weights")))
+            )
+            self.scores.replace(scored, batch)
+
+    def _examples(self, days: range) -> DataFrame:
+        showings, clicks = self.showings.read(only=days), self.clicks.read(only=days)
+        examples = with_clicks(showings, clicks, self.window).withColumns(
+            {
+                "inputs": F.array(*_inputs()),
+                "clicked": F.col("click_count") > 0,
+                "model_version": epoch_period("as_of", DAY),
+                "settled_on": epoch_period(shift("as_of", self.window + self.delay), DAY),
+            }
         )
+        # In this order, a pass over one day skips the cached blocks of the others.
+        return examples.sortWithinPartitions("settled_on")
 
-    def _frontier(self, before: int) -> Column:
-        """The time up to which all showings, and all their clicks, had been read before a batch."""
-        shown, arrived = self.clock.marks(before)
-        showings_until = shift(shown, -self.timing.lag)
-        clicks_until = shift(arrived, -self.timing.patience - self.window)
-        return F.when(
-            shown.isNotNull() & arrived.isNotNull(), F.least(showings_until, clicks_until)
-        )
-
-    def _labelled(self, showings: DataFrame, clicks: DataFrame) -> DataFrame:
-        counted = with_clicks(showings, clicks, self.window)
-        return counted.withColumn("clicked", F.col("click_count") > 0)
+    def _store(self, beliefs: dict[int, Belief], batch: int) -> DataFrame:
+        models = [(day, b.weights.tolist(), b.precision.tolist()) for day, b in beliefs.items()]
+        table = pd.DataFrame(models, columns=self.models.schema.names)
+        stored = self.spark.createDataFrame(table, self.models.schema)
+        return self.models.write(stored.coalesce(1), batch)
 
     def result(self) -> DataFrame:
-        """Each showing's score, the number of batches behind its model, and its outcome so far."""
-        return self._labelled(self.scores.read(), self.clicks.read()).select(
-            *SHOWING, "product_id", "as_of", "model_version", "click_probability", "clicked"
-        )
+        """Each showing's score, the version of the model that gave it, and its outcome so far."""
+        return self.scores.read()
 
 
 def online_ranker_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = 5, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Keep updating a click model, scoring each showing with the model of its moment."""
+    """Keep updating a click model, scoring each showing with the model of its day."""
     return replay(OnlineRanker(spark, folder), data_dir, loads)

@@ -8,8 +8,9 @@ from shelfrank.operators.changelog import is_upsert, last_changes, snapshot_diff
 from shelfrank.operators.promotions import PRICE_COLUMNS, apply_best_promo, rule_book
 from shelfrank.session import cached
 from shelfrank.sources.feeds import PRODUCT_CHANGES, PROMO_RULES
+from shelfrank.sources.partitioning import BY_PRODUCT
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
+from shelfrank.streaming.replay import replay
 
 
 def _running(rules: DataFrame, now: Column) -> DataFrame:
@@ -19,20 +20,22 @@ def _running(rules: DataFrame, now: Column) -> DataFrame:
 class LivePrices(StreamJob):
     """Keeps the final price of every live product at the greatest `ts` read from either stream.
 
-    A batch reprices only its own products, unless it changes which rules are running, be it by a
-    rule change or by passing a campaign's start or end. Only prices that moved are written.
+    A batch reprices only the buckets of its own products, unless it changes which rules are
+    running, be it by a rule change or by passing a campaign's start or end. Only buckets in which
+    a price moved are written.
     """
 
     feeds = (PRODUCT_CHANGES, PROMO_RULES)
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.catalog = self.table("catalog", PRODUCT_CHANGES.schema, "product_id")
+        self.catalog = self.table("catalog", PRODUCT_CHANGES.schema, BY_PRODUCT)
         self.rules = self.versions("rules", PROMO_RULES.schema)
         self.clock = self.high_water("ts")
         self.prices = self.table(
             "prices",
             "product_id bigint, price_cents bigint, rule_id bigint, final_price_cents bigint",
+            BY_PRODUCT,
             "product_id",
         )
 
@@ -42,21 +45,18 @@ class LivePrices(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         old_rules = self.rules.latest(before=batch)
         with cached(rows):
-            products = rows.dropna(subset=["product_id"]).select(*PRODUCT_CHANGES.columns)
-            stored = self.catalog.read(before=batch, matching=products.select("product_id"))
-            touched = self.catalog.merge(last_changes(stored.union(products), "product_id"), batch)
+            products = rows.dropna(subset=["product_id"])
+            self.catalog.update(products, batch, lambda both: last_changes(both, "product_id"))
             rule_changes = rows.dropna(subset=["rule_id"]).select(*PROMO_RULES.columns)
             rules = self.rules.write(last_changes(old_rules.union(rule_changes), "rule_id"), batch)
             self.clock.advance(rows, batch)
 
         (then,), (now,) = self.clock.marks(before=batch), self.clock.marks(before=batch + 1)
         rule_moves = snapshot_diff(_running(old_rules, then), _running(rules, now), ["rule_id"])
-        scope = touched.select("product_id") if rule_moves.isEmpty() else None
-        live = self.catalog.read(before=batch + 1, matching=scope).where(is_upsert())
+        scope = self.catalog.changed(batch, batch + 1) if rule_moves.isEmpty() else None
+        live = self.catalog.read(batch + 1, scope).where(is_upsert())
         priced = apply_best_promo(live, rule_book(rules), now).select("product_id", *PRICE_COLUMNS)
-        moves = snapshot_diff(
-            self.prices.read(before=batch, matching=scope), priced, ["product_id"]
-        )
+        moves = snapshot_diff(self.prices.read(batch, scope), priced, ["product_id"])
         self.prices.merge(moves, batch, clear=F.col("change_type") == "delete")
 
     def result(self) -> DataFrame:
@@ -64,7 +64,7 @@ class LivePrices(StreamJob):
 
 
 def live_prices_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Keep a table of current final prices, where one rule change reprices all that it affects."""
     return replay(LivePrices(spark, folder), data_dir, loads)

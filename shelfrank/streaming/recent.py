@@ -1,4 +1,7 @@
-"""Live lists of what each shopper looked at last."""
+"""Live lists of what each shopper looked at last.
+
+A repeated event cannot change a list, so these streams are not deduplicated first.
+"""
 
 from datetime import timedelta
 
@@ -6,58 +9,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.time import DAY
+from shelfrank.operators import recency
 from shelfrank.operators.events import interactions
-from shelfrank.operators.recency import RECENT_SCHEMA, drop_idle, recent_products
-from shelfrank.streaming.job import DEFAULT_TIMING, StreamJob, Timing
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
+from shelfrank.operators.joins import lookup_join
+from shelfrank.session import cached
+from shelfrank.settings import ALLOWED_DELAY
+from shelfrank.sources.partitioning import BY_EVENT_DATE, BY_USER, ByDate, days_around, days_from
+from shelfrank.streaming.job import StreamJob
+from shelfrank.streaming.replay import replay
 
 
 class RecentProducts(StreamJob):
-    """Stores the lists that each batch changed, and removes those of expired shoppers.
+    """Keeps each shopper's last `size` products for ever."""
 
-    A repeated event cannot change a list, so the stream is not deduplicated first.
-    """
+    schema = recency.TOUCH_SCHEMA
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         size: int = 10,
-        ttl: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay)
         self.size = size
-        self.ttl = ttl
-        self.lists = self.table("lists", RECENT_SCHEMA, "user_id")
+        self.lists = self.table("lists", self.schema, BY_USER)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        touches = interactions(self.on_time(stream))
-        return recent_products(touches, self.size, self.ttl, self.timing.patience)
+        return interactions(self.on_time(stream)).withColumn("position", F.lit(None).cast("int"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.lists.merge(rows, batch, clear=F.col("position").isNull())
+        self.lists.update(rows, batch, lambda touches: recency.last_touches(touches, self.size))
 
     def result(self) -> DataFrame:
-        lists = self.lists.read()
-        return drop_idle(lists, self.ttl) if self.ttl else lists
+        return recency.as_lists(self.lists.read())
 
 
 def recent_products_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Keep each shopper's ten most recently touched products from the live stream."""
     return replay(RecentProducts(spark, folder), data_dir, loads)
 
 
+class ExpiringProducts(RecentProducts):
+    """Keeps lists only for the visits that are still going on, as of the newest interaction.
+
+    Every batch moves the visits that have ended from `lists` to the side table `ended`. That is
+    read only when a batch reaches far enough into the past to bridge the pause after one of them.
+    """
+
+    schema = f"{recency.TOUCH_SCHEMA}, first_ts timestamp, last_ts timestamp"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        delay: timedelta = ALLOWED_DELAY,
+        *,
+        size: int = 10,
+        ttl: timedelta = 3 * DAY,
+    ) -> None:
+        super().__init__(spark, folder, delay, size=size)
+        self.ttl = ttl
+        self.ended = self.table("ended", self.schema, ByDate("last_ts"))
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        within_reach = days_from(days_around(BY_EVENT_DATE.extent(rows).partitions, back=self.ttl))
+        shoppers = rows.select("user_id").distinct()
+        paused = lookup_join(self.ended.read(batch, within_reach), shoppers, ["user_id"])
+        touches = recency.as_visits(rows).select(*self.lists.schema.names)
+        touches = touches.unionByName(self.lists.read(batch)).unionByName(paused)
+        with cached(recency.last_touches_per_visit(touches, self.size, self.ttl)) as visits:
+            is_current = recency.is_current(visits, self.ttl)
+            self.ended.append(visits.where(~is_current), batch)
+            self.lists.replace(visits.where(is_current), batch, self.lists.partitions(batch))
+
+
 def recent_products_expiry_stream(
     spark: SparkSession,
     data_dir: str,
     *,
     ttl: timedelta = 3 * DAY,
-    loads: int = DEFAULT_LOADS,
+    loads: int | None = None,
     folder: str | None = None,
 ) -> DataFrame:
     """Keep recently touched products only for active shoppers, forgetting those idle for `ttl`."""
-    return replay(RecentProducts(spark, folder, ttl=ttl), data_dir, loads)
+    return replay(ExpiringProducts(spark, folder, ttl=ttl), data_dir, loads)

@@ -1,7 +1,8 @@
 """The live recommender: each batch refreshes the lists of the shoppers who were active in it."""
 
+from abc import abstractmethod
+from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,113 +10,171 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.time import MICROSECOND, shift
 from shelfrank.operators import ranking
-from shelfrank.operators.changelog import changes_during, enrich_asof
-from shelfrank.operators.events import (
-    INTERACTION_SCHEMA,
-    dedup_events,
-    distinct_interactions,
-    split_late,
-)
+from shelfrank.operators.changelog import changes_during, changes_of, enrich_asof
+from shelfrank.operators.events import INTERACTION_SCHEMA, interactions, split_late
 from shelfrank.operators.joins import lookup_join
-from shelfrank.operators.ordering import bounds, in_range_of
 from shelfrank.operators.promotions import apply_best_promo, rule_book
+from shelfrank.operators.publications import WITHDRAWAL, is_notice, newest_lists, standing_lists
 from shelfrank.plans.recommend.lists import LIST_COLUMNS, Inputs
 from shelfrank.plans.recommend.signals import SignalTables
-from shelfrank.session import cached, checkpointed
-from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
-from shelfrank.sources.feeds import (
-    CLICKSTREAM,
-    INPUT_FEEDS,
-    LIST_SCHEMA,
-    PRODUCT_ATTRIBUTES,
-    PRODUCT_CHANGES,
-    PROMO_RULES,
-)
+from shelfrank.session import checkpointed
+from shelfrank.settings import ALLOWED_DELAY, AS_OF, DEFAULT_RANKING, RankingParams
+from shelfrank.sources.feeds import CLICKSTREAM, LIST_SCHEMA, PRODUCT_ATTRIBUTES
+from shelfrank.sources.partitioning import BY_USER, ByDate, days_around
 from shelfrank.sources.readers import (
     Source,
     read_clickstream,
     read_product_changes,
     read_promo_rules,
-    read_records,
 )
 from shelfrank.sources.sinks import RecordSink, Sink, write_recommendations
-from shelfrank.streaming.ingest import ChangeIngest, ClickIngest
-from shelfrank.streaming.job import DEFAULT_TIMING, SEED_BATCH, StreamJob, Timing
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
+from shelfrank.sources.tables import BatchLog
+from shelfrank.streaming.job import SEED_BATCH, StreamJob
+from shelfrank.streaming.replay import replay
 
 
 class ListRefresher(StreamJob):
     """Lands interactions, and publishes new lists for the shoppers that they belong to.
 
     Each list is made as of just after its shopper's newest interaction, from the newest version of
-    the signal tables. Interactions are stored by type, so that looking up a shopper's purchases
-    does not scan the views; the time filter of the lookback skips older files.
+    the signal tables. An empty list is published as a withdrawal. A batch reads the dates within
+    its shoppers' lookback, their buckets of `shoppers`, and the changes of their candidates.
+
+    Batch ids count the stream's batches and the backfills between them.
+
+    Attributes:
+        late: The events that were set aside, by the stream's batch.
     """
 
+    late: BatchLog
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         sink: Sink | None = None,
         signals: SignalTables | None = None,
         params: RankingParams = DEFAULT_RANKING,
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay)
         self.sink = sink or RecordSink(f"{self.folder}/published")
         self.signals = signals or SignalTables(spark, self.folder)
         self.params = params
-        self.interactions = self.log("interactions", INTERACTION_SCHEMA, "event_type")
-        self.refreshes = self.log("refreshes", "user_id bigint, as_of timestamp")
-        self.lists = self.table("lists", LIST_SCHEMA, "user_id")
+        self.interactions = self.ledger("interactions", INTERACTION_SCHEMA)
+        self.shoppers = self.table("shoppers", ranking.SHOPPER_SCHEMA, BY_USER)
+        self.outbox = self.versions("outbox", LIST_SCHEMA)
+        self.lists = self.table("lists", LIST_SCHEMA, BY_USER, "user_id")
+        self.backfills = self.log("backfills", "id bigint")
+
+    @abstractmethod
+    def changes_of(self, products: DataFrame) -> DataFrame:
+        """All changes that have landed for some `product_id`s."""
+
+    @abstractmethod
+    def rule_changes(self) -> DataFrame:
+        """All changes that have landed for the promotion rules."""
+
+    def land(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Store the interactions among `events` that are new, and return them."""
+        new = self.interactions.append_new(interactions(events, self.params.weights), batch_id)
+        self.shoppers.update(ranking.shopper_traces(new), batch_id, ranking.last_traces)
+        return new
+
+    def refresh(self, events: DataFrame, batch: int) -> None:
+        """Land the events of one of the stream's batches, and replace their shoppers' lists."""
+        batch_id = batch
+        for taken in sorted(self.backfills.batches()):
+            batch_id += taken <= batch_id
+        if self.backfills.next_batch() > self.lists.next_batch():
+            raise RuntimeError("a backfill was interrupted; run it again before the stream")
+        active = self.land(events, batch_id).select("user_id")
+        self._publish(lambda: self._lists(self.shoppers.lookup(active, batch_id + 1)), batch_id)
 
-    def refresh(
-        self, events: DataFrame, product_changes: DataFrame, promo_rules: DataFrame, batch: int
-    ) -> None:
-        """Land `events` and replace the lists of their shoppers, even with empty ones."""
+    def refresh_signals(self, as_of: datetime) -> None:
+        """Renew the signal tables from the landed interactions. The stream may keep running."""
+        self.signals.refresh(self.interactions.read(), as_of, self.params)
+
+    def backfill(self, signals_as_of: datetime | None = None) -> int:
+        """Take in the late events, publish the lists that this changes, and give their batch id.
+
+        With `signals_as_of` the signal tables are renewed too, which may change anyone's list.
+        Stop the stream first. An interrupted or repeated backfill counts nothing twice.
+        """
+        batch_id = self.lists.next_batch()
+        if not self.backfills.location(batch_id):
+            if self.interactions.next_batch() > batch_id:
+                raise RuntimeError("a batch was interrupted; let the stream finish it first")
+            self.backfills.write(self.spark.range(0), batch_id)
+        earlier = list(self.backfills.batches(batch_id))
+        covered = earlier[0] - len(earlier) if earlier else SEED_BATCH
+        active = self.land(self.late.read_numbered(after=covered), batch_id).select("user_id")
+
+        def corrections() -> DataFrame:
+            if signals_as_of is None:
+                return self._changed(self._lists(self.shoppers.lookup(active)))
+            self.refresh_signals(signals_as_of)
+            return self._changed(self._lists(self.shoppers.read()))
+
+        self._publish(corrections, batch_id)
+        return batch_id
+
+    def _publish(self, make_lists: Callable[[], DataFrame], batch_id: int) -> None:
+        # A retry sends what its first attempt made, whatever has landed since.
+        if not self.outbox.location(batch_id):
+            self.outbox.write(make_lists(), batch_id)
+        lists = self.outbox.read_batch(batch_id)
+        write_recommendations(lists, self.sink, batch_id)
+        self.lists.merge(lists, batch_id, clear=is_notice())
+
+    def _lists(self, traces: DataFrame) -> DataFrame:
+        """A list or a withdrawal for each shopper in `traces`."""
         params = self.params
-        landed = self.interactions.write(distinct_interactions(events, params.weights), batch)
-        earliest, _ = bounds(landed, "ts")
-        active = landed.select("user_id").distinct()
-        history = lookup_join(self.interactions.read(batch + 1), active, ["user_id"], "left_semi")
-        recent = history.where(F.col("ts") >= shift(earliest, -params.affinity_lookback))
-        newest = recent.groupBy("user_id").agg(shift(F.max("ts"), MICROSECOND).alias("as_of"))
-        clocks = self.refreshes.write(newest, batch)
-
-        candidates = ranking.drop_purchased(self._candidates(recent, clocks), history)
-        start, end = bounds(clocks, "as_of")
-        changes = changes_during(product_changes, "product_id", start, end)
+        newest = traces.groupBy("user_id").agg(shift(F.max("ts"), MICROSECOND).alias("as_of"))
+        clocks = checkpointed(newest)
+        days, start, end = ByDate("as_of").extent(clocks)
+        recent = self.interactions.read(only=days_around(days, back=params.affinity_lookback))
+        timed = lookup_join(recent, clocks, ["user_id"])
+        affinity = checkpointed(ranking.user_affinity(timed, "as_of", params.affinity_lookback))
+
+        neighbours, trending = self.signals.current()
+        reached = neighbours.join(affinity.select("product_id").distinct(), "product_id")
+        offered = trending.select("product_id").union(reached.select("neighbour_id"))
+        changes = checkpointed(changes_during(self.changes_of(offered), "product_id", start, end))
+
+        scored = ranking.score_candidates(affinity, neighbours)
+        candidates = ranking.drop_bought(ranking.merge_candidates(scored, trending, clocks), traces)
         hopefuls = ranking.shortlist(candidates, changes, start, params.list_size)
         hopefuls = checkpointed(lookup_join(hopefuls, clocks, ["user_id"]))
         offers = enrich_asof(hopefuls, changes, "product_id", PRODUCT_ATTRIBUTES, "as_of")
         best = ranking.top_k_per_user(offers.where("in_stock"), params.list_size)
-        lists = apply_best_promo(best, rule_book(promo_rules), "as_of")
-        write_recommendations(self.lists.merge(lists, batch, clear=clocks), self.sink, batch)
+        lists = apply_best_promo(best, checkpointed(rule_book(self.rule_changes())), "as_of")
+        return clocks.join(lists.drop("as_of"), "user_id", "left").fillna(WITHDRAWAL)
 
-    def refresh_signals(self, as_of: datetime) -> None:
-        """Renew the signal tables from the landed interactions. The stream may keep running."""
-        self.signals.refresh(self.interactions.read(), as_of, self.params)
-
-    def _candidates(self, recent: DataFrame, clocks: DataFrame) -> DataFrame:
-        timed = dedup_events(lookup_join(recent, clocks, ["user_id"]))
-        affinity = ranking.user_affinity(timed, "as_of", self.params.affinity_lookback)
-        scored = ranking.score_candidates(affinity, self.signals.neighbours.latest())
-        return ranking.merge_candidates(scored, self.signals.trending.latest(), clocks)
+    def _changed(self, lists: DataFrame) -> DataFrame:
+        """Those of `lists` that differ from the stored ones."""
+        lists = checkpointed(lists.select(*LIST_COLUMNS))
+        both = lists.where(~is_notice()).unionByName(self.lists.lookup(lists.select("user_id")))
+        differing = both.groupBy(*LIST_COLUMNS).count().where(F.col("count") == 1)
+        return lists.join(differing, "user_id", "left_semi")
 
     def result(self) -> DataFrame:
         """Every shopper's current list."""
-        return self.lists.read().select(*LIST_COLUMNS)
+        return self.lists.read()
 
 
 class StreamRecommender(ListRefresher):
-    """Follows a stream of typed events, with changelogs that other jobs land."""
+    """Follows a stream of typed events, with changelogs that other jobs land.
+
+    The changelogs are listed afresh in every batch, so that it sees everything that has landed.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         product_changes: Source | str,
         promo_rules: Source | str,
@@ -123,19 +182,21 @@ class StreamRecommender(ListRefresher):
         signals: SignalTables | None = None,
         params: RankingParams = DEFAULT_RANKING,
     ) -> None:
-        super().__init__(spark, folder, timing, sink=sink, signals=signals, params=params)
+        super().__init__(spark, folder, delay, sink=sink, signals=signals, params=params)
         self.product_changes = product_changes
         self.promo_rules = promo_rules
         self.late = self.log("late", CLICKSTREAM.schema)
 
+    def changes_of(self, products: DataFrame) -> DataFrame:
+        return changes_of(read_product_changes(self.spark, self.product_changes), products)
+
+    def rule_changes(self) -> DataFrame:
+        return read_promo_rules(self.spark, self.promo_rules)
+
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        # The changelogs are listed afresh, so that a batch sees everything that has landed.
-        product_changes = read_product_changes(self.spark, self.product_changes)
-        promo_rules = read_promo_rules(self.spark, self.promo_rules)
-        with cached(rows):
-            on_time, late = split_late(rows, self.timing.delay)
-            self.late.write(late, batch)
-            self.refresh(on_time, product_changes, promo_rules, batch)
+        on_time, late = split_late(rows, self.delay)
+        self.late.write(late, batch)
+        self.refresh(on_time, batch)
 
 
 def start_recommender(
@@ -166,7 +227,7 @@ def recommend_stream(
     *,
     as_of: datetime = AS_OF,
     params: RankingParams = DEFAULT_RANKING,
-    loads: int = DEFAULT_LOADS,
+    loads: int | None = None,
     folder: str | None = None,
 ) -> DataFrame:
     """Refresh active shoppers' priced lists as events stream in, with signal tables of `as_of`."""
@@ -177,94 +238,29 @@ def recommend_stream(
     return replay(job, data_dir, loads)
 
 
-class LiveService(ListRefresher):
-    """The whole service on the three raw topics: ingest, quarantine, refresh and publish.
-
-    One query reads all topics, so a checkpoint fixes the same cut through each of them, and a
-    repeated batch sees exactly the catalog and rules that it saw the first time.
-    """
-
-    feeds = INPUT_FEEDS
-    reads_records = True
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
-        *,
-        sink: Sink | None = None,
-        params: RankingParams = DEFAULT_RANKING,
-    ) -> None:
-        super().__init__(spark, folder, timing, sink=sink, params=params)
-        self.clicks = ClickIngest(spark, f"{self.folder}/clicks", timing)
-        self.catalog = ChangeIngest(spark, f"{self.folder}/catalog", feed=PRODUCT_CHANGES)
-        self.rules = ChangeIngest(spark, f"{self.folder}/rules", feed=PROMO_RULES)
-        self.archived_ids = self.log("archived_ids", "event_id bigint")
-
-    def seed(self, archives: Inputs) -> None:
-        """Before the first start, load the archives and make signal tables if there are none."""
-        if self.interactions.last_batch() is not None:
-            return
-        events = read_clickstream(self.spark, archives.events)
-        self.catalog.seed(read_product_changes(self.spark, archives.product_changes))
-        self.rules.seed(read_promo_rules(self.spark, archives.promo_rules))
-        if self.signals.trending.last_batch() is None:
-            _, newest = bounds(events, "arrived_at")
-            self.signals.refresh(events, newest, self.params)
-        self.archived_ids.write(events.select("event_id").distinct(), SEED_BATCH)
-        self.interactions.write(distinct_interactions(events, self.params.weights), SEED_BATCH)
-
-    def plan(self, *topics: DataFrame) -> DataFrame:
-        tagged = [
-            records.withColumn("topic", F.lit(feed.topic))
-            for feed, records in zip(self.feeds, topics, strict=True)
-        ]
-        return reduce(DataFrame.unionByName, tagged)
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            for ingest in (self.clicks, self.catalog, self.rules):
-                ingest.write_batch(rows.where(F.col("topic") == ingest.feed.topic), batch)
-        landed = self.clicks.landed.read_batch(batch)
-        earlier = self.clicks.landed.read(before=batch).select("event_id")
-        known = in_range_of(self.archived_ids.read().union(earlier), landed, "event_id")
-        self.refresh(
-            landed.join(known, "event_id", "left_anti"),
-            self.catalog.changelog(before=batch + 1),
-            self.rules.changelog(before=batch + 1),
-            batch,
-        )
-
-
-def start_service(
-    spark: SparkSession,
-    archives: Inputs,
-    topics: Inputs,
-    sink: Sink,
-    folder: str,
-    params: RankingParams = DEFAULT_RANKING,
-    every: timedelta | None = None,
-) -> StreamingQuery:
-    """Start or resume the live service, with its tables and checkpoint in `folder`."""
-    service = LiveService(spark, folder, sink=sink, params=params)
-    service.seed(archives)
-    streams = [
-        read_records(spark, source, feed, streaming=True)
-        for source, feed in zip(topics, INPUT_FEEDS, strict=True)
-    ]
-    return service.start(*streams, every=every)
-
-
-def recommend_live_topics(
+def backfill_recommendations(
     spark: SparkSession,
     data_dir: str,
     *,
+    as_of: datetime = AS_OF,
     params: RankingParams = DEFAULT_RANKING,
-    loads: int = DEFAULT_LOADS,
+    loads: int | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Run the live service over the retained topics; give the list of each shopper active there."""
-    service = LiveService(spark, folder, params=params)
-    service.seed(Inputs.archives(data_dir))
-    return replay(service, data_dir, loads)
+    """Publish lists from on-time events, then backfill the late ones; show each rank's change.
+
+    Both the old and the corrected lists are read back from the published records alone.
+    """
+    job = StreamRecommender(
+        spark, folder, product_changes=data_dir, promo_rules=data_dir, params=params
+    )
+    if job.signals.version() is None:
+        job.signals.refresh(job.on_time(read_clickstream(spark, data_dir)), as_of, params)
+    replay(job, data_dir, loads)
+    job.backfill(as_of)
+
+    published = job.sink.read(spark).select(*LIST_COLUMNS, "batch_id")
+    uncorrected = published.where(F.col("batch_id") < min(job.backfills.batches()))
+    old, new = (standing_lists(checkpointed(newest_lists(p))) for p in (uncorrected, published))
+    old = old.select("user_id", "rank", F.col("product_id").alias("old_product_id"))
+    return old.join(new.drop("batch_id"), ["user_id", "rank"], "full_outer")

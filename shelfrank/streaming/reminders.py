@@ -2,92 +2,105 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.time import DAY, shift
+from shelfrank.functions.time import DAY, HOUR, epoch_micros, micros, shift
 from shelfrank.operators.events import (
     EVENT_ORDER,
     INTERACTION_SCHEMA,
     USER_PRODUCT,
-    dedup_events,
     interactions,
     is_type,
 )
 from shelfrank.operators.ordering import with_next
 from shelfrank.session import cached
-from shelfrank.streaming.job import DEFAULT_TIMING, StreamJob, Timing
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
+from shelfrank.settings import ALLOWED_DELAY
+from shelfrank.sources.partitioning import BY_EVENT_DATE, days_around
+from shelfrank.streaming.job import StreamJob
+from shelfrank.streaming.replay import replay
 
+_REMINDER_SCHEMA = (
+    "event_id bigint, user_id bigint, product_id bigint, due_at timestamp, ts timestamp"
+)
 
-def abandoned_clicks(
-    signals: DataFrame, wait: timedelta, due_after: Column, due_until: Column
-) -> DataFrame:
-    """The clicks due in `(due_after, due_until]` that no click or purchase followed in `wait`.
 
-    `signals` holds clicks and purchases. A null `due_after` sets no lower limit.
-    """
-    due_at = shift("ts", wait)
-    relevant = signals.where(
-        (due_after.isNull() | (due_at > due_after)) & (F.col("ts") < due_until)
-    )
-    linked = with_next(dedup_events(relevant), USER_PRODUCT, EVENT_ORDER, "ts", ["next_ts"])
-    unanswered = F.col("next_ts").isNull() | (F.col("next_ts") >= due_at)
-    return linked.where(is_type("click") & unanswered & (due_at <= due_until)).select(
-        "event_id", *USER_PRODUCT, due_at.alias("due_at")
-    )
+def judged_clicks(signals: DataFrame, wait: timedelta) -> DataFrame:
+    """Of distinct clicks and purchases, the clicks: `abandoned` if neither follows by `due_at`."""
+    linked = with_next(signals, USER_PRODUCT, EVENT_ORDER, "ts", ["next_ts"])
+    clicks = linked.where(is_type("click")).withColumn("due_at", shift("ts", wait))
+    is_answered = F.col("next_ts") < F.col("due_at")
+    return clicks.withColumn("abandoned", ~is_answered.eqNullSafe(True))
 
 
 class AbandonedInterest(StreamJob):
-    """Appends each reminder once, as soon as no on-time event can cancel it any more.
+    """Appends each reminder once, when the stream is far enough past its due time to be sure.
 
-    Each batch moves a frontier forward and settles the clicks that fall due behind it. The
-    stretches do not overlap, so a redelivered click cannot raise a second reminder.
+    That is the allowed delay plus a `grace` for partitions that trail. A click that is read later
+    still is settled at once. An answer that is read later still puts its reminder in `retractions`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         wait: timedelta = DAY,
+        grace: timedelta = HOUR,
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay)
         self.wait = wait
-        self.signals = self.log("signals", INTERACTION_SCHEMA)
+        self.grace = grace
+        self.signals = self.ledger("signals", INTERACTION_SCHEMA)
         self.clock = self.high_water("ts", "frontier")
-        self.reminders = self.log(
-            "reminders", "event_id bigint, user_id bigint, product_id bigint, due_at timestamp"
-        )
+        self.reminders = self.ledger("reminders", _REMINDER_SCHEMA)
+        self.retractions = self.ledger("retractions", _REMINDER_SCHEMA)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return interactions(self.on_time(stream))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.signals.write(rows.where(is_type("click", "purchase")), batch)
-            frontier = shift(F.least("ts", "arrived_at"), -self.timing.patience)
-            self.clock.advance(rows.withColumn("frontier", frontier), batch)
-        _, frontier = self.clock.marks(before=batch + 1)
-        self._settle(batch, frontier)
+        self.signals.append_new(rows.where(is_type("click", "purchase")), batch)
+        # The ingest clock keeps a device that runs fast from dragging the frontier forward.
+        frontier = shift(F.least("ts", "arrived_at"), -self.delay - self.grace)
+        self.clock.advance(rows.withColumn("frontier", frontier), batch)
+        (_, settled), (_, reached) = self.clock.micros(batch), self.clock.micros(batch + 1)
+        self._settle(days_around(self.signals.changed(batch), back=self.wait), settled, reached)
 
     def finish(self) -> None:
-        """Once the input has ended for good, settle the clicks that are due by its last event."""
-        newest, _ = self.clock.marks()
-        self._settle(self.signals.next_batch(), newest)
-
-    def _settle(self, batch: int, until: Column) -> None:
-        _, settled = self.clock.marks(before=batch)
-        signals = self.signals.read(before=batch + 1)
-        self.reminders.write(abandoned_clicks(signals, self.wait, settled, until), batch)
+        """Settle the clicks that are due by the newest event. The job may still be resumed."""
+        newest, settled = self.clock.micros()
+        self._settle(set(), settled, newest)
+
+    def _settle(self, touched: set[int], settled: int | None, until: int | None) -> None:
+        """Judge the clicks of the `touched` days, and those due between `settled` and `until`."""
+        if until is None:
+            return
+
+        def day_clicked(due_at: int) -> int:
+            return (due_at - micros(self.wait)) // micros(DAY)
+
+        since = until if settled is None else settled
+        falling_due = range(day_clicked(since), day_clicked(until) + 1)
+        days = {day for day in self.signals.partitions() if day in touched or day in falling_due}
+        signals = self.signals.read(only=days_around(days, ahead=self.wait))
+        clicks = judged_clicks(signals, self.wait).where(BY_EVENT_DATE.number().isin(days))
+        sent = self.reminders.read(only=days)
+        # Neither table takes a click twice, so they need not follow the stream's batch numbers.
+        with cached(clicks):
+            mistaken = sent.join(clicks.where("NOT abandoned"), "event_id", "left_semi")
+            self.retractions.append_new(mistaken, self.retractions.next_batch())
+            due = clicks.where(F.col("abandoned") & (epoch_micros("due_at") <= until))
+            self.reminders.append_new(due, self.reminders.next_batch())
 
     def result(self) -> DataFrame:
-        return self.reminders.read()
+        standing = self.reminders.read().join(self.retractions.read(), "event_id", "left_anti")
+        return standing.drop("ts")
 
 
 def abandoned_interest_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Raise a reminder when a clicked product is neither clicked again nor bought for a day."""
     return replay(AbandonedInterest(spark, folder), data_dir, loads)

@@ -1,33 +1,25 @@
-"""Running a streaming job over archived tables, as if their rows were arriving now."""
+"""Running a streaming job over archived tables.
 
-import math
-from collections.abc import Iterator
+By default the files are streamed as they lie. Given a number of `loads`, the rows are first cut
+into that many by arrival, and the job is restarted for each, as a rehearsal of live operation.
+"""
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfrank.session import SHUFFLE_WIDTH_SETTING, session_settings, shuffle_width
-from shelfrank.sources.loads import arrival_cuts, load_number
+from shelfrank.sources.loads import arrival_cuts, arrival_order, load_number
 from shelfrank.sources.readers import Source, read_feed, read_records
 from shelfrank.sources.tables import BatchLog
-from shelfrank.streaming.job import BatchWriter, StreamJob, run_checkpointed
+from shelfrank.streaming.job import StreamJob
 
-DEFAULT_LOADS = 3
+# A batch takes this much of each archive for each core, or one file if that is more.
+_BYTES_PER_CORE = 256 << 20
 
-# A load's state is held until the next one, so large archives are cut into more loads than asked.
-_MOST_ROWS_PER_TASK = 1_000_000
 
-
-def catch_up(job: StreamJob, streams: list[DataFrame], write: BatchWriter | None = None) -> None:
+def catch_up(job: StreamJob, streams: list[DataFrame]) -> None:
     """Resume `job` from its checkpoint and run it until it has read all there is."""
-    settings = {
-        SHUFFLE_WIDTH_SETTING: str(shuffle_width(job.spark)),
-        # The next load follows at once, so an empty batch to advance the watermark would be wasted.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    with session_settings(job.spark, settings):
-        query = run_checkpointed(job.plan(*streams), write or job.write_batch, job.checkpoint)
-    query.awaitTermination()
+    job.start(*streams).awaitTermination()
 
 
 def stop_before_confirming(job: StreamJob, streams: list[DataFrame]) -> None:
@@ -40,49 +32,74 @@ def stop_before_confirming(job: StreamJob, streams: list[DataFrame]) -> None:
         raise InterruptedError(f"recovery drill: stopping after batch {batch} was written")
 
     try:
-        catch_up(job, streams, write_then_stop)
+        job.start(*streams, write=write_then_stop).awaitTermination()
     except StreamingQueryException:
         if not written:
             raise
 
 
-def deliveries(job: StreamJob, data_dir: str, loads: int) -> Iterator[list[DataFrame]]:
+def _as_they_lie(job: StreamJob, data_dir: str) -> list[DataFrame]:
+    read = read_records if job.reads_records else read_feed
+    locate = Source.retained if job.reads_records else Source.archive
+    limit = {"maxBytesPerTrigger": str(_BYTES_PER_CORE * job.spark.sparkContext.defaultParallelism)}
+    streams = []
+    for feed in job.feeds:
+        folder, _, table = locate(data_dir, feed).path.rpartition("/")
+        # Spark streams a single file only if its path is a pattern.
+        source = Source(f"{folder}/{{{table}}}", options=limit)
+        streams.append(read(job.spark, source, feed, streaming=True))
+    return streams
+
+
+def deliveries(
+    job: StreamJob, data_dir: str, loads: int | None, trailing: Column | None = None
+) -> list[list[DataFrame]]:
     """The job's feeds as streams, once per load, each time reaching one load further.
 
-    All feeds are cut at the same arrival times and staged in the job's folder in a single pass. A
-    replay that is started again goes on with what was staged before.
+    All feeds are cut at the same points, and there are fewer loads only for want of rows. Those
+    that are `trailing` come one load late. A replay that is started again goes on with the loads
+    that were staged before.
     """
+    if loads is None:
+        return [_as_they_lie(job, data_dir)]
     spark, read = job.spark, read_records if job.reads_records else read_feed
     archives = {feed: read(spark, data_dir, feed) for feed in job.feeds}
-    total = sum(rows.count() for rows in archives.values())
-    loads = max(loads, math.ceil(total / (_MOST_ROWS_PER_TASK * shuffle_width(spark))))
-    cuts = arrival_cuts([rows.select(feed.clock) for feed, rows in archives.items()], loads)
+    orders = {
+        feed: arrival_order(feed.clock, "log_offset" if job.reads_records else feed.identity[0])
+        for feed in job.feeds
+    }
+    cuts = arrival_cuts([rows.select(orders[feed]) for feed, rows in archives.items()], loads)
+    behind = F.lit(0) if trailing is None else trailing.cast("int")
 
     folders = {}
     for feed, rows in archives.items():
-        numbered = rows.withColumn("load", load_number(feed.clock, cuts)).hint("rebalance")
+        numbered = rows.withColumn("load", load_number(orders[feed], cuts) + behind)
         staged = BatchLog(spark, f"{job.folder}/staged/{feed.table}", numbered.schema, ["load"])
         if not staged.location(0):
             staged.write(numbered, 0)
         folders[feed] = staged.location(0)
 
-    for reached in range(1, loads + 1):
-        numbers = "*" if reached == loads else "{" + ",".join(map(str, range(reached))) + "}"
-        yield [
-            read(spark, Source(f"{folder}/load={numbers}"), feed, streaming=True)
+    partial = range(1, len(cuts) + 1 + (trailing is not None))
+    patterns = [*("{" + ",".join(map(str, range(reached))) + "}" for reached in partial), "*"]
+    return [
+        [
+            read(spark, Source(f"{folder}/load={pattern}"), feed, streaming=True)
             for feed, folder in folders.items()
         ]
+        for pattern in patterns
+    ]
 
 
 def replay(
-    job: StreamJob, data_dir: str, loads: int = DEFAULT_LOADS, drill_at: int | None = None
+    job: StreamJob, data_dir: str, loads: int | None = None, drill: bool = False
 ) -> DataFrame:
-    """Feed `job` its archives in order of arrival, restarting it for each load; give its result.
+    """Feed `job` its archives and give its result.
 
-    At load number `drill_at` the job is first stopped between a write and its confirmation.
+    With `drill`, the job is stopped between a write and its confirmation in the middle load.
     """
-    for load, streams in enumerate(deliveries(job, data_dir, loads)):
-        if load == drill_at:
+    staged = deliveries(job, data_dir, loads)
+    for load, streams in enumerate(staged):
+        if drill and load == len(staged) // 2:
             stop_before_confirming(job, streams)
         catch_up(job, streams)
     job.finish()

@@ -2,33 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators.ranking import newest_lists
-from shelfrank.session import cached
+from shelfrank.operators.publications import newest_lists, standing_lists
 from shelfrank.sources.feeds import RECOMMENDATIONS
+from shelfrank.sources.partitioning import BY_USER
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
+from shelfrank.streaming.replay import replay
 
 
 class ServingTable(StreamJob):
-    """Consumes recommendations that may come twice, out of order or with a list cut in two."""
+    """Consumes recommendations that may come twice, out of order or with a list cut in two.
+
+    A withdrawal is stored like a list, so no redelivery of what it withdrew can undo it.
+    """
 
     feeds = (RECOMMENDATIONS,)
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.lists = self.table("lists", RECOMMENDATIONS.schema, "user_id")
+        self.lists = self.table("lists", RECOMMENDATIONS.schema, BY_USER)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(newest_lists(rows)) as delivered:
-            stored = self.lists.read(before=batch, matching=delivered.select("user_id"))
-            self.lists.merge(newest_lists(stored.unionByName(delivered)), batch)
+        self.lists.update(rows, batch, newest_lists)
 
     def result(self) -> DataFrame:
-        return self.lists.read()
+        return standing_lists(self.lists.read())
 
 
 def serving_table_upsert(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Keep each shopper's newest list from the at-least-once recommendation stream."""
     return replay(ServingTable(spark, folder), data_dir, loads)

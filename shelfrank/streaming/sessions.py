@@ -6,60 +6,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.time import shift
-from shelfrank.operators.events import interactions
-from shelfrank.operators.ordering import bounds
+from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.sessions import activity_spans, sessions_from_spans
-from shelfrank.session import cached
-from shelfrank.settings import SESSION_GAP
-from shelfrank.streaming.job import DEFAULT_TIMING, StreamJob, Timing
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
+from shelfrank.settings import ALLOWED_DELAY, SESSION_GAP
+from shelfrank.sources.partitioning import ByDate, days_from
+from shelfrank.streaming.job import InteractionJob
+from shelfrank.streaming.replay import replay
 
 
-class LiveSessions(StreamJob):
+class LiveSessions(InteractionJob):
     """Chains each batch's spans of activity with the stored sessions that they touch.
 
     Spark's session windows appear only once closed, which the session of a shared account never
-    is. Sessions are keyed by their end, so a batch skips those that ended before it begins.
+    is. Sessions are stored under their end, so a batch skips those that ended before it begins.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         gap: timedelta = SESSION_GAP,
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay)
         self.gap = gap
         self.sessions = self.table(
             "sessions",
             "user_id bigint, session_start timestamp, session_end timestamp, events bigint",
+            ByDate("session_end"),
             "user_id",
             "session_end",
         )
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return self.first_deliveries(interactions(self.on_time(stream)))
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        spans = activity_spans(rows, self.gap).select("user_id", "first_ts", "last_ts", "events")
-        with cached(spans):
-            earliest, _ = bounds(spans, "first_ts")
-            stored = self.sessions.read(before=batch, matching=spans.select("user_id"))
-            stored = stored.where(F.col("session_end") >= earliest)
-            stored_spans = stored.select(
-                "user_id", "session_start", shift("session_end", -self.gap), "events"
-            ).toDF(*spans.columns)
-            merged = sessions_from_spans(stored_spans.union(spans), self.gap)
-            self.sessions.merge(merged, batch, clear=stored)
+    def take_in(self, new: DataFrame, batch: int) -> None:
+        spans = activity_spans(new, self.gap).select("user_id", "first_ts", "last_ts", "events")
+        reaches = new.groupBy("user_id").agg(
+            F.min("ts").alias("earliest"), shift(F.max("ts"), self.gap).alias("latest")
+        )
+        unended = self.sessions.read(batch, days_from(self.counted.changed(batch, batch + 1)))
+        touched = lookup_join(unended, reaches, ["user_id"]).where(
+            "session_end >= earliest AND session_start <= latest"
+        )
+        stored_spans = touched.select(
+            "user_id", "session_start", shift("session_end", -self.gap), "events"
+        ).toDF(*spans.columns)
+        merged = sessions_from_spans(stored_spans.union(spans), self.gap)
+        self.sessions.merge(merged, batch, clear=touched)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
 
 def sessions_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Build shopping sessions from the live stream as events arrive out of order."""
     return replay(LiveSessions(spark, folder), data_dir, loads)

@@ -1,7 +1,6 @@
 """Live product activity in time windows, and the trends and spikes that follow from it.
 
-Totals are kept in Spark's state until the watermark closes their window. Each batch emits the
-totals that it changed, so the stored tables also cover the windows that are still open.
+No window ever closes: a batch adds its interactions to the stored totals of their dates.
 """
 
 from datetime import timedelta
@@ -9,104 +8,89 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.time import DAY, HOUR, epoch_micros, micros, shift
-from shelfrank.operators.events import windowed_activity
-from shelfrank.operators.ordering import bounds, top_per_group
-from shelfrank.session import cached
-from shelfrank.settings import DEFAULT_RANKING, RankingParams
-from shelfrank.streaming.job import DEFAULT_TIMING, StreamJob, Timing
-from shelfrank.streaming.replay import DEFAULT_LOADS, replay
+from shelfrank.functions.time import DAY, HOUR, epoch_micros, micros
+from shelfrank.operators.events import add_up_windows, in_windows
+from shelfrank.operators.ordering import top_per_group
+from shelfrank.settings import ALLOWED_DELAY, DEFAULT_RANKING, RankingParams
+from shelfrank.sources.partitioning import ByDate, days_around
+from shelfrank.streaming.job import InteractionJob
+from shelfrank.streaming.replay import replay
 
 
-class WindowedActivity(StreamJob):
+class WindowedActivity(InteractionJob):
     """Keeps the number and weight of each product's interactions per window."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         size: timedelta = DAY,
         slide: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay)
         self.size = size
         self.slide = slide
         self.totals = self.table(
             "totals",
             "window_start timestamp, window_end timestamp, product_id bigint, events bigint,"
             " weight bigint",
-            "window_start",
-            "product_id",
+            ByDate("window_start"),
         )
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return windowed_activity(self.windowable_interactions(stream), self.size, self.slide)
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.totals.merge(rows, batch)
+    def take_in(self, new: DataFrame, batch: int) -> None:
+        self.totals.update(in_windows(new, self.size, self.slide), batch, add_up_windows)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
 def tumbling_activity_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Keep each product's activity per UTC day from the live stream."""
     return replay(WindowedActivity(spark, folder, size=DAY), data_dir, loads)
 
 
 def sliding_activity_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Keep each product's activity over the last day, moving on every six hours."""
     return replay(WindowedActivity(spark, folder, size=DAY, slide=6 * HOUR), data_dir, loads)
 
 
-class TrendingLists(StreamJob):
-    """Keeps the trending list of every midnight.
-
-    Scores only ever rise, so a new list is the best of the old one and the scores just changed.
-    """
+class TrendingLists(WindowedActivity):
+    """Keeps the trending list of every midnight, redrawing those whose scores a batch raised."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         params: RankingParams = DEFAULT_RANKING,
     ) -> None:
-        super().__init__(spark, folder, timing)
+        super().__init__(spark, folder, delay, size=params.trending_lookback, slide=DAY)
         self.params = params
         self.lists = self.table(
-            "lists", "as_of timestamp, rank int, product_id bigint, score bigint", "as_of"
-        )
-
-    def plan(self, stream: DataFrame) -> DataFrame:
-        touches = self.windowable_interactions(stream)
-        return windowed_activity(touches, self.params.trending_lookback, DAY).select(
-            F.col("window_end").alias("as_of"), "product_id", F.col("weight").alias("score")
+            "lists", "as_of timestamp, rank int, product_id bigint, score bigint", ByDate("as_of")
         )
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        def best(scores: DataFrame) -> DataFrame:
-            order = [F.desc("score"), "product_id"]
-            return top_per_group(scores, ["as_of"], order, self.params.trending_size)
-
-        with cached(best(rows)) as risers:
-            stored = self.lists.read(before=batch, matching=risers.select("as_of"))
-            contenders = stored.unionByName(risers).groupBy("as_of", "product_id")
-            self.lists.merge(best(contenders.agg(F.max("score").alias("score"))), batch)
+    def take_in(self, new: DataFrame, batch: int) -> None:
+        super().take_in(new, batch)
+        raised = self.totals.read(batch + 1, self.totals.changed(batch, batch + 1))
+        scores = raised.withColumnsRenamed({"window_end": "as_of", "weight": "score"})
+        order = [F.desc("score"), "product_id"]
+        best = top_per_group(scores, ["as_of"], order, self.params.trending_size)
+        self.lists.replace(best, batch)
 
     def result(self) -> DataFrame:
         return self.lists.read()
 
 
 def trending_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Keep the weekly top products of every day from the live stream."""
     return replay(TrendingLists(spark, folder), data_dir, loads)
@@ -119,46 +103,44 @@ class DemandSpikes(WindowedActivity):
         self,
         spark: SparkSession,
         folder: str | None = None,
-        timing: Timing = DEFAULT_TIMING,
+        delay: timedelta = ALLOWED_DELAY,
         *,
         min_events: int = 10,
         factor: int = 8,
         baseline: timedelta = DAY,
     ) -> None:
-        super().__init__(spark, folder, timing, size=HOUR)
+        super().__init__(spark, folder, delay, size=HOUR)
         self.min_events = min_events
         self.factor = factor
         self.baseline = baseline
         self.spikes = self.table(
             "spikes",
             "product_id bigint, hour_start timestamp, events bigint, prior_events bigint",
-            "product_id",
-            "hour_start",
+            ByDate("hour_start"),
         )
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        changed = self.totals.merge(rows, batch)
-        earliest, _ = bounds(changed, "window_start")
-        hours = (
-            self.totals.read(before=batch + 1, matching=changed.select("product_id"))
-            .where(F.col("window_start") >= shift(earliest, -self.baseline))
-            .withColumnRenamed("window_start", "hour_start")
-        )
+    def take_in(self, new: DataFrame, batch: int) -> None:
+        super().take_in(new, batch)
+        # A straggler can raise the baseline of a later hour and so undo its spike.
+        days = days_around(self.totals.changed(batch, batch + 1), ahead=self.baseline)
+        hours = self.totals.read(batch + 1, days_around(days, back=self.baseline))
         timeline = Window.partitionBy("product_id").orderBy(epoch_micros("hour_start"))
         prior = F.sum("events").over(timeline.rangeBetween(-micros(self.baseline), -1))
-        busy = hours.withColumn("prior_events", F.coalesce(prior, F.lit(0))).where(
-            (F.col("hour_start") >= earliest) & (F.col("events") >= self.min_events)
+        spikes = (
+            hours.withColumnRenamed("window_start", "hour_start")
+            .withColumn("prior_events", F.coalesce(prior, F.lit(0)))
+            .where(self.spikes.partitioning.number().isin(days))
+            .where(F.col("events") >= self.min_events)
+            .where(F.col("events") * (self.baseline // HOUR) >= F.col("prior_events") * self.factor)
         )
-        is_spike = F.col("events") * (self.baseline // HOUR) >= F.col("prior_events") * self.factor
-        # A straggler can raise the baseline of a later hour and so undo its spike.
-        self.spikes.merge(busy.where(is_spike), batch, clear=busy.where(~is_spike))
+        self.spikes.replace(spikes, batch, days)
 
     def result(self) -> DataFrame:
         return self.spikes.read()
 
 
 def demand_spike_stream(
-    spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Detect products whose hourly traffic jumps far above their own previous day."""
     return replay(DemandSpikes(spark, folder), data_dir, loads)
