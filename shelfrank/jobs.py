@@ -1,6 +1,7 @@
 """Every job in one namespace. Each is a function of `(spark, data_dir)` giving a DataFrame."""
 
 from shelfrank.models.clicks import click_ranker
+from shelfrank.models.elasticity import price_elasticity
 from shelfrank.models.embeddings import product_embeddings
 from shelfrank.models.factors import factor_recommendations
 from shelfrank.models.forecast import demand_forecast
@@ -27,9 +28,11 @@ from shelfrank.plans.feeds.archive import (
     decode_click_records,
     merge_click_archive,
 )
+from shelfrank.plans.feeds.erasure import erase_inactive_users
 from shelfrank.plans.feeds.health import approx_delay_quantiles, topic_health
 from shelfrank.plans.pricing.prices import effective_price_timeline, match_promos, priced_catalog
 from shelfrank.plans.pricing.revenue import promo_cost_report, revenue_rollup
+from shelfrank.plans.pricing.trial import promo_trial_effects
 from shelfrank.plans.products.associations import (
     bought_together_rules,
     frequent_product_sets,
@@ -45,6 +48,7 @@ from shelfrank.plans.products.network import (
 )
 from shelfrank.plans.products.pair_counts import pair_counts_incremental
 from shelfrank.plans.products.paths import frequent_browse_paths, next_product_transitions
+from shelfrank.plans.recommend.allocation import allocate_offers
 from shelfrank.plans.recommend.backtest import recommender_backtest
 from shelfrank.plans.recommend.lists import (
     candidate_pool,
@@ -52,6 +56,7 @@ from shelfrank.plans.recommend.lists import (
     recommend_popular,
     recommend_topic_replay,
 )
+from shelfrank.plans.recommend.new_arrivals import recommend_new_arrivals
 from shelfrank.plans.recommend.publishing import publish_recommendations
 from shelfrank.plans.recommend.signals import (
     product_neighbours,
@@ -80,6 +85,7 @@ from shelfrank.plans.shoppers.profiles import automated_users, user_category_pro
 from shelfrank.streaming.events import dedup_events_stream, price_events_stream, user_totals_restart
 from shelfrank.streaming.feedback import recommendation_click_stream
 from shelfrank.streaming.hot_keys import approx_hot_keys_stream
+from shelfrank.streaming.hours import catch_up_partitions_stream
 from shelfrank.streaming.ingest import (
     ingest_clickstream,
     ingest_product_changes,
@@ -88,8 +94,9 @@ from shelfrank.streaming.ingest import (
 from shelfrank.streaming.online_ranker import online_ranker_stream
 from shelfrank.streaming.prices import live_prices_stream
 from shelfrank.streaming.recent import recent_products_expiry_stream, recent_products_stream
-from shelfrank.streaming.recommender import recommend_stream
+from shelfrank.streaming.recommender import backfill_recommendations, recommend_stream
 from shelfrank.streaming.reminders import abandoned_interest_stream
+from shelfrank.streaming.retention import retention_cleanup
 from shelfrank.streaming.service import recommend_live_topics
 from shelfrank.streaming.serving import serving_table_upsert
 from shelfrank.streaming.sessions import sessions_stream
@@ -99,9 +106,11 @@ from shelfrank.streaming.windows import (
     trending_stream,
     tumbling_activity_stream,
 )
+from shelfrank.streaming.withdrawals import withdraw_lists_stream
 
 __all__ = [
     "abandoned_interest_stream",
+    "allocate_offers",
     "approx_audience_overlap",
     "approx_delay_quantiles",
     "approx_hot_keys_stream",
@@ -110,11 +119,13 @@ __all__ = [
     "approx_similar_users",
     "automated_users",
     "backfill_late_activity",
+    "backfill_recommendations",
     "bought_together_rules",
     "candidate_pool",
     "catalog_dump_changes",
     "catalog_reconcile",
     "catalog_snapshot",
+    "catch_up_partitions_stream",
     "click_ranker",
     "cohort_retention",
     "conversion_funnel",
@@ -125,6 +136,7 @@ __all__ = [
     "discovery_depth",
     "effective_price_timeline",
     "enrich_events_asof",
+    "erase_inactive_users",
     "explain_recommendations",
     "factor_recommendations",
     "first_contact",
@@ -141,6 +153,7 @@ __all__ = [
     "next_product_transitions",
     "online_ranker_stream",
     "pair_counts_incremental",
+    "price_elasticity",
     "price_events_stream",
     "priced_catalog",
     "product_alerts",
@@ -151,6 +164,7 @@ __all__ = [
     "product_neighbours",
     "product_pagerank",
     "promo_cost_report",
+    "promo_trial_effects",
     "promo_uplift",
     "publish_recommendations",
     "purchase_attribution",
@@ -159,6 +173,7 @@ __all__ = [
     "recent_products_stream",
     "recommend_batch",
     "recommend_live_topics",
+    "recommend_new_arrivals",
     "recommend_popular",
     "recommend_stream",
     "recommend_topic_replay",
@@ -169,6 +184,7 @@ __all__ = [
     "recommendation_click_stream",
     "recommendation_coverage",
     "recommender_backtest",
+    "retention_cleanup",
     "revalidate_lists",
     "revenue_rollup",
     "serving_table_upsert",
@@ -189,4 +205,5 @@ __all__ = [
     "user_totals_restart",
     "viewed_then_bought",
     "walk_related_products",
+    "withdraw_lists_stream",
 ]
