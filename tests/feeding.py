@@ -32,21 +32,33 @@ def deliver(job: StreamJob, *loads: list[dict], crash: bool = False) -> None:
         assert job.start(*streams).awaitTermination(600)
 
 
+def _third(rows: list[dict], batch: int) -> list[dict]:
+    return rows[len(rows) * batch // 3 : len(rows) * (batch + 1) // 3]
+
+
+# Ways to pick a feed's rows for each of three batches.
+READ_ORDERS = {
+    "at random": lambda rows, feed, batch: _third(rows, batch),
+    "by arrival": lambda rows, feed, batch: _third(sorted(rows, key=itemgetter(feed.clock)), batch),
+    "newest first": lambda rows, feed, batch: READ_ORDERS["by arrival"](rows, feed, 2 - batch),
+    "by partition": lambda rows, feed, batch: [row for row in rows if row[feed.key] % 3 == batch],
+}
+
+
 def run_roughly(
-    job: StreamJob, tables: dict[str, list[dict]], in_arrival_order: bool = False
+    job: StreamJob, tables: dict[str, list[dict]], order: str = "at random"
 ) -> DataFrame:
     """Run `job` over whole tables in three batches, crashing in the second.
 
     Typed rows of earlier batches are delivered again in later ones.
     """
+    earlier = {feed: [] for feed in job.feeds}
     for batch in range(3):
         loads = []
         for feed in job.feeds:
-            rows = tables[_table(job, feed)]
-            if in_arrival_order:
-                rows = sorted(rows, key=itemgetter(feed.clock))
-            start, end = len(rows) * batch // 3, len(rows) * (batch + 1) // 3
-            loads.append(rows[start:end] + ([] if job.reads_records else rows[:start][::-4]))
+            rows = READ_ORDERS[order](tables[_table(job, feed)], feed, batch)
+            loads.append(rows + ([] if job.reads_records else earlier[feed][::-4]))
+            earlier[feed] += rows
         deliver(job, *loads, crash=batch == 1)
     job.finish()
     return job.result()

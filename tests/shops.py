@@ -15,7 +15,8 @@ _COLUMN_TYPES = {
     **dict.fromkeys(["ts", "arrived_at", "as_of", "starts_at", "ends_at"], _TIME),
     **dict.fromkeys(["version", "discount_bps", "priority", "rank", "partition_no"], pa.int32()),
     **dict.fromkeys(
-        ["event_type", "op", "category", "brand", "reason", "record_key", "payload"], pa.string()
+        ["event_type", "op", "category", "brand", "reason", "record_key", "payload", "arm"],
+        pa.string(),
     ),
     "in_stock": pa.bool_(),
     "dump_date": pa.date32(),
@@ -29,6 +30,7 @@ _TABLE_COLUMNS = {
     "catalog_dump": "product_id dump_date category brand price_cents in_stock",
     "recommendation_log": "user_id as_of rank product_id score reason price_cents rule_id"
     " final_price_cents batch_id",
+    "promo_trial": "purchase_id ts product_id arm",
     "clickstream_wire": _RECORD,
     "product_change_wire": _RECORD,
     "promo_rule_wire": _RECORD,
@@ -238,6 +240,12 @@ def awkward_shop(seed: int) -> dict[str, list[dict]]:
             [dice.rule(dice.randrange(22, 28), dice.randrange(2, 4)) for _ in range(80)]
             + [row for row in amended if "rule_id" in row]
         ),
+        "promo_trial": dice.with_repeats(
+            [
+                {**dice.event(n), "purchase_id": n, "arm": ["promoted", "control", None][n % 3]}
+                for n in range(600)
+            ]
+        ),
     }
 
 

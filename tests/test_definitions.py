@@ -25,7 +25,7 @@ def test_on_the_awkward_shop(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", jobs.__all__)
 def test_on_a_shop_without_rows(spark, folders, name):
     data_dir = folders["empty"]
-    result = getattr(jobs, name)(spark, data_dir, **({"loads": 1} if name in STREAMED else {}))
+    result = getattr(jobs, name)(spark, data_dir)
     if name in DEFINED:
         assert_matches_definition(result, name, data_dir)
     else:

@@ -8,11 +8,13 @@ from itertools import islice, pairwise
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank import jobs
-from shelfrank.models.factors import top_untouched
+from shelfrank.models.factors import cluster_products, plan_visits, top_untouched
 from shelfrank.models.propensity import PROPENSITY_AS_OF
 from shelfrank.models.segments import k_means
+from shelfrank.session import session_settings
 from shelfrank.settings import AS_OF
 from shelfrank.streaming.online_ranker import OnlineRanker
 from tests.feeding import deliver
@@ -71,7 +73,7 @@ def test_factor_lists_are_short_only_when_products_run_out(spark, shop):
     assert {user: len(products) for user, products in lists.items()} == {1: 0, 2: 3, 2**62: 10}
 
 
-def test_skipping_short_vectors_loses_no_product(spark):
+def test_probing_every_cluster_finds_the_exact_best_products(spark):
     dice = np.random.default_rng(1)
     users = dice.normal(size=(30, 4)).astype("float32")
     products = (dice.normal(size=(90, 4)) * dice.exponential(size=(90, 1))).astype("float32")
@@ -92,10 +94,32 @@ def test_skipping_short_vectors_loses_no_product(spark):
         )
 
     touches = spark.createDataFrame(np.argwhere(touched).tolist(), "user_id long, product_id long")
-    found = top_untouched(table("user_id", users), table("product_id", products), touches, 5, 16)
+    found = top_untouched(table("user_id", users), table("product_id", products), touches, 5, 99, 8)
     assert_same_rows(found, expected)
 
 
+def test_the_products_scored_per_shopper_grow_far_more_slowly_than_the_catalog(spark):
+    def vectors(key, count):
+        features = F.array(*(F.randn(count + n) for n in range(4))).cast("array<float>")
+        return spark.range(count).select(F.col("id").alias(key), features.alias("features"))
+
+    def scored_per_shopper(catalog_size):
+        products = cluster_products(vectors("product_id", catalog_size), 1000)
+        users = vectors("user_id", 50)
+        return plan_visits(users, products, users, 10, 6).join(products, "block").count() / 50
+
+    assert scored_per_shopper(10_000) < 7 * scored_per_shopper(400) < 1200
+
+
+def test_factor_lists_do_not_depend_on_the_shuffle_width(spark):
+    lists = []
+    for width in ("4", "5"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": width}):
+            found = jobs.factor_recommendations(spark, data_folder("sf0.001"))
+            lists.append(rows(found, "user_id", "rank", "product_id"))
+    assert lists[0] == lists[1]
+
+
 def test_products_browsed_in_a_row_lie_close(spark):
     data_dir = data_folder("sf0.01")
     touches = sorted(defined_rows("interactions", data_dir, "user_id, ts, event_id, product_id"))
@@ -156,13 +180,14 @@ def test_the_online_ranker_improves_on_its_prior(spark):
     data_dir = data_folder("sf0.01")
     scored = jobs.online_ranker_stream(spark, data_dir).toPandas()
     assert len(scored) == len(defined_rows("showings", data_dir))
-    assert scored[scored.model_version == 0].click_probability.nunique() == 1
-    taught = scored[scored.model_version > 0]
+    is_first = scored.model_version == scored.model_version.min()
+    assert scored[is_first].click_probability.nunique() == 1
+    taught = scored[~is_first]
     assert area_under_curve(taught.clicked, taught.click_probability) >= 0.7
     assert taught.click_probability.mean() == pytest.approx(taught.clicked.mean(), rel=0.3)
 
 
-def test_the_online_ranker_learns_nothing_twice(spark):
+def test_the_online_ranker_learns_everything_once_in_any_order(spark):
     def day(number):
         shown = [showing(u, number, 1 + u % 2, 1, at(days=number, minutes=u)) for u in range(20)]
         clicks = [event(100 * number + u, shown[u]["as_of"], u, 1, "click") for u in (0, 2, 4, 5)]
@@ -171,10 +196,16 @@ def test_the_online_ranker_learns_nothing_twice(spark):
     smooth, rough = OnlineRanker(spark), OnlineRanker(spark)
     for number in range(3):
         deliver(smooth, *day(number))
-        with_repeats = [new + old for new, old in zip(day(number), day(0), strict=True)]
+        with_repeats = [new + old for new, old in zip(day(2 - number), day(2), strict=True)]
         deliver(rough, *with_repeats, crash=number == 1)
-    assert rough.belief().precision == pytest.approx(smooth.belief().precision)
     assert_same_rows(rough.result(), rows(smooth.result()))
+    assert len(set(rows(rough.result(), "click_probability"))) == 5
+
+
+def test_the_online_ranker_ignores_loads_and_shuffle_width(spark, awkward_dir):
+    expected = rows(jobs.online_ranker_stream(spark, awkward_dir))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(jobs.online_ranker_stream(spark, awkward_dir, loads=4), expected)
 
 
 def test_propensity_ranks_and_is_calibrated(spark):
@@ -204,6 +235,60 @@ def test_the_forecast_beats_repeating_last_week(spark):
     assert error <= 0.95 * naive
 
 
+def test_a_slowly_fading_forecast_remembers_more_than_a_year(spark, shop):
+    long_ago = [event(n, AS_OF - timedelta(weeks=100)) for n in range(200)]
+    forecast = jobs.demand_forecast(
+        spark, shop(clickstream=long_ago), days=1, half_life=timedelta(days=10**7)
+    )
+    assert rows(forecast, "forecast") == [(pytest.approx(2, rel=1e-3),)]
+
+
+def likeliest_elasticity(cells):
+    """Bisection on the slope of the likelihood, given `(price, views, purchases)` by product."""
+
+    def slope(b):
+        total = 0
+        for prices, views, purchases in (np.array(own, float).T for own in cells.values()):
+            x = np.log(prices)
+            weights = views * np.exp(b * x - (b * x).max())
+            total += purchases @ x - purchases.sum() * (weights @ x) / weights.sum()
+        return total
+
+    low, high = -1e4, 1e4
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if slope(middle) > 0 else (low, middle)
+    return low
+
+
+def test_elasticity_is_the_likeliest_exponent_or_null_without_one(spark, shop):
+    categories = {
+        None: {1: [(100, 20, 8), (200, 20, 2)]},
+        "mixed": {2: [(90, 9, 1), (100, 30, 6), (170, 4, 0)], 3: [(5, 3, 0), (9, 50, 40)]},
+        "steep": {4: [(1000, 200, 1), (1001, 1, 30)]},
+        "all cheapest": {5: [(100, 5, 2), (200, 5, 0)], 6: [(100, 5, 3)]},
+        "unsold": {7: [(100, 5, 0), (200, 5, 0)]},
+    }
+    changes, touches = [], []
+    for category, products in categories.items():
+        for product, cells in products.items():
+            # A price without a view, and a price of zero, count for nothing.
+            for day, (price, views, purchases) in enumerate([*cells, (777, 0, 4), (0, 3, 3)]):
+                listing = {"category": category, "price_cents": price}
+                changes.append(change(product, day, at(days=day), **listing))
+                kinds = ["view"] * views + ["purchase"] * purchases
+                touches += [(at(days=day), 1, product, kind) for kind in kinds]
+    events = [event(n, *touch) for n, touch in enumerate(touches)]
+    found = jobs.price_elasticity(spark, shop(clickstream=events * 2, product_change=changes))
+    assert rows(found) == [
+        (None, 1, 40, 10, pytest.approx(-2)),
+        ("all cheapest", 2, 15, 5, None),
+        ("mixed", 2, 96, 47, pytest.approx(likeliest_elasticity(categories["mixed"]))),
+        ("steep", 1, 201, 31, pytest.approx(np.log(6000) / np.log(1.001))),
+        ("unsold", 1, 10, 0, None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "cutoff", "outcome"),
     [
@@ -277,8 +362,8 @@ def test_uplift_recovers_a_planted_effect_despite_busy_days_and_popular_products
 
 def test_uplift_counts_the_purchases_that_each_rule_won(spark, awkward_dir):
     sales = defined_rows("priced_interactions", awkward_dir, "event_type, rule_id, price_cents")
-    won = Counter(
-        r for kind, r, price in sales if kind == "purchase" and r is not None and price > 0
-    )
+    promoted = [(r, price) for kind, r, price in sales if kind == "purchase" and r is not None]
+    assert any(price == 0 for _, price in promoted)
+    won = Counter(r for r, _ in promoted)
     found = rows(jobs.promo_uplift(spark, awkward_dir), "rule_id", "purchases")
     assert {rule_id: count for rule_id, count in found if count} == won

@@ -9,9 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.functions.money import discounted
-from shelfrank.functions.time import DAY, HOUR, MINUTE, floor_time, shift, utc_date
+from shelfrank.functions.time import DAY, HOUR, MINUTE, duration, floor_time, shift, utc_date
 from shelfrank.operators import changelog, cooccurrence, promotions, ranking
-from shelfrank.operators.events import distinct_interactions, interactions, split_late
+from shelfrank.operators.events import (
+    distinct_interactions,
+    interactions,
+    split_late,
+    windowed_activity,
+)
 from shelfrank.operators.joins import asof_join, count_ahead, range_join
 from shelfrank.operators.ordering import with_next, with_previous
 from shelfrank.operators.recency import recent_products
@@ -24,6 +29,7 @@ from shelfrank.sources.readers import (
     read_product_changes,
     read_promo_rules,
 )
+from shelfrank.streaming.job import run_checkpointed
 from tests.shops import TICK, change, event, rule
 from tests.support import assert_matches_definition, assert_same_rows, at, rows
 
@@ -240,6 +246,19 @@ def test_recent_products_in_batch(spark, awkward_dir, ttl, name):
     assert_matches_definition(recent_products(interactions(on_time), 10, ttl), name, awkward_dir)
 
 
+@pytest.mark.parametrize("slide", [None, 7 * HOUR, 30 * HOUR])
+def test_windows_are_those_of_spark_in_batch_and_on_a_stream(spark, awkward_dir, tmp_path, slide):
+    touches = interactions(read_clickstream(spark, awkward_dir))
+    window = F.window("ts", "1 day", duration(slide or DAY))
+    totals = touches.groupBy(window, "product_id").agg(F.count("*"), F.sum("weight"))
+    expected = rows(totals.select("window.*", "*").drop("window"))
+    assert rows(windowed_activity(touches, DAY, slide)) == expected
+    streamed = []
+    live = windowed_activity(interactions(event_stream(spark, awkward_dir)), DAY, slide)
+    query = run_checkpointed(live, lambda batch, _: streamed.extend(rows(batch)), str(tmp_path))
+    assert query.awaitTermination(300) and streamed == expected
+
+
 def event_stream(spark, data_dir):
     source = Source(data_dir, options={"pathGlobFilter": "clickstream.parquet"})
     return read_clickstream(spark, source, streaming=True)

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from shelfrank import jobs
 from shelfrank.functions.time import HOUR
 from shelfrank.operators.joins import asof_join, count_ahead, lookup_join
+from shelfrank.operators.promotions import rule_book, with_offers
+from shelfrank.operators.recency import recent_products
 from shelfrank.operators.sessions import with_previous_product, with_session
 from shelfrank.plans.recommend.lists import recommend
-from shelfrank.session import session_settings
+from shelfrank.session import materialize, session_settings
 from shelfrank.settings import AS_OF
 from shelfrank.sources.feeds import INPUT_FEEDS
-from shelfrank.sources.readers import read_feed
-from tests.support import data_folder
+from shelfrank.sources.readers import read_feed, read_promo_rules
+from tests.shops import rule
+from tests.support import at, data_folder, rows
 
 # As on a cluster, nothing is small enough to broadcast and a hot key outgrows its task.
 LARGE_DATA = {
@@ -77,6 +80,39 @@ def test_ordered_work_on_a_hot_key_is_shared_out(skewed_events, operator):
     assert largest_share(operator(skewed_events)) < 0.1
 
 
+def test_a_rush_within_one_time_slice_is_shared_out(skewed_events):
+    rush = skewed_events.withColumn("ts", F.timestamp_seconds(1000 + F.col("event_id") % 7))
+    marks = skewed_events.where("event_id < 9").withColumn(
+        "ts", F.expr("timestamp_seconds(if(event_id > 2, 1000 + event_id, 0))")
+    )
+    lookup = {"at": "ts", "mark_at": "ts", "value": F.col("event_id"), "name": "last"}
+    shared = asof_join(rush, marks, ["product_id"], **lookup, rows_per_task=200)
+    assert largest_share(shared) < 0.1
+    assert rows(shared) == rows(asof_join(rush, marks, ["product_id"], **lookup))
+
+
+def test_the_scopes_that_hold_every_row_are_split_without_a_broadcast(spark, shop, skewed_events):
+    rules = [rule(1, 1, at()), rule(2, 1, at(), category="toys")]
+    book = rule_book(read_promo_rules(spark, shop(promo_rule=rules)))
+    listing = {"category": F.lit("toys"), "brand": F.lit("Acme"), "price_cents": F.lit(1000)}
+    offered = with_offers(materialize(skewed_events.withColumns(listing)), book)
+    assert largest_share(offered) < 0.2
+    assert offered.where(F.size("offers") != 2).isEmpty()
+
+
+def test_the_recommender_reads_the_whole_history_once_more_after_listing_shoppers(spark, capsys):
+    feeds = [read_feed(spark, data_folder("sf0.001"), feed) for feed in INPUT_FEEDS]
+    plan = plan_of(recommend(*feeds, AS_OF), capsys, "formatted")
+    scans = re.findall(r"clickstream.parquet\]\nPushedFilters: .*", plan)
+    assert sum("GreaterThanOrEqual(ts," not in scan for scan in scans) == 1 < len(scans)
+
+
+def test_recent_products_stay_in_the_jvm(skewed_events, capsys):
+    for ttl in (None, HOUR):
+        plan = plan_of(recent_products(skewed_events, 10, ttl), capsys)
+        assert not re.search("Python|Pandas", plan)
+
+
 def test_the_recommender_is_all_equi_joins_and_map_side_limits(spark, capsys):
     feeds = [read_feed(spark, data_folder("sf0.001"), feed) for feed in INPUT_FEEDS]
     with session_settings(spark, LARGE_DATA):

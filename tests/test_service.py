@@ -12,12 +12,8 @@ from shelfrank.settings import AS_OF, DEFAULT_RANKING, RankingParams
 from shelfrank.sources.feeds import CLICKSTREAM, INPUT_FEEDS
 from shelfrank.sources.readers import Source, read_clickstream
 from shelfrank.sources.sinks import RecordSink, TableSink
-from shelfrank.streaming.recommender import (
-    LiveService,
-    StreamRecommender,
-    start_recommender,
-    start_service,
-)
+from shelfrank.streaming.recommender import StreamRecommender, start_recommender
+from shelfrank.streaming.service import LiveService, start_service
 from tests.feeding import deliver
 from tests.shops import TICK, change, event, read_table, record, rule, write_table
 from tests.support import (
@@ -97,7 +93,79 @@ def test_the_live_service_follows_all_topics_through_a_crash(spark, shop):
     delisting = change(2, 2, at(days=2), "delete")
     deliver(service, [record(4, event(11, at(days=2)))], [record(0, delisting)], [])
     assert rows(service.result()) == []
-    assert rows(service.sink.read(spark).drop("partition_no")) == [("1", *published, 0)]
+    withdrawal = (1, at(days=2) + TICK, 0, 0, 0, "withdrawn", None, None, None)
+    sent = rows(service.sink.read(spark).drop("partition_no"))
+    assert sent == [("1", *published, 0), ("1", *withdrawal, 1)]
+
+
+def recommender(spark, shop):
+    """A recommender that offers product 2 to whoever looks at product 1."""
+    data_dir = shop(clickstream=HISTORY, product_change=CATALOG)
+    job = StreamRecommender(spark, product_changes=data_dir, promo_rules=data_dir)
+    job.signals.refresh(read_clickstream(spark, data_dir), at(days=1), DEFAULT_RANKING)
+    return job
+
+
+def test_a_retry_publishes_the_same_rows_after_a_signal_refresh(spark, shop):
+    job = recommender(spark, shop)
+    batch = read_clickstream(spark, shop(clickstream=[event(10, at(days=1))]))
+    job.write_batch(batch, 0)
+    first = rows(job.sink.read(spark))
+    job.refresh_signals(at(days=2))
+    job.write_batch(batch, 0)
+    assert rows(job.sink.read(spark)) == first
+    assert rows(job.result(), "product_id") == [(2,)]
+
+
+def test_a_backfilled_purchase_withdraws_the_list_and_the_stream_goes_on(spark, shop):
+    job = recommender(spark, shop)
+    purchase = event(12, at(hours=20), 1, 2, "purchase", arrived_at=at(days=1))
+    deliver(job, [event(10, at(days=1)), event(11, at(days=1), user_id=2), purchase, purchase])
+
+    sink, job.sink = job.sink, None
+    with pytest.raises(AttributeError):
+        job.backfill()
+    with pytest.raises(RuntimeError, match="backfill was interrupted"):
+        job.refresh(job.late.read(), 1)
+    job.sink = sink
+    assert [job.backfill(), job.backfill()] == [1, 2]
+
+    late_view = event(14, at(days=1), user_id=2, arrived_at=at(days=2))
+    deliver(job, [event(13, at(days=2), user_id=3), late_view], crash=True)
+    job.backfill()
+    assert rows(sink.read(spark), "batch_id", "user_id", "reason", "score") == [
+        (0, 1, "cooccurrence", 1),
+        (0, 2, "cooccurrence", 1),
+        (1, 1, "withdrawn", 0),
+        (3, 3, "cooccurrence", 1),
+        (4, 2, "cooccurrence", 2),
+    ]
+    assert rows(job.result(), "user_id", "score") == [(2, 2), (3, 1)]
+
+
+def test_the_service_backfills_late_records_but_not_late_resends(spark, shop):
+    service = LiveService(spark)
+    service.seed(Inputs.archives(shop(clickstream=HISTORY, product_change=CATALOG)))
+    late = [event(number, at(hours=23), arrived_at=at(days=2)) for number in (10, 11, 11)]
+    records = [record(*entry) for entry in enumerate([event(10, at(days=1)), *late])]
+    deliver(service, records, [], [])
+    service.backfill()
+    assert rows(service.sink.read(spark), "batch_id", "score") == [(0, 1), (1, 2)]
+
+
+def test_the_backfill_ends_where_counting_every_event_leads(spark, shop, awkward_tables):
+    def lists_from(events):
+        counted = [{**row, "arrived_at": row["ts"]} for row in events]
+        lists = defined_rows("recommend_stream", shop(**{**awkward_tables, "clickstream": counted}))
+        return {(user, rank): (as_of, *rest) for user, as_of, rank, *rest in lists}
+
+    only_late = event(9000, at(days=20), user_id=77, product_id=101, arrived_at=at(days=25))
+    events = [*awkward_tables["clickstream"], only_late]
+    old = lists_from(r for r in events if r["arrived_at"] <= r["ts"] + timedelta(minutes=10))
+    new, nothing = lists_from(events), (None,) * 7
+    expected = [(*key, old.get(key, nothing)[1], *new.get(key, nothing)) for key in old | new]
+    data_dir = shop(**{**awkward_tables, "clickstream": events})
+    assert_same_rows(jobs.backfill_recommendations(spark, data_dir), expected)
 
 
 def test_a_running_recommender_picks_up_refreshed_signals(spark, shop, tmp_path):
@@ -147,7 +215,7 @@ def test_the_live_service_ends_where_the_merged_feeds_lead(spark, shop, tmp_path
     topics = Inputs(*(Source(data_dir, options=options) for options in filters))
     query = start_service(spark, Inputs.archives(data_dir), topics, sink, str(tmp_path))
     assert query.awaitTermination(300)
-    assert_same_rows(sink.read(spark).select(*LIST_COLUMNS), expected)
+    assert_same_rows(sink.read(spark).where("rank > 0").select(*LIST_COLUMNS), expected)
 
 
 def test_the_live_service_on_awkward_topics(spark, shop, awkward_dir, tmp_path):
@@ -167,6 +235,10 @@ def test_settings_are_read_by_the_type_of_their_default():
     }
 
 
+def test_a_count_without_a_default_is_read_as_a_number():
+    assert cli.job_arguments(jobs.sessions_stream, ["loads=4"]) == {"loads": 4}
+
+
 def test_an_unknown_setting_is_refused():
     with pytest.raises(SystemExit, match="no setting 'size'"):
         cli.main(["run", "catalog_snapshot", "tables", "size=3"])

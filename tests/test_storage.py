@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.session import materialize, shared_folder
+from shelfrank.session import materialize, session_settings, shared_folder
 from shelfrank.sources import readers, sinks
 from shelfrank.sources.feeds import CLICKSTREAM
-from shelfrank.sources.tables import BatchLog, BundledLog, KeyedTable
+from shelfrank.sources.folders import Folders
+from shelfrank.sources.partitioning import ByBucket
+from shelfrank.sources.tables import KEEP_SETTING, BatchLog, PartitionedTable, Versions
 from tests.shops import event, record, showing
 from tests.support import at, rows
 
@@ -39,31 +41,58 @@ def test_readers_do_not_see_an_unfinished_write(spark, tmp_path):
     assert rows(log.read_numbered()) == [(0, 0), (1, 1)]
 
 
-def test_a_bundled_log_reads_the_same_from_fewer_folders(spark, tmp_path):
-    class PairedLog(BundledLog):
-        bundle_size = 2
+def table_of_pairs(spark, folder):
+    """A table in which each key has a partition of its own."""
+    by_key = ByBucket("key", bits=0)
+    return PartitionedTable(spark, str(folder), "key int, item int", by_key, ["key"])
 
-    log = PairedLog(spark, str(tmp_path), "id bigint, part int", ["part"])
-    for batch in [-1, 0, 1, 2, 3, 3, 4, 5, 6]:
-        log.write(spark.range(batch, batch + 1).withColumn("part", F.lit(0)), batch)
-    for before in range(8):
-        assert rows(log.read(before), "id") == [(n,) for n in range(-1, before)]
-    assert rows(log.read()) == [(n, 0) for n in range(-1, 7)]
-    assert len({Path(file).parent for file in log.read().inputFiles()}) == 4
 
+def pairs(spark, items):
+    return spark.createDataFrame(items, "key int, item int")
 
-def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, item int", ["key"], snapshot_every=2)
+
+def test_a_partition_that_is_often_appended_to_is_gathered(spark, tmp_path):
+    table = table_of_pairs(spark, tmp_path)
+    table.most_pieces = 3
+    table.append(pairs(spark, [(9, 9)]), -1)
+    for batch in [0, 1, 2, 3, 3, 4]:
+        assert rows(table.append(pairs(spark, [(1, batch)]), batch)) == [(1, batch)]
+    for before in range(6):
+        assert rows(table.read(before)) == [*((1, n) for n in range(before)), (9, 9)]
+    assert len(table.read(only={1}).inputFiles()) == 3
+    assert table.changed(since=0) == {1}
+
+
+def test_merging_replaces_the_rows_of_a_key_in_a_new_version(spark, tmp_path):
+    table = table_of_pairs(spark, tmp_path)
     batches = [{1: [1, 2], 2: [3]}, {1: [4]}, {2: [], 3: [5]}, {3: [], 2: [6]}, {4: [7]}, {1: []}]
     state, history = {}, []
     for batch, lists in enumerate(batches):
         history.append(sorted((key, item) for key in state for item in state[key]))
         state |= lists
         items = [(key, item) for key in lists for item in lists[key] or [None]]
-        table.merge(spark.createDataFrame(items, "key int, item int"), batch, F.isnull("item"))
+        table.merge(pairs(spark, items), batch, F.isnull("item"))
     assert [rows(table.read(before=batch)) for batch in range(len(batches))] == history
     assert rows(table.read()) == [(2, 6), (4, 7)]
-    assert rows(table.read(matching=spark.range(3).toDF("key"))) == [(2, 6)]
+    assert rows(table.lookup(spark.range(3).toDF("key"))) == [(2, 6)]
+    assert len(table.lookup(spark.range(3).toDF("key")).inputFiles()) == 1
+
+
+def test_a_run_removes_its_own_superseded_versions_and_nothing_else(spark, tmp_path):
+    table_of_pairs(spark, tmp_path).append(pairs(spark, [(1, 0)]), 0)
+    with session_settings(spark, {KEEP_SETTING: "2"}):
+        table = table_of_pairs(spark, tmp_path)
+        versions = Versions(spark, f"{tmp_path}/small", "id bigint")
+    table.replace(pairs(spark, [(1, 1), (2, 1)]), 1)
+    for batch in (2, 3, 4):
+        table.replace(pairs(spark, [(1, batch)]), batch)
+        versions.write(spark.range(1), batch)
+    assert rows(table.read(before=4)) == [(1, 3), (2, 1)]
+    left = [(folder.parts[-4], folder.name) for folder in sorted(tmp_path.glob("*/*/rows/*=*"))]
+    assert left == [(f"batch={n}", f"bucket={key}") for n, key in [(0, 1), (1, 2), (3, 1), (4, 1)]]
+    assert len(list(tmp_path.glob("small/*/attempt=*"))) == 2
+    with pytest.raises(PermissionError):
+        Folders(spark, str(tmp_path)).remove(str(tmp_path))
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):

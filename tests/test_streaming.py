@@ -1,7 +1,10 @@
 """Streaming jobs give the same result through redeliveries, reordering and crashes."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,74 +19,119 @@ from shelfrank.streaming.feedback import ClickFeedback
 from shelfrank.streaming.hot_keys import HotKeys
 from shelfrank.streaming.ingest import CatalogIngest, ClickIngest, RuleIngest
 from shelfrank.streaming.prices import LivePrices
-from shelfrank.streaming.recent import RecentProducts
+from shelfrank.streaming.recent import ExpiringProducts, RecentProducts
 from shelfrank.streaming.recommender import StreamRecommender
 from shelfrank.streaming.reminders import AbandonedInterest
 from shelfrank.streaming.replay import catch_up, deliveries, replay
 from shelfrank.streaming.serving import ServingTable
 from shelfrank.streaming.sessions import LiveSessions
 from shelfrank.streaming.windows import DemandSpikes, TrendingLists, WindowedActivity
-from tests.feeding import deliver, run_roughly
+from tests.feeding import READ_ORDERS, deliver, run_roughly
 from tests.shops import TICK, change, event, read_table, record, rule
 from tests.support import assert_matches_definition, assert_same_rows, at, data_folder, rows
 from tests.topics import archive_plus_topic, as_tuples, first_of_each, valid_rows
 
-# Jobs that keep watermarked state, and so need first deliveries roughly in order of arrival.
-IN_ARRIVAL_ORDER = {
-    "dedup_events_stream": DistinctEvents,
-    "user_totals_restart": UserTotals,
-    "tumbling_activity_stream": WindowedActivity,
-    "sliding_activity_stream": lambda spark: WindowedActivity(spark, slide=6 * HOUR),
-    "trending_stream": TrendingLists,
-    "sessions_stream": LiveSessions,
-    "recent_products_expiry_stream": lambda spark: RecentProducts(spark, ttl=3 * DAY),
-    "abandoned_interest_stream": AbandonedInterest,
+JOBS = {
+    "dedup_events_stream": lambda spark, data_dir: DistinctEvents(spark),
+    "price_events_stream": lambda spark, data_dir: PricedEvents(
+        spark, product_changes=data_dir, promo_rules=data_dir
+    ),
+    "user_totals_restart": lambda spark, data_dir: UserTotals(spark),
+    "tumbling_activity_stream": lambda spark, data_dir: WindowedActivity(spark),
+    "sliding_activity_stream": lambda spark, data_dir: WindowedActivity(spark, slide=6 * HOUR),
+    "trending_stream": lambda spark, data_dir: TrendingLists(spark),
+    "sessions_stream": lambda spark, data_dir: LiveSessions(spark),
+    "recent_products_stream": lambda spark, data_dir: RecentProducts(spark),
+    "recent_products_expiry_stream": lambda spark, data_dir: ExpiringProducts(spark),
+    "abandoned_interest_stream": lambda spark, data_dir: AbandonedInterest(spark),
+    "serving_table_upsert": lambda spark, data_dir: ServingTable(spark),
+    "recommendation_click_stream": lambda spark, data_dir: ClickFeedback(spark),
+    "live_prices_stream": lambda spark, data_dir: LivePrices(spark),
 }
-IN_ANY_ORDER = {
-    "recent_products_stream": RecentProducts,
-    "serving_table_upsert": ServingTable,
-    "recommendation_click_stream": ClickFeedback,
-    "live_prices_stream": LivePrices,
-}
-
-
-@pytest.mark.parametrize("name", IN_ARRIVAL_ORDER)
-def test_survives_redeliveries_and_a_crash(spark, awkward_tables, awkward_dir, name):
-    result = run_roughly(IN_ARRIVAL_ORDER[name](spark), awkward_tables, in_arrival_order=True)
-    assert_matches_definition(result, name, awkward_dir)
+# These relate a row to its neighbours in time, so they are also read in order and at random.
+SEQUENTIAL = ["sessions_stream", "abandoned_interest_stream", "recommendation_click_stream"]
 
 
-@pytest.mark.parametrize("name", IN_ANY_ORDER)
-def test_survives_any_order_and_a_crash(spark, awkward_tables, awkward_dir, name):
-    result = run_roughly(IN_ANY_ORDER[name](spark), awkward_tables)
-    assert_matches_definition(result, name, awkward_dir)
-
-
-def test_priced_events_survive_redeliveries_and_a_crash(spark, awkward_tables, awkward_dir):
-    job = PricedEvents(spark, product_changes=awkward_dir, promo_rules=awkward_dir)
-    result = run_roughly(job, awkward_tables, in_arrival_order=True)
-    assert_matches_definition(result, "price_events_stream", awkward_dir)
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        *product(JOBS, ["by partition", "newest first"]),
+        *product(SEQUENTIAL, ["by arrival", "at random"]),
+        *product(["serving_table_upsert", "live_prices_stream"], ["at random"]),
+    ],
+)
+def test_survives_any_order_and_a_crash(spark, awkward_tables, awkward_dir, name, order):
+    job = JOBS[name](spark, awkward_dir)
+    assert_matches_definition(run_roughly(job, awkward_tables, order), name, awkward_dir)
+    if isinstance(job, DistinctEvents):
+        assert rows(job.late.read(), "event_id") == late_ids(awkward_tables)
+
+
+def late_ids(tables):
+    late = (r for r in tables["clickstream"] if r["arrived_at"] > r["ts"] + timedelta(minutes=10))
+    return sorted({(row["event_id"],) for row in late})
+
+
+@pytest.mark.parametrize("order", READ_ORDERS)
+def test_spikes_and_expiry_survive_any_order_where_they_are_common(spark, shop, order):
+    dice = random.Random(0)
+    hours = [dice.randrange(30 * 24) for _ in range(200)]
+    sparse = [event(n, at(hours=hour), n % 14, dice.randrange(15)) for n, hour in enumerate(hours)]
+    rushes = [(hour, count) for hour in range(20, 200, 7) for count in range(dice.randrange(8, 16))]
+    bursts = [event(500 + n, at(hours=hour), 20 + n % 3, 0) for n, (hour, _) in enumerate(rushes)]
+    tables = {"clickstream": dice.sample(sparse + bursts, len(sparse + bursts))}
+    for job, name in [
+        (DemandSpikes(spark), "demand_spike_stream"),
+        (ExpiringProducts(spark), "recent_products_expiry_stream"),
+    ]:
+        result = run_roughly(job, tables, order)
+        assert result.count() > 3
+        assert_matches_definition(result, name, shop(**tables))
 
 
 def test_the_recommender_survives_any_order_and_a_crash(spark, awkward_tables, awkward_dir):
     job = StreamRecommender(spark, product_changes=awkward_dir, promo_rules=awkward_dir)
     job.signals.refresh(read_clickstream(spark, awkward_dir), AS_OF, DEFAULT_RANKING)
     assert_matches_definition(run_roughly(job, awkward_tables), "recommend_stream", awkward_dir)
+    assert rows(job.late.read().distinct(), "event_id") == late_ids(awkward_tables)
+    consumer = ServingTable(spark)
+    consumer.write_batch(job.sink.read(spark), 0)
+    assert rows(consumer.result().drop("batch_id")) == rows(job.result())
+
+
+def test_a_batch_leaves_the_days_that_it_does_not_touch_alone(spark):
+    job = DemandSpikes(spark)
+    deliver(job, [event(day, at(days=day)) for day in range(100)])
+    days = {f"date={at(days=day):%Y-%m-%d}" for day in (49, 50, 51)}
+    # The other days' files are made unreadable for the test.
+    for file in Path(job.folder).glob("*/batch=0/*/rows/*/*.parquet"):
+        if file.parent.name.removeprefix("event_") not in days:
+            file.write_bytes(b"unreadable")
+    deliver(job, [event(1000 + n, at(days=50)) for n in range(9)] + [event(50, at(days=50))])
+    written = {folder.name for folder in Path(job.folder).glob("*/batch=1/*/rows/*=*")}
+    assert written == {"event_date=2024-02-20", "date=2024-02-20"}
+    assert rows(job.result()) == [(1, at(days=50), 10, 1)]
 
 
 def test_a_replay_that_is_started_again_reads_nothing_twice(spark, awkward_tables, awkward_dir):
     job = HotKeys(spark)
-    catch_up(job, next(deliveries(job, awkward_dir, loads=4)))
+    catch_up(job, deliveries(job, awkward_dir, loads=4)[0])
     totals = dict(rows(replay(job, awkward_dir, loads=2), "key_kind", "total_rows"))
     assert totals["user"] == len(awkward_tables["clickstream"])
     assert job.summary.last_batch() == 1
 
 
-def test_the_recovery_drill_writes_one_batch_twice(spark, awkward_dir, tmp_path):
-    totals = jobs.user_totals_restart(spark, awkward_dir, folder=str(tmp_path))
-    assert_matches_definition(totals, "user_totals_restart", awkward_dir)
-    attempts = Counter(path.parent.name for path in tmp_path.glob("totals/changes/*/attempt=*"))
-    assert attempts == {"batch=0": 1, "batch=1": 2, "batch=2": 1}
+@pytest.mark.parametrize(
+    ("events", "attempts"), [(1, [2]), (3, [1, 2, 1]), (500, [1, 2, 1])], ids=["one", "few", "many"]
+)
+def test_the_recovery_drill_writes_a_batch_twice_though_arrivals_tie(
+    spark, shop, tmp_path, events, attempts
+):
+    data_dir = shop(clickstream=[event(n, at()) for n in range(events)] * 2)
+    totals = jobs.user_totals_restart(spark, data_dir, folder=str(tmp_path))
+    assert rows(totals, "events") == [(events,)]
+    batches = sorted(tmp_path.glob("totals/batch=*"))
+    assert [len(list(batch.glob("attempt=*"))) for batch in batches] == attempts
 
 
 def test_a_straggler_joins_two_sessions(spark):
@@ -119,20 +167,38 @@ def test_a_straggler_can_undo_a_spike(spark):
 
 
 def test_idle_shoppers_leave_the_state_and_a_straggler_bridges_a_pause(spark):
-    job = RecentProducts(spark, ttl=3 * DAY)
-    idle = [event(user, at(), user_id=user) for user in (9, 9000)]
+    job = ExpiringProducts(spark, ttl=3 * DAY)
+    idle = [event(user, at(), user_id=user) for user in (9, 90_000)]
     deliver(job, [*idle, event(2, at(), product_id=5), event(3, at(days=3) + TICK, product_id=6)])
-    assert rows(job.result(), "user_id", "product_id") == [(1, 6)]
-    bridge = event(4, at(days=3), product_id=7, arrived_at=at(days=3, minutes=1))
-    deliver(job, [bridge, event(5, at(days=4), product_id=6)])
-    deliver(job, [event(6, at(days=5), product_id=6)])
+    assert rows(job.lists.read(), "user_id", "product_id") == [(1, 6)]
+    deliver(job, [event(5, at(days=6), product_id=6)])
+    deliver(job, [event(4, at(days=3), product_id=7)])
     assert rows(job.lists.read(), "user_id", "position", "product_id") == [
         (1, 1, 6),
         (1, 2, 7),
         (1, 3, 5),
     ]
-    state = spark.read.format("statestore").load(job.checkpoint)
-    assert [set(users) for (users,) in rows(state, "value.groupState.user_id")] == [{1}]
+
+
+def test_an_unset_device_clock_loses_no_event(spark):
+    job = WindowedActivity(spark)
+    deliver(job, [event(1, at()), event(2, EPOCH)])
+    deliver(job, [event(2, EPOCH), event(3, EPOCH - TICK)])
+    assert rows(job.result(), "window_start", "events") == [(EPOCH - DAY, 1), (EPOCH, 1), (at(), 1)]
+
+
+def test_a_reminder_is_written_once_through_a_finish_and_can_be_retracted(spark):
+    job = AbandonedInterest(spark)
+    deliver(job, [event(1, at(), event_type="click"), event(2, at(days=1), user_id=2)])
+    job.finish()
+    reminder = [(1, 1, 1, at(days=1))]
+    assert rows(job.result()) == reminder
+    for number, hours in [(3, 24.5), (4, 72)]:
+        deliver(job, [event(number, at(hours=hours), user_id=2)])
+        assert rows(job.result()) == reminder
+    deliver(job, [event(5, at(hours=3), event_type="purchase")])
+    assert rows(job.result()) == []
+    assert rows(job.reminders.read(), "event_id") == rows(job.retractions.read(), "event_id")
 
 
 def test_a_reminder_waits_until_nothing_on_time_can_cancel_it(spark):
@@ -154,8 +220,8 @@ def test_prices_move_with_rules_and_the_clock_and_only_moves_are_written(spark):
     assert rows(job.result(), "product_id", "final_price_cents") == [(1, 900), (2, 1000), (3, 900)]
     deliver(job, [change(3, 2, at(days=2), "delete")], [])
     assert rows(job.result(), "product_id", "final_price_cents") == [(1, 1000), (2, 1000)]
-    written = job.prices.changes.read_numbered(after=0)
-    assert rows(written, "batch", "product_id") == [(1, 3), (2, 1), (2, 3)]
+    deliver(job, [change(1, 2, at(days=3)), change(20_000, 1, at(days=3))], [])
+    assert job.prices.changed(since=3) == {1}
 
 
 def true_loads(events):
