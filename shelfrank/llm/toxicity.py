@@ -8,15 +8,19 @@ robustness", AIES 2019). So a group that is often insulted does not itself becom
 Weights are never negative: harmless text around an insult cannot hide it.
 """
 
-import json
-from collections.abc import Mapping, Sequence
+import math
+import re
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.frames import training_sample, whole_text
+from shelfrank.llm.frames import per_value, training_sample, whole_text
 from shelfrank.session import materialize
 
 # Words for groups of people. Those on one line can replace each other in a sentence.
@@ -34,30 +38,23 @@ IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-_SENTENCE_END = r"[.!?\n]+"
-_STEM_LETTERS = (4, 5)
+# Anything between white space and common punctuation, so that combining marks stay in their word.
+_WORD = re.compile(r"[^\s\x00-/:-@\[-`{-\xbf\u2000-\u206f\u3000-\u303f]+")
+_SENTENCE_END = re.compile(r"[.!?\n]+")
 # The G statistic that chance exceeds for one term in a thousand.
 _LEAST_EVIDENCE = 10.83
+# Among many labels even a slight lean is significant. A term must also multiply the odds by this.
+_LEAST_ODDS_RATIO = 3
 
 
-def _words(text: Column | str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+def _words(text: str) -> set[str]:
+    return set(_WORD.findall(text.lower()))
 
 
-def _terms(words: Column | str) -> Column:
-    """Each word and the stems that it starts with, which cover inflections never labelled."""
-
-    def with_stems(word: Column) -> Column:
-        stems = [F.concat(F.substring(word, 1, letters), F.lit("-")) for letters in _STEM_LETTERS]
-        is_long = F.length(word) >= max(_STEM_LETTERS)
-        return F.when(is_long, F.array(word, *stems)).otherwise(F.array(word))
-
-    return F.flatten(F.transform(words, with_stems))
-
-
-def _constant(value: object, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
+def _terms(words: set[str]) -> set[str]:
+    """The words and the first four and five letters of longer ones, which cover inflections."""
+    stems = {word[:5] for word in words if len(word) >= 5}
+    return words.union([stem + "-" for stem in stems], [stem[:4] + "-" for stem in stems])
 
 
 @dataclass(frozen=True)
@@ -67,20 +64,29 @@ class ToxicityModel:
     weights: Mapping[str, float]
     bias: float
 
-    def score(self, text: Column) -> Column:
+    def score(self, text: str) -> float:
         """The text's toxicity, from 0 to 1."""
-        weights = _constant(dict(self.weights), "map<string, double>")
-        found = F.array_intersect(_terms(_words(whole_text(text))), F.map_keys(weights))
-        logit = F.aggregate(found, F.lit(self.bias), lambda total, term: total + weights[term])
-        return 1 / (1 + F.exp(-logit))
+        found = self.weights.keys() & _terms(_words(text))
+        return 1 / (1 + math.exp(-self.bias - math.fsum(self.weights[term] for term in found)))
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"term": pa.string(), "toxic": pa.int64(), "texts": pa.int64()})
+    for batch in batches:
+        for label in (0, 1):
+            texts: Counter[str] = Counter()
+            for text in batch["text"].filter(pc.equal(batch["label"], label)):
+                texts.update(_terms(_words(text.as_py())))
+            counts = np.fromiter(texts.values(), np.int64)
+            yield pa.record_batch([list(texts), counts * label, counts], schema)
 
 
 def telling_terms(examples: DataFrame, toxic: int, clean: int, most_terms: int) -> list[str]:
     """The terms most clearly commoner in the `toxic` texts than in the `clean`, by a G-test."""
     counts = (
-        examples.select(F.explode(F.array_distinct(_terms(_words("text")))).alias("term"), "label")
+        examples.mapInArrow(_count_terms, "term string, toxic long, texts long")
         .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     )
     hits, texts, rate = F.col("toxic"), F.col("texts"), toxic / (toxic + clean)
     others = toxic + clean - texts
@@ -91,7 +97,8 @@ def telling_terms(examples: DataFrame, toxic: int, clean: int, most_terms: int)
         (clean - texts + hits, others * (1 - rate)),
     ]
     evidence = 2 * sum(F.when(n > 0, n * F.log(n / usual)).otherwise(0) for n, usual in cells)
-    telling = counts.where((hits > texts * rate) & (evidence >= _LEAST_EVIDENCE))
+    leans = hits / toxic >= (texts - hits) / clean * _LEAST_ODDS_RATIO
+    telling = counts.where(leans & (evidence >= _LEAST_EVIDENCE))
     return [row.term for row in telling.orderBy(evidence.desc(), "term").take(most_terms)]
 
 
@@ -101,40 +108,42 @@ def counterfactual_changes(
     """The terms `lost` and `gained` when a sentence's identity term is swapped for another.
 
     Each mention is swapped for every other word of its group, and those swaps share one unit of
-    `mentions`. A swap changes only a word and its stem, so `groups` alone bounds the rows.
+    `mentions`. A swap changes only a word and its stems, so `groups` alone bounds the rows.
     """
     partners = {word: [w for w in group if w != word] for group in groups for word in group}
-    others = _constant(partners, "map<string, array<string>>")
-    mention = F.col("mention")
-    swapped = F.transform("words", lambda w: F.when(w == mention, F.col("other")).otherwise(w))
+
+    def swaps(text: str) -> list[tuple[tuple[str, ...], tuple[str, ...], float]]:
+        changes: Counter = Counter()
+        for words in map(_words, _SENTENCE_END.split(text)):
+            for mention in partners.keys() & words:
+                before = _terms(words)
+                for other in partners[mention]:
+                    after = _terms(words - {mention} | {other})
+                    change = tuple(sorted(before - after)), tuple(sorted(after - before))
+                    changes[change] += 1 / len(partners[mention])
+        return [(*change, mentions) for change, mentions in changes.items()]
+
+    schema = "array<struct<lost: array<string>, gained: array<string>, mentions: double>>"
     return (
-        examples.select(F.explode(F.split("text", _SENTENCE_END)).alias("sentence"))
-        .select(_words("sentence").alias("words"))
-        .withColumn("mention", F.explode(F.array_intersect("words", F.map_keys(others))))
-        .withColumn("other", F.explode(others[mention]))
-        .groupBy(
-            F.array_sort(F.array_except(_terms("words"), _terms(swapped))).alias("lost"),
-            F.array_sort(F.array_except(_terms(swapped), _terms("words"))).alias("gained"),
-        )
-        .agg(F.round(F.sum(1 / F.size(others[mention])), 6).alias("mentions"))
+        examples.select(per_value(swaps, schema, F.col("text")).alias("swaps"))
+        .select(F.inline("swaps"))
+        .groupBy("lost", "gained")
+        .agg(F.round(F.sum("mentions"), 6).alias("mentions"))
     )
 
 
 def _minimize(
-    terms: Sequence[str], patterns: Sequence[Row], changes: np.ndarray, decay: float
+    terms: Sequence[str], sample: pa.Table, changes: np.ndarray, decay: float
 ) -> ToxicityModel:
     """Projected Adam on class-balanced log loss, an elastic net and the squared `changes @ w`."""
-    number = {term: n for n, term in enumerate(terms)}
-    rows = np.repeat(np.arange(len(patterns)), [len(p.terms) for p in patterns])
-    columns = np.array([number[term] for p in patterns for term in p.terms], int)
-    labels, texts = (np.array([p[name] for p in patterns]) for name in ("label", "texts"))
-    shares = texts / np.bincount(labels, texts)[labels] / 2
-    shrink = decay / texts.sum()
+    found, labels = sample["terms"].combine_chunks(), sample["label"].to_numpy()
+    rows, columns = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
+    shares, shrink = 1 / np.bincount(labels)[labels] / 2, decay / len(sample)
 
     values, drift, spread = np.zeros((3, len(terms) + 1))
     weights = values[:-1]
     for step in np.geomspace(0.3, 0.003, 1500):
-        logits = values[-1] + np.bincount(rows, weights[columns], len(patterns))
+        logits = values[-1] + np.bincount(rows, weights[columns], len(sample))
         errors = shares * ((1 + np.tanh(logits / 2)) / 2 - labels)
         slopes = np.bincount(columns, errors[rows], len(terms)) + shrink * (1 + weights)
         gradient = np.append(slopes + 2 * (changes @ weights) @ changes, errors.sum())
@@ -172,20 +181,24 @@ def fit_toxicity_model(
     if len(totals) < 2:
         return ToxicityModel({}, 0.0)
     terms = telling_terms(examples, totals[1], totals[0], most_terms)
+    numbers = {term: number for number, term in enumerate(terms)}
+
+    def numbered(content: str) -> list[int]:
+        return sorted(numbers[term] for term in numbers.keys() & _terms(_words(content)))
 
-    found = F.array_intersect(_terms(_words("text")), _constant(terms, "array<string>"))
-    features = examples.select("label", F.xxhash64("text"), F.array_sort(found))
+    found = per_value(numbered, "array<int>", F.col("text"))
+    features = examples.select("label", F.xxhash64("text"), found)
     features = materialize(features.toDF("label", "lot", "terms"), "toxic-terms")
     most_rows = 3 * texts_per_label
     sample = training_sample(features, texts_per_label, most_rows, F.size("terms"), 30 * most_rows)
-    patterns = sample.groupBy("label", "terms").agg(F.count("*").alias("texts"))
+    sample = sample.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
 
     swaps = sorted(counterfactual_changes(examples, groups).collect())
     changes = np.zeros((len(swaps), len(terms)))
     for change, (lost, gained, mentions) in zip(changes, swaps, strict=True):
         change += [(term in gained) - (term in lost) for term in terms]
         change *= np.sqrt(fairness * mentions / sum(totals.values()))
-    return _minimize(terms, sorted(patterns.collect()), changes[changes.any(axis=1)], decay)
+    return _minimize(terms, sample, changes[changes.any(axis=1)], decay)
 
 
 def score_toxicity(
@@ -193,8 +206,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `score` and `predicted` (1 from `threshold` up), replacing columns of those names.
 
-    Only the text is read, and all of it, in the JVM. A null or empty text scores like one without
-    a telling term, which is the lowest score there is. Repeated rows stay.
+    Only the text is read, and all of it. A null or empty text scores like one without a telling
+    term, which is the lowest score there is. Repeated rows stay.
     """
-    scored = docs.withColumn("score", model.score(docs[text]))
+    scored = docs.withColumn("score", per_value(model.score, "double", whole_text(docs[text])))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
