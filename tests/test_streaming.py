@@ -113,6 +113,16 @@ def test_a_batch_leaves_the_days_that_it_does_not_touch_alone(spark):
     assert rows(job.result()) == [(1, at(days=50), 10, 1)]
 
 
+def test_batches_can_split_a_large_partition_between_tasks(spark):
+    class Probe(DistinctEvents):
+        def write_batch(self, rows, batch):
+            self.adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled")
+
+    job = Probe(spark)
+    deliver(job, [event(1, at())])
+    assert job.adaptive == "true"
+
+
 def test_a_replay_that_is_started_again_reads_nothing_twice(spark, awkward_tables, awkward_dir):
     job = HotKeys(spark)
     catch_up(job, deliveries(job, awkward_dir, loads=4)[0])
