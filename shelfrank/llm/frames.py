@@ -14,8 +14,11 @@ from pyspark.sql.types import DataType
 
 from shelfrank.operators.joins import lookup_join
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
+
+# The size, as JSON, of the largest table that is broadcast, and the setting that overrides it.
 BROADCAST_BYTES = 32 << 20
+BROADCAST_SETTING = "spark.shelfrank.broadcastBytes"
 
 
 def whole_text(text: Column | str) -> Column:
@@ -39,6 +42,8 @@ def per_batch(compute: Callable[..., pa.Array], schema: str, *columns: Column) -
             sizes = pc.binary_length(arrays[0]).fill_null(0).to_numpy()
             for part in runs(sizes, BATCH_BYTES):
                 yield compute(*(array[part] for array in arrays))
+        # Workers are kept for later tasks, and would otherwise idle with all that they ever used.
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"_{n}") for n, column in enumerate(columns)))
     # The mark keeps the optimizer from copying the call into filters and running it twice.
@@ -74,7 +79,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Measuring reads `table` once more, so it should be stored or cheap.
     """
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0]
-    if (size or 0) <= BROADCAST_BYTES:
+    if (size or 0) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup_join(rows, table, keys, how)
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shelfrank.llm import jobs
 from shelfrank.llm.bpe import TOKEN
-from shelfrank.session import materialize
+from shelfrank.llm.frames import BROADCAST_SETTING
+from shelfrank.session import materialize, session_settings
 from tests.llm import test_jaccard, test_vector_search
 from tests.llm.test_bpe import library
 from tests.llm.texts import prose
@@ -104,6 +105,18 @@ def test_url_verdicts(spark):
     assert rows(jobs.url_verdicts(spark, folder)) == sorted(sql_rows(folder, jobs.URL_VERDICTS_SQL))
 
 
+@pytest.mark.parametrize("job", [jobs.near_duplicate_classes, jobs.page_texts, corpus_pipeline.run])
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, job):
+    def found():
+        result = job(spark, data_folder("sf0.001"))
+        return rows(result, *result.columns[:4])
+
+    broadcast = found()
+    settings = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        assert found() == broadcast
+
+
 def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     clean = [(n, prose(80, n, lang), lang) for n, lang in enumerate(["aa", "bb", "cc"] * 60)]
     clean += [(None, prose(80, 500), "aa"), (501, prose(80, 501), None)]
