@@ -141,7 +141,7 @@ def cluster_products(products: DataFrame, block_size: int) -> DataFrame:
     wanted = math.ceil(math.sqrt(products.count()))
     seeds = products.orderBy(F.xxhash64("product_id")).take(wanted)
     if not seeds:
-        return products.withColumn("block", F.lit(0).cast("bigint"))
+        return products.withColumn("block", F.col("product_id"))
     centres = np.array([seed.features for seed in seeds])
     for _ in range(_CLUSTERING_PASSES):
         _, _, centres = _block_centres(products.withColumn("block", _nearest_centre(centres)))

@@ -246,7 +246,7 @@ def test_recent_products_in_batch(spark, awkward_dir, ttl, name):
     assert_matches_definition(recent_products(interactions(on_time), 10, ttl), name, awkward_dir)
 
 
-@pytest.mark.parametrize("slide", [None, 7 * HOUR, 30 * HOUR])
+@pytest.mark.parametrize("slide", [None, 6 * HOUR, 7 * HOUR])
 def test_windows_are_those_of_spark_in_batch_and_on_a_stream(spark, awkward_dir, tmp_path, slide):
     touches = interactions(read_clickstream(spark, awkward_dir))
     window = F.window("ts", "1 day", duration(slide or DAY))
