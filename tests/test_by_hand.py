@@ -314,3 +314,110 @@ def test_the_stored_segment_centres_are_their_members_tastes(spark, shop, tmp_pa
     assert rows(segments, "user_id", "segment") == [(1, 0), (2, 1), (3, 0)]
     centres = spark.read.parquet(f"{tmp_path}/centres").drop("batch", "attempt")
     assert rows(centres) == [(0, "toys", 1.0), (1, "tools", 0.5), (1, "toys", 0.5)]
+
+
+def test_lookbacks_include_their_start_and_not_as_of(spark, shop):
+    week_edge = [(AS_OF - WEEK, 1, 1, "purchase"), (AS_OF - WEEK - TICK, 2, 9)]
+    day_edge = [(AS_OF - 2 * DAY, 3, 3), (AS_OF - 2 * DAY - TICK, 3, 2), (AS_OF, 4, 3)]
+    data_dir = shop(
+        clickstream=numbered(*week_edge, *day_edge),
+        product_change=[change(product, 1, AS_OF) for product in (1, 2)],
+    )
+    assert rows(jobs.trending_products(spark, data_dir)) == [(1, 1, 5), (2, 2, 1), (3, 3, 1)]
+    assert rows(jobs.user_affinity(spark, data_dir)) == [(3, 3, 1)]
+    popular = rows(jobs.recommend_popular(spark, data_dir), "user_id", "rank", "product_id")
+    assert popular == [(1, 1, 2), (2, 1, 1), (2, 2, 2), (3, 1, 1), (3, 2, 2)]
+    pool = jobs.candidate_pool(spark, data_dir).where("user_id = 3")
+    assert rows(pool) == [(3, 1, 1, "trending", 5), (3, 2, 0, "cooccurrence", 1)]
+
+
+def test_the_best_rule_goes_by_priority_then_discount_then_id(spark, shop):
+    rules = [
+        rule(1, 1, at(), priority=0, discount_bps=9000),
+        rule(2, 1, at(), discount_bps=500),
+        rule(3, 1, AS_OF, starts_at=AS_OF, min_price_cents=1000),
+        rule(4, 1, at(), category="toys", brand="Acme"),
+        rule(5, 1, at(), priority=9, ends_at=AS_OF),
+    ]
+    changes = [change(n, 1, AS_OF, price_cents=price) for n, price in enumerate([1000, 999, None])]
+    events = numbered((AS_OF, 1, 0), (AS_OF - TICK, 1, 0))
+    data_dir = shop(clickstream=events, product_change=changes, promo_rule=rules)
+    prices = [(0, 1000, 3, 900), (1, 999, 4, 900), (2, None, None, None)]
+    assert rows(jobs.priced_catalog(spark, data_dir)) == prices
+    matches = rows(jobs.match_promos(spark, data_dir), "event_id", "rule_id")
+    assert matches == [(0, 1), (0, 2), (0, 3), (0, 4), (1, None)]
+    versions = rows(jobs.enrich_events_asof(spark, data_dir), "event_id", "version")
+    assert versions == [(0, 1), (1, None)]
+
+
+def test_dumps_differ_by_case_and_by_null(spark, shop):
+    listing = {"category": "toys", "brand": "Acme", "price_cents": 1000, "in_stock": True}
+    old = {1: {}, 2: {}, 3: {"brand": None}, 4: {}}
+    new = {1: {}, 2: {"brand": "ACME"}, 3: {"brand": None}, 5: {}}
+    data_dir = shop(
+        catalog_dump=[
+            {"product_id": product, "dump_date": day, **listing, **differences}
+            for day, dump in ((JANUARY_1, old), (JANUARY_2, new))
+            for product, differences in dump.items()
+        ],
+        product_change=[*(change(p, 1, at(days=1)) for p in old), change(5, 7, at(days=1) + TICK)],
+    )
+    feed = jobs.catalog_dump_changes(spark, data_dir).where("dump_date > '2024-01-01'")
+    assert rows(feed, "product_id", "change_type") == [(2, "update"), (4, "delete"), (5, "insert")]
+    repairs = rows(jobs.catalog_reconcile(spark, data_dir), "product_id", "version", "op")
+    assert repairs == [(2, 2, "upsert"), (3, 2, "upsert"), (4, 2, "delete"), (5, 8, "upsert")]
+
+
+def test_a_product_that_moves_counts_under_the_category_of_the_moment(spark, shop):
+    moved = AS_OF - WEEK
+    data_dir = shop(
+        clickstream=[
+            event(1, moved - WEEK, event_type="purchase", value_cents=-5),
+            event(2, moved, event_type="purchase"),
+        ],
+        product_change=[change(1, 1, at()), change(1, 2, moved, category="tools")],
+    )
+    trending = rows(jobs.trending_by_category(spark, data_dir), "event_date", "category")
+    assert trending == [(date(2024, 1, 14), "toys"), (date(2024, 1, 21), "tools")]
+    tastes = [(1, "tools", 1, 2.5, 2 / 3), (1, "toys", 1, 1.25, 1 / 3)]
+    assert_same_rows(jobs.user_category_profile(spark, data_dir), tastes)
+    rollup = jobs.revenue_rollup(spark, data_dir).where("grain IN ('category', 'total')")
+    assert rows(rollup, "category", "purchases", "buyers", "revenue_cents") == [
+        (None, 2, 1, -5),
+        ("tools", 1, 1, 0),
+        ("toys", 1, 1, -5),
+    ]
+
+
+def test_churn_compares_sets_with_the_nearest_lower_batch(spark, shop):
+    lists = {2: [1, 2, 2], 9: [2, 3, 4]}
+    log = [showing(1, n, rank, p, at()) for n in lists for rank, p in enumerate(lists[n], 1)]
+    assert rows(jobs.recommendation_churn(spark, shop(recommendation_log=log))) == [
+        (1, 2, None, 0, 2, 0, None),
+        (1, 9, 2, 1, 2, 1, 0.25),
+    ]
+
+
+def test_purchase_pairs_need_two_sessions_and_a_strictly_later_purchase(spark, shop):
+    visit = [(at(), 1, "view"), (at(), 2, "purchase"), (at() + TICK, 3, "purchase")]
+    touches = [(ts, user, product, kind) for user in (1, 2) for ts, product, kind in visit]
+    others = [(at(), 3, 2, "purchase"), (at(), 3, 4, "purchase"), (at(), 4, 5, "purchase")]
+    data_dir = shop(clickstream=numbered(*touches, *others))
+    assert rows(jobs.viewed_then_bought(spark, data_dir)) == [(1, 3, 1, 2)]
+    expected = [(2, 3, 2, 2 / 3, 4 / 3), (3, 2, 2, 1.0, 4 / 3)]
+    assert_same_rows(jobs.bought_together_rules(spark, data_dir), expected)
+
+
+def test_patterns_count_from_exactly_their_least_support(spark, shop):
+    routes = [[1, 2]] * 10 + [[3, 4]] * 9 + [[5, 6, 6, 5]] * 3 + [[7, 8, 7, 8, 7]] * 2
+    touches = [(at(), user, product) for user, route in enumerate(routes) for product in route]
+    data_dir = shop(clickstream=numbered(*touches, (at(), 99, 1), (at(hours=6), 99, 3)))
+    assert rows(jobs.frequent_product_sets(spark, data_dir)) == [((1, 2), 2, 10)]
+    assert rows(jobs.frequent_browse_paths(spark, data_dir)) == [((5, 6, 5), 3, 3)]
+    similar = jobs.similar_products_cosine(spark, data_dir).where("product_id < similar_id")
+    cosines = [(1, 2, 1, 10, math.sqrt(10 / 11)), (3, 4, 1, 9, math.sqrt(0.9)), (5, 6, 1, 3, 1.0)]
+    assert_same_rows(similar, cosines)
+    families = rows(jobs.product_families(spark, data_dir), "family_id")
+    assert families == [(family,) for family in (1, 1, 3, 3, 5, 5, 7, 7)]
+    bridged = jobs.user_sessions(spark, data_dir).where("user_id = 99")
+    assert rows(bridged) == [(99, at(), at(hours=12), 2, 2, 0)]
