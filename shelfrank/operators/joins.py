@@ -7,12 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.time import Instant, epoch_micros, floor_time, instant, micros, shift
-from shelfrank.operators.ordering import TIME_SLICE
-
-# A slice of one key with more rows than this is shared out among tasks.
-ROWS_PER_TASK = 1_000_000
-# Only so many slices can each hold over a thousandth of all rows.
-_MOST_CROWDED_SLICES = 1000
+from shelfrank.operators.ordering import ROWS_PER_TASK, TIME_SLICE, of_crowded_slice
 
 
 def lookup_join(
@@ -30,6 +25,22 @@ def lookup_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def _dealt(
+    questions: DataFrame, marks: DataFrame, group: Sequence[str], rows_per_task: int
+) -> DataFrame:
+    """Both in one table with a `_shard`: a crowded group's questions split, its marks copied."""
+    place = F.xxhash64(*[F.col(name).try_cast(questions.schema[name].dataType) for name in group])
+    sizes = questions.groupBy(*group).agg(F.count("*").alias("rows"))
+    crowded = sizes.where(F.col("rows") > rows_per_task).withColumns(
+        {"place": place, "value": F.ceil(F.col("rows") / rows_per_task)}
+    )
+    shards = F.coalesce(of_crowded_slice(crowded, place), F.lit(1))
+    split = questions.withColumn("_shard", F.pmod(F.xxhash64(*questions.columns), shards))
+    each_shard = F.explode_outer(F.sequence(F.lit(0), F.col("_shard") - 1))
+    copied = marks.withColumn("_shard", shards).withColumn("_shard", each_shard)
+    return split.unionByName(copied, allowMissingColumns=True)
+
+
 def accumulate_until(
     rows: DataFrame,
     marks: DataFrame,
@@ -77,19 +88,8 @@ def accumulate_until(
         F.asc_nulls_last("_asks"),
     ).where(F.col(name).isNotNull())
 
-    place = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys], "_slice")
-    crowded = (
-        asked_slices.where(F.col("_rows") > rows_per_task)
-        .orderBy(F.desc("_rows"), place)
-        .limit(_MOST_CROWDED_SLICES)
-        .agg(F.map_from_entries(F.collect_list(F.struct(place, "_rows"))))
-        .scalar()
-    )
-    shards = F.ceil(F.coalesce(F.try_element_at(crowded, place), F.lit(1)) / rows_per_task)
-    dealt = questions.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), shards))
-    copied = points.unionByName(carried_in, allowMissingColumns=True).withColumn("_shard", shards)
-    copied = copied.withColumn("_shard", F.explode_outer(F.sequence(F.lit(0), F.col("_shard") - 1)))
-    everything = dealt.unionByName(copied, allowMissingColumns=True)
+    all_marks = points.unionByName(carried_in, allowMissingColumns=True)
+    everything = _dealt(questions, all_marks, [*keys, "_slice"], rows_per_task)
     order = F.asc_nulls_first("_position"), F.asc_nulls_first("_asks")
     answered = running(everything, [*keys, "_slice", "_shard"], *order)
     return answered.drop("_slice", "_shard", "_position")
@@ -129,7 +129,12 @@ def asof_join(
 
 
 def count_ahead(
-    rows: DataFrame, marks: DataFrame, keys: Sequence[str], at: Instant, span: timedelta
+    rows: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    at: Instant,
+    span: timedelta,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add `hits` and `first_hit`: the number and least `ts` of the marks in `[at, at + span)`.
 
@@ -143,15 +148,16 @@ def count_ahead(
     )
     entries = marks.select(*keys, F.inline(F.array(own, moved)))
     questions = rows.withColumns({"_at": instant(at), "_asks": F.lit(True)})
+    timed = (side.withColumn("_period", floor_time("_at", span)) for side in (questions, entries))
 
-    period = Window.partitionBy(*keys, "_period").orderBy(F.desc("_at"), F.asc_nulls_first("_asks"))
+    latest_first = F.desc("_at"), F.asc_nulls_first("_asks")
+    period = Window.partitionBy(*keys, "_period", "_shard").orderBy(*latest_first)
     from_here = period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     next_hits = F.count("_next").over(whole) - F.count("_next").over(from_here)
     first_next = F.when(next_hits > 0, F.min("_next").over(whole))
     return (
-        questions.unionByName(entries, allowMissingColumns=True)
-        .withColumn("_period", floor_time("_at", span))
+        _dealt(*timed, [*keys, "_period"], rows_per_task)
         .withColumns(
             {
                 "hits": F.count("_own").over(from_here) + next_hits,

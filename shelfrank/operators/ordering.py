@@ -16,6 +16,18 @@ from shelfrank.functions.time import floor_time
 # so it is bounded by the calendar and not by traffic.
 TIME_SLICE = timedelta(minutes=15)
 
+# A slice of one key with more rows than this is shared out among tasks.
+ROWS_PER_TASK = 1_000_000
+# Only so many slices can each hold over a thousandth of all rows.
+_MOST_CROWDED_SLICES = 1000
+
+
+def of_crowded_slice(slices: DataFrame, place: Column) -> Column:
+    """The `value` of the slice at `place`, if it is among the `slices` with the most `rows`."""
+    largest = slices.orderBy(F.desc("rows"), "place").limit(_MOST_CROWDED_SLICES)
+    values = largest.agg(F.map_from_entries(F.collect_list(F.struct("place", "value")))).scalar()
+    return F.try_element_at(values, place)
+
 
 def top_per_group(
     rows: DataFrame,
@@ -55,13 +67,14 @@ def with_previous(
     value: Column | str,
     names: Sequence[str],
     slices: Column | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add `value` from the rows 1, 2, ... places earlier in each key's `order`, as `names`.
 
     `order` must be unique within a key. `slices` cuts a key into stretches of that order; by
     default the first order column is taken to be a timestamp.
     """
-    return _with_adjacent(rows, keys, order, value, names, slices, descending=False)
+    return _with_adjacent(rows, keys, order, value, names, slices, rows_per_task, descending=False)
 
 
 def with_next(
@@ -71,9 +84,23 @@ def with_next(
     value: Column | str,
     names: Sequence[str],
     slices: Column | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Like `with_previous`, but from the rows 1, 2, ... places later."""
-    return _with_adjacent(rows, keys, order, value, names, slices, descending=True)
+    return _with_adjacent(rows, keys, order, value, names, slices, rows_per_task, descending=True)
+
+
+def _cut_crowded(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_task: int
+) -> DataFrame:
+    """Add `_part`, which cuts slices further, at one row in `rows_per_task` drawn by its hash."""
+    place, position = F.xxhash64(*keys, "_slice"), F.struct(*order)
+    drawn = sliced.where(F.xxhash64(*keys, *order) % rows_per_task == 0)
+    cuts = drawn.groupBy(place.alias("place")).agg(
+        F.count("*").alias("rows"), F.collect_set(position).alias("value")
+    )
+    with_cuts = sliced.withColumn("_part", of_crowded_slice(cuts, place))
+    return with_cuts.withColumn("_part", F.size(F.filter("_part", lambda cut: cut <= position)))
 
 
 def _with_adjacent(
@@ -83,19 +110,19 @@ def _with_adjacent(
     value: Column | str,
     names: Sequence[str],
     slices: Column | None,
+    rows_per_task: int,
     descending: bool,
 ) -> DataFrame:
     reach = len(names)
     ordering = [F.desc(name) if descending else F.asc(name) for name in order]
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*ordering)
+    in_slice = Window.partitionBy(*keys, "_slice", "_part").orderBy(*ordering)
     in_key = Window.partitionBy(*keys).orderBy(*ordering)
 
     def lags(window: Window) -> dict[str, Column]:
         return {name: F.lag(value, step).over(window) for step, name in enumerate(names, 1)}
 
-    sliced = rows.withColumn(
-        "_slice", floor_time(order[0], TIME_SLICE) if slices is None else slices
-    ).withColumns(
+    rows = rows.withColumn("_slice", floor_time(order[0], TIME_SLICE) if slices is None else slices)
+    sliced = _cut_crowded(rows, keys, order, rows_per_task).withColumns(
         {
             "_opens": F.row_number().over(in_slice) <= reach,
             "_closes": F.lead(F.lit(True), reach).over(in_slice).isNull(),
@@ -104,7 +131,7 @@ def _with_adjacent(
     )
     opens = F.col("_opens")
     stitched = sliced.where(opens | F.col("_closes")).withColumns(lags(in_key)).where(opens)
-    return sliced.where(~opens).unionByName(stitched).drop("_slice", "_opens", "_closes")
+    return sliced.where(~opens).unionByName(stitched).drop("_slice", "_part", "_opens", "_closes")
 
 
 def periods_of(points: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank import jobs
 from shelfrank.functions.time import HOUR
 from shelfrank.operators.joins import asof_join, count_ahead, lookup_join
+from shelfrank.operators.ordering import with_next
 from shelfrank.operators.promotions import rule_book, with_offers
 from shelfrank.operators.recency import recent_products
 from shelfrank.operators.sessions import with_previous_product, with_session
@@ -80,15 +81,32 @@ def test_ordered_work_on_a_hot_key_is_shared_out(skewed_events, operator):
     assert largest_share(operator(skewed_events)) < 0.1
 
 
-def test_a_rush_within_one_time_slice_is_shared_out(skewed_events):
-    rush = skewed_events.withColumn("ts", F.timestamp_seconds(1000 + F.col("event_id") % 7))
-    marks = skewed_events.where("event_id < 9").withColumn(
+LAST_MARK = {"at": "ts", "mark_at": "ts", "value": "event_id", "name": "last"}
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rush, marks, **limit: asof_join(rush, marks, ["user_id"], **LAST_MARK, **limit),
+        lambda rush, marks, **limit: count_ahead(rush, marks, ["user_id"], "ts", HOUR, **limit),
+        lambda rush, marks, **limit: with_next(
+            rush, ["user_id"], ["ts", "event_id"], "event_id", ["next", "after_next"], **limit
+        ),
+    ],
+    ids=["as-of join", "count ahead", "next rows"],
+)
+def test_a_rush_within_one_time_slice_is_shared_out(spark, operator):
+    ids = spark.range(0, 8000, numPartitions=4).toDF("event_id")
+    events = ids.withColumn("user_id", F.expr("if(event_id % 2 = 0, 0, event_id % 401)"))
+    rush = events.withColumn("ts", F.expr("timestamp_seconds(1000 + event_id % 7)"))
+    marks = events.where("event_id < 9").withColumn(
         "ts", F.expr("timestamp_seconds(if(event_id > 2, 1000 + event_id, 0))")
     )
-    lookup = {"at": "ts", "mark_at": "ts", "value": F.col("event_id"), "name": "last"}
-    shared = asof_join(rush, marks, ["product_id"], **lookup, rows_per_task=200)
-    assert largest_share(shared) < 0.1
-    assert rows(shared) == rows(asof_join(rush, marks, ["product_id"], **lookup))
+    expected = rows(operator(rush, marks))
+    with session_settings(spark, LARGE_DATA):
+        shared = operator(rush, marks, rows_per_task=40)
+        assert largest_share(shared) < 0.1
+        assert rows(shared) == expected
 
 
 def test_the_scopes_that_hold_every_row_are_split_without_a_broadcast(spark, shop, skewed_events):
