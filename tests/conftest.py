@@ -21,7 +21,7 @@ OUTCOME = pytest.StashKey[Future]()
 
 
 def pytest_addoption(parser):
-    parser.addoption("--threads", type=int, default=5, help="how many tests to run side by side")
+    parser.addoption("--threads", type=int, default=7, help="how many tests to run side by side")
 
 
 @pytest.fixture(scope="session", autouse=True)
