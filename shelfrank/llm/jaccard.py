@@ -263,10 +263,19 @@ def drop_near_duplicates(
     If several rows have that id and text, any one of them stays.
     """
     narrow = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
-    linked = _find_classes(narrow, forest, block_chars, count_all=False).linked
-    digest = _digest(docs[text]).alias("digest")
-    row = F.struct("*").alias("row")
-    alone = attach(docs.select(row, digest), linked.select("digest"), ["digest"], "left_anti")
-    keyed = docs.select(row, F.struct(docs[doc_id].alias("doc_id"), digest).alias("leader"))
-    leaders = attach(keyed, linked.select("leader").distinct(), ["leader"], "left_semi")
-    return alone.select("row.*").union(leaders.dropDuplicates(["leader"]).select("row.*"))
+    rows, linked = _find_classes(narrow, forest, block_chars, count_all=False)
+    key = F.struct("doc_id", "digest")
+    surplus = (
+        attach(rows, linked, ["digest"])
+        .groupBy(key.alias("key"), (key == F.col("leader")).alias("leads"))
+        .count()
+        .where(~F.col("leads") | (F.col("count") > 1))
+    )
+    surplus = materialize(surplus, "surplus")
+    # Unlike the digest alone, this key spreads the copies of one text over all tasks.
+    own_key = F.struct(docs[doc_id].alias("doc_id"), _digest(docs[text]).alias("digest"))
+    keyed = docs.select(F.struct("*").alias("row"), own_key.alias("key"))
+    kept = attach(keyed, surplus.select("key"), ["key"], "left_anti")
+    if not (repeated := surplus.where("leads").select("key")).isEmpty():
+        kept = kept.unionByName(attach(keyed, repeated, ["key"]).dropDuplicates(["key"]))
+    return kept.select("row.*")
