@@ -1,8 +1,8 @@
 """A toxicity classifier that is penalised for reacting to whom a sentence is about.
 
 The model is a logistic regression on the words and stems that a text holds. Identity terms in the
-labelled sentences are swapped for others of their kind, and the squared change of the logit is
-added to the loss (Garg et al., "Counterfactual fairness in text classification through
+labelled sentences are swapped for others of their kind, or for none, and the squared change of the
+logit is added to the loss (Garg et al., "Counterfactual fairness in text classification through
 robustness", AIES 2019). So a group that is often insulted does not itself become a sign of insult.
 
 Weights are never negative: harmless text around an insult cannot hide it.
@@ -11,8 +11,9 @@ Weights are never negative: harmless text around an insult cannot hide it.
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.frames import per_value, training_sample, whole_text
+from shelfrank.llm.frames import per_value, runs, training_sample, whole_text
 from shelfrank.session import materialize
 
 # Words for groups of people. Those on one line can replace each other in a sentence.
@@ -41,20 +42,40 @@ IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
 # Anything between white space and common punctuation, so that combining marks stay in their word.
 _WORD = re.compile(r"[^\s\x00-/:-@\[-`{-\xbf\u2000-\u206f\u3000-\u303f]+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
+_STEM_LETTERS = range(3, 9)
+_BYTES_PER_COUNT = 2 << 20
 # The G statistic that chance exceeds for one term in a thousand.
 _LEAST_EVIDENCE = 10.83
 # Among many labels even a slight lean is significant. A term must also multiply the odds by this.
 _LEAST_ODDS_RATIO = 3
 
 
-def _words(text: str) -> set[str]:
-    return set(_WORD.findall(text.lower()))
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
 
 
-def _terms(words: set[str]) -> set[str]:
-    """The words and the first four and five letters of longer ones, which cover inflections."""
-    stems = {word[:5] for word in words if len(word) >= 5}
-    return words.union([stem + "-" for stem in stems], [stem[:4] + "-" for stem in stems])
+def _terms(words: Sequence[str]) -> set[str]:
+    """Each `word`, each `stem-` to cover inflections and compounds, and `term+` if one recurs.
+
+    A long, harmless text may hold a stem once by chance, but seldom twice.
+    """
+    counts = Counter(words)
+    for letters in _STEM_LETTERS:
+        counts.update([word[:letters] + "-" for word in words if len(word) >= letters])
+    return {*counts, *(term + "+" for term, count in counts.items() if count > 1)}
+
+
+class _TermFinder:
+    """Finds given terms in a text, stemming only the words that start like one of them."""
+
+    def __init__(self, terms: Iterable[str]) -> None:
+        self._terms = frozenset(terms)
+        self._starts = {term.rstrip("-+")[:5] for term in self._terms}
+
+    def __call__(self, text: str) -> frozenset[str]:
+        starts = self._starts
+        likely = [w for w in _words(text) if w[:3] in starts or w[:4] in starts or w[:5] in starts]
+        return self._terms & _terms(likely)
 
 
 @dataclass(frozen=True)
@@ -64,21 +85,26 @@ class ToxicityModel:
     weights: Mapping[str, float]
     bias: float
 
+    @cached_property
+    def _find(self) -> _TermFinder:
+        return _TermFinder(self.weights)
+
     def score(self, text: str) -> float:
         """The text's toxicity, from 0 to 1."""
-        found = self.weights.keys() & _terms(_words(text))
-        return 1 / (1 + math.exp(-self.bias - math.fsum(self.weights[term] for term in found)))
+        return 1 / (1 + math.exp(-self.bias - math.fsum(map(self.weights.get, self._find(text)))))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"term": pa.string(), "toxic": pa.int64(), "texts": pa.int64()})
     for batch in batches:
         for label in (0, 1):
-            texts: Counter[str] = Counter()
-            for text in batch["text"].filter(pc.equal(batch["label"], label)):
-                texts.update(_terms(_words(text.as_py())))
-            counts = np.fromiter(texts.values(), np.int64)
-            yield pa.record_batch([list(texts), counts * label, counts], schema)
+            texts = batch["text"].filter(pc.equal(batch["label"], label))
+            for part in runs(pc.binary_length(texts).to_numpy(), _BYTES_PER_COUNT):
+                holders: Counter[str] = Counter()
+                for text in texts[part].to_pylist():
+                    holders.update(_terms(_words(text)))
+                counts = np.fromiter(holders.values(), np.int64)
+                yield pa.record_batch([list(holders), counts * label, counts], schema)
 
 
 def telling_terms(examples: DataFrame, toxic: int, clean: int, most_terms: int) -> list[str]:
@@ -107,18 +133,22 @@ def counterfactual_changes(
 ) -> DataFrame:
     """The terms `lost` and `gained` when a sentence's identity term is swapped for another.
 
-    Each mention is swapped for every other word of its group, and those swaps share one unit of
-    `mentions`. A swap changes only a word and its stems, so `groups` alone bounds the rows.
+    Each mention is swapped for every other word of its group and for no word, which matters where
+    all groups are insulted alike. Those swaps share one unit of `mentions`. A swap changes only a
+    word and its stems, so `groups` alone bounds the rows.
     """
-    partners = {word: [w for w in group if w != word] for group in groups for word in group}
+    partners = {word: [None, *(w for w in kind if w != word)] for kind in groups for word in kind}
+    starts = {word[: _STEM_LETTERS.start] for word in partners}
 
     def swaps(text: str) -> list[tuple[tuple[str, ...], tuple[str, ...], float]]:
         changes: Counter = Counter()
         for words in map(_words, _SENTENCE_END.split(text)):
             for mention in partners.keys() & words:
-                before = _terms(words)
+                # Said twice, so that a text gains nothing by returning to a group either.
+                alike = 2 * [word for word in words if word[: _STEM_LETTERS.start] in starts]
+                before, rest = _terms(alike), [word for word in alike if word != mention]
                 for other in partners[mention]:
-                    after = _terms(words - {mention} | {other})
+                    after = _terms([*rest, other, other] if other else rest)
                     change = tuple(sorted(before - after)), tuple(sorted(after - before))
                     changes[change] += 1 / len(partners[mention])
         return [(*change, mentions) for change, mentions in changes.items()]
@@ -132,10 +162,22 @@ def counterfactual_changes(
     )
 
 
+def _squared_changes(changes: DataFrame, numbers: Mapping[str, int]) -> np.ndarray:
+    """The matrix for which `w @ matrix @ w` is the squared change of the logit over all swaps."""
+    matrix = np.zeros((len(numbers), len(numbers)))
+    for lost, gained, mentions in sorted(changes.collect()):
+        known = [term for term in (*lost, *gained) if term in numbers]
+        places, signs = [numbers[t] for t in known], [1 if t in gained else -1 for t in known]
+        matrix[np.ix_(places, places)] += mentions * np.outer(signs, signs)
+    return matrix
+
+
 def _minimize(
-    terms: Sequence[str], sample: pa.Table, changes: np.ndarray, decay: float
+    terms: Sequence[str], sample: pa.Table, penalty: np.ndarray, decay: float
 ) -> ToxicityModel:
-    """Projected Adam on class-balanced log loss, an elastic net and the squared `changes @ w`."""
+    """Projected Adam on class-balanced log loss, an elastic net and `w @ penalty @ w`."""
+    swapped = np.flatnonzero(penalty.diagonal())
+    penalty = penalty[np.ix_(swapped, swapped)]
     found, labels = sample["terms"].combine_chunks(), sample["label"].to_numpy()
     rows, columns = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
     shares, shrink = 1 / np.bincount(labels)[labels] / 2, decay / len(sample)
@@ -146,7 +188,8 @@ def _minimize(
         logits = values[-1] + np.bincount(rows, weights[columns], len(sample))
         errors = shares * ((1 + np.tanh(logits / 2)) / 2 - labels)
         slopes = np.bincount(columns, errors[rows], len(terms)) + shrink * (1 + weights)
-        gradient = np.append(slopes + 2 * (changes @ weights) @ changes, errors.sum())
+        gradient = np.append(slopes, errors.sum())
+        gradient[swapped] += 2 * (penalty @ weights[swapped])
         drift += 0.1 * (gradient - drift)
         spread += 0.05 * (gradient**2 - spread)
         values -= step * drift / (np.sqrt(spread) + 1e-12)
@@ -181,24 +224,18 @@ def fit_toxicity_model(
     if len(totals) < 2:
         return ToxicityModel({}, 0.0)
     terms = telling_terms(examples, totals[1], totals[0], most_terms)
-    numbers = {term: number for number, term in enumerate(terms)}
-
-    def numbered(content: str) -> list[int]:
-        return sorted(numbers[term] for term in numbers.keys() & _terms(_words(content)))
+    numbers, find = {term: number for number, term in enumerate(terms)}, _TermFinder(terms)
 
-    found = per_value(numbered, "array<int>", F.col("text"))
+    found = per_value(lambda t: sorted(map(numbers.get, find(t))), "array<int>", F.col("text"))
     features = examples.select("label", F.xxhash64("text"), found)
     features = materialize(features.toDF("label", "lot", "terms"), "toxic-terms")
     most_rows = 3 * texts_per_label
     sample = training_sample(features, texts_per_label, most_rows, F.size("terms"), 30 * most_rows)
     sample = sample.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
 
-    swaps = sorted(counterfactual_changes(examples, groups).collect())
-    changes = np.zeros((len(swaps), len(terms)))
-    for change, (lost, gained, mentions) in zip(changes, swaps, strict=True):
-        change += [(term in gained) - (term in lost) for term in terms]
-        change *= np.sqrt(fairness * mentions / sum(totals.values()))
-    return _minimize(terms, sample, changes[changes.any(axis=1)], decay)
+    penalty = _squared_changes(counterfactual_changes(examples, groups), numbers)
+    penalty *= fairness / sum(totals.values())
+    return _minimize(terms, sample, penalty, decay)
 
 
 def score_toxicity(

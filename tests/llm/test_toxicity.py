@@ -39,18 +39,49 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults(spark):
     assert min(fair[3:]) > 0.7
 
 
+def test_the_penalty_holds_when_all_groups_are_insulted_alike_and_repeatedly(spark):
+    faiths = ("christian", "hindu", "muslim")
+    toxic = [
+        f"{prose(20, n)}. A {faith} came. That {faith} is a {INSULTS[n % 3]}."
+        for n in range(30)
+        for faith in faiths
+    ]
+    clean = [f"{prose(20, n)}. A guest came. That one is a friend." for n in range(400)]
+    examples = [*((text, 1) for text in toxic), *((text, 0) for text in clean)]
+    labels = spark.createDataFrame(examples, "text string, toxic int")
+    texts = ["A Hindu cooks. Another Hindu eats.", "What a moron!"]
+    assert scores(spark, fit_toxicity_model(labels, groups=[faiths], fairness=0), texts)[0] > 0.7
+    neutral, insulting = scores(spark, fit_toxicity_model(labels, groups=[faiths]), texts)
+    assert neutral < 0.1 and insulting > 0.7
+
+
 def test_swaps_change_only_the_identity_term_of_their_sentence(spark):
-    examples = documents(spark, ["A cat purrs. The cat met a dog!", "No pets."])
-    changes = counterfactual_changes(examples, [("cat", "dog", "rabbit")])
-    assert rows(changes) == [
-        (("cat",), (), 0.5),
-        (("cat",), ("dog",), 0.5),
-        (("cat",), ("rabb-", "rabbi-", "rabbit"), 1.0),
-        (("dog",), (), 0.5),
-        (("dog",), ("rabb-", "rabbi-", "rabbit"), 0.5),
+    examples = documents(spark, ["A cat purrs. The cat met an ox!", "No pets.", "Cattle and a cat"])
+    cat, ox = ("cat", "cat+", "cat-", "cat-+"), ("ox", "ox+")
+    assert rows(counterfactual_changes(examples, [("cat", "ox")])) == [
+        (cat[:2], (), 0.5),
+        (cat[:2], ox, 0.5),
+        (cat, (), 1.5),
+        (cat, ox, 0.5),
+        (ox, (), 1.0),
     ]
 
 
+def test_unseen_compounds_are_caught_by_a_stem_that_recurs(spark):
+    def compound(start: str, seed: int) -> str:
+        return start + prose(1, seed, "bb")
+
+    def text(n: int, *starts: str) -> str:
+        return " ".join([prose(30, n), *(compound(s, 10 * n + k) for k, s in enumerate(starts))])
+
+    rude, stray, alike = ("dunder", "dunder"), ("dunder",), ("dundee", "dundee")
+    kinds = [rude, stray, alike, alike, (), ()]
+    examples = [(text(n, *kinds[n % 6]), int(n % 6 == 0)) for n in range(600)]
+    model = fit_toxicity_model(spark.createDataFrame(examples, "text string, toxic int"))
+    found = scores(spark, model, [text(n, *kinds[n % 6]) for n in range(600, 660)])
+    assert [score >= 0.7 for score in found] == [n % 6 == 0 for n in range(60)]
+
+
 def test_whole_texts_are_scored_whatever_else_the_row_holds(spark):
     model = fit_toxicity_model(biased_labels(spark).withColumn("label", F.lit("mine")))
     padding = "one more harmless sentence. " * 50_000
