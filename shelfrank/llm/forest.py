@@ -41,6 +41,7 @@ class Forest:
         recall: The share of the pairs at the threshold to find. Closer pairs are found more surely.
         trees: More trees reach that recall with longer prefixes, and so with fewer candidates.
         height: The steps in a path.
+        crowd: The texts of a node that holds more are told apart by their rarest shingles.
     """
 
     threshold: float = 0.8
@@ -48,6 +49,7 @@ class Forest:
     recall: float = 0.9999
     trees: int = 36
     height: int = 10
+    crowd: int = 1024
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -76,6 +78,10 @@ class Forest:
         """A struct of the text's `paths` and its `probe_depth`, both null if it has no word."""
         return per_value(self._sketch, "paths binary, probe_depth int", text)
 
+    def shingles(self, text: Column) -> Column:
+        """An array of the distinct 64-bit hashes of the text's shingles."""
+        return per_value(lambda t: np.unique(self._hashes(t)).view(np.int64), "array<long>", text)
+
     def leaves(self, sketches: DataFrame) -> DataFrame:
         """Each `digest` once per tree, with its `path` and the most steps `matched` by another.
 
@@ -106,14 +112,19 @@ class Forest:
             np.minimum(least, hashes.min(axis=0), out=least)
         return least.reshape(self.trees, self.height)
 
-    def _sketch(self, text: str) -> tuple[bytes | None, int | None]:
+    def _hashes(self, text: str) -> np.ndarray:
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, shingle_words(text)), np.uint64)
         if not len(words):
-            return None, None
+            return words
         span = min(self.words, len(words))
         hashes = np.zeros(len(words) - span + 1, np.uint64)
         for place in range(span):
             hashes = (hashes ^ hashes >> 29 ^ words[place : place + len(hashes)]) * _MIXER
+        return hashes
+
+    def _sketch(self, text: str) -> tuple[bytes | None, int | None]:
+        if not len(hashes := self._hashes(text)):
+            return None, None
         ordered = np.sort((hashes >> 32).astype(np.uint32) | 1)
         shingles = ordered[np.append(True, ordered[1:] != ordered[:-1])]
 

@@ -1,26 +1,28 @@
 """The self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Copies of a text are reduced to one, known by its digest.
-2. An LSH forest finds the trie nodes that texts share.
+2. An LSH forest finds the trie nodes that texts share. Where a common passage draws a crowd into
+   one node, an exact filter on their rarest shingles parts the texts that have nothing else alike.
 3. Texts that share nodes are given a common home, and visit any other home that holds a candidate
    of theirs. So a text travels once per neighbourhood rather than once per pair or tree.
 4. A home is cut into blocks of bounded size, and each pair of blocks is verified on the words
    themselves. It reports how many links each text has and whom it is connected to, never the pairs.
 
-Nothing is capped. Counting the links among `n` different near copies takes `n * n` comparisons,
-but they are matrix products spread over many tasks. Deduplication needs no counts. It first holds
-each block of a large home against one block only, and never again compares two texts that this has
-shown to be connected.
+Nothing is capped. Each block of a large home is first held against one block only, to find a core
+whose texts need not be compared with each other. For the join these are the texts close enough to
+the home's consensus that any two are provably linked, so their links are a sum. For deduplication,
+which needs no counts, they are all texts shown to be connected. Only the texts outside the core are
+compared with the whole home, as matrix products spread over many tasks.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.forest import Forest, shingle_words
@@ -109,6 +111,66 @@ def _find_core(tile: pa.Table, forest: Forest) -> pa.Table:
     return pa.table(found).filter(in_core)
 
 
+def _find_clique(tile: pa.Table, forest: Forest) -> pa.Table:
+    """Texts so near the consensus of block 0 of their home that any two such texts are linked.
+
+    The consensus is the shingles that most of that block hold. At worst, two texts lack different
+    parts of it and add different shingles. If each could bear a partner that strays as far as it
+    does itself, then they can bear each other.
+    """
+    shingles, owners = _shingle_sets(tile["text"].to_pylist(), forest.words)
+    is_first = tile["block"].to_numpy() == 0
+    consensus = 2 * np.bincount(shingles, is_first[owners]) > is_first.sum()
+    size, held = consensus.sum(), np.bincount(owners, consensus[shingles])
+    lacking, added = size - held, np.bincount(owners) - held
+    in_core = (size - 2 * lacking) / (size + 2 * added) >= forest.threshold
+    found = {"source": tile["digest"], "target": tile["digest"], "links": in_core.astype(np.int64)}
+    return pa.table(found).filter(in_core)
+
+
+def _clique_links(core: DataFrame) -> DataFrame:
+    """The links of each text with the others of its home's `core`, which are all linked."""
+    totals = F.min("digest").alias("target"), F.sum("copies").alias("core_rows")
+    counted = lookup_join(core, core.groupBy("home").agg(*totals), ["home"])
+    return counted.selectExpr("digest AS source", "target", "core_rows - copies AS links")
+
+
+def _fetch(docs: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add to each `digest` of `wanted` its whole `text` and its number of `copies`."""
+    key = F.struct("doc_id", "digest").alias("key")
+    located = lookup_join(wanted, texts, ["digest"]).select(key, *wanted.columns, "copies")
+    fetched = attach(docs.select(key, "text"), materialize(located, "wanted"), ["key"])
+    return fetched.drop("key").distinct()
+
+
+def rarest_shingles(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Shingles as `(node, digest)`, such that any two linked `texts` share one.
+
+    Put each text's shingles in order from the commonest to the rarest. The last one that two linked
+    texts have in common lies at least the threshold's share of the way down both lists (Chaudhuri,
+    Ganti and Kaushik, ICDE 2006). So a text with enough shingles of its own gets no node at all.
+    """
+    sets = texts.select("digest", forest.shingles(F.col("text")).alias("shingles"))
+    sized = sets.withColumn("size", F.size("shingles"))
+    held = materialize(sized.select("digest", "size", F.explode("shingles").alias("node")), "held")
+    shared = held.groupBy("node").count().where(F.col("count") > 1)
+    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("count"), "node"))
+    placed = lookup_join(held, shared, ["node"]).withColumn("share", place / F.col("size"))
+    return placed.where(F.col("share") >= forest.threshold).select("node", "digest")
+
+
+def _disperse(
+    leaves: DataFrame, fetch: Callable[[DataFrame], DataFrame], forest: Forest
+) -> DataFrame:
+    """Replace the nodes that hold a crowd by the rarest shingles of their texts."""
+    crowded = leaves.groupBy("node").count().where(F.col("count") > forest.crowd)
+    if (crowded := materialize(crowded, "crowded")).isEmpty():
+        return leaves
+    crowd = fetch(lookup_join(leaves, crowded, ["node"]).select("digest").distinct())
+    others = lookup_join(leaves, crowded, ["node"], "left_anti")
+    return materialize(others.unionByName(rarest_shingles(crowd, forest)), "leaves")
+
+
 def _settle(leaves: DataFrame) -> DataFrame:
     """The `(node, digest)` of nodes with several texts, and each text's `home`.
 
@@ -165,19 +227,21 @@ def _links(
 ) -> DataFrame:
     """Enough links to connect every class; with `count_all`, each link is counted exactly once."""
     guests = lookup_join(visits, texts.drop("home"), ["digest"]).withColumn("kind", F.lit(_GUEST))
-    seats, known = texts.withColumn("kind", F.lit(_RESIDENT)), []
     core, own, kind = F.col(_CORE), F.col(_CORE) + F.col(_RESIDENT), F.col("kind")
-    if not count_all:
-        large, is_first = _in_blocks(seats, block_chars).where(own > 2), F.col("block") == 0
-        reach = is_first.cast("long"), F.when(is_first, own).otherwise(1)
-        known.append(_compare(large, *reach, partial(_find_core, forest=forest)))
-        cores = known[0].select(F.col("source").alias("digest"), F.lit(_CORE).alias("kind"))
-        seats = lookup_join(texts, cores.distinct(), ["digest"], "left").fillna({"kind": _RESIDENT})
+    large = _in_blocks(texts.withColumn("kind", F.lit(_RESIDENT)), block_chars).where(own > 2)
+    is_first = F.col("block") == 0
+    reach = is_first.cast("long"), F.when(is_first, own).otherwise(1)
+    find = partial(_find_clique if count_all else _find_core, forest=forest)
+    known = _compare(large, *reach, find)
+    cores = known.select(F.col("source").alias("digest"), F.lit(_CORE).alias("kind"))
+    seats = lookup_join(texts, cores.distinct(), ["digest"], "left").fillna({"kind": _RESIDENT})
+    if count_all:
+        known = materialize(_clique_links(seats.where(kind == _CORE)), "links")
+
     first = F.when(kind == _CORE, core).otherwise(0)
     end = F.when(kind == _GUEST, own).otherwise(own + F.col(_GUEST))
     blocked = _in_blocks(seats.unionByName(guests), block_chars)
-    found = _compare(blocked, first, end, partial(_verify, forest=forest))
-    return reduce(DataFrame.union, known, found)
+    return _compare(blocked, first, end, partial(_verify, forest=forest)).union(known)
 
 
 def _candidates(
@@ -186,12 +250,10 @@ def _candidates(
     """Each text that shares a trie node with another, in full and with its home; and the visits."""
     depth = forest.matching_depth(dict(texts.groupBy("probe_depth").count().collect()))
     leaves = forest.shared_nodes(sketches.select("digest", "paths").distinct(), depth)
-    members = _settle(materialize(leaves, "leaves"))
-    homes = lookup_join(members.select("digest", "home").distinct(), texts, ["digest"])
-    key = F.struct("doc_id", "digest").alias("key")
-    homes = materialize(homes.select(key, "home", "copies"), "homes")
-    fetched = attach(docs.select(key, "text"), homes, ["key"]).distinct()
-    fetched = fetched.selectExpr("key.digest", "home", "copies", "text", "length(text) AS chars")
+    fetch = partial(_fetch, docs, texts)
+    members = _settle(_disperse(materialize(leaves, "leaves"), fetch, forest))
+    homes = members.select("digest", "home").distinct()
+    fetched = fetch(homes).withColumn("chars", F.length("text"))
     return materialize(fetched, "candidates"), materialize(_visits(members), "visits")
 
 

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.llm.forest import Forest
-from shelfrank.llm.jaccard import drop_near_duplicates, exact_similarities, similarity_classes
+from shelfrank.llm.jaccard import (
+    drop_near_duplicates,
+    exact_similarities,
+    rarest_shingles,
+    similarity_classes,
+)
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import rows
 
@@ -65,6 +70,28 @@ def test_deduplication_keeps_the_same_classes_without_comparing_every_pair(spark
     assert rows(kept, "doc_id") == sorted({row[1:2] for row in brute_force(dict(enumerate(texts)))})
 
 
+def test_dispersing_crowded_nodes_loses_no_link(spark):
+    texts = corpus()
+    found = similarity_classes(documents(spark, texts), Forest(crowd=2), block_chars=20_000)
+    assert rows(found) == brute_force(dict(enumerate(texts)))
+
+
+def test_texts_that_share_only_a_passage_share_no_rare_shingle(spark):
+    texts = [f"{prose(70, 6)} {prose(30, 100 + n)}" for n in range(500)]
+    texts += [texts[7] + " more", prose(44, 8), prose(54, 8)]
+    nodes = rarest_shingles(documents(spark, texts).toDF("digest", "text"), Forest())
+    groups = nodes.groupBy("node").agg(F.array_sort(F.collect_list("digest")).alias("texts"))
+    assert {group for (group,) in rows(groups, "texts") if len(group) > 1} == {(7, 500), (501, 502)}
+
+
+def test_links_inside_and_around_a_clique_are_each_counted_once(spark):
+    draw = random.Random(1)
+    texts = [edited(prose(94, 1), draw.choice([1, 1, 1, 2, 3]), draw) for _ in range(300)]
+    texts += texts[:40]
+    found = similarity_classes(documents(spark, texts), block_chars=20_000)
+    assert rows(found) == brute_force(dict(enumerate(texts)))
+
+
 def test_a_lower_threshold_shortens_the_prefix_and_stays_complete(spark):
     texts, forest = corpus()[200:], Forest(threshold=0.5)
     assert forest.matching_depth({}) == 2
