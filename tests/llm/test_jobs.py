@@ -71,7 +71,7 @@ def test_held_out_toxicity(spark):
     outcomes = Counter((truth.get(row.doc_id), row.predicted) for row in found)
     # Some toxic texts hold only insults that are too rare in the labels to be learnt.
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.95
-    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.85
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.9
 
 
 def test_quality_rules_drop_the_junk_that_the_base_rules_miss(spark):
