@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 # A tree as the `(parent, label)` of each node. Parents come first, and node 0 is the root.
@@ -35,7 +36,8 @@ _FURNITURE_WORDS = frozenset(
     " newsletter notice popup promo related share sidebar social sponsor sponsored"
     " subscribe".split()
 )
-_MODIFIERS = ("has-", "no-", "with-", "tag-", "category-")
+# What follows one of these in a name, as in `page-with-sidebar`, is not what the element is.
+_MODIFIERS = frozenset("category has no tag with without".split())
 
 # Elements beyond these limits share their parent's node. Their text is kept.
 _MOST_NODES, _MOST_DEPTH = 1000, 100
@@ -80,8 +82,9 @@ def _names_and_hiding(attributes: str) -> tuple[list[str], bool]:
 
 
 def _is_furniture(names: list[str]) -> bool:
-    plain = (name for name in names if not name.startswith(_MODIFIERS))
-    return any(not _FURNITURE_WORDS.isdisjoint(re.split("[-_]+", name)) for name in plain)
+    split = (re.split("[-_]+", name) for name in names)
+    heads = (takewhile(lambda word: word not in _MODIFIERS, words) for words in split)
+    return not all(map(_FURNITURE_WORDS.isdisjoint, heads))
 
 
 class Page:

@@ -78,6 +78,12 @@ def test_odd_and_lonely_pages(spark):
     assert extracted(spark, []) == []
 
 
+@pytest.mark.parametrize("name", ["page-with-sidebar", "post--has-comments", "layout_no_ads"])
+def test_an_element_that_only_mentions_furniture_keeps_its_text(name):
+    page = Page(f"<div class={name}><p>Story</p><div class=sidebar-with-ads>Buy</div></div>")
+    assert [block.text for block in page.blocks] == ["Story"]
+
+
 def test_stored_wrappers_apply_to_new_pages_and_unknown_hosts(spark):
     seen = [(n, "http://daily.example/", nameless_page(n)[0]) for n in range(10)]
     html, text = nameless_page(77)
