@@ -1,11 +1,12 @@
 """How many rows the heavy jobs move, and where they gather, on made-up input."""
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from shelfrank.operators import graph
+from shelfrank.operators import cooccurrence, graph
 from tests.load import load_of
 
 
@@ -31,3 +32,18 @@ def test_walks_store_only_the_visits_that_they_push_on(spark, measure):
     assert {(a, b) for a, b, _ in load.result} >= set(map(tuple, np.argwhere(exact >= 0.03)))
     assert all(0 <= exact[a, b] - share <= 0.0099 for a, b, share in load.result)
     assert load.written < 5 * 200 * 8
+
+
+def overlapping_baskets(spark):
+    """Three baskets of 200 items, of which all share items 0 to 3."""
+    return spark.range(600, numPartitions=2).selectExpr(
+        "id % 3 AS basket", "if(id < 12, id div 3, id) AS item", "timestamp_seconds(id) AS ts"
+    )
+
+
+def test_rare_pairs_are_never_shuffled(spark, measure):
+    members = overlapping_baskets(spark).drop("ts")
+    alone = members.selectExpr("explode(array(10 + 2 * item, 11 + 2 * item))", "item").distinct()
+    load = measure(lambda: cooccurrence.frequent_pairs(members.union(alone), 3))
+    assert load.result == [(a, b, 3) for a, b in combinations(range(4), 2)]
+    assert load.shuffled < 3 * 200 * 199 / 2 / 2
