@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from shelfrank.operators import cooccurrence, graph
+from shelfrank.plans.recommend.new_arrivals import match_arrivals
 from tests.load import load_of
 
 
@@ -47,3 +48,26 @@ def test_rare_pairs_are_never_shuffled(spark, measure):
     load = measure(lambda: cooccurrence.frequent_pairs(members.union(alone), 3))
     assert load.result == [(a, b, 3) for a, b in combinations(range(4), 2)]
     assert load.shuffled < 3 * 200 * 199 / 2 / 2
+
+
+def test_arrivals_are_taken_only_from_a_shoppers_best_shelves(spark, measure):
+    arrivals = spark.range(500, numPartitions=2).selectExpr(
+        "id AS product_id",
+        "string(id % 10) AS category",
+        "string(id div 10 % 10) AS brand",
+        "timestamp_seconds(id) AS launched_at",
+    )
+    touches = spark.range(2000, numPartitions=2).selectExpr(
+        "id div 10 AS user_id",
+        "if(id % 10 = 9, 499, 1000 + id % 10) AS product_id",
+        "string(id % 10) AS category",
+        "string(id % 10) AS brand",
+        "1 + id % 10 AS weight",
+    )
+    load = measure(lambda: match_arrivals(touches, arrivals, 5))
+    assert [row[:4] for row in load.result] == [
+        (user, rank + 1, product, 20 - rank // 4)
+        for user in range(200)
+        for rank, product in enumerate([399, 299, 199, 99, 498])
+    ]
+    assert load.shuffled < 200 * 500 / 2
