@@ -5,10 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shelfrank.operators import cooccurrence, graph
+from shelfrank.operators import cooccurrence, graph, ranking
 from shelfrank.plans.recommend.new_arrivals import match_arrivals
 from tests.load import load_of
+from tests.support import rows
 
 
 @pytest.fixture
@@ -71,3 +73,15 @@ def test_arrivals_are_taken_only_from_a_shoppers_best_shelves(spark, measure):
         for rank, product in enumerate([399, 299, 199, 99, 498])
     ]
     assert load.shuffled < 200 * 500 / 2
+
+
+def test_trending_offers_are_multiplied_in_many_tasks_and_not_held_there(spark, capsys):
+    users = spark.range(400).toDF("user_id").distinct()
+    trending = spark.range(20).selectExpr("id AS product_id", "id AS score")
+    offers = ranking.offer_to_all(trending, users)
+    assert len(set(rows(offers.select(F.spark_partition_id())))) == 8
+    scored = users.selectExpr("user_id", "user_id AS product_id", "99L AS score")
+    merged = ranking.merge_candidates(scored, trending, users)
+    merged.explain()
+    assert re.search(r"partial_max.*\n.*Exchange", capsys.readouterr().out)
+    assert rows(merged.groupBy("tier").count()) == [(0, 400), (1, 400 * 20 - 20)]
