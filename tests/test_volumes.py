@@ -7,10 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank import jobs
 from shelfrank.operators import cooccurrence, graph, ranking
 from shelfrank.plans.recommend.new_arrivals import match_arrivals
+from shelfrank.streaming import recommender
 from tests.load import load_of
-from tests.support import rows
+from tests.shops import change, event
+from tests.support import at, rows
 
 
 @pytest.fixture
@@ -85,3 +88,29 @@ def test_trending_offers_are_multiplied_in_many_tasks_and_not_held_there(spark,
     merged.explain()
     assert re.search(r"partial_max.*\n.*Exchange", capsys.readouterr().out)
     assert rows(merged.groupBy("tier").count()) == [(0, 400), (1, 400 * 20 - 20)]
+
+
+def test_stock_is_looked_up_beyond_the_first_candidates_only_for_unfilled_lists(
+    spark, shop, monkeypatch
+):
+    visits = [(user, 100 * user + n) for user in (1, 2, 3, 4) for n in range(40)]
+    sold_out = range(100, 130)
+    data_dir = shop(
+        clickstream=[event(n, at(minutes=n), *visit) for n, visit in enumerate(visits)],
+        product_change=[change(p, 1, at(), in_stock=p not in sold_out) for _, p in visits],
+    )
+    asked, enrich_asof = [], recommender.enrich_asof
+
+    def counting(hopefuls, *others):
+        asked.append(hopefuls.count())
+        return enrich_asof(hopefuls, *others)
+
+    def unthinned(candidates, *_):
+        return candidates
+
+    monkeypatch.setattr(recommender, "enrich_asof", counting)
+    monkeypatch.setattr(ranking, "shortlist", unthinned)
+    assert rows(jobs.recommend_stream(spark, data_dir), "user_id", "product_id") == [
+        (first // 100, first + n) for first in (130, 200, 300, 400) for n in range(5)
+    ]
+    assert asked == [4 * 10, 40]
