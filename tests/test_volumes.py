@@ -114,3 +114,14 @@ def test_stock_is_looked_up_beyond_the_first_candidates_only_for_unfilled_lists(
         (first // 100, first + n) for first in (130, 200, 300, 400) for n in range(5)
     ]
     assert asked == [4 * 10, 40]
+
+
+def test_contributions_are_summed_only_after_they_are_dealt_out(spark, capsys):
+    affinity = spark.range(2).selectExpr("7L AS user_id", "id AS product_id", "id + 1 AS affinity")
+    neighbours = spark.range(2).selectExpr(
+        "id AS product_id", "5 + id div 2 AS neighbour_id", "10L AS shared_sessions"
+    )
+    scored = ranking.score_candidates(affinity, neighbours)
+    scored.explain()
+    assert re.search(r"partial_sum.*\n.*Exchange", capsys.readouterr().out)
+    assert rows(scored) == [(7, 5, 30)]
