@@ -125,3 +125,11 @@ def test_contributions_are_summed_only_after_they_are_dealt_out(spark, capsys):
     scored.explain()
     assert re.search(r"partial_sum.*\n.*Exchange", capsys.readouterr().out)
     assert rows(scored) == [(7, 5, 30)]
+
+
+def test_sets_grow_without_further_shuffles_even_from_baskets_in_pieces(spark, measure):
+    members = overlapping_baskets(spark).drop("ts")
+    pairs = measure(lambda: cooccurrence.frequent_sets(members, 3, 2, small=2))
+    sets = measure(lambda: cooccurrence.frequent_sets(members, 3, 4, small=2))
+    assert sets.result == sorted((s, 3) for size in (2, 3, 4) for s in combinations(range(4), size))
+    assert sets.shuffled == pairs.shuffled
