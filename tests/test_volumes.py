@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfrank import jobs
 from shelfrank.operators import cooccurrence, graph, ranking
+from shelfrank.plans.products.pair_counts import PairCounts
 from shelfrank.plans.recommend.new_arrivals import match_arrivals
+from shelfrank.sources.readers import read_clickstream
 from shelfrank.streaming import recommender
 from tests.load import load_of
 from tests.shops import change, event
@@ -133,3 +135,16 @@ def test_sets_grow_without_further_shuffles_even_from_baskets_in_pieces(spark, m
     sets = measure(lambda: cooccurrence.frequent_sets(members, 3, 4, small=2))
     assert sets.result == sorted((s, 3) for size in (2, 3, 4) for s in combinations(range(4), size))
     assert sets.shuffled == pairs.shuffled
+
+
+def test_a_first_load_of_pairs_stores_sessions_but_not_single_visits(spark, shop, measure):
+    visits = [event(n, at(minutes=20 * (n // 10)), n % 10, n % 3) for n in range(600)]
+    counts = PairCounts(spark, f"{shop()}/counts")
+
+    def first_load():
+        counts.merge(read_clickstream(spark, shop(clickstream=visits)))
+        return counts.pairs.read()
+
+    load = measure(first_load)
+    assert load.result == [(0, 1, 10), (0, 2, 10), (1, 2, 10)]
+    assert load.written <= 2 * (10 + 3)
