@@ -148,3 +148,15 @@ def test_a_first_load_of_pairs_stores_sessions_but_not_single_visits(spark, shop
     load = measure(first_load)
     assert load.result == [(0, 1, 10), (0, 2, 10), (1, 2, 10)]
     assert load.written <= 2 * (10 + 3)
+
+
+def test_pagerank_leaves_its_links_in_place_however_many_passes_it_takes(spark, measure):
+    edges = ring(spark, 200, 50).withColumn("weight", F.col("target") + 1)
+    nodes = spark.range(200, numPartitions=2).toDF("node")
+    rough = measure(lambda: graph.pagerank(nodes, edges, 0.85, 10))
+    fine = measure(lambda: graph.pagerank(nodes, edges, 0.85, 0.01))
+    passes = (fine.written - rough.written) / 200
+    assert passes >= 1
+    assert (fine.shuffled - rough.shuffled) / passes < 6 * 200 * (
+        spark.sparkContext.defaultParallelism + 2
+    )
