@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import jobs
+from shelfrank.models.uplift import sales_cells
 from shelfrank.operators import cooccurrence, graph, ranking
 from shelfrank.plans.products.pair_counts import PairCounts
 from shelfrank.plans.recommend.new_arrivals import match_arrivals
@@ -160,3 +161,16 @@ def test_pagerank_leaves_its_links_in_place_however_many_passes_it_takes(spark,
     assert (fine.shuffled - rough.shuffled) / passes < 6 * 200 * (
         spark.sparkContext.defaultParallelism + 2
     )
+
+
+def test_sales_cells_are_summed_only_after_they_are_dealt_out(spark, capsys):
+    purchases = spark.createDataFrame([(1, at(days=n)) for n in (0, 1, 1)], ["product_id", "ts"])
+    periods = spark.createDataFrame(
+        [(1, at(), None, 7, "0")],
+        "product_id long, valid_from timestamp, valid_to timestamp, rule_id long,"
+        " price_band string",
+    )
+    cells = sales_cells(purchases, periods)
+    cells.explain()
+    assert re.search(r"partial_sum\(days_on_sale.*\n.*Exchange", capsys.readouterr().out)
+    assert rows(cells.select("purchases", F.round("days_on_sale", 6))) == [(1, 1.0), (2, 1.0)]
