@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import jobs
+from shelfrank.models.embeddings import diffuse
 from shelfrank.models.uplift import sales_cells
 from shelfrank.operators import cooccurrence, graph, ranking
 from shelfrank.plans.products.pair_counts import PairCounts
@@ -174,3 +175,10 @@ def test_sales_cells_are_summed_only_after_they_are_dealt_out(spark, capsys):
     cells.explain()
     assert re.search(r"partial_sum\(days_on_sale.*\n.*Exchange", capsys.readouterr().out)
     assert rows(cells.select("purchases", F.round("days_on_sale", 6))) == [(1, 1.0), (2, 1.0)]
+
+
+def test_the_first_vectors_are_made_beside_the_links_and_never_joined(spark, measure):
+    nodes = spark.range(100, numPartitions=2).toDF("node")
+    load = measure(lambda: diffuse(nodes, ring(spark, 100, 30), 4, 1))
+    assert [np.linalg.norm(vector) for _, vector in load.result] == pytest.approx([1] * 100)
+    assert load.shuffled < 100 * 30
