@@ -182,3 +182,12 @@ def test_the_first_vectors_are_made_beside_the_links_and_never_joined(spark, mea
     load = measure(lambda: diffuse(nodes, ring(spark, 100, 30), 4, 1))
     assert [np.linalg.norm(vector) for _, vector in load.result] == pytest.approx([1] * 100)
     assert load.shuffled < 100 * 30
+
+
+def test_successions_are_counted_without_shuffling_pairs(spark, measure):
+    members = overlapping_baskets(spark)
+    both = members.union(members.selectExpr("10 + item", "item", "ts").where("item > 3"))
+    load = measure(lambda: cooccurrence.frequent_successions(both, both, 2))
+    assert load.result == [(a, b, 3) for a, b in combinations(range(4), 2)]
+    assert load.shuffled < 3 * 200 * 199 / 2 / 2
+    assert rows(cooccurrence.frequent_successions(both, both, 2, small=2)) == load.result
