@@ -37,8 +37,10 @@ def ring(spark, size, reach):
 
 def test_walks_store_only_the_visits_that_they_push_on(spark, measure):
     load = measure(lambda: graph.walk_endings(ring(spark, 200, 8), 0.3, 0.03, 0.0099))
-    steps = sum(np.roll(np.eye(200), ahead + 1, axis=1) for ahead in range(8)) / 8
-    exact = 0.3 * np.linalg.inv(np.eye(200) - 0.7 * steps)
+    # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that forked to start Spark.
+    exact = stopped = 0.3 * np.eye(200)
+    for _ in range(100):
+        exact = stopped + 0.7 * sum(np.roll(exact, ahead + 1, axis=1) for ahead in range(8)) / 8
     assert {(a, b) for a, b, _ in load.result} >= set(map(tuple, np.argwhere(exact >= 0.03)))
     assert all(0 <= exact[a, b] - share <= 0.0099 for a, b, share in load.result)
     assert load.written < 5 * 200 * 8
