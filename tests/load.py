@@ -11,11 +11,15 @@ from tests.support import rows
 
 
 class Load(NamedTuple):
-    """A job's result, and the numbers of rows that it shuffled and wrote on the way."""
+    """A job's result, and the numbers of rows that it shuffled and wrote on the way.
+
+    `per_task` is the number of shuffled rows read per task, in the stage where that is greatest.
+    """
 
     result: list[tuple]
     shuffled: int
     written: int
+    per_task: float
 
 
 def load_of(spark: SparkSession, job: Callable[[], DataFrame], broadcast: str = "-1") -> Load:
@@ -36,4 +40,5 @@ def load_of(spark: SparkSession, job: Callable[[], DataFrame], broadcast: str =
                 seen[stage] = context._jsc.sc().statusStore().lastStageAttempt(stage)
     shuffled = sum(stage.shuffleWriteRecords() for stage in seen.values())
     assert shuffled
-    return Load(result, shuffled, sum(stage.outputRecords() for stage in seen.values()))
+    per_task = max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in seen.values())
+    return Load(result, shuffled, sum(stage.outputRecords() for stage in seen.values()), per_task)

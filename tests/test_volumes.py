@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from shelfrank import jobs
 from shelfrank.models.embeddings import diffuse
 from shelfrank.models.uplift import sales_cells
-from shelfrank.operators import cooccurrence, graph, ranking
+from shelfrank.operators import cooccurrence, graph, ordering, ranking
 from shelfrank.plans.products.pair_counts import PairCounts
 from shelfrank.plans.recommend.new_arrivals import match_arrivals
+from shelfrank.session import session_settings
 from shelfrank.sources.readers import read_clickstream
 from shelfrank.streaming import recommender
 from tests.load import load_of
 from tests.shops import change, event
-from tests.support import at, rows
+from tests.support import assert_same_rows, at, defined_rows, rows
 
 
 @pytest.fixture
@@ -193,3 +194,36 @@ def test_successions_are_counted_without_shuffling_pairs(spark, measure):
     assert load.result == [(a, b, 3) for a, b in combinations(range(4), 2)]
     assert load.shuffled < 3 * 200 * 199 / 2 / 2
     assert rows(cooccurrence.frequent_successions(both, both, 2, small=2)) == load.result
+
+
+@pytest.fixture(scope="module")
+def busy_dir(shop):
+    """500 shoppers who each touch four of 400 products, and a guest with 60 views of six."""
+    products = np.random.default_rng(3).integers(400, size=2000).tolist()
+    visits = [(n // 4, p, "view" if n % 9 else "purchase") for n, p in enumerate(products)]
+    visits += [(-1, n % 6, "view") for n in range(60)]
+    return shop(
+        clickstream=[event(n, at(days=26, seconds=n), *visit) for n, visit in enumerate(visits)],
+        product_change=[
+            change(p, 1, at(), category=("toys", None)[p % 2], in_stock=p % 10 > 0)
+            for p in range(400)
+        ],
+    )
+
+
+@pytest.fixture
+def rows_per_task(spark, busy_dir, measure, monkeypatch):
+    """Checks a job's result with tasks meant for 1000 rows, and gives how many they really read."""
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1000)
+
+    def run(name):
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            load = measure(lambda: getattr(jobs, name)(spark, busy_dir))
+        assert_same_rows(load.result, defined_rows(name, busy_dir))
+        return load.per_task
+
+    return run
+
+
+def test_pairs_and_candidates_get_more_tasks_as_the_history_grows(rows_per_task):
+    assert rows_per_task("candidate_pool") <= 1000
