@@ -227,3 +227,15 @@ def rows_per_task(spark, busy_dir, measure, monkeypatch):
 
 def test_pairs_and_candidates_get_more_tasks_as_the_history_grows(rows_per_task):
     assert rows_per_task("candidate_pool") <= 1000
+
+
+def test_only_a_shoppers_best_candidates_reach_the_last_shuffle(rows_per_task):
+    assert rows_per_task("recommend_batch") <= 1000
+
+
+def test_only_a_crowded_shoppers_candidates_are_shared_out(spark):
+    candidates = spark.range(1000).selectExpr("if(id < 100, id % 10, -1) user_id", "id product_id")
+    crowded = ordering.crowded_keys(candidates, "user_id", ordering.ROWS_PER_TASK // 100)
+    dealt = ranking.by_shopper(candidates, 0, crowded).withColumn("task", F.spark_partition_id())
+    tasks = dealt.groupBy("user_id").agg(F.count_distinct("task"))
+    assert rows(tasks) == [(-1, 8), *((user, 1) for user in range(10))]
