@@ -239,3 +239,7 @@ def test_only_a_crowded_shoppers_candidates_are_shared_out(spark):
     dealt = ranking.by_shopper(candidates, 0, crowded).withColumn("task", F.spark_partition_id())
     tasks = dealt.groupBy("user_id").agg(F.count_distinct("task"))
     assert rows(tasks) == [(-1, 8), *((user, 1) for user in range(10))]
+
+
+def test_categories_are_looked_up_before_products_are_multiplied_by_shoppers(rows_per_task):
+    assert rows_per_task("recommend_varied") <= 1000
