@@ -202,8 +202,9 @@ def busy_dir(shop):
     products = np.random.default_rng(3).integers(400, size=2000).tolist()
     visits = [(n // 4, p, "view" if n % 9 else "purchase") for n, p in enumerate(products)]
     visits += [(-1, n % 6, "view") for n in range(60)]
+    history = [event(n, at(days=26, seconds=n), *visit) for n, visit in enumerate(visits)]
     return shop(
-        clickstream=[event(n, at(days=26, seconds=n), *visit) for n, visit in enumerate(visits)],
+        clickstream=history + [event(-1 - n, at(days=28), n, products[4 * n]) for n in range(100)],
         product_change=[
             change(p, 1, at(), category=("toys", None)[p % 2], in_stock=p % 10 > 0)
             for p in range(400)
@@ -243,3 +244,8 @@ def test_only_a_crowded_shoppers_candidates_are_shared_out(spark):
 
 def test_categories_are_looked_up_before_products_are_multiplied_by_shoppers(rows_per_task):
     assert rows_per_task("recommend_varied") <= 1000
+
+
+@pytest.mark.parametrize("name", ["recommend_popular", "recommender_backtest"])
+def test_trending_offers_get_more_tasks_as_shoppers_grow_in_number(rows_per_task, name):
+    assert rows_per_task(name) <= 1000
