@@ -1,6 +1,7 @@
 """How many rows the heavy jobs move, and where they gather, on made-up input."""
 
 import re
+from datetime import timedelta
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,7 @@ from shelfrank import jobs
 from shelfrank.models.embeddings import diffuse
 from shelfrank.models.uplift import sales_cells
 from shelfrank.operators import cooccurrence, graph, ordering, ranking
+from shelfrank.operators.changelog import enrich_asof
 from shelfrank.plans.products.pair_counts import PairCounts
 from shelfrank.plans.recommend.new_arrivals import match_arrivals
 from shelfrank.session import session_settings
@@ -249,3 +251,27 @@ def test_categories_are_looked_up_before_products_are_multiplied_by_shoppers(row
 @pytest.mark.parametrize("name", ["recommend_popular", "recommender_backtest"])
 def test_trending_offers_get_more_tasks_as_shoppers_grow_in_number(rows_per_task, name):
     assert rows_per_task(name) <= 1000
+
+
+def test_scores_are_shuffled_once_on_their_way_to_a_shoppers_best(spark, measure):
+    affinity = spark.range(200).selectExpr("id div 2 user_id", "id % 2 product_id", "1L affinity")
+    neighbours = spark.range(100).selectExpr(
+        "id % 2 AS product_id", "id % 99 AS neighbour_id", "id AS shared_sessions"
+    )
+    scored = ranking.score_candidates(affinity, neighbours, crowded=[7])
+    load = measure(lambda: ranking.top_k_per_user(scored.withColumn("tier", F.lit(0)), 2))
+    best = [(0, 99, 0, 1), (98, 98, 0, 2)]
+    assert load.result == [(user, *row) for user in range(100) for row in best]
+    assert load.shuffled <= 200 + 100 + 100 * 100 + 2 * (99 + 8)
+
+
+def test_lookups_far_apart_in_time_share_a_products_state_in_a_long_slice(spark, measure):
+    asked = spark.range(600, numPartitions=2).selectExpr(
+        "id", "1L AS product_id", "timestamp_seconds(3600 * id) AS ts"
+    )
+    changes = asked.where("id % 100 = 0").selectExpr("*", "id AS version", "'upsert' AS op")
+    load = measure(
+        lambda: enrich_asof(asked, changes, "product_id", ["version"], "ts", timedelta(weeks=1))
+    )
+    assert [row[-1] for row in load.result] == [n - n % 100 for n in range(600)]
+    assert load.shuffled < 700
