@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank import jobs
 from shelfrank.models.embeddings import diffuse
+from shelfrank.models.factors import top_untouched
 from shelfrank.models.uplift import sales_cells
 from shelfrank.operators import cooccurrence, graph, ordering, ranking
 from shelfrank.operators.changelog import enrich_asof
@@ -275,3 +276,18 @@ def test_lookups_far_apart_in_time_share_a_products_state_in_a_long_slice(spark,
     )
     assert [row[-1] for row in load.result] == [n - n % 100 for n in range(600)]
     assert load.shuffled < 700
+
+
+def test_a_shoppers_vector_is_shuffled_once_per_block_that_it_visits(spark, measure):
+    def vectors(key, count):
+        features = F.array(F.cos("id"), F.sin("id")).cast("array<float>").alias("features")
+        return spark.range(count, numPartitions=2).select(F.col("id").alias(key), features)
+
+    users, products = vectors("user_id", 3000), vectors("product_id", 36)
+    touches = users.selectExpr("user_id", "user_id % 36 AS product_id")
+    load = measure(lambda: top_untouched(users, products, touches, 1), broadcast="10k")
+    assert [row[2] for row in load.result] == [
+        max((np.cos(user - product), product) for product in set(range(36)) - {user % 36})[1]
+        for user in range(3000)
+    ]
+    assert load.shuffled < 3 * 6 * 3000
