@@ -17,7 +17,9 @@ from shelfrank.operators.changelog import enrich_asof
 from shelfrank.plans.products.pair_counts import PairCounts
 from shelfrank.plans.recommend.new_arrivals import match_arrivals
 from shelfrank.session import session_settings
+from shelfrank.sources.partitioning import BY_EVENT_DATE
 from shelfrank.sources.readers import read_clickstream
+from shelfrank.sources.tables import PartitionedTable
 from shelfrank.streaming import recommender
 from tests.load import load_of
 from tests.shops import change, event
@@ -291,3 +293,17 @@ def test_a_shoppers_vector_is_shuffled_once_per_block_that_it_visits(spark, meas
         for user in range(3000)
     ]
     assert load.shuffled < 3 * 6 * 3000
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(100, 1), (2_000_000, 2)])
+def test_new_events_are_landed_in_one_shuffle_unless_one_is_repeated_endlessly(
+    spark, tmp_path, measure, copies, shuffles
+):
+    schema = "event_id bigint, ts timestamp"
+    ledger = PartitionedTable(spark, str(tmp_path), schema, BY_EVENT_DATE, ["event_id"])
+    ids = spark.range(-copies, 3000, numPartitions=2).selectExpr("greatest(id, 0) AS event_id")
+    events = ids.withColumn("ts", F.timestamp_seconds(F.col("event_id") * 100))
+    load = measure(lambda: ledger.append_new(events, 0).select("event_id"))
+    assert load.result == [(n,) for n in range(3000)]
+    assert ledger.partitions() == {0, 1, 2, 3}
+    assert load.shuffled < shuffles * 3000 + 200
